@@ -1,0 +1,31 @@
+"""Small frames. Rows leave the executors only where their number is fixed or has been checked."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelmill.session import MAX_BROADCAST_ROWS, setting
+
+_MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def local_frame(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
+) -> DataFrame:
+    """A frame of a few given rows. Going through Arrow spares starting Python workers."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema.toNullable())
+
+
+def copy_if_small(summary: DataFrame) -> DataFrame | None:
+    """The computed rows of ``summary`` if they are few enough to broadcast; otherwise None."""
+    spark = summary.sparkSession
+    limit = setting(spark, MAX_BROADCAST_ROWS)
+    head = summary.limit(limit + 1).toArrow()
+    if head.num_rows > limit or head.nbytes > _MAX_BROADCAST_BYTES:
+        return None
+    return spark.createDataFrame(head, summary.schema)

@@ -1,0 +1,157 @@
+"""Models of what goes with views: a linear fit that explains, and a classifier that scores."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.times import WEEKDAYS, utc_literal
+from reelmill.operators.bounded import local_frame
+from reelmill.operators.moments import Moments, MomentSummary
+from reelmill.session import materialize
+
+# Below this eigenvalue of their correlation matrix, the terms count as linearly dependent.
+_DEPENDENCE_TOLERANCE = 1e-10
+
+# Only the largest categories get a weight of their own.
+_MAX_CATEGORIES = 20
+# The prior spread of a weight, in log-odds. Subscribers may matter a lot; the other inputs are
+# held near zero until there are enough videos to show otherwise.
+_MAIN_PRIOR, _SIDE_PRIOR = 5.0, 0.1
+# Tasks finish in any order, which moves the last bits of a sum. Weights are cut well above that.
+_WEIGHT_PLACES = 6
+
+
+def view_drivers_model(fact: DataFrame) -> DataFrame:
+    """A least-squares fit of log views on subscribers, duration, title length and tag count.
+
+    One aggregate gives the covariances, which leave four equations to solve. The coefficients
+    are null if the fit is not unique or views are constant.
+    """
+    views, seconds, subscribers = map(F.col, ("view_count", "duration_seconds", "subscriber_count"))
+    terms = {
+        "log_subscribers": F.log10(subscribers + 1.0),
+        "log_duration": F.log10(seconds),
+        "title_length": F.col("title_length"),
+        "tag_count": F.col("tag_count"),
+    }
+    usable = fact.where((views > 0) & (seconds > 0) & (subscribers >= 0))
+    columns = {**terms, "log_views": F.log10(views)}
+    moments = MomentSummary(usable, columns).of(list(columns))
+    coefficients, r_squared = _least_squares(moments) or ([None] * len(columns), None)
+    count = moments.count if moments else 0
+    return local_frame(
+        fact.sparkSession,
+        [(term, c, r_squared, count) for term, c in zip(["intercept", *terms], coefficients)],
+        "term string, coefficient double, r_squared double, video_count bigint",
+    )
+
+
+def _least_squares(moments: Moments | None) -> tuple[list[float], float] | None:
+    """The intercept and slopes that explain the last column by the others, and their R²."""
+    if moments is None or not moments.varies.all():
+        return None
+    spread = np.sqrt(np.diag(moments.covariance))
+    correlations = moments.covariance / np.outer(spread, spread)
+    among_terms, with_target = correlations[:-1, :-1], correlations[:-1, -1]
+    if np.linalg.eigvalsh(among_terms)[0] < _DEPENDENCE_TOLERANCE:
+        return None
+    standardized = np.linalg.solve(among_terms, with_target)
+    slopes = standardized * spread[-1] / spread[:-1]
+    intercept = moments.means[-1] - slopes @ moments.means[:-1]
+    return [float(intercept), *slopes.tolist()], float(standardized @ with_target)
+
+
+@dataclass(frozen=True)
+class ViralModel:
+    """A logistic model of reaching the viral tier, from what is known at upload."""
+
+    categories: Sequence[str]
+    intercept: float
+    weights: Sequence[float]
+
+    def probability(self) -> Column:
+        """The score of a fact row. It is never null."""
+        features = _features(_upload_facts(self.categories), self.categories)
+        log_odds = sum((f * w for f, w in zip(features, self.weights)), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def viral_video_scores(fact: DataFrame, learn_before: datetime) -> DataFrame:
+    """Learn from the videos published before a time, and score those published from then on."""
+    is_older = F.col("published_at") < utc_literal(learn_before)
+    model = fit_viral_model(fact.where(is_older))
+    return fact.where(~is_older).select(
+        "video_id", model.probability().alias("viral_score"), _is_viral().alias("is_viral")
+    )
+
+
+def fit_viral_model(fact: DataFrame) -> ViralModel:
+    """Fit the model to all given videos.
+
+    Videos with nearly equal inputs are pooled into weighted cells first. The number of cells is
+    bounded, so the solver's many passes do not grow with the table.
+    """
+    sizes = fact.dropna(subset="category").groupBy("category").count()
+    largest = sizes.orderBy(F.desc("count"), "category").take(_MAX_CATEGORIES)
+    categories = [row.category for row in largest]
+
+    inputs = _upload_facts(categories)
+    inputs["log_subscribers"] = F.rint(inputs["log_subscribers"] * 10) / 10
+    keys = [value.alias(name) for name, value in inputs.items()]
+    cells = materialize(fact.groupBy(*keys, _is_viral().cast("int").alias("label")).count())
+    videos, viral = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    if not viral or viral == videos:
+        odds = ((viral or 0) + 1) / ((videos or 0) - (viral or 0) + 1)
+        return ViralModel(categories, math.log(odds), [])
+
+    features = F.array(*_features({name: F.col(name) for name in inputs}, categories))
+    solver = LogisticRegression(weightCol="count", regParam=1 / videos, standardization=False)
+    fitted = solver.fit(cells.withColumn("features", array_to_vector(features)))
+    weights = np.round([fitted.intercept, *fitted.coefficients.toArray()], _WEIGHT_PLACES).tolist()
+    return ViralModel(categories, weights[0], weights[1:])
+
+
+def _is_viral() -> Column:
+    return F.col("performance_tier").eqNullSafe("Viral")
+
+
+def _upload_facts(categories: Sequence[str]) -> dict[str, Column]:
+    """The model's inputs, all but subscribers in coarse steps. None of them is ever null."""
+
+    def log_size(name: str) -> Column:
+        return F.log10(F.greatest(F.col(name), F.lit(0)) + 1.0)
+
+    def stepped(name: str) -> Column:
+        return F.rint(log_size(name) * 3) / 3
+
+    known = F.lit(list(categories)).cast("array<string>")
+    return {
+        "log_subscribers": log_size("subscriber_count"),
+        "log_duration": stepped("duration_seconds"),
+        "log_title_length": stepped("title_length"),
+        "log_tags": stepped("tag_count"),
+        "quarter_of_day": F.coalesce(F.floor(F.pmod("upload_hour", F.lit(24)) / 6), F.lit(-1)),
+        "is_weekend": F.coalesce(F.col("upload_day").isin(*WEEKDAYS[5:]), F.lit(False)),
+        "category_no": F.coalesce(F.array_position(known, F.col("category")), F.lit(0)),
+    }
+
+
+def _features(inputs: dict[str, Column], categories: Sequence[str]) -> list[Column]:
+    """Each feature is scaled by its prior, so that one ridge penalty suits them all."""
+    subscribers_hidden = inputs["log_subscribers"] == 0
+    main = [inputs["log_subscribers"], subscribers_hidden]
+    side = [
+        *(inputs[name] for name in ("log_duration", "log_title_length", "log_tags", "is_weekend")),
+        *(inputs["quarter_of_day"] == quarter for quarter in range(4)),
+        *(inputs["category_no"] == i + 1 for i in range(len(categories))),
+    ]
+    return [f.cast("double") * _MAIN_PRIOR for f in main] + [
+        f.cast("double") * _SIDE_PRIOR for f in side
+    ]
