@@ -24,7 +24,6 @@ def has_unclosed_quote(text: Column, fields: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """A field without its quoting; null if that leaves nothing."""
-    bare = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(~field.startswith('"') & (field != ""), field).when(
-        ~field.isin("", '""'), F.replace(bare, F.lit('""'), F.lit('"'))
-    )
+    quoted, rest = (F.regexp_extract(field, rf'(?s)"({_QUOTED_TEXT})"(.*)', i) for i in (1, 2))
+    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

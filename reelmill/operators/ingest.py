@@ -87,9 +87,7 @@ def category_quota(log: DataFrame, category_count: int, target: int = RUN_TARGET
     rank by batch is one more than the items accepted before that batch, and Spark applies a
     limit on ranks before the shuffle.
     """
-    if category_count < 1:
-        raise ValueError("A quota needs at least one search category.")
-    quota = math.ceil(target / category_count)
+    quota = math.ceil(target / category_count) if category_count else 0
     by_batch = Window.partitionBy("run_id", "category").orderBy("seq")
     accepted_before = (F.col("rank") - 1).cast(LONG).alias("accepted_before")
     return (

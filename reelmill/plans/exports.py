@@ -36,10 +36,12 @@ def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The current five exports by name, with the types they were written from."""
     path = VersionedFolder(spark, folder).current()
     no_rows = local_frame(spark, [], FACT)
-    return {
+    exports = {
         name: read_csv(spark, f"{path}/{name}", rows.schema)
         for name, rows in _exports(no_rows, no_rows).items()
     }
+    # Summaries have no null keys, so in them an empty field was empty text.
+    return exports | {name: exports[name].fillna("") for name in _VIDEO_COUNTS}
 
 
 def bundle_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,10 +34,11 @@ def write_tables(folder, **tables):
 
 
 def land(folder, name, rows):
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder. It appears only once it is complete."""
     table = folder / f"{name}.parquet"
     table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
 
 
 def channel(channel_id="c1", **changes):

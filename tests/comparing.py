@@ -9,6 +9,15 @@ import duckdb
 import pyarrow as pa
 
 from reelmill.queries import sql_for
+from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
+
+# Makes small tables take the paths of large ones: no broadcasts, salted keys and many tasks.
+AS_IF_LARGE = {
+    MAX_BROADCAST_ROWS: 0,
+    HOT_KEY_ROWS: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def sample_folder(name):

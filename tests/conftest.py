@@ -4,6 +4,8 @@ import pytest
 
 from reelmill.session import build_session
 from reelmill.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    """A folder of small input tables that are full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder, **awkward_tables())
+    return str(folder)
+
+
 @pytest.fixture
 def inputs(tmp_path):
     """An empty folder for input tables."""

@@ -3,29 +3,13 @@
 import pytest
 
 from reelmill.queries import all_queries, sql_for
-from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql, sample_folder, session_settings
+from tests.comparing import AS_IF_LARGE, assert_matches_sql, sample_folder, session_settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql_for(name)]
 
-# Makes small tables take the paths of large ones: no broadcasts, salted keys and many tasks.
-AS_IF_LARGE = {
-    MAX_BROADCAST_ROWS: 0,
-    HOT_KEY_ROWS: 5,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_tables(folder, **awkward_tables())
-    return str(folder)
-
 
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
