@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.numbers import WHOLE
+
+# Splitting counters at this bit keeps the squares of both parts small for up to 10^11 views.
+_LOW_BITS = 18
+
 
 def nulls_last(value: Column) -> Column:
     """A sort key for ``best`` under which null comes after every value."""
@@ -31,15 +36,21 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def exact_stddev(counter: Column, *, sample: bool) -> Column:
-    """The standard deviation of whole numbers, from exact sums.
+    """The standard deviation of 64-bit counters, from exact sums.
 
-    Equal deviations thus come out equal whatever the row order, and can be ranked as ties. A
-    group whose sums outgrow 38 digits falls back on floating point.
+    Equal deviations thus come out equal whatever the row order, and can be ranked as ties. Squares
+    are summed in three 64-bit parts, so slow decimal arithmetic is needed once per group and not
+    per row. A group that outgrows these sums falls back on floating point.
     """
-    value = counter.cast("decimal(19,0)")
-    count, total = F.count(counter), F.try_sum(value)
-    squares = F.try_sum(F.try_multiply(value, value))
-    spread = F.try_subtract(F.try_multiply(squares, count), F.try_multiply(total, total))
+
+    def total(term: Column) -> Column:
+        return F.try_sum(term).cast(WHOLE)
+
+    base = 2**_LOW_BITS
+    high, low = F.shiftright(counter, _LOW_BITS), counter.bitwiseAND(base - 1)
+    high_square, count = F.try_multiply(high, high), F.count(counter)
+    squares = (total(high_square) * base + total(high * low) * 2) * base + total(low * low)
+    spread = F.try_multiply(squares, count) - total(counter) * total(counter)
     pairs = count.cast("double") * (count - 1 if sample else count)
-    inexact = F.stddev_samp(counter) if sample else F.stddev_pop(counter)
-    return F.coalesce(F.sqrt(F.try_divide(spread.cast("double"), pairs)), inexact)
+    exact = F.when(F.count(high_square) == count, F.sqrt(F.try_divide(spread, pairs)))
+    return F.coalesce(exact, F.stddev_samp(counter) if sample else F.stddev_pop(counter))

@@ -3,8 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.text import matched
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Text that needs no escapes between JSON quotes.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object."""
@@ -12,9 +17,15 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_text_member(text: Column, name: str) -> Column:
-    """The member ``name`` of a JSON object if it holds text; otherwise null."""
+    """The member ``name`` of a JSON object if it holds text; otherwise null.
+
+    The usual object has a few plain text members and ends with this one. A pattern reads that
+    much faster than a parser can be started.
+    """
+    others = rf'(?:"{_PLAIN_TEXT}": ?"{_PLAIN_TEXT}", ?){{0,8}}'
+    usual = matched(text, rf'\A\{{{others}"\Q{name}\E": ?"({_PLAIN_TEXT})"\}}\z')
     member = _whole_object(text, [f"`{name}`: variant"])[name]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.coalesce(usual, F.when(F.schema_of_variant(member) == "STRING", member.cast("string")))
 
 
 def _whole_object(text: Column, fields: list[str]) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import is_filled, strip_space
-from reelmill.schemas import LONG
 
 # What the fact table holds in place of missing tags.
 NO_TAGS = "no_tags"
@@ -19,7 +18,7 @@ def list_length(values: Column) -> Column:
 
 def list_sum(values: Column, measure: Callable[[Column], Column]) -> Column:
     """The sum of ``measure`` over a list, anything null counting 0."""
-    zero = F.lit(0).cast(LONG)
+    zero = F.lit(0).cast("bigint")
     total = F.aggregate(values, zero, lambda sum_, value: sum_ + F.coalesce(measure(value), zero))
     return F.coalesce(total, zero)
 
@@ -31,5 +30,12 @@ def kept_tags(tags: Column) -> Column:
 
 def distinct_tags(joined: Column) -> Column:
     """The different tags in a comma-joined value, trimmed and in lower case, without filler."""
-    pieces = F.split(F.lower(F.trim(joined)), " *+, *+")
-    return F.array_except(pieces, F.lit(["", NO_TAGS]))
+    # ``split`` compiles its pattern anew for each row unless that is a single character.
+    is_padded = joined.contains(", ") | joined.contains(" ,")
+    tight = F.when(is_padded, F.regexp_replace(joined, " *+, *+", ",")).otherwise(joined)
+    return F.array_except(F.split(F.lower(F.trim(tight)), ","), F.lit(["", NO_TAGS]))
+
+
+def piece_count(joined: Column) -> Column:
+    """The number of pieces in a comma-joined value, found without splitting it."""
+    return F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(","))) + 1

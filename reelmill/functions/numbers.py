@@ -1,23 +1,23 @@
 """Numbers read from text, and ratios that are rounded without floating-point error."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from reelmill.functions.text import matched
 from reelmill.schemas import LONG, RATE
 
 UNITS_PER_PERCENT = 10**RATE.scale
 
-# Holds the sum of two 64-bit counters, scaled by a million, with room to double it.
-WHOLE = DecimalType(28, 0)
+# Spark rounds a quotient of two such numbers once, half up, to six places.
+WHOLE = "decimal(38,0)"
+_QUOTIENT_PLACES = 6
 
 
 def parse_counter(text: Column, kind: DataType = LONG) -> Column:
     """An API counter: padded, optionally signed digits. Anything else, or too large, is 0."""
-    digits = F.regexp_extract(text, r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z", 1)
-    return F.coalesce(digits.try_cast(kind), F.lit(0).cast(kind))
+    digits = matched(text, r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z")
+    return F.coalesce(digits.try_cast(kind.simpleString()), F.lit(0))
 
 
 def parse_number(text: Column, kind: DataType) -> Column:
@@ -29,17 +29,22 @@ def parse_number(text: Column, kind: DataType) -> Column:
         pattern = r"\A *+([+-]?[0-9]++(?:\.[0-9]++)?) *+\z"
     else:
         pattern = r"\A *+([+-]?[0-9]++)(?:\.0++)? *+\z"
-    return F.regexp_extract(text, pattern, 1).try_cast(kind)
+    return matched(text, pattern).try_cast(kind.simpleString())
+
+
+def rate_units_sql(rate: str) -> str:
+    """``rate_units`` as SQL. A double holds a rate closely enough, and is faster than a decimal."""
+    return f"bigint(rint(double({rate}) * {UNITS_PER_PERCENT}))"
 
 
-def rate_units(rate: Column) -> Column:
-    """A rate as a whole number of its smallest steps, which sum exactly and cheaply."""
-    return (rate * UNITS_PER_PERCENT).cast(LONG)
+def rate_units(rate: str) -> Column:
+    """The named rate as a whole number of its smallest steps, which sum exactly and cheaply."""
+    return F.expr(rate_units_sql(rate))
 
 
 def percent(part: Column, whole: Column) -> Column:
     """``part`` in percent of ``whole``, unrounded; null if ``whole`` is 0."""
-    return F.try_divide(part.cast("double") * 100, whole)
+    return F.try_divide(part * 100.0, whole)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -47,18 +52,18 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def divide_half_up(dividend: Column, divisor: Column, scale: int = 1) -> Column:
-    """``scale * dividend / divisor`` of whole numbers, rounded to a whole decimal.
+def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
+    """The quotient of whole numbers as a decimal, rounded exactly to at most six ``places``.
 
-    Exact halves go away from zero, and a zero divisor gives null. The remainder is taken off
-    before dividing, so the division itself has nothing to round.
+    Exact halves go away from zero, and a zero divisor gives null.
     """
-    top, bottom = (dividend.cast(WHOLE) * scale).cast(WHOLE), divisor.cast(WHOLE)
-    doubled = top + F.try_mod(top, bottom)
-    return F.try_divide(doubled - F.try_mod(doubled, bottom), bottom).cast(WHOLE)
+    top, bottom = dividend.cast(WHOLE), divisor.cast(WHOLE)
+    if places == _QUOTIENT_PLACES:
+        return F.round(F.try_divide(top, bottom), places)
+    shift = 10 ** (_QUOTIENT_PLACES - places)
+    return F.round(F.try_divide(top, bottom * shift) * shift, places)
 
 
 def rounded_percent(part: Column, whole: Column, places: int) -> Column:
     """``part`` in percent of ``whole``, rounded exactly to ``places``; null if ``whole`` is 0."""
-    steps = divide_half_up(part, whole, scale=100 * 10**places)
-    return steps * F.lit(Decimal(1).scaleb(-places))
+    return rounded_quotient(part, whole, places + 2) * 100

@@ -9,6 +9,14 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def matched(text: Column, pattern: str) -> Column:
+    """What the pattern's first group matches in the text; null if that is nothing.
+
+    Casting null is free, whereas each failed cast costs Spark an exception.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def strip_space(text: Column) -> Column:
     """The text without outer Unicode white space."""
     return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)

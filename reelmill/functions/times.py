@@ -5,10 +5,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.schemas import INT, TIME
+from reelmill.functions.text import matched
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_TIME = "timestamp_ntz"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
 _SIXTY = r"[0-5][0-9]"
@@ -20,7 +21,7 @@ def utc_literal(time: datetime) -> Column:
     """A Python time as a column. A time without a zone is taken to be UTC."""
     if time.tzinfo:
         time = time.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast(TIME)
+    return F.lit(time.isoformat()).cast(_TIME)
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -29,22 +30,21 @@ def parse_iso_time(text: Column) -> Column:
     A time without an offset is UTC. The shape is checked first, as a cast alone would also take
     a bare year.
     """
-    local = F.regexp_extract(text, rf"\A{_DATE}(?:\z|[T ]{_CLOCK}(?={_OFFSET}?\z))", 0)
-    local_time = F.replace(local, F.lit(","), F.lit(".")).try_cast(TIME)
+    local = matched(text, rf"\A({_DATE}(?:\z|[T ]{_CLOCK})){_OFFSET}?\z")
+    local_time = F.replace(local, F.lit(","), F.lit(".")).try_cast(_TIME)
     return local_time - F.make_dt_interval(mins=_offset_minutes(text))
 
 
 def _offset_minutes(text: Column) -> Column:
     offset = F.regexp_extract(text, r"[T ][^+-]*+([+-][0-9:]{2,5})\z", 1)
-    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").try_cast(INT)
-    minutes = (hhmm / 100).cast(INT) * 60 + hhmm % 100
+    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").try_cast("int")
+    minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100
     return F.when(text.endswith("Z"), 0).otherwise(minutes)
 
 
 def parse_plain_time(text: Column) -> Column:
     """A real ``YYYY-MM-DD hh:mm:ss``, or a bare date for midnight; otherwise null."""
-    shaped = F.regexp_extract(text, rf"\A{_DATE}(?: {_HOUR}:{_SIXTY}:{_SIXTY})?\z", 0)
-    return shaped.try_cast(TIME)
+    return matched(text, rf"\A({_DATE}(?: {_HOUR}:{_SIXTY}:{_SIXTY})?)\z").try_cast(_TIME)
 
 
 def parse_duration(text: Column) -> Column:
@@ -55,7 +55,7 @@ def parse_duration(text: Column) -> Column:
         for unit in "HMS"
     )
     total = F.when(text.rlike(shape), hours * 3600 + minutes * 60 + seconds)
-    return F.coalesce(total.try_cast(INT), F.lit(0))
+    return F.coalesce(total.try_cast("int"), F.lit(0))
 
 
 def weekday_name(time: Column) -> Column:
@@ -66,7 +66,7 @@ def weekday_name(time: Column) -> Column:
 def weekday_number(name: Column) -> Column:
     """1 for Monday through 7 for Sunday, and 8 for any other text, which so sorts last."""
     position = F.array_position(F.lit(list(WEEKDAYS)), name)
-    return F.when(position > 0, position).otherwise(len(WEEKDAYS) + 1).cast(INT)
+    return F.when(position > 0, position).otherwise(len(WEEKDAYS) + 1).cast("int")
 
 
 def week_start(time: Column) -> Column:
@@ -81,4 +81,4 @@ def month_start(time: Column) -> Column:
 
 def hour_start(time: Column) -> Column:
     """The time cut to the hour. ``date_trunc`` would pass through the session's zone."""
-    return time.cast("date").cast(TIME) + F.make_dt_interval(hours=F.hour(time))
+    return time.cast("date").cast(_TIME) + F.make_dt_interval(hours=F.hour(time))

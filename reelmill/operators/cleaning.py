@@ -73,7 +73,7 @@ def enrich_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 def valid_videos(videos: DataFrame) -> DataFrame:
     """The videos that have views and last long enough."""
-    return videos.where(_has_views() & _is_long_enough())
+    return videos.where(passes_cleaning())
 
 
 def fill_tags(videos: DataFrame) -> DataFrame:
@@ -96,16 +96,13 @@ def cap_outliers(videos: DataFrame, cap: Decimal | None) -> DataFrame:
 
 
 def with_performance_tier(videos: DataFrame) -> DataFrame:
-    """Add the ``performance_tier`` that the views reach."""
-    reached = [F.when(F.col("view_count") >= floor, tier) for tier, floor in TIER_FLOORS.items()]
-    return videos.withColumn("performance_tier", F.coalesce(*reached, F.lit("Low")))
+    """Add the ``performance_tier``."""
+    return videos.withColumn("performance_tier", performance_tier())
 
 
 def with_duration_category(videos: DataFrame) -> DataFrame:
-    """Add the ``duration_category``, which is "Medium" for an unknown duration."""
-    seconds = F.col("duration_seconds")
-    label = F.when(seconds <= SHORT_SECONDS, "Short").when(seconds > MEDIUM_SECONDS, "Long")
-    return videos.withColumn("duration_category", label.otherwise("Medium"))
+    """Add the ``duration_category``."""
+    return videos.withColumn("duration_category", duration_category())
 
 
 def storage_defaults(videos: DataFrame) -> DataFrame:
@@ -134,6 +131,24 @@ def stale_fact_rows(fact: DataFrame, videos: DataFrame, channels: DataFrame) ->
     )
 
 
+def passes_cleaning() -> Column:
+    """Whether a video has views and lasts long enough. It is never null."""
+    return _has_views() & _is_long_enough()
+
+
+def performance_tier() -> Column:
+    """The tier that a video's views reach."""
+    reached = [F.when(F.col("view_count") >= floor, tier) for tier, floor in TIER_FLOORS.items()]
+    return F.coalesce(*reached, F.lit("Low"))
+
+
+def duration_category() -> Column:
+    """A video's duration class, which is "Medium" for an unknown duration."""
+    seconds = F.col("duration_seconds")
+    label = F.when(seconds <= SHORT_SECONDS, "Short").when(seconds > MEDIUM_SECONDS, "Long")
+    return label.otherwise("Medium")
+
+
 def _has_views() -> Column:
     views = F.col("view_count")
     return views.isNotNull() & (views > 0)
@@ -145,8 +160,7 @@ def _is_long_enough() -> Column:
 
 
 def _rate_profile(enriched: DataFrame) -> DataFrame:
-    is_valid = (_has_views() & _is_long_enough()).alias("is_valid")
-    return enriched.groupBy(is_valid, "engagement_rate").agg(
+    return enriched.groupBy(passes_cleaning().alias("is_valid"), "engagement_rate").agg(
         F.count("*").alias("videos"),
         F.count_if(F.col("tags").isNull()).alias("null_tags"),
         F.count_if(F.col("tag_count").isNull()).alias("null_tag_counts"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.items import (
+    ITEM_KEY,
     as_channel_rows,
     as_video_rows,
     channel_items,
@@ -20,12 +21,12 @@ from reelmill.operators.items import (
 )
 from reelmill.operators.joins import join_skewed
 from reelmill.operators.keyed import first_per_key
-from reelmill.schemas import CHANNELS, LONG, VIDEOS
 
 # The number of videos that a run aims for, over all categories.
 RUN_TARGET = 500
 
-RUN_CHANNEL = ("run_id", "channel_id")
+RUN_CHANNEL = ["run_id", "channel_id"]
+RUN_VIDEO = ["run_id", "video_id"]
 
 
 def first_seen(items: DataFrame, key: str) -> DataFrame:
@@ -53,64 +54,67 @@ def with_channel_check(
     keys: Sequence[str] = ("channel_id",),
     *,
     spread_by: Sequence[str] = ("video_id",),
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``has_channel``, the foreign-key check of each video against ``channels``."""
-    known = channels.select(*keys).distinct().withColumn("has_channel", F.lit(True))
-    checked = join_skewed(videos, known, keys, "left", spread_by=spread_by, sample_from=sample_from)
+    """Add ``has_channel``, the foreign-key check against ``channels``, which has unique keys."""
+    known = channels.select(*keys, F.lit(True).alias("has_channel"))
+    checked = join_skewed(videos, known, keys, "left", spread_by=spread_by)
     return checked.fillna({"has_channel": False})
 
 
+def videos_with_channel(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """The videos that pass the foreign-key check."""
+    known = channels.select("channel_id")
+    kept = join_skewed(videos, known, ["channel_id"], "left_semi", spread_by=["video_id"])
+    return kept.select(videos.columns)
+
+
 def judged_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Each video's first item in each run, with whether that run ``has_channel``."""
-    firsts = first_seen(videos, "video_id")
-    return with_channel_check(firsts, channels, RUN_CHANNEL, sample_from=videos)
+    fetched = channels.select(*RUN_CHANNEL).distinct()
+    return with_channel_check(first_seen(videos, "video_id"), fetched, RUN_CHANNEL)
 
 
-def latest_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """The table row of each video, from its accepted item in the latest run that has one."""
+def latest_videos(videos: DataFrame, channels: DataFrame, quota: int | None = None) -> DataFrame:
+    """The table row of each video, from its accepted item in the latest run that has one.
+
+    That run is chosen from the ids alone, so titles and tags go through one shuffle, not three.
+    """
     accepted = judged_videos(videos, channels).where("has_channel")
-    latest = first_per_key(accepted, ["video_id"], [F.desc("run_id")])
-    return as_video_rows(latest).select(VIDEOS.names)
+    if quota is not None:
+        accepted = within_quota(accepted, quota)
+    latest_runs = accepted.groupBy("video_id").agg(F.max("run_id").alias("run_id"))
+    latest = first_seen(videos, "video_id").join(latest_runs.hint("merge"), RUN_VIDEO)
+    return as_video_rows(latest).drop(*ITEM_KEY)
 
 
 def latest_channels(channels: DataFrame) -> DataFrame:
     """The table row of each channel, from its first item in the latest run that fetched it."""
     latest = first_per_key(channels, ["channel_id"], [F.desc("run_id"), "seq", "item_pos"])
-    return as_channel_rows(latest).select(CHANNELS.names)
+    return as_channel_rows(latest).drop(*ITEM_KEY)
 
 
-def category_quota(log: DataFrame, category_count: int, target: int = RUN_TARGET) -> DataFrame:
-    """The accepted videos that fit each run's equal share of ``target`` per category.
+def quota_for(category_count: int, target: int = RUN_TARGET) -> int:
+    """Each category's equal share of the videos that a run aims for, rounded up."""
+    return math.ceil(target / category_count) if category_count else 0
+
+
+def within_quota(accepted: DataFrame, quota: int) -> DataFrame:
+    """The items with fewer than ``quota`` ``accepted_before`` their batch in its run and category.
 
     The quota is checked between batches, so the batch that crosses it is kept whole. An item's
     rank by batch is one more than the items accepted before that batch, and Spark applies a
     limit on ranks before the shuffle.
     """
-    quota = math.ceil(target / category_count) if category_count else 0
     by_batch = Window.partitionBy("run_id", "category").orderBy("seq")
-    accepted_before = (F.col("rank") - 1).cast(LONG).alias("accepted_before")
-    return (
-        judged_videos(video_items(log), channel_items(log))
-        .where("has_channel")
-        .withColumn("rank", F.rank().over(by_batch))
-        .where(F.col("rank") <= quota)
-        .select("run_id", "video_id", "category", "seq", accepted_before)
-    )
+    kept = accepted.withColumn("rank", F.rank().over(by_batch)).where(F.col("rank") <= quota)
+    return kept.withColumn("accepted_before", (F.col("rank") - 1).cast("bigint")).drop("rank")
 
 
-def missing_channels(log: DataFrame, stored_channels: DataFrame) -> DataFrame:
-    """The channels that a run's videos name but the run never fetched, and if they are stored."""
-    missing = (
-        video_items(log)
-        .groupBy(*RUN_CHANNEL)
-        .agg(F.count_distinct("video_id").alias("video_count"))
-        .join(channel_items(log).select(*RUN_CHANNEL).distinct(), list(RUN_CHANNEL), "left_anti")
-    )
-    checked = with_channel_check(
-        missing, stored_channels, spread_by=["run_id"], sample_from=video_items(log)
-    )
-    return checked.select(*RUN_CHANNEL, "video_count", F.col("has_channel").alias("is_stored"))
+def category_quota(log: DataFrame, category_count: int, target: int = RUN_TARGET) -> DataFrame:
+    """The accepted videos that fit each run's equal share of ``target`` per category."""
+    accepted = judged_videos(video_items(log), channel_items(log)).where("has_channel")
+    kept = within_quota(accepted, quota_for(category_count, target))
+    return kept.select("run_id", "video_id", "category", "seq", "accepted_before")
 
 
 def ingest_report(log: DataFrame) -> DataFrame:
@@ -119,8 +123,8 @@ def ingest_report(log: DataFrame) -> DataFrame:
     Each run also has a total row, whose category is null.
     """
     outcome = F.when(F.col("has_channel"), "videos_accepted").otherwise("videos_skipped")
-    videos = judged_videos(video_items(log), channel_items(log))
-    channels = first_seen(channel_items(log), "channel_id")
+    fetches = channel_items(log)
+    videos, channels = judged_videos(video_items(log), fetches), first_seen(fetches, "channel_id")
     events = (
         videos.select("run_id", "category", outcome.alias("event"))
         .union(channels.select("run_id", "category", F.lit("channels_fetched")))
@@ -132,3 +136,17 @@ def ingest_report(log: DataFrame) -> DataFrame:
     ]
     grains = [["run_id", "category"], ["run_id"]]
     return events.groupingSets(grains, "run_id", "category").agg(*counts)
+
+
+def checked_updates(updates: DataFrame, channels: DataFrame) -> DataFrame:
+    """The ids in each different flat video update, with whether it ``has_channel``."""
+    ids = updates.select("update_id", "video_id", "channel_id").distinct()
+    return with_channel_check(ids, channels, spread_by=["update_id"])
+
+
+def latest_passing_updates(updates: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each video's last update among those whose ids have been ``checked`` and have a channel."""
+    passing = checked.where("has_channel").groupBy("video_id")
+    last_ids = passing.agg(F.max("update_id").alias("update_id")).select("update_id")
+    without_copies = first_per_key(updates, ["update_id"], ["video_id"])
+    return without_copies.join(last_ids.hint("merge"), "update_id")

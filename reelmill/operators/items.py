@@ -45,6 +45,15 @@ _CHANNEL_DETAILS = {
     "total_channel_views": "statistics.viewCount",
 }
 
+# What makes a video item invalid, in the order in which it is checked.
+_REJECTIONS = {
+    "no_id": "coalesce(video_id, '') = ''",
+    "no_title": "coalesce(title, '') = ''",
+    "no_channel_id": "coalesce(channel_id, '') = ''",
+    "no_publish_time": "coalesce(published_text, '') = ''",
+    "bad_publish_time": "published_at IS NULL",
+}
+
 
 def items_of(
     log: DataFrame, endpoint: str, fields: Mapping[str, str], *, distinct_calls: bool = False
@@ -55,13 +64,13 @@ def items_of(
     nested columns unread. ``distinct_calls`` drops repeated log rows, at the price of a shuffle
     that callers who group the items anyway can save.
     """
-    lists = [F.col(f"response.items.{path}").alias(name) for name, path in fields.items()]
+    lists = [f"response.items.{path} AS {name}" for name, path in fields.items()]
     call = [*CALL_KEY, "collected_at", "category", "search_text"]
-    calls = log.where(F.col("endpoint") == endpoint).select(*call, *lists)
+    calls = log.where(F.col("endpoint") == endpoint).selectExpr(*call, *lists)
     if distinct_calls:
         calls = calls.dropDuplicates(list(CALL_KEY))
-    exploded = calls.select(*call, F.posexplode(F.arrays_zip(*fields)).alias("item_pos", "item"))
-    return exploded.select(*call, "item_pos", "item.*")
+    exploded = calls.select("*", F.posexplode(F.arrays_zip(*fields)).alias("item_pos", "item"))
+    return exploded.selectExpr(*call, "item_pos", "item.*")
 
 
 def search_items(log: DataFrame, *, distinct_calls: bool = False) -> DataFrame:
@@ -78,9 +87,7 @@ def video_items(
     """The valid video items with their ``published_at``, and on request their raw details."""
     fields = _VIDEO_IDENTITY | (_VIDEO_DETAILS if details else {})
     items = items_of(log, VIDEO_ENDPOINT, fields, distinct_calls=distinct_calls)
-    valid = items.where(_rejection_reason().isNull())
-    published_at = parse_iso_time(F.col("published_text"))
-    return valid.withColumn("published_at", published_at).drop("published_text", "search_text")
+    return _validated(items).where("reason IS NULL").drop("reason", "published_text", "search_text")
 
 
 def channel_items(
@@ -94,7 +101,7 @@ def channel_items(
 
 def as_video_rows(items: DataFrame) -> DataFrame:
     """Detailed video items as rows of the videos table, each behind its place in the log."""
-    return with_video_features(items).select(*ITEM_KEY, *VIDEOS.names)
+    return with_video_features(items).selectExpr(*ITEM_KEY, *VIDEOS.names)
 
 
 def as_channel_rows(items: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def as_channel_rows(items: DataFrame) -> DataFrame:
     return (
         with_counts(items, counters)
         .withColumn("channel_name", F.coalesce(strip_space(F.col("channel_name")), F.lit("")))
-        .select(*ITEM_KEY, *CHANNELS.names)
+        .selectExpr(*ITEM_KEY, *CHANNELS.names)
     )
 
 
@@ -126,19 +133,15 @@ def normalize_channels(log: DataFrame) -> DataFrame:
 def rejected_video_items(log: DataFrame) -> DataFrame:
     """The video items that validation drops, each with the first reason that applies."""
     return (
-        items_of(log, VIDEO_ENDPOINT, _VIDEO_IDENTITY)
-        .select(*ITEM_KEY, F.col("video_id").alias("item_id"), _rejection_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
+        _validated(items_of(log, VIDEO_ENDPOINT, _VIDEO_IDENTITY))
+        .where("reason IS NOT NULL")
+        .select(*ITEM_KEY, F.col("video_id").alias("item_id"), "reason")
         .distinct()
     )
 
 
-def _rejection_reason() -> Column:
-    published = F.col("published_text")
-    return (
-        F.when(~is_filled(F.col("video_id")), "no_id")
-        .when(~is_filled(F.col("title")), "no_title")
-        .when(~is_filled(F.col("channel_id")), "no_channel_id")
-        .when(~is_filled(published), "no_publish_time")
-        .when(parse_iso_time(published).isNull(), "bad_publish_time")
-    )
+def _validated(items: DataFrame) -> DataFrame:
+    """Add each video item's ``published_at`` and, if it is invalid, the ``reason``."""
+    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in _REJECTIONS.items())
+    timed = items.withColumn("published_at", parse_iso_time(F.col("published_text")))
+    return timed.withColumn("reason", F.expr(f"CASE {cases} END"))

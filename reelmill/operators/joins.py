@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.bounded import copy_if_small
-from reelmill.session import HOT_KEY_ROWS, setting
+from reelmill.operators.sizes import is_small
+from reelmill.session import HOT_KEY_ROWS, materialize, setting
 
 _SALT = "_salt"
 # A key that is not among this many hottest holds under a thousandth of the rows.
@@ -24,15 +24,13 @@ def join_summary(
     spread_by: Sequence[str],
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a summary that is expected, but not known, to be small.
+    """``join_skewed`` with a summary that is expected, but not known, to be small.
 
-    The summary is computed and measured first. If it is small it is broadcast, and ``rows`` are
-    never shuffled; otherwise this is ``join_skewed``.
+    Left to itself, Spark learns that the summary of a large table is small only after it has
+    shuffled ``rows``. Storing the summary first makes its size known in time.
     """
-    small = copy_if_small(summary)
-    if small is None:
-        return join_skewed(rows, summary, keys, how, spread_by=spread_by, nulls_match=nulls_match)
-    return _join(rows, F.broadcast(small), keys, how, nulls_match)
+    measured = summary if is_small(summary) else materialize(summary)
+    return join_skewed(rows, measured, keys, how, spread_by=spread_by, nulls_match=nulls_match)
 
 
 def join_skewed(
@@ -43,38 +41,39 @@ def join_skewed(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that salts the hot keys of ``rows``.
+    """An inner, left, semi or anti join that gives no task all the rows of a hot key.
 
-    A hot key's rows are dealt out by a hash of ``spread_by``, so a retried task deals them the
-    same way, and only that key's ``lookup`` row is repeated. Which keys count as hot affects
-    speed alone. They are estimated from ``rows``, or from ``sample_from`` if that has the same
-    keys and is cheaper to compute.
+    A small ``lookup`` is broadcast. Otherwise the rows of each hot key are dealt out by a hash of
+    ``spread_by``, so that a retried task deals them the same way, and only the ``lookup`` rows of
+    these keys are repeated. Which keys count as hot affects speed alone.
     """
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
+    if is_small(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    hot = _hot_key_hashes(rows, keys, spread_by)
     if not hot:
         return _join(rows, lookup, keys, how, nulls_match)
     salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
-    ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot)})")
+    ways = F.when(is_hot, salts).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(dealt, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[int]:
     threshold = setting(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    # Unlike ``sample``, a filter on a hash moves below explodes and windows, towards the scan.
+    is_sampled = F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64
     hottest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
+        rows.where(is_sampled)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
     )
-    return [row.key_hash for row in hottest.collect()]
+    return [row.key_hash for row in hottest.take(_MAX_HOT_KEYS)]
 
 
 def _join(

@@ -18,11 +18,18 @@ def latest_updates(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(updates, key, [F.desc("update_id")])
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, changes: DataFrame, key: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """``target`` with each row of ``changes`` added, or wholly replacing the row of its key.
 
     ``changes`` holds one row per key. Only its keys take part in the join, so with few changes
-    Spark broadcasts them and the target is not shuffled.
+    Spark broadcasts them and the target is not shuffled. Nor is a target that is stored in
+    ``buckets``, however many the changes; the result is then divided into the same buckets.
     """
-    untouched = target.join(changes.select(*key), list(key), "left_anti")
-    return untouched.select(target.columns).unionByName(changes.select(target.columns))
+    changed_keys = changes.select(*key)
+    if buckets:
+        # After a broadcast join Spark would no longer read the target bucket by bucket.
+        changed_keys, changes = changed_keys.hint("merge"), changes.repartition(buckets, *key)
+    untouched = target.join(changed_keys, list(key), "left_anti")
+    return untouched.selectExpr(*target.columns).union(changes.selectExpr(*target.columns))

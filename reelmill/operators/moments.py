@@ -1,15 +1,18 @@
 """Means and covariances of several columns from one scan, for correlations and regressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Moments come back as one row per pattern of missing values, so at most 2^12 rows.
+# Sums come back as one row per pattern of missing values, so at most 2^12 rows.
 MAX_COLUMNS = 12
 
+# A centre this many deviations from the mean costs four of a double's sixteen digits.
+_MAX_OFFSET = 100
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -22,55 +25,79 @@ class Moments:
 
 
 class MomentSummary:
-    """The moments of any subset of the given columns, from a single aggregate."""
+    """The moments of any subset of the given columns, as a rule from a single aggregate.
+
+    Plain sums of products are several times cheaper than a ``covar_pop`` for each pair. They keep
+    their digits because each column is first centred on a guess at its middle. Should the guess
+    prove far off, the subset is summed again about its true means.
+    """
 
     def __init__(self, rows: DataFrame, columns: Mapping[str, Column]):
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"At most {MAX_COLUMNS} columns can be summarised together.")
-        self._names = list(columns)
-        values = rows.select(*(value.cast("double").alias(name) for name, value in columns.items()))
-        pattern = sum(F.isnull(name).cast("int") * 2**i for i, name in enumerate(columns))
-        pairs = [(x, y) for i, x in enumerate(self._names) for y in self._names[: i + 1]]
+        self._values = rows.select(*(c.cast("double").alias(name) for name, c in columns.items()))
+        self._sums = _CentredSums(self._values, _guess_middles(self._values))
+
+    def of(self, names: Sequence[str]) -> Moments | None:
+        """The moments of ``names``, in that order; None if no row has them all."""
+        moments = self._sums.moments(names)
+        if moments is None:
+            return None
+        offsets = moments.means - [self._sums.centres[name] for name in names]
+        is_off = offsets**2 > np.diag(moments.covariance) * _MAX_OFFSET**2
+        if (is_off & moments.varies).any():
+            means = dict(zip(names, moments.means.tolist()))
+            return _CentredSums(self._values, means).moments(names)
+        return moments
+
+
+class _CentredSums:
+    def __init__(self, values: DataFrame, centres: Mapping[str, float]):
+        self.centres = centres
+        self._names = names = list(centres)
+        missing = " + ".join(f"int({x} IS NULL) * {2**i}" for i, x in enumerate(names))
+        lower_triangle = [(x, y) for i, x in enumerate(names) for y in names[: i + 1]]
         self._parts = (
-            values.groupBy(pattern.alias("missing"))
+            values.withColumns({name: F.col(name) - centre for name, centre in centres.items()})
+            .groupBy(F.expr(missing).alias("missing"))
             .agg(
                 F.count("*").alias("rows"),
-                F.array(*map(F.avg, columns)).alias("means"),
-                F.array(*map(F.min, columns)).alias("lows"),
-                F.array(*map(F.max, columns)).alias("highs"),
-                F.array(*(F.covar_pop(x, y) for x, y in pairs)).alias("triangle"),
+                _listed(f"sum({x})" for x in names).alias("sums"),
+                _listed(f"min({x})" for x in names).alias("lows"),
+                _listed(f"max({x})" for x in names).alias("highs"),
+                _listed(f"sum({x} * {y})" for x, y in lower_triangle).alias("products"),
             )
             .orderBy("missing")
-            .limit(2**MAX_COLUMNS)
-            .collect()
+            .take(2**MAX_COLUMNS)
         )
 
-    def of(self, names: Sequence[str]) -> Moments | None:
-        """The moments of ``names``, in that order; None if no row has them all."""
+    def moments(self, names: Sequence[str]) -> Moments | None:
         picked = [self._names.index(name) for name in names]
         parts = [p for p in self._parts if not any(p.missing >> i & 1 for i in picked)]
         if not parts:
             return None
 
         def gathered(figure: str) -> np.ndarray:
-            return np.array([part[figure] for part in parts], dtype=float)[:, picked]
-
-        weights = np.array([part.rows for part in parts])
-        means = np.average(gathered("means"), axis=0, weights=weights)
-        about_overall_mean = [
-            self._covariance(part)[np.ix_(picked, picked)] + np.outer(shift, shift)
-            for part, shift in zip(parts, gathered("means") - means)
-        ]
+            return np.array([part[figure] for part in parts], dtype=float)
+
+        size, count = len(self._names), sum(part.rows for part in parts)
+        products = np.empty((size, size))
+        rows, columns = np.tril_indices(size)
+        products[rows, columns] = products[columns, rows] = gathered("products").sum(axis=0)
+        offsets = gathered("sums").sum(axis=0) / count
         return Moments(
-            count=int(weights.sum()),
-            means=means,
-            covariance=np.average(about_overall_mean, axis=0, weights=weights),
-            varies=gathered("lows").min(axis=0) < gathered("highs").max(axis=0),
+            count=count,
+            means=(offsets + list(self.centres.values()))[picked],
+            covariance=(products / count - np.outer(offsets, offsets))[np.ix_(picked, picked)],
+            varies=(gathered("lows").min(axis=0) < gathered("highs").max(axis=0))[picked],
         )
 
-    def _covariance(self, part: Row) -> np.ndarray:
-        size = len(self._names)
-        matrix = np.empty((size, size))
-        rows, columns = np.tril_indices(size)
-        matrix[rows, columns] = matrix[columns, rows] = np.array(part.triangle, dtype=float)
-        return matrix
+
+def _guess_middles(values: DataFrame) -> dict[str, float]:
+    head = values.take(101)
+    seen = {name: [row[name] for row in head if row[name] is not None] for name in values.columns}
+    return {name: float(np.median(some)) if some else 0.0 for name, some in seen.items()}
+
+
+def _listed(aggregates: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(aggregates)})")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import join_summary
+from reelmill.operators.sizes import is_small
 from reelmill.session import materialize
 
 GROUP_SIZE = "group_size"
@@ -28,6 +29,29 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
 
+def top_by_score(
+    rows: DataFrame, by: Sequence[str], score: str, unique: str, n: int, rank: str
+) -> DataFrame:
+    """``top_per_group`` by descending ``score``, then by ``unique``, without sorting a large table.
+
+    A first, narrow scan deals each group into ``n`` hands. The worst of the hands' best scores is
+    reached by ``n`` rows, so no row below it can be among the first ``n``.
+    """
+    if not is_small(rows):
+        floors = (
+            rows.groupBy(*by, F.pmod(F.hash(unique), F.lit(n)))
+            .agg(F.max(score).alias("best"))
+            .groupBy(*by)
+            .agg(F.when(F.count("best") == n, F.min("best")).alias("_floor"))
+        )
+        rows = (
+            join_summary(rows, floors, by, spread_by=[unique], nulls_match=True)
+            .where(F.col("_floor").isNull() | (F.col(score) >= F.col("_floor")))
+            .drop("_floor")
+        )
+    return top_per_group(rows, by, [F.desc(score), unique], n, rank)
+
+
 def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` of all rows, numbered from 1 in the column ``rank``."""
     top = rows.orderBy(*order).limit(n)

@@ -28,9 +28,10 @@ SHORT_LIST = 12
 def tag_profiles(uses: DataFrame, min_videos: int, similarity: Fraction) -> DataFrame:
     """One row per tag that has ``min_videos``, from its uses ``(video_id, list_size, tag)``.
 
-    ``twin`` is the smallest tag with the same videos, going by a 128-bit fingerprint. As the
-    rarer and as the commoner tag of a pair, a tag is paired in lists up to a ``cutoff`` size and
-    leaves ``skipped`` videos for later.
+    ``list_size`` may be rough, as long as all uses of a video agree on it. ``twin`` is the smallest
+    tag with the same videos, going by a 128-bit fingerprint. As the rarer and as the commoner tag
+    of a pair, a tag is paired in lists up to a ``cutoff`` size and leaves ``skipped`` videos for
+    later.
     """
     of_tag = Window.partitionBy("tag")
     in_longer_lists = F.col("video_count") - F.sum("videos").over(of_tag.orderBy("list_size"))
@@ -73,10 +74,12 @@ def tag_links(uses: DataFrame, profiles: DataFrame, similarity: Fraction) -> Dat
 
     shared = F.col("shared")
     at_most = F.least(shared + F.col("skipped"), F.col("a_videos"))
-    candidates = materialize(_shared_in_prefixes(profiled_uses, similarity).where(suffices(at_most)))
-    certain = candidates.where(suffices(shared))
-    completed = _with_skipped_videos(candidates.where(~suffices(shared)), uses)
-    return certain.select("a", "b").union(completed.where(suffices(shared)).select("a", "b"))
+    pairs = materialize(_shared_in_prefixes(profiled_uses, similarity).where(suffices(at_most)))
+    links, undecided = pairs.where(suffices(shared)), pairs.where(~suffices(shared))
+    if undecided.isEmpty():
+        return links.select("a", "b")
+    completed = _with_skipped_videos(undecided, uses)
+    return links.select("a", "b").union(completed.where(suffices(shared)).select("a", "b"))
 
 
 def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
@@ -128,7 +131,7 @@ def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _with_skipped_videos(pairs: DataFrame, uses: DataFrame) -> DataFrame:
     """The pairs that share skipped videos too, with those added to ``shared``."""
-    long_uses = uses.where(F.col("list_size") > SHORT_LIST)
+    long_uses = materialize(uses.where(F.col("list_size") > SHORT_LIST))
     other = F.when(F.col("skipper") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     skippers = long_uses.withColumnRenamed("tag", "skipper")
     return (

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.numbers import UNITS_PER_PERCENT, percent, rate_units
+from reelmill.functions.numbers import UNITS_PER_PERCENT, percent, rate_units_sql
 from reelmill.session import materialize
 
 VIDEOS = "n_videos"
@@ -27,6 +27,19 @@ RATED_VIDEOS = "n_engagement"
 CHANNEL = ("channel_id", "channel_name")
 SLOT = ("upload_day", "upload_hour")
 
+_FACT_MEASURES = {
+    VIDEOS: "count(*)",
+    VIRAL_VIDEOS: "count_if(performance_tier = 'Viral')",
+    VIEWS: "sum(view_count)",
+    # Means of views use a floating-point sum, which is exact below 2^53 and cannot overflow.
+    "sum_views_float": "sum(double(view_count))",
+    VIEWED_VIDEOS: "count(view_count)",
+    ENGAGEMENT_UNITS: f"sum({rate_units_sql('engagement_rate')})",
+    RATED_VIDEOS: "count(engagement_rate)",
+    "sum_like_ratio": f"sum({rate_units_sql('like_to_view_ratio')})",
+    "n_like_ratio": "count(like_to_view_ratio)",
+}
+
 
 def totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The totals of fact rows, or of finer totals, for each combination of ``keys``."""
@@ -83,28 +96,12 @@ def viral_percent() -> Column:
 
 def summed(where: Column | None = None) -> list[Column]:
     """Aggregates that add up rows of totals, or only the rows ``where``."""
-    sums = {
-        name: F.sum(F.col(name) if where is None else F.when(where, F.col(name)))
-        for name in _FACT_MEASURES
-    }
-    return [F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()]
-
-
-# Means of views use a floating-point sum, which is exact below 2^53 and cannot overflow.
-_FACT_MEASURES = {
-    VIDEOS: lambda: F.count("*"),
-    VIRAL_VIDEOS: lambda: F.count_if(F.col("performance_tier") == "Viral"),
-    VIEWS: lambda: F.sum("view_count"),
-    "sum_views_float": lambda: F.sum(F.col("view_count").cast("double")),
-    VIEWED_VIDEOS: lambda: F.count("view_count"),
-    ENGAGEMENT_UNITS: lambda: F.sum(rate_units(F.col("engagement_rate"))),
-    RATED_VIDEOS: lambda: F.count("engagement_rate"),
-    "sum_like_ratio": lambda: F.sum(rate_units(F.col("like_to_view_ratio"))),
-    "n_like_ratio": lambda: F.count("like_to_view_ratio"),
-}
+    if where is None:
+        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FACT_MEASURES]
+    return [F.zeroifnull(F.sum(F.when(where, F.col(name)))).alias(name) for name in _FACT_MEASURES]
 
 
 def _measures(rows: DataFrame) -> list[Column]:
     if VIDEOS in rows.columns:
         return summed()
-    return [measure().alias(name) for name, measure in _FACT_MEASURES.items()]
+    return [F.expr(f"{measure} AS {name}") for name, measure in _FACT_MEASURES.items()]

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.operators.totals import channel_totals, slice_totals
 from reelmill.reports import (
     categories,
@@ -23,12 +23,13 @@ from reelmill.reports import (
 )
 from reelmill.reports.insights import key_insights
 from reelmill.reports.videos import VideoFilter
-from reelmill.sources.results import row_counts, write_results
+from reelmill.session import run_together
+from reelmill.sources.results import keep_all, new_results, row_counts, write_results
 
 
 def run_standard_reports(fact: DataFrame, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Store the twenty standard reports, and return each one's number, name and row count."""
-    slices, by_channel = slice_totals(fact), channel_totals(fact)
+    slices, by_channel = _shared_totals(fact)
     reports = {
         "top_videos_per_category": lambda: videos.top_videos_per_category(fact),
         "category_averages": lambda: categories.category_averages(slices),
@@ -49,7 +50,7 @@ def run_standard_reports(fact: DataFrame, folder: str, as_of: datetime | None =
         "recent_vs_older": lambda: timing.recent_vs_older(fact, as_of),
         "duration_performance": lambda: videos.duration_performance(slices),
         "top_channel_quintile": lambda: channels.top_channel_quintile(by_channel),
-        "category_scorecard": lambda: categories.category_scorecard(fact),
+        "category_scorecard": lambda: categories.scorecard_from_totals(by_channel, slices),
     }
     spark = fact.sparkSession
     counts = row_counts(spark, write_results(spark, folder, reports))
@@ -66,7 +67,7 @@ def refresh_dashboard(
     On all panels a missing upload hour counts as 0.
     """
     fact = timing.with_default_hour(fact)
-    slices, by_channel = slice_totals(fact), channel_totals(fact)
+    slices, by_channel = _shared_totals(fact)
     categorised = slices.dropna(subset="category")
     pages = {
         "sidebar": {"dataset_status": lambda: overview.dataset_status(fact)},
@@ -88,7 +89,7 @@ def refresh_dashboard(
         },
         "explorer": {"explore_videos": lambda: videos.explore_videos(fact, explorer)},
         "deep_dive": {
-            "category_deep_dive": lambda: categories.category_deep_dive(fact),
+            "category_deep_dive": lambda: categories.category_deep_dive(fact, slices=slices),
             "engagement_box_stats": lambda: distributions.box_stats(fact),
         },
     }
@@ -101,7 +102,7 @@ def refresh_dashboard(
 
 
 def run_exploration(fact: DataFrame, folder: str) -> DataFrame:
-    """Store the numbers behind the exploratory charts, and return the ten key findings.
+    """Store the numbers behind the exploratory charts, and the ten key findings; return these.
 
     Charts have no place for unknown values, so groups with a null key are left out.
     """
@@ -128,11 +129,18 @@ def run_exploration(fact: DataFrame, folder: str) -> DataFrame:
         "channel_correlation": lambda: correlations.channel_correlation(fact),
         "steadiest_channels": lambda: channels.steadiest_channels(fact),
     }
-    stored = write_results(fact.sparkSession, folder, charts)
-    return key_insights(
-        slices,
-        medians=stored["medians"],
-        steadiest_channels=stored["steadiest_channels"],
-        most_viewed_videos=stored["most_viewed_videos"],
-        correlation_matrix=stored["correlation_matrix"],
-    )
+    with new_results(fact.sparkSession, folder) as keep:
+        stored = keep_all(fact.sparkSession, keep, charts)
+        findings = key_insights(
+            slices,
+            medians=stored["medians"],
+            steadiest_channels=stored["steadiest_channels"],
+            most_viewed_videos=stored["most_viewed_videos"],
+            correlation_matrix=stored["correlation_matrix"],
+        )
+        return keep("key_insights", findings).orderBy("insight_no")
+
+
+def _shared_totals(fact: DataFrame) -> list[DataFrame]:
+    steps = [lambda: slice_totals(fact), lambda: channel_totals(fact)]
+    return run_together(fact.sparkSession, steps)

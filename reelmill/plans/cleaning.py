@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelmill.operators.cleaning import clean_videos
 from reelmill.session import run_together
 from reelmill.sources.csv_files import export_csv
-from reelmill.sources.results import write_results
+from reelmill.sources.results import write_report
 from reelmill.sources.tables import FACT_TABLE
 from reelmill.sources.warehouse import Warehouse
 
@@ -16,15 +16,15 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     Fact rows are never removed, not even when their video no longer passes. The newly cleaned
     rows are exported to ``exports/cleaned_videos`` and the report is kept in ``results/cleaning``.
     """
-    spark = warehouse.spark
+    fact = warehouse.table(FACT_TABLE)
     cleaning = clean_videos(warehouse.read("videos"), warehouse.read("channels"))
-    cleaned = warehouse.table(FACT_TABLE).upsert(cleaning.rows)
-    report = {"report": lambda: cleaning.report}
-    results, _ = run_together(
-        spark,
+    cleaned = fact.stage(cleaning.rows)
+    *_, report = run_together(
+        warehouse.spark,
         [
-            lambda: write_results(spark, warehouse.path("results", "cleaning"), report),
+            lambda: fact.merge(cleaned),
             lambda: export_csv(cleaned, warehouse.path("exports", "cleaned_videos")),
+            lambda: write_report(cleaning.report, warehouse.path("results", "cleaning")),
         ],
     )
-    return results["report"]
+    return report

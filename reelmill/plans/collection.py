@@ -7,19 +7,50 @@ video without its channel. Running a job again gives the same tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.ingest import latest_channels, latest_videos, with_channel_check
+from reelmill.operators.ingest import (
+    checked_updates,
+    ingest_report,
+    latest_channels,
+    latest_passing_updates,
+    latest_videos,
+)
 from reelmill.operators.items import channel_items, video_items
 from reelmill.operators.keyed import latest_updates
 from reelmill.plans.imports import load_backup
-from reelmill.sources.results import write_results
+from reelmill.session import run_together
+from reelmill.sources.results import write_report
 from reelmill.sources.warehouse import Warehouse
 
 
-def collect(log: DataFrame, warehouse: Warehouse) -> None:
-    """Apply landed API responses to the channels table and then the videos table."""
-    collect_channels(log, warehouse)
-    videos = latest_videos(video_items(log, details=True), channel_items(log))
-    warehouse.table("videos").upsert(videos)
+def collect(log: DataFrame, warehouse: Warehouse, quota: int | None = None) -> None:
+    """Apply landed API responses to the channels table and then the videos table.
+
+    With a ``quota``, a run adds no further batch to a category that has that many videos.
+    """
+    videos = warehouse.table("videos")
+
+    def stage_videos() -> DataFrame:
+        items = video_items(log, details=True)
+        return videos.stage(latest_videos(items, channel_items(log), quota))
+
+    steps = [lambda: collect_channels(log, warehouse), stage_videos]
+    _, staged = run_together(warehouse.spark, steps)
+    videos.merge(staged)
+
+
+def collect_and_report(log: DataFrame, warehouse: Warehouse, quota: int | None = None) -> DataFrame:
+    """Collect, and return what each run gained before any quota.
+
+    The report is also kept in ``results/collection``.
+    """
+    _, report = run_together(
+        warehouse.spark,
+        [
+            lambda: collect(log, warehouse, quota),
+            lambda: write_report(ingest_report(log), warehouse.path("results", "collection")),
+        ],
+    )
+    return report
 
 
 def collect_channels(log: DataFrame, warehouse: Warehouse) -> None:
@@ -43,10 +74,24 @@ def upsert_videos(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     The channel is checked first, so that a skipped update does not hide an earlier, good one.
     The one-row report is also kept under ``results/video_updates``.
     """
-    checked = with_channel_check(updates, warehouse.read("channels"), spread_by=["update_id"])
-    warehouse.table("videos").upsert(latest_updates(checked.where("has_channel"), ["video_id"]))
+    checked = checked_updates(updates, warehouse.read("channels"))
+    latest = latest_passing_updates(updates, checked)
+    skipped = checked.where("NOT has_channel").agg(
+        F.count_distinct("update_id").alias("updates_skipped")
+    )
+    _, report = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.table("videos").upsert(latest),
+            lambda: write_report(skipped, warehouse.path("results", "video_updates")),
+        ],
+    )
+    return report
+
 
-    skipped = checked.where(~F.col("has_channel"))
-    report = skipped.agg(F.count_distinct("update_id").alias("updates_skipped"))
-    folder = warehouse.path("results", "video_updates")
-    return write_results(warehouse.spark, folder, {"report": lambda: report})["report"]
+def upsert_channels_and_videos(
+    channel_updates: DataFrame, video_updates: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Merge flat channel rows and then flat video rows, and return the report on the latter."""
+    upsert_channels(channel_updates, warehouse)
+    return upsert_videos(video_updates, warehouse)

@@ -1,23 +1,33 @@
-"""Jobs that load raw text. Broken input never stops them; it is stored apart, with its text."""
+"""Jobs that load data from outside. Broken text never stops them; it is stored apart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelmill.operators.keyed import first_per_key
+from reelmill.operators.sizes import spread_for_parsing
 from reelmill.sources.backup import broken_lines, parse_backup_lines
 from reelmill.sources.csv_files import parse_fact_records
-from reelmill.sources.results import write_results
+from reelmill.sources.results import new_results, write_results
+from reelmill.sources.warehouse import Warehouse
 
 
 def load_backup(lines: DataFrame, folder: str) -> DataFrame:
     """Store backup lines as the results ``calls`` and ``broken_lines``, and return the calls."""
-    results = {
-        "calls": lambda: parse_backup_lines(lines),
-        "broken_lines": lambda: broken_lines(lines),
-    }
-    return write_results(lines.sparkSession, folder, results)["calls"]
+    with new_results(lines.sparkSession, folder) as keep:
+        calls = keep("calls", parse_backup_lines(spread_for_parsing(lines)))
+        keep("broken_lines", broken_lines(calls))
+    return calls
 
 
 def load_fact_records(records: DataFrame, folder: str) -> DataFrame:
     """Store CSV records as the results ``rows`` and ``broken_records``, and return the rows."""
-    parsed = parse_fact_records(records)
+    parsed = parse_fact_records(spread_for_parsing(records))
     results = {"rows": lambda: parsed.rows, "broken_records": lambda: parsed.broken}
     return write_results(records.sparkSession, folder, results)["rows"]
+
+
+def load_table(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Upsert rows whose keys may be missing or repeated. Each key's last collected row counts."""
+    table = warehouse.table(name)
+    newest_first = [F.desc("collected_at"), *table.schema.names]
+    table.upsert(first_per_key(rows.dropna(subset=table.key), table.key, newest_first))

@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from reelmill.operators.ingest import ingest_report
 from reelmill.plans.cleaning import refresh_fact
-from reelmill.plans.collection import collect
+from reelmill.plans.collection import collect_and_report
 from reelmill.plans.exports import export_bundle
-from reelmill.session import run_together
-from reelmill.sources.results import write_results
 from reelmill.sources.tables import FACT_TABLE
 from reelmill.sources.warehouse import Warehouse
 
@@ -17,19 +14,6 @@ def bundle_folder(warehouse: Warehouse) -> str:
     return warehouse.path("exports", "bi")
 
 
-def collect_and_report(log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Collect, and return what each run gained. The report is kept in ``results/collection``."""
-    spark, folder = warehouse.spark, warehouse.path("results", "collection")
-    results, _ = run_together(
-        spark,
-        [
-            lambda: write_results(spark, folder, {"report": lambda: ingest_report(log)}),
-            lambda: collect(log, warehouse),
-        ],
-    )
-    return results["report"]
-
-
 def refresh_all(log: DataFrame, warehouse: Warehouse) -> str:
     """Take landed responses all the way to the BI exports, and return the path of these.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators import cleaning
+from reelmill.operators import cleaning, ingest, integrity
 from reelmill.plans.cleaning import refresh_fact
 from reelmill.plans.exports import read_bundle
 from reelmill.plans.refresh import bundle_folder, refresh_all
@@ -13,6 +13,16 @@ from reelmill.sources.tables import FACT_TABLE, read_fact, read_table
 from reelmill.sources.warehouse import new_warehouse
 
 
+def videos_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored videos whose channel is stored too."""
+    return ingest.videos_with_channel(*_videos_and_channels(spark, data_dir))
+
+
+def enrich_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncleaned videos with their channel's name, counters and country."""
+    return cleaning.enrich_videos(*_videos_and_channels(spark, data_dir))
+
+
 def clean_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich the stored videos into fact rows, and export these as CSV."""
     rows = materialize(_cleaning(spark, data_dir).rows)
@@ -32,10 +42,16 @@ def fresh_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that stay outdated because their video no longer passes cleaning."""
-    videos, channels = (read_table(spark, data_dir, name) for name in ("videos", "channels"))
+    videos, channels = _videos_and_channels(spark, data_dir)
     return cleaning.stale_fact_rows(read_fact(spark, data_dir), videos, channels)
 
 
+def table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the three stored tables break each rule on keys and derived columns."""
+    videos, channels = _videos_and_channels(spark, data_dir)
+    return integrity.table_integrity(channels, videos, read_fact(spark, data_dir))
+
+
 def refresh_videos_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job, and return the main columns of the written fact table."""
     warehouse = new_warehouse(spark, start_from=data_dir)
@@ -62,5 +78,8 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaning(spark: SparkSession, data_dir: str) -> cleaning.Cleaning:
-    videos, channels = (read_table(spark, data_dir, name) for name in ("videos", "channels"))
-    return cleaning.clean_videos(videos, channels)
+    return cleaning.clean_videos(*_videos_and_channels(spark, data_dir))
+
+
+def _videos_and_channels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "videos"), read_table(spark, data_dir, "channels")

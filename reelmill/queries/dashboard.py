@@ -27,6 +27,21 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.dashboard_overview(read_fact(spark, data_dir))
 
 
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of videos, their mean engagement and total views, and the busiest category."""
+    return overview.overview_kpis(read_fact(spark, data_dir))
+
+
+def benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far mean engagement is from the benchmark, overall and per category."""
+    return overview.benchmark_gap(read_fact(spark, data_dir))
+
+
+def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that a filter can offer."""
+    return overview.list_categories(read_fact(spark, data_dir))
+
+
 def video_counts_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos and their shares per category, performance tier and weekday."""
     return overview.count_by(read_fact(spark, data_dir))
@@ -42,6 +57,11 @@ def best_upload_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.best_slot(timing.with_default_hour(read_fact(spark, data_dir)))
 
 
+def best_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload hour with the highest mean views, a missing hour counting as 0."""
+    return timing.best_hour(timing.with_default_hour(read_fact(spark, data_dir)))
+
+
 def day_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays ranked by mean engagement."""
     return timing.day_ranking(read_fact(spark, data_dir))
@@ -67,6 +87,16 @@ def explore_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.explore_videos(read_fact(spark, data_dir), SAVED_SEARCH)
 
 
+def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's size, means, percent of viral videos and best upload slot."""
+    return categories.category_kpis(read_fact(spark, data_dir))
+
+
+def category_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's five most engaging videos, with their views and tier."""
+    return videos.category_top_videos(read_fact(spark, data_dir))
+
+
 def category_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's key figures, best upload slot and five most engaging videos."""
     return categories.category_deep_dive(read_fact(spark, data_dir))

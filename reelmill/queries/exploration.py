@@ -13,6 +13,7 @@ from reelmill.reports import (
     distributions,
     estimates,
     models,
+    overview,
     tags,
     videos,
 )
@@ -63,6 +64,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.correlation_matrix(read_fact(spark, data_dir))
 
 
+def video_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations of views with likes and of subscribers with views, over videos."""
+    return correlations.video_correlations(read_fact(spark, data_dir))
+
+
 def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's subscribers and mean views."""
     return channels.channel_reach(read_fact(spark, data_dir))
@@ -88,6 +94,16 @@ def most_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.most_viewed_videos(read_fact(spark, data_dir))
 
 
+def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percent of all views that the ten most viewed videos hold."""
+    return videos.view_concentration(read_fact(spark, data_dir))
+
+
+def best_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best category, duration class and weekday by mean engagement and by mean views."""
+    return overview.best_groups(read_fact(spark, data_dir))
+
+
 def steadiest_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten channels, of any size, with the least sample deviation of views."""
     return channels.steadiest_channels(read_fact(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators import ingest, items
+from reelmill.operators import gaps, ingest, items
 from reelmill.operators.cleaning import enrich_videos
 from reelmill.plans import collection
 from reelmill.plans.imports import load_backup
@@ -46,7 +46,22 @@ def category_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that a run's videos name but that the run never fetched."""
     log = read_table(spark, data_dir, "response_log")
-    return ingest.missing_channels(log, read_table(spark, data_dir, "channels"))
+    return gaps.missing_channels(log, read_table(spark, data_dir, "channels"))
+
+
+def unfetched_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that a run found but whose details it never received."""
+    return gaps.unfetched_videos(read_table(spark, data_dir, "response_log"))
+
+
+def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API calls, of up to fifty ids each, that would complete each run."""
+    return gaps.retry_requests(read_table(spark, data_dir, "response_log"))
+
+
+def search_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, results and new videos of each run's searches, and whether more pages remain."""
+    return gaps.search_paging(read_table(spark, data_dir, "response_log"))
 
 
 def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +103,8 @@ def upsert_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_channels_and_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the channel updates and then the video updates, and return the written videos."""
     warehouse = new_warehouse(spark, start_from=data_dir)
-    collection.upsert_channels(read_table(spark, data_dir, "channel_updates"), warehouse)
-    collection.upsert_videos(read_table(spark, data_dir, "video_updates"), warehouse)
+    updates = (read_table(spark, data_dir, name) for name in ("channel_updates", "video_updates"))
+    collection.upsert_channels_and_videos(*updates, warehouse)
     return warehouse.read("videos")
 
 

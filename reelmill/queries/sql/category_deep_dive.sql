@@ -1,9 +1 @@
-WITH best AS (
-    SELECT category,
-           row_number() OVER (PARTITION BY category ORDER BY engagement_rate DESC, video_id)::INTEGER
-               AS video_rank,
-           video_id, title, channel_name, view_count, engagement_rate, performance_tier
-    FROM videos_cleaned
-    QUALIFY video_rank <= 5
-)
-SELECT * FROM best JOIN {{category_kpis}} kpis USING (category)
+SELECT * FROM {{category_top_videos}} v JOIN {{category_kpis}} k USING (category)

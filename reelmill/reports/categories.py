@@ -106,9 +106,13 @@ def category_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
-def category_deep_dive(fact: DataFrame, n: int = 5) -> DataFrame:
-    """Each category's ``n`` most engaging videos, each with the category's key figures."""
-    return category_top_videos(fact, n).join(category_kpis(fact), "category")
+def category_deep_dive(fact: DataFrame, n: int = 5, slices: DataFrame | None = None) -> DataFrame:
+    """Each category's ``n`` most engaging videos, each with the category's key figures.
+
+    Passing the table's ``slice_totals`` saves a scan.
+    """
+    figures = category_kpis(fact if slices is None else slices)
+    return category_top_videos(fact, n).join(figures, "category")
 
 
 def category_scorecard(fact: DataFrame) -> DataFrame:
@@ -117,15 +121,25 @@ def category_scorecard(fact: DataFrame) -> DataFrame:
     Channels and hours are totalled in the same pass. A null name or hour can win, but loses a
     tie. Videos without a category give a line with no figures, so that the gap shows.
     """
-    is_known = F.col("category").isNotNull()
-    is_channel, is_hour = is_known & F.col("by_channel_id"), is_known & F.col("by_upload_hour")
+    return _scorecard(T.totals_by_sets(fact, ["category", *T.CHANNEL], ["category", "upload_hour"]))
+
+
+def scorecard_from_totals(by_channel: DataFrame, slices: DataFrame) -> DataFrame:
+    """``category_scorecard`` from the table's ``channel_totals`` and ``slice_totals``."""
+    channels = by_channel.withColumn("by_upload_hour", F.lit(False))
+    hours = T.totals(slices, "category", "upload_hour").withColumn("by_upload_hour", F.lit(True))
+    return _scorecard(channels.unionByName(hours, allowMissingColumns=True))
+
+
+def _scorecard(channels_and_hours: DataFrame) -> DataFrame:
+    is_known, by_hour = F.col("category").isNotNull(), F.col("by_upload_hour")
+    is_channel, is_hour = is_known & ~by_hour, is_known & by_hour
     top_channel = best(
         F.col(T.VIEWS), is_channel, id=F.col("channel_id"), name=nulls_last(F.col("channel_name"))
     )
     best_hour = best(T.mean_views(), is_hour, hour=nulls_last(F.col("upload_hour")))
     return (
-        T.totals_by_sets(fact, ["category", *T.CHANNEL], ["category", "upload_hour"])
-        .groupBy("category")
+        channels_and_hours.groupBy("category")
         .agg(*T.summed(where=is_hour), top_channel.alias("top"), best_hour.alias("best"))
         .select(
             "category",

@@ -8,16 +8,17 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from reelmill.functions.aggregates import exact_stddev
-from reelmill.functions.numbers import divide_half_up
+from reelmill.functions.numbers import rounded_quotient
 from reelmill.operators import totals as T
 from reelmill.operators.joins import join_summary
 from reelmill.operators.ranking import GROUP_SIZE, number_rows, rank_rows, top_per_group
 from reelmill.session import materialize
 
 # Channel means are compared with their category's at four decimal places.
-_MEAN_STEPS = 10_000
+_MEAN = DecimalType(23, 4)
 
 
 def top_channels_by_engagement(rows: DataFrame, n: int = 10, min_videos: int = 5) -> DataFrame:
@@ -98,22 +99,22 @@ def channels_above_category(rows: DataFrame) -> DataFrame:
     """The channels whose mean views beat the mean of all channel means in their category.
 
     Every channel weighs the same in that benchmark, however many videos it has. Means are held
-    as whole ten-thousandths, so the comparison is exact.
+    as decimals, so the comparison is exact.
     """
-    mean = divide_half_up(F.col(T.VIEWS), F.col(T.VIEWED_VIDEOS), scale=_MEAN_STEPS)
+    mean = rounded_quotient(F.col(T.VIEWS), F.col(T.VIEWED_VIDEOS), _MEAN.scale).cast(_MEAN)
     per_channel = T.totals(rows.dropna(subset="category"), "category", *T.CHANNEL)
     channels = materialize(per_channel.select("category", *T.CHANNEL, mean.alias("mean")))
     categories = channels.groupBy("category").agg(
         F.sum("mean").alias("sum_of_means"), F.count("mean").alias("channels")
     )
-    category_mean = F.col("sum_of_means").cast("double") / (F.col("channels") * _MEAN_STEPS)
+    category_mean = F.col("sum_of_means").cast("double") / F.col("channels")
     return (
         join_summary(channels, categories, ["category"], spread_by=["channel_id"])
         .where(F.col("mean") * F.col("channels") > F.col("sum_of_means"))
         .select(
             "category",
             *T.CHANNEL,
-            (F.col("mean").cast("double") / _MEAN_STEPS).alias("avg_channel_views"),
+            F.col("mean").cast("double").alias("avg_channel_views"),
             category_mean.alias("avg_category_views"),
         )
         .orderBy("category", F.desc("avg_channel_views"), *_by_channel())

@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.aggregates import pearson
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.operators.moments import Moments, MomentSummary
 from reelmill.reports.channels import channel_reach
 
@@ -22,13 +22,28 @@ MEASURES = (
     "engagement_rate",
     "subscriber_count",
 )
+KEY_PAIRS = (("view_count", "like_count"), ("subscriber_count", "view_count"))
 STRONG_CORRELATION = 0.5
 
 
 def correlation(fact: DataFrame, x: str, y: str) -> DataFrame:
     """One row: the Pearson correlation of two columns over the videos that have both."""
-    both = fact.dropna(subset=[x, y])
-    return both.agg(F.count("*").alias("pair_count"), pearson(F.col(x), F.col(y)).alias("pearson_r"))
+    return fact.agg(*_pair_figures(x, y))
+
+
+def video_correlations(fact: DataFrame, pairs: Sequence[tuple[str, str]] = KEY_PAIRS) -> DataFrame:
+    """The ``correlation`` of each of a few pairs of columns, from one scan."""
+    entries = [
+        F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), *_pair_figures(x, y))
+        for x, y in pairs
+    ]
+    return fact.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def _pair_figures(x: str, y: str) -> list[Column]:
+    has_both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    r = pearson(F.col(x), F.col(y))
+    return [F.count_if(has_both).alias("pair_count"), r.alias("pearson_r")]
 
 
 def channel_correlation(fact: DataFrame) -> DataFrame:

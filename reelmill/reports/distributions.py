@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import UNITS_PER_PERCENT, rate_units, whole_quotient
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.operators.joins import join_summary
 from reelmill.operators.quantiles import RANKED_VALUES, VALUE_COUNT, order_statistics, percentiles
 from reelmill.schemas import INT
@@ -23,9 +23,9 @@ def medians(fact: DataFrame, by_category: bool = True) -> DataFrame:
     The overall rows have a null category. All medians share the same two scans.
     """
     units = {
-        "engagement_rate": rate_units(F.col("engagement_rate")),
+        "engagement_rate": rate_units("engagement_rate"),
         "view_count": F.col("view_count"),
-        "like_to_view_ratio": rate_units(F.col("like_to_view_ratio")),
+        "like_to_view_ratio": rate_units("like_to_view_ratio"),
     }
 
     def entry(metric: str, category: Column, value: Column) -> Column:
@@ -102,11 +102,12 @@ def _with_outlier_side(fact: DataFrame, column: str, by: str) -> DataFrame:
     videos = fact.select("video_id", by, column).dropna(subset=[by, column])
     q1, q3, value = F.col("q1"), F.col("q3"), F.col(column)
     reach = (q3 - q1) * F.lit("1.5").cast("decimal(2,1)")
+    # Fences are worked out in decimals. Rounded once, they equal the doubles of the same values.
     boxes = percentiles(videos, column, QUARTILES, [by]).select(
         by,
         *(F.col(name).cast("double") for name in QUARTILES),
-        (q1 - reach).alias("low_fence"),
-        (q3 + reach).alias("high_fence"),
+        (q1 - reach).cast("double").alias("low_fence"),
+        (q3 + reach).cast("double").alias("high_fence"),
     )
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
     return join_summary(videos, boxes, [by], spread_by=["video_id"]).withColumn("side", side)
@@ -118,7 +119,7 @@ def histogram(fact: DataFrame, rate: str = "engagement_rate", bins: int | None =
     Without ``bins``, the finer of the Sturges and Freedman–Diaconis rules decides their number.
     Bins are assigned in whole numbers, so a value on an edge always falls in the upper one.
     """
-    values = fact.select(rate_units(F.col(rate)).alias("units")).dropna()
+    values = fact.select(rate_units(rate).alias("units")).dropna()
     shape = percentiles(values, "units", {"low": 0, "q1": 25, "q3": 75, "high": 100}).first()
     if shape is None:
         return _count_bins(values, F.lit(0), [])

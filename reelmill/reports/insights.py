@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators import totals as T
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.reports.overview import best_group
 from reelmill.reports.timing import best_slot
 
@@ -68,5 +68,4 @@ def key_insights(
         reduce(DataFrame.union, numbered, blanks)
         .groupBy("insight_no")
         .agg(F.max("label").alias("label"), F.max("figure").alias("figure"))
-        .orderBy("insight_no")
     )

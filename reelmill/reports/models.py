@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import WEEKDAYS, utc_literal
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.operators.moments import Moments, MomentSummary
 from reelmill.session import materialize
 

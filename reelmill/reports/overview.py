@@ -19,31 +19,46 @@ def dashboard_overview(rows: DataFrame, benchmark: float = ENGAGEMENT_BENCHMARK)
 
     A missing hour counts as 0. Ties go to the smaller category or the earlier hour.
     """
-    category, mean = F.col("category"), T.mean_engagement()
-    is_category, is_hour = category.isNotNull(), F.col("by_upload_hour")
-    direction = F.when(mean >= benchmark, "above").when(mean < benchmark, "below")
+    is_hour = F.col("by_upload_hour")
+    per_slice = T.totals(with_default_hour(rows), "category", "upload_hour")
     return (
-        T.totals_by_sets(with_default_hour(rows), ["category"], ["upload_hour"])
+        T.totals_by_sets(per_slice, ["category"], ["upload_hour"])
         .agg(
             *T.summed(where=is_hour),
-            best(F.col(T.VIDEOS), is_category, category=category).alias("busiest"),
-            best(mean, is_category, category=category).alias("best"),
+            _best_category(F.col(T.VIDEOS)).alias("busiest"),
+            _best_category(T.mean_engagement()).alias("best"),
             best(T.mean_views(), is_hour, hour=F.col("upload_hour")).alias("peak"),
         )
         .select(
-            F.col(T.VIDEOS).alias("total_videos"),
-            mean.alias("avg_engagement_rate"),
-            F.col(T.VIEWS).alias("total_views"),
-            F.col("busiest.category").alias("most_active_category"),
+            *_headline_figures(),
             F.col("best.category").alias("best_category"),
             F.col("best.score").alias("best_category_engagement"),
             F.col("peak.hour").alias("peak_upload_hour"),
-            F.abs(mean - benchmark).alias("benchmark_gap"),
-            direction.alias("benchmark_direction"),
+            *_against(benchmark),
         )
     )
 
 
+def overview_kpis(rows: DataFrame) -> DataFrame:
+    """One row: the videos, their mean engagement and views, and the category with the most."""
+    busiest = _best_category(F.col(T.VIDEOS)).alias("busiest")
+    return T.totals(rows, "category").agg(*T.summed(), busiest).select(*_headline_figures())
+
+
+def benchmark_gap(rows: DataFrame, benchmark: float = ENGAGEMENT_BENCHMARK) -> DataFrame:
+    """How far mean engagement is above or below the benchmark, per category and under null overall.
+
+    Meeting the benchmark counts as above.
+    """
+    mean = T.mean_engagement().alias("avg_engagement_rate")
+    return T.totals_by_scope(rows).select("category", mean, *_against(benchmark))
+
+
+def list_categories(rows: DataFrame) -> DataFrame:
+    """The categories that a filter can offer, in code point order."""
+    return rows.select("category").dropna().distinct().orderBy("category")
+
+
 def dataset_status(fact: DataFrame) -> DataFrame:
     """One row: the table's size and freshness, and the categories and view range for filters."""
     return (
@@ -65,17 +80,12 @@ def dataset_status(fact: DataFrame) -> DataFrame:
 
 def count_by(rows: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """The videos per value of each dimension, and their percent of those that have a value."""
-    dimension = F.coalesce(*(F.when(F.col(f"by_{name}"), name) for name in dimensions))
-    in_dimension = F.sum("video_count").over(Window.partitionBy("dimension"))
-    return (
-        T.totals_by_sets(rows, *([name] for name in dimensions))
-        .select(
-            dimension.alias("dimension"),
-            F.coalesce(*(F.col(name).cast("string") for name in dimensions)).alias("label"),
-            F.col(T.VIDEOS).alias("video_count"),
-        )
-        .dropna(subset="label")
-        .withColumn("pct_of_dimension", percent(F.col("video_count"), in_dimension))
+    in_dimension = F.sum(T.VIDEOS).over(Window.partitionBy("dimension"))
+    return _totals_by_label(rows, dimensions).select(
+        "dimension",
+        "label",
+        F.col(T.VIDEOS).alias("video_count"),
+        percent(F.col(T.VIDEOS), in_dimension).alias("pct_of_dimension"),
     )
 
 
@@ -87,3 +97,47 @@ def best_group(rows: DataFrame, dimension: str, mean: Column) -> DataFrame:
         .orderBy(F.desc("score"), dimension)
         .limit(1)
     )
+
+
+def best_groups(rows: DataFrame) -> DataFrame:
+    """The best category, duration class and weekday, once by mean engagement and once by views."""
+    means = {"engagement_rate": T.mean_engagement(), "view_count": T.mean_views()}
+    winner = best(F.col("mean"), F.lit(True), label=F.col("label"))
+    return (
+        _totals_by_label(rows, ("category", "duration_category", "upload_day"))
+        .withColumns(means)
+        .unpivot(["dimension", "label"], list(means), "metric", "mean")
+        .groupBy("dimension", "metric")
+        .agg(winner["label"].alias("label"), winner["score"].alias("mean_value"))
+    )
+
+
+def _totals_by_label(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """The totals of each non-null ``label`` of each ``dimension``, from one scan."""
+    names = F.coalesce(*(F.when(F.col(f"by_{name}"), name) for name in dimensions))
+    labels = F.coalesce(*(F.col(name).cast("string") for name in dimensions))
+    return (
+        T.totals_by_sets(T.totals(rows, *dimensions), *([name] for name in dimensions))
+        .withColumns({"dimension": names, "label": labels})
+        .dropna(subset="label")
+    )
+
+
+def _best_category(score: Column) -> Column:
+    category = F.col("category")
+    return best(score, category.isNotNull(), category=category)
+
+
+def _headline_figures() -> list[Column]:
+    return [
+        F.col(T.VIDEOS).alias("total_videos"),
+        T.mean_engagement().alias("avg_engagement_rate"),
+        F.col(T.VIEWS).alias("total_views"),
+        F.col("busiest.category").alias("most_active_category"),
+    ]
+
+
+def _against(benchmark: float) -> list[Column]:
+    mean = T.mean_engagement()
+    direction = F.when(mean >= benchmark, "above").when(mean < benchmark, "below")
+    return [F.abs(mean - benchmark).alias("benchmark_gap"), direction.alias("benchmark_direction")]

@@ -14,7 +14,7 @@ from reelmill.functions.times import (
     weekday_number,
 )
 from reelmill.operators import totals as T
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 
 HOURS = range(24)
 
@@ -33,6 +33,11 @@ def views_by_hour(rows: DataFrame) -> DataFrame:
     )
 
 
+def best_hour(rows: DataFrame) -> DataFrame:
+    """The upload hour with the highest mean views, the earliest if several tie."""
+    return views_by_hour(rows.dropna(subset="upload_hour")).limit(1)
+
+
 def engagement_by_day(rows: DataFrame) -> DataFrame:
     """Mean engagement per upload weekday, the best day first."""
     return (

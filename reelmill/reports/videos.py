@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import percent, rate_units, whole_quotient
 from reelmill.operators import totals as T
 from reelmill.operators.joins import join_summary
-from reelmill.operators.ranking import top_overall, top_per_group
+from reelmill.operators.ranking import top_by_score, top_overall
 
 # Title length classes, bounds included. Any other length is "100+".
 TITLE_LENGTH_CLASSES = ((0, 30), (31, 60), (61, 100))
@@ -72,14 +72,13 @@ def explore_videos(fact: DataFrame, filters: VideoFilter = VideoFilter()) -> Dat
 
 def top_videos_per_category(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most engaging videos of each category, and of those without one."""
-    top = top_per_group(fact.select(*_LISTING), ["category"], _by_engagement(), n, "rank")
+    top = _most_engaging(fact.select(*_LISTING), n, "rank")
     return top.orderBy("category", "rank").drop("rank")
 
 
 def category_top_videos(fact: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most engaging videos of each named category, with their rank, views and tier."""
-    known = fact.dropna(subset="category")
-    return top_per_group(known, ["category"], _by_engagement(), n, "video_rank").select(
+    return _most_engaging(fact.dropna(subset="category"), n, "video_rank").select(
         "category",
         "video_rank",
         "video_id",
@@ -104,7 +103,7 @@ def above_category_average(fact: DataFrame) -> DataFrame:
     )
     return (
         join_summary(known.select(*_LISTING), floors, ["category"], spread_by=["video_id"])
-        .where(rate_units(F.col("engagement_rate")) > F.col("mean_floor"))
+        .where(rate_units("engagement_rate") > F.col("mean_floor"))
         .select(*_LISTING)
         .orderBy("category", *_by_engagement())
     )
@@ -159,6 +158,10 @@ def duration_performance(rows: DataFrame) -> DataFrame:
     )
 
 
+def _most_engaging(fact: DataFrame, n: int, rank: str) -> DataFrame:
+    return top_by_score(fact, ["category"], "engagement_rate", "video_id", n, rank)
+
+
 def _by_engagement() -> list[Column]:
     # The cap gives many videos the same top rate, so the id decides often.
     return [F.desc("engagement_rate"), F.asc("video_id")]

@@ -9,29 +9,35 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# The largest summary that is broadcast. A larger one is joined by shuffle.
-MAX_BROADCAST_ROWS = "spark.reelmill.maxBroadcastRows"
+# A frame is broadcast only if the files behind it are no larger than this.
+MAX_BROADCAST_BYTES = "spark.reelmill.maxBroadcastBytes"
 # A join key with about this many rows is spread over many tasks.
 HOT_KEY_ROWS = "spark.reelmill.hotKeyRows"
+# A large keyed table is stored in buckets of up to about this size.
+BUCKET_BYTES = "spark.reelmill.bucketBytes"
 # A streamed table is rewritten as one snapshot once this many change sets have piled up.
 MAX_CHANGE_SETS = "spark.reelmill.maxChangeSets"
 # How many independent outputs of one job are computed at the same time.
 CONCURRENT_OUTPUTS = "spark.reelmill.concurrentOutputs"
 
 _DEFAULTS = {
-    MAX_BROADCAST_ROWS: 100_000,
+    MAX_BROADCAST_BYTES: 16 * 2**20,
     HOT_KEY_ROWS: 50_000,
+    BUCKET_BYTES: 256 * 2**20,
     MAX_CHANGE_SETS: 32,
     CONCURRENT_OUTPUTS: 8,
 }
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # The streams accept rows however late they are, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs have more distinct stages than Spark's default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,23 +62,33 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelmill-"))
-    return configured or context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmill-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/reelmill/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = f"reelmill-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet folder, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them as a table in the shared folder.
+
+    Unlike cached rows they outlive any executor, their size is known to later joins, and each
+    reader scans only the columns that it needs.
+    """
+    return store(rows, new_work_folder(rows.sparkSession, "step"))
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -48,6 +48,13 @@ def read_response_log(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumnsRenamed(_MEMBERS)
 
 
+def read_stamped_lines(spark: SparkSession, path: str) -> DataFrame:
+    """What ``append_response_log`` wrote as backup lines, of which some may since be broken."""
+    lines = spark.read.text(path).toDF("payload")
+    stamp = F.from_json("payload", CALL_STAMP, STRICT_JSON)
+    return lines.withColumn("stamp", stamp).select("stamp.*", "payload")
+
+
 def read_unstamped_lines(
     spark: SparkSession, path: str, run_id: int, collected_at: datetime
 ) -> DataFrame:
@@ -70,19 +77,25 @@ def read_unstamped_lines(
 
 
 def parse_backup_lines(lines: DataFrame) -> DataFrame:
-    """Backup lines as log rows, with ``is_sound``. A broken line keeps only its run, seq and time.
+    """Backup lines as log rows, with whether each ``is_sound``: one complete JSON object.
 
-    Even a readable beginning of a cut-off line is discarded, as it would pass for a short list.
+    A broken line keeps only its run, seq, time and ``broken_text``. Even a readable beginning of a
+    cut-off line is discarded, as it would pass for a short list.
     """
-    checked = lines.withColumn("is_sound", is_json_object(F.col("payload")))
-    line = F.when(F.col("is_sound"), F.from_json("payload", _PAYLOAD, STRICT_JSON))
-    members = [F.col("line")[member].alias(name) for member, name in _MEMBERS.items()]
-    return checked.withColumn("line", line).select(*CALL_STAMP.names, *members, "is_sound")
+    payload, is_sound = F.col("payload"), F.col("is_sound")
+    members = [F.col(f"line.{member}").alias(name) for member, name in _MEMBERS.items()]
+    broken_text = F.when(~is_sound, payload).alias("broken_text")
+    return (
+        lines.withColumn("is_sound", is_json_object(payload))
+        .withColumn("line", F.when(is_sound, F.from_json(payload, _PAYLOAD, STRICT_JSON)))
+        .select(*CALL_STAMP.names, *members, is_sound, broken_text)
+    )
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The backup lines that are not one complete JSON object, each once, with their text."""
-    return lines.where(~is_json_object(F.col("payload"))).distinct()
+def broken_lines(parsed: DataFrame) -> DataFrame:
+    """The broken ones among parsed backup lines, each once, as they were before parsing."""
+    payload = F.col("broken_text").alias("payload")
+    return parsed.where("NOT is_sound").select(*CALL_STAMP.names, payload).distinct()
 
 
 def describe_lines(parsed: DataFrame) -> DataFrame:

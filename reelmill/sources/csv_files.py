@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from reelmill.functions.csv_text import csv_fields, field_value, has_unclosed_quote
 from reelmill.functions.numbers import parse_number
 from reelmill.functions.times import parse_plain_time
-from reelmill.schemas import FACT, TIME
+from reelmill.schemas import FACT, SCHEMAS, TEXT, TIME, record
 from reelmill.sources.folders import VersionedFolder
 
 # The CSV that spreadsheets and BI tools expect. Spark's defaults use backslashes and trim text.
@@ -40,6 +40,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def read_foreign_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read CSV files in which another program wrote the named table's columns, under a header.
+
+    Such files may end lines in any way and write 13 as ``13.0``. An unreadable value becomes null.
+    """
+    schema = SCHEMAS[table]
+    reader = spark.read.schema(record(**dict.fromkeys(schema.names, TEXT)))
+    texts = reader.csv(
+        path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
+    )
+    return _parse_columns(texts, schema)
+
+
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Replace the export in ``folder`` by ``rows``, and return the path of the new files."""
     with VersionedFolder(rows.sparkSession, folder).new_version() as path:
@@ -74,19 +87,19 @@ def parse_fact_records(records: DataFrame) -> CsvImport:
         F.size(fields) != len(FACT), "wrong_field_count"
     )
     values = data.where(reason.isNull()).withColumn("fields", F.transform(fields, field_value))
-    texts = values.select("record_no", *(fields[i].alias(n) for i, n in enumerate(FACT.names)))
+    texts = values.selectExpr("record_no", *(f"fields[{i}] {n}" for i, n in enumerate(FACT.names)))
     broken = data.where(reason.isNotNull()).select("record_no", "csv_text", reason.alias("reason"))
     return CsvImport(coerce_report_types(texts), broken)
 
 
 def coerce_report_types(texts: DataFrame) -> DataFrame:
     """Give fact columns that hold text their declared types. A missing upload hour becomes 0."""
-    typed = texts.withColumns({field.name: _coerce(field) for field in FACT})
-    return typed.fillna({"upload_hour": 0})
+    return _parse_columns(texts, FACT).fillna({"upload_hour": 0})
+
 
+def _parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
+    def parsed(field: StructField) -> Column:
+        text, kind = F.col(field.name), field.dataType
+        return parse_plain_time(text) if kind == TIME else parse_number(text, kind)
 
-def _coerce(field: StructField) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, NumericType):
-        return parse_number(text, field.dataType)
-    return parse_plain_time(text) if field.dataType == TIME else text
+    return texts.withColumns({f.name: parsed(f) for f in schema if f.dataType != TEXT})

@@ -1,8 +1,9 @@
 """Folders whose content is replaced by adding a version, on any Hadoop file system.
 
 Overwriting a folder destroys the old content before the new is complete, and fails if the job
-also reads it. So every write goes to a new numbered subfolder and is marked when it is whole.
-Readers see marked versions only. Nothing is ever deleted, and a folder has one writer at a time.
+also reads it. So every write goes to a new numbered subfolder, such as ``v000004``, and counts
+only once an empty file of that name appears in ``_commits``. Nothing is ever deleted, and a
+folder has one writer at a time.
 """
 
 import re
@@ -12,21 +13,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v([0-9]+)((?:\.[\w-]+)*)")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a versioned folder, with the labels that its writer gave it."""
+    """One complete write to a versioned folder, with the labels that its writer gave it."""
 
     number: int
     labels: tuple[str, ...]
     path: str
 
+    def figure(self, name: str) -> int | None:
+        """The number in a label such as ``buckets-64``, if the version has one of that name."""
+        found = [label[len(name) + 1 :] for label in self.labels if label.startswith(f"{name}-")]
+        return int(found[0]) if found else None
+
 
 class VersionedFolder:
-    """A folder of numbered versions, such as ``v000003`` or ``v000004.changes``."""
+    """A folder of numbered versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,36 +40,61 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, *labels: str) -> Iterator[str]:
         """A path to write to, which becomes the newest version if the block ends without error."""
-        number = max((version.number for version in self.attempts()), default=0) + 1
-        path = ".".join([f"{self.path}/v{number:06d}", *labels])
+        path = self.next_path()
         yield path
-        file_system, marker = _locate(self.spark, f"{path}/{_MARKER}")
+        self.commit(path, *labels)
+
+    def next_path(self) -> str:
+        """The path for the next version, past any whose writing was cut short."""
+        begun = self._versions_in(self.path)
+        return self._path_of(begun[-1].number + 1 if begun else 1)
+
+    def commit(self, path: str, *labels: str) -> None:
+        """Declare complete what has been written to a ``next_path``."""
+        name = ".".join([path.rpartition("/")[2], *labels])
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"Labels may hold only letters, digits, _ and -, unlike in {name}.")
+        file_system, marker = _locate(self.spark, f"{self.path}/_commits/{name}")
         file_system.create(marker, False).close()
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions, from the newest back."""
-        for version in reversed(self.attempts()):
-            if exists(self.spark, f"{version.path}/{_MARKER}"):
-                yield version
+    def versions(self) -> list[Version]:
+        """The complete versions, from the oldest to the newest."""
+        return self._versions_in(f"{self.path}/_commits")
 
     def current(self) -> str:
         """The path of the newest complete version."""
-        for version in self.newest_first():
-            return version.path
-        raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-
-    def attempts(self) -> list[Version]:
-        """All versions in order, including any whose writing was cut short."""
-        file_system, folder = _locate(self.spark, self.path)
-        if not file_system.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(folder))
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        return versions[-1].path
+
+    def _versions_in(self, folder: str) -> list[Version]:
         return sorted(
-            Version(int(found[1]), tuple(found[2].split(".")[1:]), f"{self.path}/{found[0]}")
-            for found in map(_VERSION_NAME.fullmatch, names)
+            Version(int(found[1]), tuple(found[2].split(".")[1:]), self._path_of(int(found[1])))
+            for found in map(_VERSION_NAME.fullmatch, names_in(self.spark, folder))
             if found
         )
 
+    def _path_of(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # Fetching the listing as one text saves two calls to the JVM for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path without a closing slash and, if it was relative, from the working directory."""
+    file_system, location = _locate(spark, path)
+    return (location if location.isAbsolute() else file_system.makeQualified(location)).toString()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -79,5 +109,5 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,35 +1,55 @@
 """Sets of named results that are written together and replace the earlier set as a whole."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.bounded import local_frame
-from reelmill.session import run_together
+from reelmill.operators.sizes import local_frame
+from reelmill.session import run_together, store
 from reelmill.sources.folders import VersionedFolder
 
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+@contextmanager
+def new_results(spark: SparkSession, folder: str) -> Iterator[Keep]:
+    """A function that stores a frame under a name and returns the stored frame.
+
+    Readers keep seeing the earlier set until the block has ended without error.
+    """
+    with VersionedFolder(spark, folder).new_version() as version:
+        yield lambda name, rows: store(rows, f"{version}/{name}")
+
 
 def write_results(
     spark: SparkSession, folder: str, results: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Compute the results side by side, store each under its name and return the stored frames.
+    """Compute the results side by side, store them as a new set and return the stored frames."""
+    with new_results(spark, folder) as keep:
+        return keep_all(spark, keep, results)
 
-    Readers keep seeing the earlier set until all of the new one is written.
-    """
 
-    def store(path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        rows = compute()
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+def keep_all(
+    spark: SparkSession, keep: Keep, results: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Compute the results side by side, add them to a set and return the stored frames."""
 
-    with VersionedFolder(spark, folder).new_version() as version:
-        steps = [partial(store, f"{version}/{name}", compute) for name, compute in results.items()]
-        stored = run_together(spark, steps)
+    def compute_and_keep(name: str) -> DataFrame:
+        return keep(name, results[name]())
+
+    stored = run_together(spark, [partial(compute_and_keep, name) for name in results])
     return dict(zip(results, stored))
 
 
+def write_report(report: DataFrame, folder: str) -> DataFrame:
+    """Store a set whose only result is named ``report``, and return the stored frame."""
+    with new_results(report.sparkSession, folder) as keep:
+        return keep("report", report)
+
+
 def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One result of the newest complete set."""
     return spark.read.parquet(f"{VersionedFolder(spark, folder).current()}/{name}")

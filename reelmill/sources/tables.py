@@ -23,6 +23,12 @@ def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FACT_TABLE)
 
 
+def conform(rows: DataFrame, name: str, *also: str) -> DataFrame:
+    """The columns declared for the named table, in their order and types, and any ``also``."""
+    typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[name]]
+    return rows.selectExpr(*typed, *also)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

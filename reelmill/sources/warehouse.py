@@ -1,23 +1,34 @@
-"""The keyed tables that jobs maintain, as Parquet in versioned folders."""
+"""The keyed tables that jobs maintain, as Parquet in versioned folders.
 
+Plain Parquet has no ``MERGE``. An upsert is therefore an anti join and a union, written as a new
+snapshot. Streams, whose batches are small, store only their changes and leave the join to readers
+until it pays to write a snapshot again. Large snapshots are bucketed by key, so that neither
+kind of join shuffles the table.
+"""
+
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from reelmill.operators.bounded import local_frame
 from reelmill.operators.joins import join_summary
 from reelmill.operators.keyed import first_per_key, upsert
-from reelmill.schemas import KEYS, SCHEMAS
-from reelmill.session import MAX_CHANGE_SETS, new_work_folder, setting
-from reelmill.sources.folders import Version, VersionedFolder
-from reelmill.sources.tables import has_table, read_table
+from reelmill.operators.sizes import local_frame
+from reelmill.schemas import KEYS, SCHEMAS, record, types_of
+from reelmill.session import MAX_CHANGE_SETS, materialize, new_work_folder, setting, store
+from reelmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from reelmill.sources.folders import Version, VersionedFolder, absolute
+from reelmill.sources.tables import conform, has_table, read_table
 
 # A row of changes in which this column is true removes the row of its key.
 WITHDRAWN = "_withdrawn"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_BUCKETS = "buckets"
 
 
 class Warehouse:
@@ -29,7 +40,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = absolute(spark, str(root))
         self.start_from = start_from
 
     def path(self, *parts: str) -> str:
@@ -55,6 +66,12 @@ def new_warehouse(spark: SparkSession, start_from: str | None = None) -> Warehou
     return Warehouse(spark, new_work_folder(spark, "warehouse"), start_from)
 
 
+@dataclass(frozen=True)
+class _State:
+    snapshot: Version | None
+    change_sets: list[Version]
+
+
 class Table:
     """A table with one row per key: its newest snapshot, with any later change sets applied.
 
@@ -76,88 +93,103 @@ class Table:
 
         Given a frame of ``keys``, only the rows of these keys are returned.
         """
-        snapshot, change_sets = self._state(before_tag)
-        rows = self._only(keys, self._stored(snapshot.path) if snapshot else self._initial_rows())
-        if not change_sets:
+        state = self._state(before_tag)
+        rows = self._only(keys, self._snapshot_rows(state.snapshot))
+        if not state.change_sets:
             return rows
-        changes = self._only(keys, self._net(change_sets))
-        merged = upsert(rows.withColumn(WITHDRAWN, F.lit(False)), changes, self.key)
-        return merged.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+        return self._applied(rows, self._only(keys, self._net(state.change_sets)), None)
+
+    def exists(self) -> bool:
+        """Whether the table has been written in this warehouse."""
+        return self._state().snapshot is not None
 
     def ensure(self, rows: DataFrame | None = None) -> None:
-        """Unless the table exists, create it with its declared types and any given rows."""
-        snapshot, _ = self._state()
-        if snapshot is None:
-            self.replace(self.read() if rows is None else rows)
+        """Unless the table exists, create it with its declared types and any given stored rows."""
+        if not self.exists():
+            rows = self.read() if rows is None else rows
+            self.replace(rows, buckets=bucket_count(rows))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None, buckets: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(self._typed_columns()), _SNAPSHOT, tag)
+        rows = conform(rows, self.name)
+        with self._new_version(_SNAPSHOT, buckets and f"{_BUCKETS}-{buckets}", tag) as path:
+            if buckets:
+                write_bucketed(rows, path, self.key, buckets)
+            else:
+                rows.write.parquet(path)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Add or wholly replace one row per key, rewrite the table, and return the stored changes.
+    def upsert(self, changes: DataFrame) -> None:
+        """Add or wholly replace the rows of ``changes``, which holds one row per key."""
+        self.merge(self.stage(changes))
 
-        The changes are stored first. They are then computed only once, and Spark knows their
-        size when it chooses how to join them.
-        """
-        stored = self._write_changes(changes, None)
-        self.replace(self.read())
-        return stored
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """The first half of ``upsert``: compute the changes once. The table stays as it is."""
+        return materialize(conform(changes, self.name))
+
+    def merge(self, staged: DataFrame) -> None:
+        """The second half of ``upsert``: write the table anew with the staged changes."""
+        self._rewrite(self.read(), staged.withColumn(WITHDRAWN, F.lit(False)), None)
 
     def add_changes(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
-        """Like ``upsert``, for frequent small changes: the table is rewritten only now and then."""
-        stored = self._write_changes(changes, tag)
-        snapshot, change_sets = self._state()
-        if snapshot is None or len(change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
-            self.replace(self.read(), tag)
-        return stored
+        """Like ``upsert``, but rewrite the table only now and then. Returns the stored changes."""
+        state = self._state()
+        if WITHDRAWN not in changes.columns:
+            if state == _State(None, []) and not self._has_initial_rows():
+                self.replace(changes, tag)
+                return self.read()
+            changes = changes.withColumn(WITHDRAWN, F.lit(False))
+        with self._new_version(_CHANGES, tag) as path:
+            stored = store(conform(changes, self.name, WITHDRAWN), path)
+
+        state = self._state()
+        if not state.snapshot or len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
+            self._rewrite(self._snapshot_rows(state.snapshot), self._net(state.change_sets), tag)
+        return stored.drop(WITHDRAWN)
+
+    def _state(self, before_tag: str | None = None) -> _State:
+        state = _State(None, [])
+        for version in self._folder.versions():
+            if before_tag in version.labels:
+                break
+            if _SNAPSHOT in version.labels:
+                state = _State(version, [])
+            else:
+                state.change_sets.append(version)
+        return state
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self.schema]
+    def _new_version(self, *labels: str | None) -> AbstractContextManager[str]:
+        return self._folder.new_version(*filter(None, labels))
 
-    def _stored(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _has_initial_rows(self) -> bool:
+        return bool(self._start_from) and has_table(self.spark, self._start_from, self.name)
+
+    def _snapshot_rows(self, snapshot: Version | None) -> DataFrame:
+        if snapshot is None and self._has_initial_rows():
+            return read_table(self.spark, self._start_from, self.name)
+        if snapshot is None:
+            return local_frame(self.spark, [], self.schema)
+        if buckets := snapshot.figure(_BUCKETS):
+            return read_bucketed(self.spark, snapshot.path, self.schema, self.key, buckets)
+        return self.spark.read.schema(self.schema).parquet(snapshot.path)
+
+    def _net(self, change_sets: list[Version]) -> DataFrame:
+        """Each key's row in the newest change set that has one."""
+        schema = record(**types_of(self.schema), **{WITHDRAWN: BooleanType()})
+        sets = [self.spark.read.schema(schema).parquet(version.path) for version in change_sets]
+        if len(sets) == 1:
+            return sets[0]
+        numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
+        return first_per_key(reduce(DataFrame.union, numbered), self.key, [F.desc("_set")])
 
     def _only(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
         if keys is None:
             return rows
-        wanted = keys.select(*self.key)
-        return join_summary(rows, wanted, self.key, "left_semi", spread_by=self.key)
-
-    def _write_changes(self, changes: DataFrame, tag: str | None) -> DataFrame:
-        withdrawn = F.col(WITHDRAWN) if WITHDRAWN in changes.columns else F.lit(False)
-        rows = changes.select(*self._typed_columns(), withdrawn.alias(WITHDRAWN))
-        return self._stored(self._write(rows, _CHANGES, tag))
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> str:
-        with self._folder.new_version(kind, *([tag] if tag else [])) as path:
-            rows.write.parquet(path)
-        return path
-
-    def _state(self, before_tag: str | None = None) -> tuple[Version | None, list[Version]]:
-        """The newest snapshot, if there is one, and the change sets written since."""
-        tagged = [v.number for v in self._folder.attempts() if before_tag in v.labels]
-        change_sets = []
-        for version in self._folder.newest_first():
-            if tagged and version.number >= tagged[0]:
-                continue
-            if _SNAPSHOT in version.labels:
-                return version, change_sets
-            change_sets.append(version)
-        return None, change_sets
+        return join_summary(rows, keys.select(*self.key), self.key, "left_semi", spread_by=self.key)
 
-    def _net(self, change_sets: list[Version]) -> DataFrame:
-        """Each key's row in the newest change set that has one."""
-        reader = self.spark.read.schema(f"{self.schema.toDDL()}, {WITHDRAWN} boolean")
-        if len(change_sets) == 1:
-            return reader.parquet(change_sets[0].path)
-        numbered = [
-            reader.parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in change_sets
-        ]
-        return first_per_key(reduce(DataFrame.union, numbered), self.key, [F.desc("_version")])
-
-    def _initial_rows(self) -> DataFrame:
-        if self._start_from and has_table(self.spark, self._start_from, self.name):
-            return read_table(self.spark, self._start_from, self.name)
-        return local_frame(self.spark, [], self.schema)
+    def _applied(self, rows: DataFrame, changes: DataFrame, buckets: int | None) -> DataFrame:
+        merged = upsert(rows.withColumn(WITHDRAWN, F.lit(False)), changes, self.key, buckets)
+        return merged.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+    def _rewrite(self, rows: DataFrame, changes: DataFrame, tag: str | None) -> None:
+        buckets = bucket_count(rows, changes)
+        self.replace(self._applied(rows, changes, buckets), tag, buckets)

@@ -2,66 +2,124 @@
 
 A late row can change what earlier rows mean. A late channel fetch admits videos that were
 waiting for it, and a late first sighting can undo a video's acceptance, so that an earlier run
-or the originally stored row counts again. The stream therefore keeps a journal of all items and,
-in each batch, decides anew just the channels and videos that the batch touches.
+or the originally stored row counts again. The stream therefore keeps a journal of the calls it
+has seen, and consults as little of it as it can:
+
+* A batch of runs that are newer than all before needs none of it.
+* Any other batch decides anew the channels and videos that it touches, from its own oldest run on.
+* Older runs are read only for videos whose acceptance may have been undone.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.operators.ingest import RUN_CHANNEL, latest_channels, latest_videos
+from reelmill.operators.ingest import RUN_CHANNEL, RUN_VIDEO, latest_channels, latest_videos
 from reelmill.operators.items import ITEM_KEY, channel_items, video_items
 from reelmill.operators.joins import join_summary
-from reelmill.session import materialize, run_together
-from reelmill.sources.warehouse import WITHDRAWN, Warehouse
+from reelmill.operators.keyed import first_per_key
+from reelmill.schemas import CHANNEL_ENDPOINT, RESPONSE_LOG, VIDEO_ENDPOINT
+from reelmill.session import materialize, run_together, store
+from reelmill.sources.folders import VersionedFolder
+from reelmill.sources.warehouse import WITHDRAWN, Table, Warehouse
 from reelmill.streaming.runner import batch_tag, start_stream
 
 _STREAM = "ingest"
+_LAST_RUN = "last_run"
 
 
 def incremental_ingest(
     log: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``channels`` and ``videos`` current as API responses land."""
-
-    def apply_batch(calls: DataFrame, tag: str) -> None:
-        ingest_batch(calls, warehouse, tag)
-
-    return start_stream(log, warehouse, _STREAM, apply_batch, every)
-
-
-def ingest_batch(calls: DataFrame, warehouse: Warehouse, tag: str) -> None:
-    """Apply one batch of log rows. The rules ignore repeats, so a replay changes nothing."""
-    fetches, sightings = run_together(
-        warehouse.spark,
-        [
-            lambda: _journaled(channel_items(calls, details=True), warehouse, "channels"),
-            lambda: _journaled(video_items(calls, details=True), warehouse, "videos"),
-        ],
+    channels, videos = warehouse.table("channels"), warehouse.table("videos")
+    journal = Journal(warehouse)
+
+    def apply_batch(batch: DataFrame, tag: str) -> None:
+        # The rules ignore repeated calls, so a replayed batch can simply be journaled again.
+        (calls, first_run), *_ = run_together(
+            warehouse.spark, [lambda: journal.add(batch), channels.ensure, videos.ensure]
+        )
+        if first_run is None or journal.count_batches(first_run) == 1:
+            fetches = channel_items(calls, details=True)
+            changes = latest_videos(video_items(calls, details=True), fetches)
+        else:
+            recent = journal.read(first_run)
+            fetched = channel_items(calls).select("channel_id")
+            fetches = _matching(channel_items(recent, details=True), fetched)
+            changes = _revised_videos(calls, recent, journal, videos)
+        channels.add_changes(latest_channels(fetches), tag)
+        videos.add_changes(changes, tag)
+
+    details = log.where(F.col("endpoint").isin(VIDEO_ENDPOINT, CHANNEL_ENDPOINT))
+    return start_stream(details, warehouse, _STREAM, apply_batch, every)
+
+
+class Journal:
+    """The calls of all batches so far. Each batch is labelled with its newest run."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
+        self._folder = VersionedFolder(self._spark, warehouse.path("journal"))
+
+    def add(self, calls: DataFrame) -> tuple[DataFrame, int | None]:
+        """Store a batch, and return its stored calls and its oldest run, if it has any."""
+        path = self._folder.next_path()
+        stored = store(calls, path)
+        first_run, last_run = stored.agg(F.min("run_id"), F.max("run_id")).first()
+        if last_run is not None:
+            self._folder.commit(path, f"{_LAST_RUN}-{last_run}")
+        return stored, first_run
+
+    def count_batches(self, first_run: int) -> int:
+        """The number of batches that hold calls of this run or a newer one."""
+        return len(self._paths(first_run))
+
+    def read(self, first_run: int | None = None) -> DataFrame:
+        """The calls of this run and all newer ones, or of all runs."""
+        calls = self._spark.read.schema(RESPONSE_LOG).parquet(*self._paths(first_run))
+        return calls if first_run is None else calls.where(F.col("run_id") >= first_run)
+
+    def _paths(self, first_run: int | None) -> list[str]:
+        batches = self._folder.versions()
+        return [b.path for b in batches if first_run is None or b.figure(_LAST_RUN) >= first_run]
+
+
+def _revised_videos(
+    calls: DataFrame, recent: DataFrame, journal: Journal, videos: Table
+) -> DataFrame:
+    """The changes to the videos that the new ``calls`` name, or whose channel they fetch."""
+    sightings = video_items(recent, details=True)
+    waiting = _matching(sightings, channel_items(calls).select(*RUN_CHANNEL))
+    touched = waiting.select("video_id").union(video_items(calls).select("video_id"))
+    items = materialize(_matching(sightings, touched))
+    accepted = latest_videos(items, channel_items(recent))
+
+    # A new first sighting undoes an acceptance only if it names another channel.
+    disputed = materialize(
+        items.groupBy(RUN_VIDEO)
+        .agg((F.min("channel_id") != F.max("channel_id")).alias("channels_differ"))
+        .where("channels_differ")
+        .select("video_id")
     )
-    fetched = channel_items(calls).select(*RUN_CHANNEL)
-    channels = latest_channels(_matching(fetches, fetched.select("channel_id")))
-    warehouse.table("channels").add_changes(channels, tag)
-
-    waiting = _matching(sightings, fetched).select("video_id")
-    touched = materialize(waiting.union(video_items(calls).select("video_id")).distinct())
-    accepted = materialize(latest_videos(materialize(_matching(sightings, touched)), fetches))
-
-    videos = warehouse.table("videos")
-    unaccepted = touched.join(accepted, "video_id", "left_anti")
-    originals = videos.read(before_tag=batch_tag(_STREAM, 0), keys=unaccepted)
-    undone = unaccepted.join(originals.withColumn(WITHDRAWN, F.lit(False)), "video_id", "left")
-    changes = accepted.withColumn(WITHDRAWN, F.lit(False))
-    videos.add_changes(changes.unionByName(undone.fillna({WITHDRAWN: True})), tag)
-
-
-def _journaled(items: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Append items to their journal, and return all of it."""
-    path = warehouse.path("journal", name)
-    items.write.mode("append").parquet(path)
-    return warehouse.spark.read.schema(items.schema).parquet(path)
+    if disputed.isEmpty():
+        return accepted
+    history = journal.read()
+    all_sightings = _matching(video_items(history, details=True), disputed)
+    in_order_of_choice = [
+        accepted,
+        latest_videos(all_sightings, channel_items(history)),
+        videos.read(before_tag=batch_tag(_STREAM, 0), keys=disputed),
+        disputed.withColumn(WITHDRAWN, F.lit(True)),
+    ]
+    choices = reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        (rows.withColumn("choice", F.lit(i)) for i, rows in enumerate(in_order_of_choice)),
+    )
+    return first_per_key(choices, ["video_id"], ["choice"]).fillna({WITHDRAWN: False})
 
 
-def _matching(journal: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_summary(journal, keys.distinct(), keys.columns, "left_semi", spread_by=ITEM_KEY)
+def _matching(items: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_summary(items, keys.distinct(), keys.columns, "left_semi", spread_by=ITEM_KEY)

@@ -9,7 +9,7 @@ from reelmill.functions.times import hour_start
 from reelmill.operators.items import search_items
 from reelmill.schemas import CALL_KEY, CHANNEL_ENDPOINT, SEARCH_ENDPOINT, VIDEO_ENDPOINT
 from reelmill.sources.warehouse import Warehouse
-from reelmill.streaming.runner import start_stream
+from reelmill.streaming.runner import start_stream, totals_after
 
 
 def follow_progress(
@@ -17,29 +17,34 @@ def follow_progress(
 ) -> StreamingQuery:
     """Keep ``collection_progress`` current: calls and returned videos per hour and category.
 
-    The state remembers the key of each call, so a repeat counts once however late it comes.
+    The state remembers in which batch each call first came, so a repeat counts once however late
+    it is. ``dropDuplicates`` would do that too, but in a stream it sends all the copies of a call
+    to one task, whereas an aggregate merges them before the shuffle.
     """
-    endpoint = F.col("endpoint")
+    table, endpoint = warehouse.table("collection_progress"), F.col("endpoint")
     videos = F.when(endpoint == VIDEO_ENDPOINT, list_length(F.col("response.items.id")))
-    hours = (
-        log.select(
-            *CALL_KEY,
-            hour_start(F.col("collected_at")).alias("hour_start"),
-            "category",
-            endpoint,
-            videos.otherwise(0).alias("videos"),
-        )
-        .dropDuplicates(list(CALL_KEY))
-        .groupBy("hour_start", "category")
-        .agg(
-            F.count_if(endpoint == SEARCH_ENDPOINT).alias("search_calls"),
-            F.count_if(endpoint == VIDEO_ENDPOINT).alias("video_calls"),
-            F.count_if(endpoint == CHANNEL_ENDPOINT).alias("channel_calls"),
-            F.sum("videos").alias("video_items"),
-        )
+    calls = log.select(
+        *CALL_KEY,
+        hour_start(F.col("collected_at")).alias("hour_start"),
+        "category",
+        (endpoint == SEARCH_ENDPOINT).cast("int").alias("search_calls"),
+        (endpoint == VIDEO_ENDPOINT).cast("int").alias("video_calls"),
+        (endpoint == CHANNEL_ENDPOINT).cast("int").alias("channel_calls"),
+        videos.otherwise(0).alias("video_items"),
+        # In a stream this is the time of the batch, which is the same again in a replay.
+        F.current_timestamp().alias("batch_time"),
     )
-    table = warehouse.table("collection_progress")
-    return start_stream(hours, warehouse, table.name, table.add_changes, every)
+    new_calls = (
+        calls.groupBy(*CALL_KEY, *table.schema.names)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(table.schema.names)
+    )
+
+    def apply_batch(counts: DataFrame, tag: str) -> None:
+        table.replace(totals_after(table, counts, tag), tag)
+
+    return start_stream(new_calls, warehouse, table.name, apply_batch, every)
 
 
 def discover_videos(

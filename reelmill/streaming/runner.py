@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.sources.warehouse import Warehouse
+from reelmill.sources.warehouse import Table, Warehouse
 
 
 def batch_tag(stream: str, batch_id: int) -> str:
@@ -33,3 +34,17 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def totals_after(table: Table, additions: DataFrame, tag: str) -> DataFrame:
+    """A table of totals with a batch's ``additions``, which have the same columns, added per key.
+
+    The table is read as it was before the batch, so a replay adds nothing twice.
+    """
+    return sum_per_key(table, table.read(before_tag=tag).unionByName(additions))
+
+
+def sum_per_key(table: Table, parts: DataFrame) -> DataFrame:
+    """Rows for a table of totals, from ``parts`` of these totals."""
+    sums = [F.sum(name).alias(name) for name in parts.columns if name not in table.key]
+    return parts.groupBy(*table.key).agg(*sums)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.cleaning import TIER_FLOORS
 from reelmill.sources.warehouse import Warehouse
-from reelmill.streaming.runner import start_stream
+from reelmill.streaming.runner import start_stream, sum_per_key, totals_after
 
 
 def follow_channels(
@@ -31,14 +31,14 @@ def follow_category_totals(
     counters = warehouse.table("live_video_counters")
     totals = warehouse.table("live_category_totals")
     counters.ensure(_counters_of(warehouse.read("videos")))
-    totals.ensure(_summed(_contributions(counters.read(), +1)))
+    if not totals.exists():
+        totals.replace(sum_per_key(totals, _contributions(counters.read(), +1)))
 
     def apply_batch(changed: DataFrame, tag: str) -> None:
         new = counters.add_changes(changed, tag)
         old = counters.read(before_tag=tag, keys=new)
-        parts = totals.read(before_tag=tag)
-        parts = parts.union(_contributions(new, +1)).union(_contributions(old, -1))
-        totals.replace(_summed(parts), tag)
+        differences = _contributions(new, +1).union(_contributions(old, -1))
+        totals.replace(totals_after(totals, differences, tag).where("video_count > 0"), tag)
 
     latest = _last_writes(_counters_of(updates, "update_id"), "video_id")
     return start_stream(latest, warehouse, totals.name, apply_batch, every)
@@ -61,8 +61,3 @@ def _contributions(counters: DataFrame, sign: int) -> DataFrame:
         (views * sign).alias("total_views"),
         F.when(views >= TIER_FLOORS["Viral"], sign).otherwise(0).alias("viral_videos"),
     )
-
-
-def _summed(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in parts.columns if name != "category"]
-    return parts.groupBy("category").agg(*sums).where(F.col("video_count") > 0)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,11 +10,12 @@ import duckdb
 import pyarrow as pa
 
 from reelmill.queries import sql_for
-from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
+from reelmill.session import BUCKET_BYTES, HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 
-# Makes small tables take the paths of large ones: no broadcasts, salted keys and many tasks.
+# Makes small tables take the paths of large ones: no broadcasts, salted keys, buckets, many tasks.
 AS_IF_LARGE = {
-    MAX_BROADCAST_ROWS: 0,
+    MAX_BROADCAST_BYTES: 0,
+    BUCKET_BYTES: 2000,
     HOT_KEY_ROWS: 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -74,6 +76,17 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(request, check):
+    """For a fixture: start ``check`` with the parameters of each selected test that uses it.
+
+    Yields the future of each test. A query on small tables occupies only about one core.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 def _columns(table: pa.Table):
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -6,6 +6,7 @@ from reelmill.session import build_session
 from reelmill.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
+from tests.comparing import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -29,6 +30,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    """A second session, in which small tables take the paths of large ones."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     """A folder of small input tables that are full of edge cases."""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.functions import aggregates, csv_text, json_text, lists, numbers, text, times
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.schemas import INT, RATE
 from tests.comparing import session_settings, values_of
 
@@ -118,7 +118,10 @@ def test_only_one_complete_object_is_sound_json(check):
 
 def test_a_json_member_must_be_text(check):
     others = ['{"id": 7}', '{"id": null}', '{"id": {"a": "b"}}', '{"ID": "a"}', '[{"id": "a"}]']
-    cases = {'{"id": "a\\"\\u00e9"}': 'a"é', '{"id": "7"}': "7"} | dict.fromkeys(others)
+    others += ['{"id": "a"} x', '{"id": "a\nb"}', '{"a": "b" "id": "c"}']
+    texts = {'{"id": "a\\"\\u00e9"}': 'a"é', '{"id": "7"}': "7", '{"id": ""}': ""}
+    placed = dict.fromkeys(['{"k":"v","id":"a"}', '{"id": "a", "k": 1}', ' {"id" : "a"}'], "a")
+    cases = texts | placed | dict.fromkeys(others)
     check(lambda x: json_text.json_text_member(x, "id"), cases)
 
 

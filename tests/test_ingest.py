@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from reelmill.operators import ingest, items
+from reelmill.operators import gaps, ingest, items
 from tests.building import call, channel, channel_item, frame, search_item, video_item
 from tests.comparing import assert_same_rows, rows_of
 
@@ -97,7 +97,7 @@ def test_only_the_first_item_of_a_run_counts_and_only_with_its_channel(spark):
     latest = ingest.latest_videos(items.video_items(log, details=True), items.channel_items(log))
     assert rows_of(latest, "video_id", "title") == [("v1", "accepted")]
     stored = frame(spark, "channels", [channel("c2")])
-    assert rows_of(ingest.missing_channels(log, stored)) == [(2, "c2", 1, True)]
+    assert rows_of(gaps.missing_channels(log, stored)) == [(2, "c2", 1, True)]
     assert_same_rows(
         rows_of(ingest.ingest_report(log).where("run_id = 2")),
         [(2, "Tech", 0, 1, 0), (2, "Gaming", 0, 0, 1), (2, None, 0, 1, 1)],
@@ -112,3 +112,18 @@ def test_the_quota_keeps_the_batch_that_crosses_it_whole(spark):
     kept = ingest.category_quota(log, category_count=6).groupBy("seq", "accepted_before").count()
     assert_same_rows(rows_of(kept), [(1, 0, 50), (2, 50, 50)])
     assert ingest.category_quota(log, category_count=10).count() == 50
+
+
+def test_retry_requests_ask_for_what_the_run_lacks(spark):
+    log = log_of(
+        spark,
+        call(1, 1, "search", *map(search_item, ["v5", "v4", "v3", "v2", "v1"])),
+        call(1, 2, "videos", video_item("v1", "c1"), video_item("v2", "c2", title="")),
+        call(2, 1, "videos", video_item("v3")),
+        call(2, 2, "channels", channel_item("c1")),
+    )
+    assert sorted(rows_of(gaps.retry_requests(log, size=2))) == [
+        (1, "Tech", "channels.list", 1, 1, "c1"),
+        (1, "Tech", "videos.list", 1, 2, "v3,v4"),
+        (1, "Tech", "videos.list", 2, 1, "v5"),
+    ]

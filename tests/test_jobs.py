@@ -130,6 +130,7 @@ def test_the_stored_charts_are_whole(spark, tmp_path, awkward_folder):
     charts = stored_results(spark, str(tmp_path))
     assert charts.pop("top_channels_by_engagement").count() == 15
     assert charts.pop("engagement_heatmap").count() == 7
+    assert_matches_sql(charts.pop("key_insights"), "exploratory_analysis", awkward_folder)
     for name in ("views_by_hour", "category_averages", "videos_by_weekday", "views_violin"):
         rows = rows_of(charts.pop(name))
         assert rows and not any(None in row for row in rows)

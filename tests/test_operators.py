@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.bounded import copy_if_small, local_frame
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import join_skewed, join_summary
 from reelmill.operators.moments import MomentSummary
 from reelmill.operators.quantiles import percentiles
-from reelmill.operators.ranking import number_rows, rank_rows
-from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
+from reelmill.operators.ranking import number_rows, rank_rows, top_by_score
+from reelmill.operators.sizes import input_bytes, is_small, local_frame
+from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, materialize
 from tests.comparing import AS_IF_LARGE, assert_same_rows, rows_of, session_settings
 
 
@@ -55,10 +55,20 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(per_task.values()) < 8000
 
 
-def test_only_a_small_frame_is_copied(spark):
-    with session_settings(spark, {MAX_BROADCAST_ROWS: 10}):
-        assert copy_if_small(spark.range(10)).count() == 10
-        assert copy_if_small(spark.range(11)) is None
+def test_a_frame_is_small_only_if_all_that_it_reads_is(spark):
+    stored = materialize(spark.range(1000))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: input_bytes(stored)}):
+        assert is_small(stored.where("id < 5"))
+        assert not is_small(stored.union(stored).limit(1))
+        assert not is_small(spark.createDataFrame([(1,)], "id int"))
+
+
+@pytest.mark.parametrize("n", [1, 10, 150])
+def test_top_lists_equal_those_of_a_window(any_size, lopsided, n):
+    place = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("score"), "id"))
+    expected = lopsided.withColumn("n", place).where(F.col("n") <= n)
+    found = top_by_score(lopsided, ["grp"], "score", "id", n, "n")
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def test_row_numbers_equal_those_of_a_window(any_size, lopsided):
@@ -107,6 +117,7 @@ def test_a_weight_stands_for_that_many_rows(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, any_size):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1100)] + [(-2, -1)]
+    random.Random(4).shuffle(links)
     found = connected_components(local_frame(spark, links, "a int, b int"))
     members = {}
     for node, component in rows_of(found):
@@ -125,3 +136,10 @@ def test_moments_cover_the_rows_that_have_the_chosen_columns(spark):
     complete = values[~np.isnan(values[:, [2, 0]]).any(axis=1)][:, [2, 0]]
     assert moments.count == len(complete)
     assert moments.covariance == pytest.approx(np.cov(complete.T, bias=True), rel=1e-6)
+
+
+def test_moments_keep_their_digits_when_the_first_rows_are_untypical(spark):
+    rows = [(0.0, None)] * 200 + [(1e12 + i, float(i % 3)) for i in range(9)]
+    table = local_frame(spark, rows, "a double, b double")
+    moments = MomentSummary(table, {name: F.col(name) for name in "ab"}).of(["a", "b"])
+    assert moments.covariance == pytest.approx(np.cov(np.array(rows[200:]).T, bias=True), rel=1e-12)

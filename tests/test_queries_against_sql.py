@@ -5,31 +5,29 @@ import pytest
 from reelmill.queries import all_queries, sql_for
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
-from tests.comparing import AS_IF_LARGE, assert_matches_sql, sample_folder, session_settings
+from tests.comparing import assert_matches_sql, run_side_by_side, sample_folder
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql_for(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_tables(folder, **dict.fromkeys(awkward_tables(), []))
-    return str(folder)
+def comparisons(request, spark, spark_as_if_large, awkward_folder, tmp_path_factory):
+    empty_folder = tmp_path_factory.mktemp("empty")
+    write_tables(empty_folder, **dict.fromkeys(awkward_tables(), []))
 
+    def compare(name, tables):
+        session = spark_as_if_large if tables == "awkward_as_if_large" else spark
+        if tables == "sample":
+            folder = sample_folder("sf0.01")
+        else:
+            folder = str(empty_folder) if tables == "empty" else awkward_folder
+        assert_matches_sql(QUERIES[name](session, folder), name, folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_planned_as_large_ones(spark, name, awkward_folder):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_folder), name, awkward_folder)
+    yield from run_side_by_side(request, compare)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, name, empty_folder):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), name, empty_folder)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()

@@ -158,7 +158,7 @@ def test_a_table_is_created_once_with_its_declared_types(spark, warehouse):
     table = warehouse.table("channels")
     table.ensure()
     table.ensure(named(spark, a="too late"))
-    (snapshot,) = Path(warehouse.path("tables", "channels")).iterdir()
+    (snapshot,) = Path(warehouse.path("tables", "channels")).glob("v*")
     assert spark.read.parquet(str(snapshot)).schema == CHANNELS
     assert table.read().isEmpty()
 
@@ -180,7 +180,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
         with pytest.raises(Exception, match="stopped"):
             write(failing(named(spark, a="lost"), "country"))
     # Complete files that were never marked, as a stop just before the commit leaves them.
-    named(spark, a="lost").write.parquet(warehouse.path("tables", "channels", "v000009.snapshot"))
+    named(spark, a="lost").write.parquet(warehouse.path("tables", "channels", "v000009"))
     assert names_in(table.read()) == dict(a="first")
     table.upsert(named(spark, b="second"))
     assert names_in(table.read()) == dict(a="first", b="second")
@@ -191,7 +191,7 @@ def test_small_changes_pile_up_before_the_table_is_rewritten(spark, warehouse):
     table.replace(named(spark, a="0", b="0"))
 
     def snapshots():
-        return len(list(Path(warehouse.path("tables", "channels")).glob("*snapshot*")))
+        return len(list(Path(warehouse.path("tables", "channels")).glob("_commits/v*snapshot*")))
 
     with session_settings(spark, {MAX_CHANGE_SETS: 4}):
         table.add_changes(named(spark, a="1", c="1"), "one")

@@ -100,6 +100,19 @@ def test_a_late_first_sighting_undoes_an_acceptance(titles_after, inputs):
     assert titles_after(call(2, 7, "channels", channel_item("c2"))) == dict.fromkeys(ids, "first")
 
 
+def test_runs_older_than_a_batch_are_not_read_again(titles_after, warehouse):
+    def whole_run(run_id, video_id):
+        videos = call(run_id, 1, "videos", video_item(video_id))
+        return videos, call(run_id, 2, "channels", channel_item())
+
+    titles_after(*whole_run(1, "v1"))
+    # Deliberately corrupted for the test, so that reading the first run's journal would fail.
+    for file in Path(warehouse.path("journal")).glob("v*/*.parquet"):
+        file.write_text("not Parquet")
+    titles_after(*whole_run(2, "v2"))
+    assert set(titles_after(call(2, 3, "videos", video_item("v3")))) == {"v1", "v2", "v3"}
+
+
 def test_a_video_that_moves_empties_its_old_category(spark, warehouse, inputs):
     write_tables(inputs, videos=[video(category="TECH", view_count=2_000_000)])
     land(inputs, "video_updates", [video(category="Gaming", view_count=None, update_id=1)])

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from reelmill.operators.bounded import local_frame
+from reelmill.operators.sizes import local_frame
 from reelmill.operators.tag_links import tag_links, tag_profiles
 from reelmill.reports.tags import tag_themes
 from tests.building import fact
