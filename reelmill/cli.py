@@ -12,6 +12,7 @@ from reelmill.plans import analysis, collection, imports
 from reelmill.plans.cleaning import refresh_fact
 from reelmill.plans.exports import export_bundle
 from reelmill.plans.refresh import bundle_folder, refresh_all
+from reelmill.plans.retention import expired_folders
 from reelmill.queries import all_queries
 from reelmill.reports.videos import VideoFilter
 from reelmill.session import build_session
@@ -149,6 +150,12 @@ def _stream(spark: SparkSession, options: Options) -> None:
     start(rows, _warehouse(spark, options), options.every).awaitTermination()
 
 
+def _expired(spark: SparkSession, options: Options) -> None:
+    """List the folders of old versions that can be removed."""
+    for path in expired_folders(_warehouse(spark, options), options.keep):
+        print(path)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(all_queries()[options.name](spark, options.inputs), options)
@@ -248,6 +255,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
+    command("expired", _expired, warehouse).add_argument(
+        "--keep", type=int, default=2, help="the number of states to keep of each table or result"
+    )
+
     commands.add_parser("list", help="List the ready-made queries.")
     query = command("query", _query, inputs, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

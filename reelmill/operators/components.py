@@ -1,27 +1,17 @@
 """Connected components by randomised contraction.
 
-The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In each sweep every node draws a lot and merges into a connected node, or itself, with a lesser
-one. The graph shrinks by a constant factor on average whatever its shape, so even a long chain
-needs only logarithmically many sweeps. Here a node looks not just at its neighbours but along all
-the links that a task happens to hold, which saves most of the sweeps.
+The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each sweep every node merges into the neighbour, or itself, with the least hash. The graph
+shrinks by a constant factor on average whatever its shape, so even a long chain needs only
+logarithmically many sweeps.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import join_skewed
-from reelmill.schemas import LONG, record
+from reelmill.operators.joins import join_skewed, join_summary
 from reelmill.session import materialize
 
-# A task follows links through this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` in the links ``(a, b)``, named by one of its nodes."""
@@ -36,41 +26,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     merged = sweeps.pop()
     for leaders in reversed(sweeps):
         later = merged.toDF("leader", "last_leader")
-        followed = join_skewed(leaders, later, ["leader"], "left", spread_by=["node"])
+        followed = join_summary(leaders, later, ["leader"], "left", spread_by=["node"])
         merged = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
     return merged.toDF("node", "component")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: of the nodes that some task connects it to, that of the least lot."""
-
-    # Being nested, this function is sent along with the tasks, so executors need not import it.
-    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
-            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in some])
-            lots = np.concatenate([batch[end] for end in ("a_lot", "b_lot") for batch in some])
-            by_lot = np.argsort(lots)
-            encoded = ends.take(by_lot).dictionary_encode()
-            nodes, numbers = encoded.dictionary, np.empty_like(by_lot)
-            numbers[by_lot] = encoded.indices
-            lot_of = np.empty(len(nodes), lots.dtype)
-            lot_of[numbers] = lots
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-            root, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
-            while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                pairs = root[pairs]
-            yield pa.record_batch(dict(node=nodes, lot=lot_of[root], leader=nodes.take(root)))
-
-    node_type = links.schema["a"].dataType
-    return (
-        links.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(local_leaders, record(node=node_type, lot=LONG, leader=node_type))
-        .groupBy("node")
-        .agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
+    ends = links.select(
+        F.least(lot("a"), lot("b")).alias("lot"), F.explode(F.array("a", "b")).alias("node")
     )
+    return ends.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

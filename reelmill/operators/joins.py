@@ -30,6 +30,8 @@ def join_summary(
     shuffled ``rows``. Storing the summary first makes its size known in time.
     """
     measured = summary if is_small(summary) else materialize(summary)
+    if is_small(measured):
+        return _join(rows, F.broadcast(measured), keys, how, nulls_match)
     return join_skewed(rows, measured, keys, how, spread_by=spread_by, nulls_match=nulls_match)
 
 
@@ -44,16 +46,18 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join that gives no task all the rows of a hot key.
 
-    A small ``lookup`` is broadcast. Otherwise the rows of each hot key are dealt out by a hash of
-    ``spread_by``, so that a retried task deals them the same way, and only the ``lookup`` rows of
-    these keys are repeated. Which keys count as hot affects speed alone.
+    A small ``lookup`` is broadcast, unless the session has turned that off for tables. Otherwise
+    the rows of each hot key are dealt out by a hash of ``spread_by``, so that a retried task deals
+    them the same way, and only the ``lookup`` rows of these keys are repeated. Which keys count as
+    hot affects speed alone.
     """
-    if is_small(lookup):
+    conf = rows.sparkSession.conf
+    if is_small(lookup) and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     hot = _hot_key_hashes(rows, keys, spread_by)
     if not hot:
         return _join(rows, lookup, keys, how, nulls_match)
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    salts = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot)})")
     ways = F.when(is_hot, salts).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))

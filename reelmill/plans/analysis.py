@@ -126,19 +126,22 @@ def run_exploration(fact: DataFrame, folder: str) -> DataFrame:
         "views_likes_scatter": lambda: correlations.scatter_points(fact),
         "top_channels_by_engagement": lambda: channels.top_channels_by_engagement(named, 15, 1),
         "channel_reach": lambda: channels.channel_reach(fact),
-        "channel_correlation": lambda: correlations.channel_correlation(fact),
         "steadiest_channels": lambda: channels.steadiest_channels(fact),
     }
     with new_results(fact.sparkSession, folder) as keep:
         stored = keep_all(fact.sparkSession, keep, charts)
-        findings = key_insights(
-            slices,
-            medians=stored["medians"],
-            steadiest_channels=stored["steadiest_channels"],
-            most_viewed_videos=stored["most_viewed_videos"],
-            correlation_matrix=stored["correlation_matrix"],
-        )
-        return keep("key_insights", findings).orderBy("insight_no")
+        reach = stored["channel_reach"]
+        conclusions = {
+            "channel_correlation": lambda: correlations.channel_correlation(reach),
+            "key_insights": lambda: key_insights(
+                slices,
+                medians=stored["medians"],
+                steadiest_channels=stored["steadiest_channels"],
+                most_viewed_videos=stored["most_viewed_videos"],
+                correlation_matrix=stored["correlation_matrix"],
+            ),
+        }
+        return keep_all(fact.sparkSession, keep, conclusions)["key_insights"].orderBy("insight_no")
 
 
 def _shared_totals(fact: DataFrame) -> list[DataFrame]:

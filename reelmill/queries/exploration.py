@@ -12,10 +12,11 @@ from reelmill.reports import (
     densities,
     distributions,
     estimates,
-    models,
     overview,
     tags,
     videos,
+    view_drivers,
+    viral_scores,
 )
 from reelmill.session import new_work_folder
 from reelmill.sources.tables import read_fact
@@ -76,7 +77,7 @@ def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of subscribers and mean views over channels."""
-    return correlations.channel_correlation(read_fact(spark, data_dir))
+    return correlations.channel_correlation(channel_reach(spark, data_dir))
 
 
 def views_likes_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +137,12 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_drivers_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How subscribers, duration, title length and tag count together go with views."""
-    return models.view_drivers_model(read_fact(spark, data_dir))
+    return view_drivers.view_drivers_model(read_fact(spark, data_dir))
 
 
 def viral_video_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newer video's chance of going viral, learned from older videos."""
-    return models.viral_video_scores(read_fact(spark, data_dir), LEARN_BEFORE)
+    return viral_scores.viral_video_scores(read_fact(spark, data_dir), LEARN_BEFORE)
 
 
 def exploratory_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reelmill.functions.aggregates import pearson
 from reelmill.operators.sizes import local_frame
 from reelmill.operators.moments import Moments, MomentSummary
-from reelmill.reports.channels import channel_reach
 
 MEASURES = (
     "view_count",
@@ -46,9 +45,9 @@ def _pair_figures(x: str, y: str) -> list[Column]:
     return [F.count_if(has_both).alias("pair_count"), r.alias("pearson_r")]
 
 
-def channel_correlation(fact: DataFrame) -> DataFrame:
-    """One row: how strongly subscribers go with mean views, each channel counting once."""
-    found = correlation(channel_reach(fact), "subscriber_count", "avg_video_views")
+def channel_correlation(reach: DataFrame) -> DataFrame:
+    """One row: how strongly subscribers go with mean views over the rows of ``channel_reach``."""
+    found = correlation(reach, "subscriber_count", "avg_video_views")
     return found.withColumnRenamed("pair_count", "channel_count")
 
 

@@ -7,27 +7,23 @@ folder has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"v([0-9]+)((?:\.[\w-]+)*)")
+_VERSION_NAME = re.compile(r"v([0-9]+)((?:\.\w+-[\w-]+)*)")
+_LABEL = re.compile(r"\.(\w+)-([\w-]+)")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Version:
-    """One complete write to a versioned folder, with the labels that its writer gave it."""
+    """One write to a versioned folder, with the labels that its writer gave it."""
 
     number: int
-    labels: tuple[str, ...]
     path: str
-
-    def figure(self, name: str) -> int | None:
-        """The number in a label such as ``buckets-64``, if the version has one of that name."""
-        found = [label[len(name) + 1 :] for label in self.labels if label.startswith(f"{name}-")]
-        return int(found[0]) if found else None
+    labels: Mapping[str, str]
 
 
 class VersionedFolder:
@@ -38,20 +34,24 @@ class VersionedFolder:
         self.path = str(path).rstrip("/")
 
     @contextmanager
-    def new_version(self, *labels: str) -> Iterator[str]:
+    def new_version(self, **labels: str | int | None) -> Iterator[str]:
         """A path to write to, which becomes the newest version if the block ends without error."""
         path = self.next_path()
         yield path
-        self.commit(path, *labels)
+        self.commit(path, **labels)
 
     def next_path(self) -> str:
         """The path for the next version, past any whose writing was cut short."""
         begun = self._versions_in(self.path)
         return self._path_of(begun[-1].number + 1 if begun else 1)
 
-    def commit(self, path: str, *labels: str) -> None:
-        """Declare complete what has been written to a ``next_path``."""
-        name = ".".join([path.rpartition("/")[2], *labels])
+    def commit(self, path: str, **labels: str | int | None) -> None:
+        """Declare complete what has been written to a ``next_path``.
+
+        The labels become part of the empty file's name, as in ``v000004.kind-changes``.
+        """
+        given = (f"{label}-{value}" for label, value in labels.items() if value is not None)
+        name = ".".join([path.rpartition("/")[2], *given])
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"Labels may hold only letters, digits, _ and -, unlike in {name}.")
         file_system, marker = _locate(self.spark, f"{self.path}/_commits/{name}")
@@ -68,12 +68,19 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         return versions[-1].path
 
+    def paths_besides(self, needed: Iterable[Version]) -> list[str]:
+        """The other version folders, complete or not, that are older than the newest needed one."""
+        numbers = {version.number for version in needed}
+        others = (v for v in self._versions_in(self.path) if v.number not in numbers)
+        return [version.path for version in others if version.number < max(numbers, default=0)]
+
     def _versions_in(self, folder: str) -> list[Version]:
-        return sorted(
-            Version(int(found[1]), tuple(found[2].split(".")[1:]), self._path_of(int(found[1])))
+        versions = (
+            Version(int(found[1]), self._path_of(int(found[1])), dict(_LABEL.findall(found[2])))
             for found in map(_VERSION_NAME.fullmatch, names_in(self.spark, folder))
             if found
         )
+        return sorted(versions, key=lambda version: version.number)
 
     def _path_of(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"

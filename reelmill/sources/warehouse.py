@@ -6,15 +6,14 @@ until it pays to write a snapshot again. Large snapshots are bucketed by key, so
 kind of join shuffles the table.
 """
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from reelmill.operators.joins import join_summary
 from reelmill.operators.keyed import first_per_key, upsert
 from reelmill.operators.sizes import local_frame
 from reelmill.schemas import KEYS, SCHEMAS, record, types_of
@@ -28,7 +27,6 @@ WITHDRAWN = "_withdrawn"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_BUCKETS = "buckets"
 
 
 class Warehouse:
@@ -71,6 +69,13 @@ class _State:
     snapshot: Version | None
     change_sets: list[Version]
 
+    @classmethod
+    def after(cls, versions: list[Version]) -> "_State":
+        for place in reversed(range(len(versions))):
+            if versions[place].labels["kind"] == _SNAPSHOT:
+                return cls(versions[place], versions[place + 1 :])
+        return cls(None, versions)
+
 
 class Table:
     """A table with one row per key: its newest snapshot, with any later change sets applied.
@@ -112,7 +117,7 @@ class Table:
     def replace(self, rows: DataFrame, tag: str | None = None, buckets: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         rows = conform(rows, self.name)
-        with self._new_version(_SNAPSHOT, buckets and f"{_BUCKETS}-{buckets}", tag) as path:
+        with self._folder.new_version(kind=_SNAPSHOT, buckets=buckets, tag=tag) as path:
             if buckets:
                 write_bucketed(rows, path, self.key, buckets)
             else:
@@ -138,7 +143,7 @@ class Table:
                 self.replace(changes, tag)
                 return self.read()
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        with self._new_version(_CHANGES, tag) as path:
+        with self._folder.new_version(kind=_CHANGES, tag=tag) as path:
             stored = store(conform(changes, self.name, WITHDRAWN), path)
 
         state = self._state()
@@ -146,19 +151,23 @@ class Table:
             self._rewrite(self._snapshot_rows(state.snapshot), self._net(state.change_sets), tag)
         return stored.drop(WITHDRAWN)
 
-    def _state(self, before_tag: str | None = None) -> _State:
-        state = _State(None, [])
-        for version in self._folder.versions():
-            if before_tag in version.labels:
-                break
-            if _SNAPSHOT in version.labels:
-                state = _State(version, [])
-            else:
-                state.change_sets.append(version)
-        return state
+    def expired(self, keep: int, *tags: str) -> list[str]:
+        """The folders that are part of none of the last ``keep`` states.
 
-    def _new_version(self, *labels: str | None) -> AbstractContextManager[str]:
-        return self._folder.new_version(*filter(None, labels))
+        Also needed are the states before the given ``tags`` and, for a replay, before the last tag.
+        """
+        versions = self._folder.versions()
+        last_tag = [version.labels["tag"] for version in versions if "tag" in version.labels][-1:]
+        states = [_State.after(versions[: place + 1]) for place in range(len(versions))[-keep:]]
+        states += [self._state(tag) for tag in (*tags, *last_tag)]
+        needed = (version for state in states for version in (state.snapshot, *state.change_sets))
+        return self._folder.paths_besides(filter(None, needed))
+
+    def _state(self, before_tag: str | None = None) -> _State:
+        versions = self._folder.versions()
+        if before_tag:
+            versions = list(takewhile(lambda v: v.labels.get("tag") != before_tag, versions))
+        return _State.after(versions)
 
     def _has_initial_rows(self) -> bool:
         return bool(self._start_from) and has_table(self.spark, self._start_from, self.name)
@@ -168,8 +177,8 @@ class Table:
             return read_table(self.spark, self._start_from, self.name)
         if snapshot is None:
             return local_frame(self.spark, [], self.schema)
-        if buckets := snapshot.figure(_BUCKETS):
-            return read_bucketed(self.spark, snapshot.path, self.schema, self.key, buckets)
+        if buckets := snapshot.labels.get("buckets"):
+            return read_bucketed(self.spark, snapshot.path, self.schema, self.key, int(buckets))
         return self.spark.read.schema(self.schema).parquet(snapshot.path)
 
     def _net(self, change_sets: list[Version]) -> DataFrame:
@@ -182,9 +191,7 @@ class Table:
         return first_per_key(reduce(DataFrame.union, numbered), self.key, [F.desc("_set")])
 
     def _only(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if keys is None:
-            return rows
-        return join_summary(rows, keys.select(*self.key), self.key, "left_semi", spread_by=self.key)
+        return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
 
     def _applied(self, rows: DataFrame, changes: DataFrame, buckets: int | None) -> DataFrame:
         merged = upsert(rows.withColumn(WITHDRAWN, F.lit(False)), changes, self.key, buckets)

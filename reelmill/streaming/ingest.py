@@ -27,7 +27,8 @@ from reelmill.sources.warehouse import WITHDRAWN, Table, Warehouse
 from reelmill.streaming.runner import batch_tag, start_stream
 
 _STREAM = "ingest"
-_LAST_RUN = "last_run"
+# The videos table as it was before this batch holds the rows that an undone acceptance restores.
+FIRST_BATCH = batch_tag(_STREAM, 0)
 
 
 def incremental_ingest(
@@ -70,7 +71,7 @@ class Journal:
         stored = store(calls, path)
         first_run, last_run = stored.agg(F.min("run_id"), F.max("run_id")).first()
         if last_run is not None:
-            self._folder.commit(path, f"{_LAST_RUN}-{last_run}")
+            self._folder.commit(path, last_run=last_run)
         return stored, first_run
 
     def count_batches(self, first_run: int) -> int:
@@ -83,8 +84,11 @@ class Journal:
         return calls if first_run is None else calls.where(F.col("run_id") >= first_run)
 
     def _paths(self, first_run: int | None) -> list[str]:
-        batches = self._folder.versions()
-        return [b.path for b in batches if first_run is None or b.figure(_LAST_RUN) >= first_run]
+        return [
+            batch.path
+            for batch in self._folder.versions()
+            if first_run is None or int(batch.labels["last_run"]) >= first_run
+        ]
 
 
 def _revised_videos(
@@ -111,7 +115,7 @@ def _revised_videos(
     in_order_of_choice = [
         accepted,
         latest_videos(all_sightings, channel_items(history)),
-        videos.read(before_tag=batch_tag(_STREAM, 0), keys=disputed),
+        videos.read(before_tag=FIRST_BATCH, keys=disputed),
         disputed.withColumn(WITHDRAWN, F.lit(True)),
     ]
     choices = reduce(

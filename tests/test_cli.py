@@ -69,6 +69,8 @@ def test_from_the_log_to_the_exports(run, inputs):
     assert "rows_after_filters" in run("clean")
     second = run("export").strip()
     assert second != first and len(records_in(f"{second}/videos_cleaned")) == 3
+    expired = run("expired", "--keep", 1).split()
+    assert first in expired and second not in expired and not run("expired")
     assert "key_is_unique" in run("check")
     assert "3000" in run("sql", "SELECT sum(view_count) FROM videos_cleaned")
 

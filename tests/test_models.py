@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.reports.models import view_drivers_model, viral_video_scores
+from reelmill.reports.view_drivers import view_drivers_model
+from reelmill.reports.viral_scores import viral_video_scores
 from reelmill.sources.tables import read_fact
 from tests.building import fact
 from tests.comparing import rows_of, sample_folder, values_of
@@ -96,6 +97,21 @@ def test_scores_repeat_and_ignore_the_outcome_of_scored_videos(spark, awkward_fo
     assert len(set(scores.values())) > 1 and all(0 < score < 1 for score in scores.values())
 
 
+def test_a_trait_that_matters_is_learned_and_gaps_are_scored(spark):
+    categories = ["lucky", "other"] * 1000
+    tiers = ["Viral", "Low"] * 900 + ["Low", "Viral"] * 100
+    rows = fact(
+        spark,
+        category=[*categories, "lucky", None, "other"],
+        performance_tier=[*tiers, None, None, None],
+        subscriber_count=[100] * 2001 + [None, 100],
+        published_at=[datetime(2024, 1, 1)] * 2000 + [SPLIT] * 3,
+    )
+    scored = viral_video_scores(rows, SPLIT).orderBy("video_id")
+    lucky, unknown, other = values_of(scored, "viral_score")
+    assert lucky > 0.6 > unknown > 0.4 > other
+
+
 @pytest.mark.parametrize("older, score", [([], 0.5), (["Low"] * 8, 0.1), (["Viral"] * 2, 0.75)])
 def test_without_both_classes_the_score_is_a_smoothed_share(spark, older, score):
     times = [datetime(2024, 1, 1)] * len(older) + [SPLIT, None]

@@ -17,6 +17,7 @@ from reelmill.schemas import CHANNELS, FACT, INT, LONG, RATE, TIME
 from reelmill.session import MAX_CHANGE_SETS
 from reelmill.sources import backup
 from reelmill.sources.csv_files import export_csv, parse_fact_records, read_export
+from reelmill.sources.databases import key_shares
 from reelmill.sources.results import read_result, row_counts, write_results
 from reelmill.sources.tables import read_table
 from reelmill.sources.warehouse import WITHDRAWN
@@ -218,3 +219,24 @@ def test_a_set_of_results_is_replaced_as_a_whole(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         write_results(spark, folder, half_done)
     assert read_result(spark, folder, "a").count() == 2
+
+
+def test_only_folders_that_no_kept_state_needs_have_expired(spark, warehouse):
+    table = warehouse.table("channels")
+    for number in range(1, 8):
+        write = table.replace if number % 2 else table.add_changes
+        write(named(spark, a=str(number)), f"write-{number}")
+
+    def expired(*arguments):
+        return [int(path[-1]) for path in table.expired(*arguments)]
+
+    assert expired(1) == [1, 2, 3, 4]
+    assert expired(1, "write-2") == [2, 3, 4]
+    assert expired(4) == [1, 2]
+
+
+def test_each_database_row_belongs_to_one_connection(spark):
+    rows = frame(spark, "channels", [channel(key) for key in [None, "", *map(str, range(50))]])
+    shares = [values_of(rows.where(share), "channel_id") for share in key_shares("channels", 3)]
+    assert all(shares)
+    assert_same_rows([(key,) for share in shares for key in share], rows_of(rows, "channel_id"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmill.plans.retention import expired_folders
 from reelmill.session import MAX_CHANGE_SETS
 from reelmill.sources.tables import stream_table
 from reelmill.streaming import runner
@@ -26,6 +27,13 @@ STREAMS = [
 ]
 
 
+def spoil(folders):
+    """Deliberately corrupt the folders with made-up content, so that reading one fails the test."""
+    for folder in folders:
+        for file in Path(folder).glob("*.parquet"):
+            file.write_text("not Parquet")
+
+
 def stopping_after_the_writes(rows, warehouse, name, apply_batch, every):
     """Starts a stream whose next batch is fully applied, but never recorded as done."""
 
@@ -49,6 +57,7 @@ def test_batches_restarts_and_a_replay_give_the_batch_result(
     def land_and_run(*new_files):
         for rows in new_files:
             land(inputs, source, rows)
+        spoil(expired_folders(warehouse, keep=1))
         stream = stream_table(spark, str(inputs), source, files_per_batch=1)
         start(stream, warehouse).awaitTermination()
 
@@ -106,9 +115,7 @@ def test_runs_older_than_a_batch_are_not_read_again(titles_after, warehouse):
         return videos, call(run_id, 2, "channels", channel_item())
 
     titles_after(*whole_run(1, "v1"))
-    # Deliberately corrupted for the test, so that reading the first run's journal would fail.
-    for file in Path(warehouse.path("journal")).glob("v*/*.parquet"):
-        file.write_text("not Parquet")
+    spoil(Path(warehouse.path("journal")).glob("v*"))
     titles_after(*whole_run(2, "v2"))
     assert set(titles_after(call(2, 3, "videos", video_item("v3")))) == {"v1", "v2", "v3"}
 
