@@ -34,8 +34,3 @@ def distinct_tags(joined: Column) -> Column:
     is_padded = joined.contains(", ") | joined.contains(" ,")
     tight = F.when(is_padded, F.regexp_replace(joined, " *+, *+", ",")).otherwise(joined)
     return F.array_except(F.split(F.lower(F.trim(tight)), ","), F.lit(["", NO_TAGS]))
-
-
-def piece_count(joined: Column) -> Column:
-    """The number of pieces in a comma-joined value, found without splitting it."""
-    return F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(","))) + 1

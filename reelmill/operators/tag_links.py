@@ -1,4 +1,4 @@
-"""An exact similarity join of tags, which never pairs up all the tags of a video.
+"""An exact similarity join of tags, which does not pair up all the tags of each video.
 
 Two tags are linked if their sets of videos reach a Jaccard similarity. Candidates are found with
 the size and prefix filters of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
@@ -9,8 +9,8 @@ duplicate detection" (2008):
   A tag skips its videos with the longest tag lists, where pairs are most numerous. These are
   looked at afterwards, for just the pairs that could still reach the threshold.
 
-Tag lists that are pasted onto many videos cost little, as tags with the same videos are
-represented by one of them and equal lists are paired once.
+Tag lists that are pasted onto many videos cost little: a list is handled once with its number of
+videos, and tags with the same videos are represented by one of them.
 """
 
 from fractions import Fraction
@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.lists import distinct_tags
 from reelmill.operators.joins import join_skewed
 from reelmill.session import materialize
 
@@ -25,29 +26,37 @@ from reelmill.session import materialize
 SHORT_LIST = 12
 
 
+def tag_uses(fact: DataFrame) -> DataFrame:
+    """One row per ``tag`` of each different list: its ``list_id``, ``list_size`` and ``videos``."""
+    lists = materialize(
+        fact.groupBy("tags")
+        .agg(F.count("*").alias("videos"))
+        .withColumn("tags", distinct_tags(F.col("tags")))
+        .withColumns({"list_id": F.monotonically_increasing_id(), "list_size": F.size("tags")})
+    )
+    return lists.select("list_id", "list_size", "videos", F.explode("tags").alias("tag"))
+
+
 def tag_profiles(uses: DataFrame, min_videos: int, similarity: Fraction) -> DataFrame:
-    """One row per tag that has ``min_videos``, from its uses ``(video_id, list_size, tag)``.
+    """One row per tag that has ``min_videos``.
 
-    ``list_size`` may be rough, as long as all uses of a video agree on it. ``twin`` is the smallest
-    tag with the same videos, going by a 128-bit fingerprint. As the rarer and as the commoner tag
-    of a pair, a tag is paired in lists up to a ``cutoff`` size and leaves ``skipped`` videos for
-    later.
+    ``twin`` is the smallest tag with the same videos, going by a 128-bit fingerprint. As the
+    rarer and as the commoner tag of a pair, a tag is paired in lists up to a ``cutoff`` size and
+    leaves ``skipped`` videos for later.
     """
     of_tag = Window.partitionBy("tag")
     in_longer_lists = F.col("video_count") - F.sum("videos").over(of_tag.orderBy("list_size"))
 
     def prefix(least_shared: Fraction) -> Column:
-        can_skip = F.col("skipped") * least_shared.denominator < (
-            F.col("video_count") * least_shared.numerator
-        )
+        can_skip = ~_is_at_least(F.col("skipped"), least_shared, F.col("video_count"))
         return F.min(F.when(can_skip, F.struct(F.col("list_size").alias("cutoff"), "skipped")))
 
     fingerprint = ["print_0", "print_1"]
     return (
         uses.groupBy("tag", F.greatest("list_size", F.lit(SHORT_LIST)).alias("list_size"))
         .agg(
-            F.count("*").alias("videos"),
-            *(F.bit_xor(F.xxhash64(F.lit(part), "video_id")).alias(part) for part in fingerprint),
+            F.sum("videos").alias("videos"),
+            *(F.bit_xor(F.xxhash64(F.lit(part), "list_id")).alias(part) for part in fingerprint),
         )
         .withColumn("video_count", F.sum("videos").over(of_tag))
         .where(F.col("video_count") >= min_videos)
@@ -66,20 +75,17 @@ def tag_profiles(uses: DataFrame, min_videos: int, similarity: Fraction) -> Data
 def tag_links(uses: DataFrame, profiles: DataFrame, similarity: Fraction) -> DataFrame:
     """All linked pairs ``(a, b)`` among the profiled tags that are their own ``twin``."""
     distinct = profiles.where(F.col("tag") == F.col("twin")).drop("twin")
-    profiled_uses = join_skewed(uses, distinct, ["tag"], spread_by=["video_id"])
+    profiled_uses = join_skewed(uses, distinct, ["tag"], spread_by=["list_id"])
 
     def suffices(shared: Column) -> Column:
-        either = F.col("a_videos") + F.col("b_videos") - shared
-        return shared * similarity.denominator >= either * similarity.numerator
+        return _is_at_least(shared, similarity, F.col("a_videos") + F.col("b_videos") - shared)
 
     shared = F.col("shared")
     at_most = F.least(shared + F.col("skipped"), F.col("a_videos"))
     pairs = materialize(_shared_in_prefixes(profiled_uses, similarity).where(suffices(at_most)))
-    links, undecided = pairs.where(suffices(shared)), pairs.where(~suffices(shared))
-    if undecided.isEmpty():
-        return links.select("a", "b")
-    completed = _with_skipped_videos(undecided, uses)
-    return links.select("a", "b").union(completed.where(suffices(shared)).select("a", "b"))
+    certain = pairs.where(suffices(shared))
+    completed = _with_skipped_videos(pairs.where(~suffices(shared)), uses)
+    return certain.select("a", "b").union(completed.where(suffices(shared)).select("a", "b"))
 
 
 def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
@@ -96,19 +102,19 @@ def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
         "as_commoner",
         (size <= F.col("as_rarer.cutoff")).alias("leads"),
     )
+    # Lists that differed only in rare or skipped tags are now equal, and are merged again.
     lists = (
         uses.where(size <= F.col("as_commoner.cutoff"))
-        .groupBy("video_id")
+        .groupBy("list_id", "videos")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .where(F.size("members") > 1)
         .groupBy("members")
-        .agg(F.count("*").alias("videos"))
+        .agg(F.sum("videos").alias("videos"))
     )
     a, b = F.col("a"), F.col("b")
     comparable = F.filter(
         F.slice("members", F.col("position") + 2, F.size("members")),
-        lambda other: other["video_count"] * similarity.numerator
-        <= a["video_count"] * similarity.denominator,
+        lambda other: _is_at_least(a["video_count"], similarity, other["video_count"]),
     )
     first_to_skip = F.least(
         a["as_rarer"].withField("skipper", a["tag"]),
@@ -131,13 +137,18 @@ def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _with_skipped_videos(pairs: DataFrame, uses: DataFrame) -> DataFrame:
     """The pairs that share skipped videos too, with those added to ``shared``."""
-    long_uses = materialize(uses.where(F.col("list_size") > SHORT_LIST))
+    long_uses = uses.where(F.col("list_size") > SHORT_LIST)
     other = F.when(F.col("skipper") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     skippers = long_uses.withColumnRenamed("tag", "skipper")
+    # Spark takes an exploded list for one row, and without the hint might broadcast the uses.
     return (
-        join_skewed(skippers, pairs.withColumn("tag", other), ["skipper"], spread_by=["video_id"])
+        join_skewed(skippers, pairs.withColumn("tag", other), ["skipper"], spread_by=["list_id"])
         .where(F.col("list_size") > F.col("cutoff"))
-        .join(long_uses, ["video_id", "tag"], "left_semi")
+        .join(long_uses.hint("merge"), ["list_id", "tag"], "left_semi")
         .groupBy("a", "b", "a_videos", "b_videos")
-        .agg((F.max("shared") + F.count("*")).alias("shared"))
+        .agg((F.max("shared") + F.sum("videos")).alias("shared"))
     )
+
+
+def _is_at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    return part * share.denominator >= whole * share.numerator

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.aggregates import pearson
-from reelmill.operators.sizes import local_frame
 from reelmill.operators.moments import Moments, MomentSummary
+from reelmill.operators.ranking import smallest_digests
+from reelmill.operators.sizes import local_frame
 
 MEASURES = (
     "view_count",
@@ -86,6 +87,6 @@ def scatter_points(
     The sample is the videos whose ids have the smallest MD5 digests, so it does not depend on
     row order and changes little as the table grows.
     """
-    overall = correlation(fact, x, y).select("pearson_r").scalar()
     points = fact.select("video_id", hue, x, y).dropna()
-    return points.orderBy(F.md5("video_id"), "video_id").limit(size).withColumn("pearson_r", overall)
+    overall = correlation(fact, x, y).select("pearson_r").scalar()
+    return smallest_digests(points, "video_id", size).withColumn("pearson_r", overall)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import join_summary
-from reelmill.reports.estimates import QUANTILE_ACCURACY
+from reelmill.reports.estimates import merged_quantiles, quantile_sketches
 from reelmill.schemas import INT
 
 GRID_POINTS = 200
@@ -41,7 +41,7 @@ def density(fact: DataFrame, rate: str = "engagement_rate", points: int = GRID_P
 
 def violin_stats(
     fact: DataFrame,
-    column: str = "view_count",
+    counter: str = "view_count",
     by: str = "performance_tier",
     points: int = GRID_POINTS,
 ) -> DataFrame:
@@ -49,15 +49,8 @@ def violin_stats(
 
     View counts rarely repeat, so they are pooled in cells far narrower than the bandwidth.
     """
-    values = fact.select(by, F.col(column).cast("double").alias("value")).dropna()
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    names = ["q1", "q2", "q3"]
-    shapes = (
-        values.groupBy(by)
-        .agg(*_shape(), quartiles.alias("quartiles"))
-        .where(F.col("low") < F.col("high"))
-        .select(by, *_SHAPE, *(F.col("quartiles")[i].alias(name) for i, name in enumerate(names)))
-    )
+    values = fact.select(by, F.col(counter).cast("double").alias("value")).dropna()
+    shapes = values.groupBy(by).agg(*_shape()).where(F.col("low") < F.col("high"))
     cell = F.floor((F.col("value") - F.col("low")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
     masses = (
         join_summary(values, shapes, [by], spread_by=["value"])
@@ -65,11 +58,13 @@ def violin_stats(
         .agg(
             F.avg("value").alias("value"),
             F.count("*").alias("weight"),
-            *(F.max(name).alias(name) for name in (*_SHAPE, *names)),
+            *(F.max(name).alias(name) for name in _SHAPE),
         )
     )
-    curves = _curve(masses, [by, *names], points)
-    return curves.select(by, "point_no", "grid_value", "density", *names).orderBy(by, "point_no")
+    quartiles = merged_quantiles(quantile_sketches(fact, counter, by), by, (25, 50, 75)).select(
+        by, *(F.col("estimates")[i].alias(f"q{i + 1}") for i in range(3))
+    )
+    return _curve(masses, [by], points).join(quartiles, by).orderBy(by, "point_no")
 
 
 def _shape() -> list[Column]:

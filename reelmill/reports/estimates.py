@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.lists import distinct_tags
 from reelmill.operators.totals import in_each_scope
 
-# An estimated quantile is off by at most one in this many places.
-QUANTILE_ACCURACY = 4000
-
+# With a sketch of this size, 99 in 100 quantiles are off by under 0.04% of the rows.
+_QUANTILE_SKETCH_SIZE = 8192
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
 # The sketches of the scanning tasks are merged in this many groups before one task merges those.
@@ -20,17 +19,39 @@ _MERGE_GROUPS = 256
 
 def approx_view_quantiles(fact: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """View counts near the given percentiles, per category and, under null, overall."""
-    estimates = F.percentile_approx("view_count", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), "views_estimate")
+    sketches = in_each_scope(quantile_sketches(fact, "view_count", "category"))
+    pairs = F.arrays_zip(F.lit(list(percents)), "estimates")
     return (
-        in_each_scope(fact.select("category", "view_count"))
-        .groupBy("category")
-        .agg(F.count("*").alias("video_count"), estimates.alias("views_estimate"))
-        .select("category", "video_count", F.inline(pairs))
+        merged_quantiles(sketches, "category", percents)
+        .select("*", F.inline(pairs).alias("pct", "views_estimate"))
         .select("category", "pct", "video_count", "views_estimate")
     )
 
 
+def quantile_sketches(fact: DataFrame, counter: str, by: str) -> DataFrame:
+    """A few sketches of a counter for each group.
+
+    ``percentile_approx`` would leave it to one task to merge the digests of all scanning tasks.
+    """
+    sketch = F.kll_sketch_agg_bigint(counter, _QUANTILE_SKETCH_SIZE)
+    return (
+        fact.select(by, counter)
+        .dropna(subset=counter)
+        .withColumn("part", _merge_group())
+        .groupBy(by, "part")
+        .agg(F.count("*").alias("videos"), sketch.alias("sketch"))
+    )
+
+
+def merged_quantiles(sketches: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
+    """Each group's ``video_count`` and its list of ``estimates``, one for each percentile."""
+    shares = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
+    return sketches.groupBy(by).agg(
+        F.sum("videos").alias("video_count"), estimates.alias("estimates")
+    )
+
+
 def approx_distinct_reach(fact: DataFrame) -> DataFrame:
     """About how many channels and tags there are, per category and, under null, overall."""
     tagged = fact.select(

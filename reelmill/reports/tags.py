@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.lists import distinct_tags, piece_count
+from reelmill.functions.lists import distinct_tags
 from reelmill.operators import totals as T
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import join_skewed
-from reelmill.operators.tag_links import tag_links, tag_profiles
+from reelmill.operators.tag_links import tag_links, tag_profiles, tag_uses
 from reelmill.session import materialize
 
 
@@ -55,10 +55,7 @@ def tag_themes(
     Two tags are linked if the videos with both are at least ``similarity`` of those with either.
     A theme is all tags that chains of links connect, and is named by the smallest of them.
     """
-    joined = F.col("tags")
-    uses = fact.withColumn("list_size", piece_count(joined)).select(
-        "video_id", "list_size", F.explode(distinct_tags(joined)).alias("tag")
-    )
+    uses = tag_uses(fact)
     profiles = materialize(tag_profiles(uses, min_videos, similarity))
     components = connected_components(tag_links(uses, profiles, similarity))
     tags = materialize(

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from reelmill.operators.components import connected_components
 from reelmill.operators.joins import join_skewed, join_summary
 from reelmill.operators.moments import MomentSummary
 from reelmill.operators.quantiles import percentiles
-from reelmill.operators.ranking import number_rows, rank_rows, top_by_score
+from reelmill.operators.ranking import number_rows, rank_rows, smallest_digests, top_by_score
 from reelmill.operators.sizes import input_bytes, is_small, local_frame
 from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, materialize
 from tests.comparing import AS_IF_LARGE, assert_same_rows, rows_of, session_settings
@@ -71,6 +72,14 @@ def test_top_lists_equal_those_of_a_window(any_size, lopsided, n):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+@pytest.mark.parametrize("least_digest", ["", "8"], ids=["even", "lower half missing"])
+def test_the_sample_is_the_smallest_digests(spark, any_size, least_digest):
+    by_digest = sorted((md5(str(i).encode()).hexdigest(), str(i)) for i in range(2000))
+    keys = [(key,) for digest, key in by_digest if digest >= least_digest]
+    rows = local_frame(spark, sorted(keys), "id string")
+    assert rows_of(smallest_digests(rows, "id", 20)) == keys[:20]
+
+
 def test_row_numbers_equal_those_of_a_window(any_size, lopsided):
     order = [F.desc("score"), "id"]
     group = Window.partitionBy("grp")

@@ -7,20 +7,20 @@ from itertools import combinations
 
 import pytest
 
-from reelmill.operators.sizes import local_frame
-from reelmill.operators.tag_links import tag_links, tag_profiles
+from reelmill.operators.tag_links import tag_links, tag_profiles, tag_uses
 from reelmill.reports.tags import tag_themes
 from tests.building import fact
 from tests.comparing import rows_of
 
 
 def random_tag_lists(seed):
-    """Lists of very different lengths, so that many pairs meet only in long ones."""
+    """Lists of very different lengths, so that many pairs meet only in long ones. Some repeat."""
     draw = random.Random(seed)
     vocabulary = [f"t{i:03d}" for i in range(250)]
     weights = [1 / (i + 4) for i in range(len(vocabulary))]
     sizes = [draw.choice([1, 2, 3, 5, 8, 15, 25, 40, 150]) for _ in range(120)]
-    return [set(draw.choices(vocabulary, weights, k=size)) for size in sizes]
+    lists = [set(draw.choices(vocabulary, weights, k=size)) for size in sizes]
+    return lists + draw.choices(lists, k=20)
 
 
 @pytest.mark.parametrize("seed, similarity", [(0, "1/5"), (1, "1/5"), (2, "1/3"), (3, "1/2")])
@@ -37,8 +37,7 @@ def test_the_filters_lose_no_link_and_invent_none(spark, seed, similarity):
         if min(len(x), len(y)) >= 3 and len(x & y) >= similarity * len(x | y)
     ]
 
-    rows = [(str(video), len(tags), tag) for video, tags in enumerate(lists) for tag in tags]
-    uses = local_frame(spark, rows, "video_id string, list_size int, tag string")
+    uses = tag_uses(fact(spark, tags=[",".join(sorted(tags)) for tags in lists]))
     found = rows_of(tag_links(uses, tag_profiles(uses, 3, similarity), similarity))
     assert expected and sorted(tuple(sorted(link)) for link in found) == sorted(expected)
 
