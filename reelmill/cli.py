@@ -1,6 +1,7 @@
 """Video and channel analytics on Spark: one command for each job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return options.run(spark or build_session(dict(options.conf)), options) or 0
 
 

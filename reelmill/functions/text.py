@@ -10,11 +10,11 @@ def is_filled(text: Column) -> Column:
 
 
 def matched(text: Column, pattern: str) -> Column:
-    """What the pattern's first group matches in the text; null if that is nothing.
+    """What the pattern's first group matches in the text; null without a match.
 
-    Casting null is free, whereas each failed cast costs Spark an exception.
+    ``regexp_extract`` would give empty text instead, and each failed cast costs an exception.
     """
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def strip_space(text: Column) -> Column:
@@ -30,15 +30,9 @@ def word_count(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Start each run of letters in upper case and continue it in lower: ``Sci-Fi``, ``3D Art``.
 
-    ``initcap`` starts a word only after a space, so anything but plain words is first cut
-    after each character that is not a letter.
+    ``initcap`` starts a word only after a space, so each run gets one that is then taken off again.
+    The usual text is a single word that needs no change.
     """
-    pieces = F.transform(F.split(text, r"(?<=\P{L})(?=\p{L})"), _capitalize)
-    return F.when(text.rlike(r"\A[A-Za-z ]*\z"), F.initcap(text)).otherwise(
-        F.array_join(pieces, "")
-    )
-
-
-def _capitalize(piece: Column) -> Column:
-    letters = F.regexp_extract(piece, r"\A\p{L}*", 0)
-    return F.concat(F.initcap(letters), F.regexp_replace(piece, r"\A\p{L}+", ""))
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    changed = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"\A[A-Z][a-z]*+\z"), text).otherwise(changed)

@@ -1,18 +1,25 @@
 """Many-to-one joins that hold up when one key owns a large part of the rows."""
 
-from collections.abc import Sequence
+import logging
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizes import is_small
-from reelmill.session import HOT_KEY_ROWS, materialize, setting
+from reelmill.operators.sizes import input_bytes, is_small
+from reelmill.session import materialize
+
+_log = logging.getLogger(__name__)
 
 _SALT = "_salt"
-# A key that is not among this many hottest holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_MIN_SALTS = 64
+# The sample takes this much input for each task of the join, which is some hundreds of rows.
+_SAMPLE_BYTES_PER_TASK = 128 * 2**10
+# A source that does not know its size is sampled at this rate.
+_MIN_SAMPLE_FRACTION = 1e-4
+# In parts of an average task's rows: the size from which a key is hot, and that of its pieces.
+_HOT_LOAD, _PIECE_LOAD = 1 / 2, 1 / 8
 
 
 def join_summary(
@@ -54,30 +61,40 @@ def join_skewed(
     conf = rows.sparkSession.conf
     if is_small(lookup) and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    hot = _hot_key_hashes(rows, keys, spread_by)
-    if not hot:
+    loads = _hot_key_loads(rows, keys, spread_by, int(conf.get("spark.sql.shuffle.partitions")))
+    if not loads:
         return _join(rows, lookup, keys, how, nulls_match)
-    salts = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot)})")
-    ways = F.when(is_hot, salts).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    _log.info("Salting %d hot values of %s", len(loads), ", ".join(keys))
+    pieces = _piece_count(keys, loads)
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(dealt, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[int]:
-    threshold = setting(rows.sparkSession, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+def _hot_key_loads(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], tasks: int
+) -> dict[int, float]:
+    """By the hash of each hot key, about how many average tasks its rows would fill."""
+    fraction = max(_SAMPLE_BYTES_PER_TASK * tasks / (input_bytes(rows) + 1), _MIN_SAMPLE_FRACTION)
     # Unlike ``sample``, a filter on a hash moves below explodes and windows, towards the scan.
-    is_sampled = F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64
-    hottest = (
-        rows.where(is_sampled)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
+    sample = rows.where(F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64)
+    sizes = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    # The total comes first, under a null hash. No more keys than these can be hot.
+    largest = dict(sizes.orderBy(F.desc("count")).take(1 + int(tasks / _HOT_LOAD)))
+    per_task = largest.pop(None, 0) / tasks
+    return {key: size / per_task for key, size in largest.items() if size >= per_task * _HOT_LOAD}
+
+
+def _piece_count(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
+    """Into how many pieces a row's key is cut. Powers of four keep this to a few set lookups."""
+    hashes = defaultdict(list)
+    for key_hash, load in sorted(loads.items()):
+        hashes[4 ** math.ceil(math.log(load / _PIECE_LOAD, 4))].append(f"{key_hash}L")
+    cases = (
+        f"WHEN xxhash64({', '.join(keys)}) IN ({', '.join(listed)}) THEN {pieces}"
+        for pieces, listed in hashes.items()
     )
-    return [row.key_hash for row in hottest.take(_MAX_HOT_KEYS)]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _join(

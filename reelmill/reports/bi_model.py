@@ -3,6 +3,7 @@
 A summary leaves out the videos that have a null in one of its grouping columns.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ CHANNEL_PROFILE = (
     "total_channel_views",
     "country",
 )
-SLICERS = ("category", "performance_tier", "upload_hour")
+SLICERS = {"category": "category", "tier": "performance_tier", "hour": "upload_hour"}
 
 _TIER = ("category", "performance_tier")
 
@@ -68,17 +69,17 @@ def performance_tiers(rows: DataFrame) -> DataFrame:
     )
 
 
-def slice_measures(rows: DataFrame) -> DataFrame:
-    """Mean engagement and percent viral for every setting of the category, tier and hour slicers.
+def slice_measures(rows: DataFrame, slicers: Mapping[str, str] = SLICERS) -> DataFrame:
+    """Mean engagement and percent viral for every setting of the slicers, each of which can be off.
 
-    The eight groupings are taken from totals, so the table's rows are not multiplied by eight.
+    ``slicers`` gives the column behind each name, and ``by_<name>`` says whether that slicer is
+    on. The groupings are taken from totals, so the table's rows are not multiplied by their number.
     """
-    subsets = [keys for size in range(len(SLICERS) + 1) for keys in combinations(SLICERS, size)]
-    return T.totals_by_sets(T.totals(rows, *SLICERS), *subsets).select(
-        "by_category",
-        F.col("by_performance_tier").alias("by_tier"),
-        F.col("by_upload_hour").alias("by_hour"),
-        *SLICERS,
+    columns = list(slicers.values())
+    subsets = [keys for size in range(len(columns) + 1) for keys in combinations(columns, size)]
+    return T.totals_by_sets(T.totals(rows, *columns), *subsets).select(
+        *(F.col(f"by_{column}").alias(f"by_{name}") for name, column in slicers.items()),
+        *columns,
         F.col(T.VIDEOS).alias("video_count"),
         T.mean_engagement().alias("avg_engagement_rate"),
         T.viral_percent().alias("viral_pct"),

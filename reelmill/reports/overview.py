@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.aggregates import best
 from reelmill.functions.numbers import percent
+from reelmill.functions.times import weekday_number
 from reelmill.operators import totals as T
 from reelmill.reports.timing import with_default_hour
 
@@ -79,14 +80,19 @@ def dataset_status(fact: DataFrame) -> DataFrame:
 
 
 def count_by(rows: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
-    """The videos per value of each dimension, and their percent of those that have a value."""
+    """The videos per value of each dimension, and their percent of those that have a value.
+
+    Weekdays are listed from Monday, and other values from the most common.
+    """
     in_dimension = F.sum(T.VIDEOS).over(Window.partitionBy("dimension"))
-    return _totals_by_label(rows, dimensions).select(
+    counts = _totals_by_label(rows, dimensions).select(
         "dimension",
         "label",
         F.col(T.VIDEOS).alias("video_count"),
         percent(F.col(T.VIDEOS), in_dimension).alias("pct_of_dimension"),
     )
+    day_number = F.when(F.col("dimension") == "upload_day", weekday_number(F.col("label")))
+    return counts.sortWithinPartitions("dimension", day_number, F.desc("video_count"), "label")
 
 
 def best_group(rows: DataFrame, dimension: str, mean: Column) -> DataFrame:

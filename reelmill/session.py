@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A frame is broadcast only if the files behind it are no larger than this.
 MAX_BROADCAST_BYTES = "spark.reelmill.maxBroadcastBytes"
-# A join key with about this many rows is spread over many tasks.
-HOT_KEY_ROWS = "spark.reelmill.hotKeyRows"
 # A large keyed table is stored in buckets of up to about this size.
 BUCKET_BYTES = "spark.reelmill.bucketBytes"
 # A streamed table is rewritten as one snapshot once this many change sets have piled up.
@@ -22,7 +20,6 @@ CONCURRENT_OUTPUTS = "spark.reelmill.concurrentOutputs"
 
 _DEFAULTS = {
     MAX_BROADCAST_BYTES: 16 * 2**20,
-    HOT_KEY_ROWS: 50_000,
     BUCKET_BYTES: 256 * 2**20,
     MAX_CHANGE_SETS: 32,
     CONCURRENT_OUTPUTS: 8,

@@ -6,6 +6,7 @@ only once an empty file of that name appears in ``_commits``. Nothing is ever de
 folder has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v([0-9]+)((?:\.\w+-[\w-]+)*)")
 _LABEL = re.compile(r"\.(\w+)-([\w-]+)")
 
@@ -56,6 +59,7 @@ class VersionedFolder:
             raise ValueError(f"Labels may hold only letters, digits, _ and -, unlike in {name}.")
         file_system, marker = _locate(self.spark, f"{self.path}/_commits/{name}")
         file_system.create(marker, False).close()
+        _log.info("Committed %s/%s", self.path, name)
 
     def versions(self) -> list[Version]:
         """The complete versions, from the oldest to the newest."""

@@ -132,8 +132,9 @@ class Table:
         return materialize(conform(changes, self.name))
 
     def merge(self, staged: DataFrame) -> None:
-        """The second half of ``upsert``: write the table anew with the staged changes."""
-        self._rewrite(self.read(), staged.withColumn(WITHDRAWN, F.lit(False)), None)
+        """The second half of ``upsert``: write the table anew with the staged changes, if any."""
+        if not (self.exists() and staged.isEmpty()):
+            self._rewrite(self.read(), staged.withColumn(WITHDRAWN, F.lit(False)), None)
 
     def add_changes(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Like ``upsert``, but rewrite the table only now and then. Returns the stored changes."""

@@ -8,6 +8,7 @@ from reelmill.functions.lists import list_length
 from reelmill.functions.times import hour_start
 from reelmill.operators.items import search_items
 from reelmill.schemas import CALL_KEY, CHANNEL_ENDPOINT, SEARCH_ENDPOINT, VIDEO_ENDPOINT
+from reelmill.session import materialize
 from reelmill.sources.warehouse import Warehouse
 from reelmill.streaming.runner import start_stream, totals_after
 
@@ -74,6 +75,9 @@ def discover_videos(
     stored = warehouse.read("videos").select("video_id")
 
     def apply_batch(changed: DataFrame, tag: str) -> None:
-        table.add_changes(changed.join(stored, "video_id", "left_anti"), tag)
+        # Looking up the hits lets Spark broadcast a few of them and leave the table unshuffled.
+        hits = materialize(changed)
+        known = stored.join(hits, "video_id", "left_semi")
+        table.add_changes(hits.join(known, "video_id", "left_anti"), tag)
 
     return start_stream(found, warehouse, table.name, apply_batch, every)

@@ -27,7 +27,9 @@ PUBLISH_TIMES = [
     "2024-01-01T01:00:00+05:30", "2024-12-31T23:59:59.25-08:00", "2024-06-01T10:00:00Z",
     "2024-06-02T10:00:00Z", "2024-06-03 10:15Z", "2024-06-04T10:00:00-0330",
 ]
-DURATIONS = [None, "", "PT", "P0D", "P1DT2H", "PT1.5S", "pt5m", "PT29S", "PT3M", "PT1H2M3S", "PT90M"]
+DURATIONS = [
+    None, "", "PT", "P0D", "P1DT2H", "PT1.5S", "pt5m", "PT29S", "PT3M", "PT1H2M3S", "PT90M",
+]
 SEARCH_IDS = [None, "", "v1", "[]", '{"videoId": ""}', '{"videoId": 7}', '{"videoId": "v1"']
 
 
@@ -77,7 +79,8 @@ class _Draw(random.Random):
             subscriber_count=self.choice([0, 0, 50, 10**6]),
             country=self.choice(["", "NA", "NA"]),
         )
-        return self.with_gaps(row, "channel_name", "subscriber_count", "total_video_count", "country")
+        gaps = ("channel_name", "subscriber_count", "total_video_count", "country")
+        return self.with_gaps(row, *gaps)
 
     def complete_video(self, video_id):
         return video(
@@ -154,5 +157,6 @@ class _Draw(random.Random):
             row = row | dict(query='a "search"', response=dict(items=hits, nextPageToken="p2"))
         members = {name: value for name, value in row.items() if name not in stamp}
         line = json.dumps(members | dict(Endpoint="other")).replace('"1000"', "1000")
-        broken = [line[:-1], line[: len(line) // 2], line + line, line + " x", f"[{line}]", "", "null"]
+        cut_off = [line[:-1], line[: len(line) // 2]]
+        broken = [*cut_off, line + line, line + " x", f"[{line}]", "", "null"]
         return stamp | dict(payload=line if self.random() < 0.8 else self.choice(broken))

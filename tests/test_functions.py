@@ -87,7 +87,10 @@ def test_iso_times_become_utc(check):
 
 
 def test_plain_times_allow_two_shapes(check):
-    valid = {"2024-07-05 14:00:01": datetime(2024, 7, 5, 14, 0, 1), "2024-07-05": datetime(2024, 7, 5)}
+    valid = {
+        "2024-07-05 14:00:01": datetime(2024, 7, 5, 14, 0, 1),
+        "2024-07-05": datetime(2024, 7, 5),
+    }
     invalid = ["0000-00-00 00:00:00", "2024-07-05T14:00:00", "07/05/2024", "2024-02-30", "2024"]
     check(times.parse_plain_time, valid | dict.fromkeys(invalid))
 

@@ -1,7 +1,6 @@
 """The distributed joins, rankings, quantiles and components against their brute-force forms."""
 
 import random
-from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from hashlib import md5
@@ -17,8 +16,8 @@ from reelmill.operators.moments import MomentSummary
 from reelmill.operators.quantiles import percentiles
 from reelmill.operators.ranking import number_rows, rank_rows, smallest_digests, top_by_score
 from reelmill.operators.sizes import input_bytes, is_small, local_frame
-from reelmill.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, materialize
-from tests.comparing import AS_IF_LARGE, assert_same_rows, rows_of, session_settings
+from reelmill.session import MAX_BROADCAST_BYTES, materialize
+from tests.comparing import AS_IF_LARGE, assert_same_rows, rows_of, session_settings, values_of
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
@@ -31,10 +30,8 @@ def any_size(spark, request):
 def lopsided(spark):
     """Rows in which one group, and within it one score, hold most of the table."""
     draw = random.Random(1)
-    rows = [
-        (i, draw.choice(["hot"] * 6 + ["a", "b", None]), draw.choice([7, 7, draw.randrange(-9, 30)]))
-        for i in range(900)
-    ]
+    groups = ["hot"] * 6 + ["a", "b", None]
+    rows = [(i, draw.choice(groups), draw.choice([7, 7, draw.randint(-9, 29)])) for i in range(900)]
     return local_frame(spark, rows, "id int, grp string, score bigint")
 
 
@@ -46,14 +43,15 @@ def test_joins_equal_the_plain_join(spark, any_size, lopsided, join, how):
     assert_same_rows(rows_of(joined), rows_of(lopsided.join(lookup, "grp", how)))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("size", [40_000, 2_000_000], ids=["counted whole", "sampled"])
+def test_a_hot_key_is_spread_over_tasks(spark, size):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows, lookup = spark.range(40_000).select("id", key), spark.range(40_000).toDF("key")
-    with session_settings(spark, AS_IF_LARGE | {HOT_KEY_ROWS: 2000}):
+    rows, lookup = spark.range(size).select("id", key), spark.range(size).toDF("key")
+    with session_settings(spark, AS_IF_LARGE):
         joined = join_skewed(rows, lookup, ["key"], spread_by=["id"])
-        per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
-    assert per_task.total() == 40_000
-    assert max(per_task.values()) < 8000
+        per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == size
+    assert max(per_task) < size / 5
 
 
 def test_a_frame_is_small_only_if_all_that_it_reads_is(spark):
@@ -83,7 +81,8 @@ def test_the_sample_is_the_smallest_digests(spark, any_size, least_digest):
 def test_row_numbers_equal_those_of_a_window(any_size, lopsided):
     order = [F.desc("score"), "id"]
     group = Window.partitionBy("grp")
-    expected = lopsided.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    place, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
+    expected = lopsided.select("id", place, size)
     numbered = number_rows(lopsided, ["grp"], order, "n")
     assert_same_rows(rows_of(numbered, "id", "n", "group_size"), rows_of(expected))
 

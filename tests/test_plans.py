@@ -17,7 +17,8 @@ from tests.building import frame, video
 from tests.comparing import run_side_by_side, sample_folder, session_settings
 
 QUERIES = all_queries()
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+# Leaves broadcasts on, though nothing is small enough for Spark to choose one by itself.
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
 
 # These return rows of files that they have written, so their final plan is only a scan.
 JOBS = re.compile(r"^(stream|collect|upsert|restore|export|import)_|refresh|backup|suite|analysis$")

@@ -130,7 +130,8 @@ def test_in_the_scorecard_a_null_can_win_but_loses_a_tie(spark):
 
 
 def test_a_tie_for_most_views_goes_to_the_last_category(spark):
-    assert rows_of(categories.top_category_by_views(fact(spark, category=["a", "b"]))) == [("b", 1000)]
+    rows = fact(spark, category=["a", "b"])
+    assert rows_of(categories.top_category_by_views(rows)) == [("b", 1000)]
 
 
 def test_weekly_growth_skips_empty_weeks(spark):
@@ -164,6 +165,19 @@ def test_equal_slots_go_to_the_earlier_weekday(spark):
     assert rows_of(timing.best_slot(rows), *T.SLOT) == [("Tuesday", 8)]
 
 
+def test_weekdays_are_counted_from_monday_and_other_values_from_the_most_common(spark):
+    rows = fact(spark, upload_day=["Friday", "Friday", "Monday"], category=["b", "b", "a"])
+    for dimension, labels in dict(upload_day=["Monday", "Friday"], category=["b", "a"]).items():
+        assert values_of(overview.count_by(rows, (dimension,)), "label") == labels
+
+
+def test_any_column_can_be_a_slicer(spark):
+    rows = fact(spark, country=["NA", None], performance_tier=["Viral", "Low"])
+    found = bi_model.slice_measures(rows, {"place": "country"})
+    expected = [(False, None, 50.0), (True, "NA", 100.0), (True, None, 0.0)]
+    assert_same_rows(rows_of(found, "by_place", "country", "viral_pct"), expected)
+
+
 def test_meeting_the_benchmark_counts_as_above(spark):
     found = overview.dashboard_overview(fact(spark, engagement_rate=["4.4", "4.5", "4.6"]))
     assert rows_of(found, "benchmark_gap", "benchmark_direction") == [(0.0, "above")]
@@ -205,7 +219,8 @@ def test_the_first_deciles_take_the_remainder(spark, count, sizes):
 
 
 def test_a_rate_on_a_fence_is_no_outlier(spark):
-    rows = fact(spark, engagement_rate=["0.0999", "0.1", "0.4", "0.4", "0.5", "0.6", "0.6", "0.9", "0.9001"])
+    rates = ["0.0999", "0.1", "0.4", "0.4", "0.5", "0.6", "0.6", "0.9", "0.9001"]
+    rows = fact(spark, engagement_rate=rates)
     assert rows_of(distributions.box_stats(rows)) == [("Tech", 9, 0.4, 0.5, 0.6, 0.1, 0.9, 2)]
     found = rows_of(distributions.outliers(rows), "engagement_rate", "side")
     assert sorted(found) == [(Decimal("0.0999"), "low"), (Decimal("0.9001"), "high")]

@@ -95,7 +95,8 @@ def test_edited_records_are_read_as_python_reads_them(spark):
             continue
         if len(fields) == len(FACT) and fields[0] != "video_id":
             row = {f.name: typed_by_python(text, f.dataType) for f, text in zip(FACT, fields)}
-            expected.append((record_no, *(row | dict(upload_hour=row["upload_hour"] or 0)).values()))
+            row["upload_hour"] = row["upload_hour"] or 0
+            expected.append((record_no, *row.values()))
     assert_same_rows(rows_of(parse_fact_records(records).rows), expected)
 
 
@@ -105,7 +106,8 @@ def test_broken_records_are_kept_apart_with_their_text(spark, tmp_path):
     texts = [sound, ",".join(FACT.names), '"video_id",x', sound + ",", sound[:-1], sound + '"x', ""]
     records = [dict(record_no=i, csv_text=text) for i, text in enumerate(texts)]
     rows = load_fact_records(frame(spark, "csv_records", records), str(tmp_path))
-    assert rows_of(rows, "record_no", "title", "upload_hour", "tags") == [(0, 'a "b",\nc\\', 0, None)]
+    found = rows_of(rows, "record_no", "title", "upload_hour", "tags")
+    assert found == [(0, 'a "b",\nc\\', 0, None)]
     assert sorted(rows_of(read_result(spark, str(tmp_path), "broken_records"))) == [
         (3, texts[3], "wrong_field_count"),
         (4, texts[4], "wrong_field_count"),
@@ -114,7 +116,7 @@ def test_broken_records_are_kept_apart_with_their_text(spark, tmp_path):
     ]
 
 
-def test_the_backup_reads_back_whole_and_appends_leave_it_untouched(spark, tmp_path, awkward_folder):
+def test_the_backup_reads_back_whole_and_appends_leave_it_alone(spark, tmp_path, awkward_folder):
     log = read_table(spark, awkward_folder, "response_log").withColumns(
         {
             "collected_at": F.col("collected_at") + F.expr("INTERVAL 1 MICROSECOND"),
@@ -134,21 +136,24 @@ def test_lines_without_a_run_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.json").write_text("\n".join(lines[100:]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         stamped = backup.read_unstamped_lines(spark, str(tmp_path), 7, COLLECTED)
-    found = rows_of(backup.parse_backup_lines(stamped), "run_id", "seq", "collected_at", "search_text")
+    parsed = backup.parse_backup_lines(stamped)
+    found = rows_of(parsed, "run_id", "seq", "collected_at", "search_text")
     assert sorted(found) == [(7, i, COLLECTED, str(i)) for i in range(1, 301)]
 
 
 def test_broken_lines_are_kept_apart_with_their_text(spark, tmp_path):
     # Made-up lines: one sound though oddly shaped, one deliberately cut off.
     payloads = ['{"category": "Tech", "response": "none"}', '{"category": "Tech", "response": {']
-    lines = [dict(run_id=1, seq=i, collected_at=COLLECTED, payload=p) for i, p in enumerate(payloads)]
+    stamp = dict(run_id=1, collected_at=COLLECTED)
+    lines = [dict(stamp, seq=seq, payload=payload) for seq, payload in enumerate(payloads)]
     calls = load_backup(frame(spark, "backup_lines", lines), str(tmp_path))
     assert sorted(rows_of(calls, "is_sound", "category")) == [(False, None), (True, "Tech")]
     assert values_of(read_result(spark, str(tmp_path), "broken_lines"), "payload") == payloads[1:]
 
 
 def named(spark, **names):
-    return frame(spark, "channels", [channel(key, channel_name=name) for key, name in names.items()])
+    rows = [channel(key, channel_name=name) for key, name in names.items()]
+    return frame(spark, "channels", rows)
 
 
 def names_in(rows):

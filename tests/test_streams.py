@@ -19,7 +19,11 @@ from tests.comparing import assert_matches_sql, rows_of, session_settings
 
 # Each stream with its input table, and the SQL statement for each table that it keeps.
 STREAMS = [
-    (incremental_ingest, "response_log", dict(videos="collected_videos", channels="collect_channels")),
+    (
+        incremental_ingest,
+        "response_log",
+        dict(videos="collected_videos", channels="collect_channels"),
+    ),
     (follow_progress, "response_log", dict(collection_progress="stream_collection_progress")),
     (discover_videos, "response_log", dict(discovered_videos="stream_new_video_discovery")),
     (follow_channels, "channel_updates", dict(live_channels="stream_channel_upserts")),
@@ -90,8 +94,8 @@ def titles_after(spark, warehouse, inputs):
 def test_a_video_waits_for_its_channel_and_a_late_run_never_wins(titles_after):
     assert titles_after(call(5, 1, "videos", video_item(title="run 5"))) == {}
     assert titles_after(call(5, 2, "channels", channel_item())) == dict(v1="run 5")
-    late_run = call(3, 1, "videos", video_item(title="run 3")), call(3, 2, "channels", channel_item())
-    assert titles_after(*late_run) == dict(v1="run 5")
+    late = call(3, 1, "videos", video_item(title="run 3")), call(3, 2, "channels", channel_item())
+    assert titles_after(*late) == dict(v1="run 5")
 
 
 def test_a_late_first_sighting_undoes_an_acceptance(titles_after, inputs):
@@ -138,4 +142,5 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, inputs):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(warehouse.read("live_channels"), "channel_name", "last_update_id") == [("second", 2)]
+    live = warehouse.read("live_channels")
+    assert rows_of(live, "channel_name", "last_update_id") == [("second", 2)]

@@ -48,9 +48,8 @@ def test_themes_follow_chains_and_the_threshold_is_inclusive(spark):
     just_under = ["x,y"] * 2 + ["x"] * 4 + ["y"] * 5
     rows = fact(spark, tags=[*chain, *exactly_a_fifth, *just_under, "rare,a", "no_tags"])
     found = {tag: (theme, size) for tag, _, theme, size in rows_of(tag_themes(rows))}
-    assert found == (
-        dict.fromkeys("abcd", ("a", 4)) | dict.fromkeys("pq", ("p", 2)) | dict(x=("x", 1), y=("y", 1))
-    )
+    alone = dict(x=("x", 1), y=("y", 1))
+    assert found == dict.fromkeys("abcd", ("a", 4)) | dict.fromkeys("pq", ("p", 2)) | alone
 
 
 def test_a_huge_pasted_tag_list_is_not_paired_up(spark):
