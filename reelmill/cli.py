@@ -15,6 +15,7 @@ from reelmill.plans.exports import export_bundle
 from reelmill.plans.refresh import bundle_folder, refresh_all
 from reelmill.plans.retention import expired_folders
 from reelmill.queries import all_queries
+from reelmill.reports.insights import described
 from reelmill.reports.videos import VideoFilter
 from reelmill.session import build_session
 from reelmill.sources import backup, csv_files, databases
@@ -131,7 +132,7 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 def _explore(spark: SparkSession, options: Options) -> None:
     """Store the numbers behind the exploratory charts, and show the ten key findings."""
-    _show(analysis.run_exploration(*_fact_and_results(spark, options)))
+    _show(described(analysis.run_exploration(*_fact_and_results(spark, options))))
 
 
 def _export(spark: SparkSession, options: Options) -> None:

@@ -18,6 +18,8 @@ _SALT = "_salt"
 _SAMPLE_BYTES_PER_TASK = 128 * 2**10
 # A source that does not know its size is sampled at this rate.
 _MIN_SAMPLE_FRACTION = 1e-4
+# Fewer sampled rows than these say nothing about a key.
+_MIN_SAMPLED_ROWS = 16
 # In parts of an average task's rows: the size from which a key is hot, and that of its pieces.
 _HOT_LOAD, _PIECE_LOAD = 1 / 2, 1 / 8
 
@@ -78,7 +80,12 @@ def _hot_key_loads(
     fraction = max(_SAMPLE_BYTES_PER_TASK * tasks / (input_bytes(rows) + 1), _MIN_SAMPLE_FRACTION)
     # Unlike ``sample``, a filter on a hash moves below explodes and windows, towards the scan.
     sample = rows.where(F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64)
-    sizes = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    sizes = (
+        sample.select(F.xxhash64(*keys).alias("key_hash"))
+        .rollup("key_hash")
+        .count()
+        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    )
     # The total comes first, under a null hash. No more keys than these can be hot.
     largest = dict(sizes.orderBy(F.desc("count")).take(1 + int(tasks / _HOT_LOAD)))
     per_task = largest.pop(None, 0) / tasks

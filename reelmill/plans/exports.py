@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelmill.operators.sizes import local_frame
 from reelmill.operators.totals import slice_totals
 from reelmill.reports import bi_model
-from reelmill.schemas import FACT
+from reelmill.schemas import SCHEMAS
 from reelmill.session import run_together
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.folders import VersionedFolder
+from reelmill.sources.tables import FACT_TABLE, conform
 
 # The column of each summary that counts its videos.
 _VIDEO_COUNTS = {
@@ -24,24 +25,32 @@ _VIDEO_COUNTS = {
 
 def export_bundle(fact: DataFrame, folder: str) -> str:
     """Write all five exports, which together replace the earlier five, and return their path."""
-    spark = fact.sparkSession
-    exports = _exports(fact, slice_totals(fact))
-    with VersionedFolder(spark, folder).new_version() as path:
-        writes = [partial(write_csv, rows, f"{path}/{name}") for name, rows in exports.items()]
-        run_together(spark, writes)
+    slices = slice_totals(fact)
+    exports = {
+        FACT_TABLE: fact,
+        "channels_summary": bi_model.channels_summary(fact),
+        "category_summary": bi_model.category_summary(slices),
+        "timing_analysis": bi_model.timing_analysis(slices),
+        "performance_tiers": bi_model.performance_tiers(slices),
+    }
+    with VersionedFolder(fact.sparkSession, folder).new_version() as path:
+
+        def write(name: str) -> None:
+            write_csv(conform(exports[name], name), f"{path}/{name}")
+
+        run_together(fact.sparkSession, [partial(write, name) for name in exports])
     return path
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The current five exports by name, with the types they were written from."""
+    """The current five exports by name, with their declared types."""
     path = VersionedFolder(spark, folder).current()
-    no_rows = local_frame(spark, [], FACT)
-    exports = {
-        name: read_csv(spark, f"{path}/{name}", rows.schema)
-        for name, rows in _exports(no_rows, no_rows).items()
-    }
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, f"{path}/{name}", SCHEMAS[name])
+
     # Summaries have no null keys, so in them an empty field was empty text.
-    return exports | {name: exports[name].fillna("") for name in _VIDEO_COUNTS}
+    return {FACT_TABLE: read(FACT_TABLE)} | {name: read(name).fillna("") for name in _VIDEO_COUNTS}
 
 
 def bundle_contents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,13 +68,3 @@ def bundle_contents(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("export_name")
         .agg(F.sum("records").alias("row_count"), F.sum("videos").alias("videos_covered"))
     )
-
-
-def _exports(fact: DataFrame, slices: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "videos_cleaned": fact.select(FACT.names),
-        "channels_summary": bi_model.channels_summary(fact),
-        "category_summary": bi_model.category_summary(slices),
-        "timing_analysis": bi_model.timing_analysis(slices),
-        "performance_tiers": bi_model.performance_tiers(slices),
-    }

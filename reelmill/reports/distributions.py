@@ -17,7 +17,7 @@ MAX_BINS = 200
 QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 
 
-def medians(fact: DataFrame, by_category: bool = True) -> DataFrame:
+def medians(fact: DataFrame) -> DataFrame:
     """The median engagement, views and like ratio, and the median engagement of each category.
 
     The overall rows have a null category. All medians share the same two scans.
@@ -32,11 +32,9 @@ def medians(fact: DataFrame, by_category: bool = True) -> DataFrame:
         return F.struct(F.lit(metric).alias("metric"), category.alias("category"), value.alias("v"))
 
     entries = [entry(metric, F.lit(None).cast("string"), value) for metric, value in units.items()]
-    if by_category:
-        category = F.col("category")
-        rate = F.when(category.isNotNull(), units["engagement_rate"])
-        entries.append(entry("engagement_rate", category, rate))
-    values = fact.select(F.inline(F.array(*entries)))
+    category = F.col("category")
+    rate = F.when(category.isNotNull(), units["engagement_rate"])
+    values = fact.select(F.inline(F.array(*entries, entry("engagement_rate", category, rate))))
     scale = F.when(F.col("metric") == "view_count", 1).otherwise(UNITS_PER_PERCENT)
     found = percentiles(values, "v", {"median": 50}, ["metric", "category"]).select(
         "metric", "category", (F.col("median").cast("double") / scale).alias("median_value")

@@ -10,6 +10,20 @@ from reelmill.operators.sizes import local_frame
 from reelmill.reports.overview import best_group
 from reelmill.reports.timing import best_slot
 
+# What the findings are, in the order of their numbers.
+FINDINGS = (
+    "Category with the highest mean engagement",
+    "Category with the highest mean views",
+    "Percent of videos that are viral",
+    "Upload slot with the highest mean engagement",
+    "Median engagement",
+    "Median like ratio",
+    "Duration class with the highest mean engagement",
+    "Channel whose views deviate least",
+    "Percent of all views in the most viewed videos",
+    "Correlation of subscribers and views",
+)
+
 
 def key_insights(
     rows: DataFrame,
@@ -19,16 +33,7 @@ def key_insights(
     most_viewed_videos: DataFrame,
     correlation_matrix: DataFrame,
 ) -> DataFrame:
-    """Ten rows ``(insight_no, label, figure)``, in which anything undefined is null.
-
-    1, 2. The category with the highest mean engagement, and with the highest mean views.
-    3. The percent of viral videos.
-    4. The most engaging upload slot.
-    5, 6. The median engagement and like ratio.
-    7. The most engaging duration class.
-    8. The channel whose views vary least.
-    9. The percent of all views that the most viewed videos hold.
-    10. The correlation of subscribers and views.
+    """One row ``(insight_no, label, figure)`` for each of ``FINDINGS``, null where undefined.
 
     The findings that need a scan of their own are read off the finished reports of those names.
     """
@@ -69,3 +74,9 @@ def key_insights(
         .groupBy("insight_no")
         .agg(F.max("label").alias("label"), F.max("figure").alias("figure"))
     )
+
+
+def described(insights: DataFrame) -> DataFrame:
+    """The ``key_insights`` for reading, with what each ``finding`` is in place of its number."""
+    finding = F.element_at(F.lit(list(FINDINGS)), F.col("insight_no")).alias("finding")
+    return insights.orderBy("insight_no").select(finding, "label", "figure")

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 # Times are UTC without a zone, so that no result depends on the session's time zone.
 TIME = TimestampNTZType()
 # Rates are percentages of views.
@@ -78,6 +80,43 @@ FACT = record(
     collected_at=TIME,
 )
 
+# The summaries that are exported beside the fact table. BI models depend on these columns.
+CHANNELS_SUMMARY = record(
+    channel_id=TEXT,
+    channel_name=TEXT,
+    subscriber_count=LONG,
+    total_video_count=INT,
+    total_channel_views=LONG,
+    country=TEXT,
+    total_views=LONG,
+    avg_views=DOUBLE,
+    avg_engagement_rate=DOUBLE,
+    videos_count=LONG,
+)
+CATEGORY_SUMMARY = record(
+    category=TEXT,
+    total_videos=LONG,
+    total_views=LONG,
+    avg_views=DOUBLE,
+    avg_engagement_rate=DOUBLE,
+    viral_videos=LONG,
+    pct_of_total_views=DOUBLE,
+)
+TIMING_ANALYSIS = record(
+    upload_day=TEXT,
+    upload_hour=INT,
+    videos_count=LONG,
+    avg_engagement_rate=DOUBLE,
+    avg_views=DOUBLE,
+)
+PERFORMANCE_TIERS = record(
+    category=TEXT,
+    performance_tier=TEXT,
+    videos_count=LONG,
+    category_total_videos=LONG,
+    pct_of_category=DOUBLE,
+)
+
 CHANNEL_UPDATES = record(update_id=LONG, **types_of(CHANNELS))
 VIDEO_UPDATES = record(update_id=LONG, **types_of(VIDEOS))
 
@@ -147,6 +186,10 @@ SCHEMAS = {
     "channels": CHANNELS,
     "videos": VIDEOS,
     "videos_cleaned": FACT,
+    "channels_summary": CHANNELS_SUMMARY,
+    "category_summary": CATEGORY_SUMMARY,
+    "timing_analysis": TIMING_ANALYSIS,
+    "performance_tiers": PERFORMANCE_TIERS,
     "live_channels": LIVE_CHANNELS,
     "live_video_counters": LIVE_VIDEO_COUNTERS,
     "live_category_totals": LIVE_CATEGORY_TOTALS,

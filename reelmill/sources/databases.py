@@ -33,12 +33,12 @@ def read_database_table(
     The database's connector must be on the class path. ``properties`` go to Spark's JDBC source
     and can hold ``user`` and ``password``.
     """
-    shares = key_shares(name, connections)
+    shares = _key_shares(name, connections)
     options = {**_JDBC_DEFAULTS, **(properties or {})}
     return conform(spark.read.jdbc(url, name, predicates=shares, properties=options), name)
 
 
-def key_shares(name: str, count: int) -> list[str]:
+def _key_shares(name: str, count: int) -> list[str]:
     """SQL conditions of which each row of the table meets exactly one.
 
     Spark's own partitioned read needs a numeric column, whereas these tables have text keys.

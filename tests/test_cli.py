@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -134,7 +135,7 @@ def test_the_report_jobs_take_their_options(spark, run, warehouse, inputs):
     run("init", "--start-from", inputs)
     assert "category_scorecard" in run("reports", "--as-of", "2024-01-15")
     assert "leaderboard" in run("dashboard", "--search", "^how", "--hours", 9, 9, "--tiers", "Low")
-    assert "Monday 9:00" in run("explore")
+    assert re.search("Upload slot.*Monday 9:00", run("explore"))
 
     def stored(job, name, column):
         return values_of(read_result(spark, warehouse.path("results", job), name), column)

@@ -7,9 +7,11 @@ import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from reelmill.plans.imports import load_backup, load_fact_records
@@ -17,7 +19,7 @@ from reelmill.schemas import CHANNELS, FACT, INT, LONG, RATE, TIME
 from reelmill.session import MAX_CHANGE_SETS
 from reelmill.sources import backup
 from reelmill.sources.csv_files import export_csv, parse_fact_records, read_export
-from reelmill.sources.databases import key_shares
+from reelmill.sources.databases import read_database_table
 from reelmill.sources.results import read_result, row_counts, write_results
 from reelmill.sources.tables import read_table
 from reelmill.sources.warehouse import WITHDRAWN
@@ -240,8 +242,16 @@ def test_only_folders_that_no_kept_state_needs_have_expired(spark, warehouse):
     assert expired(4) == [1, 2]
 
 
-def test_each_database_row_belongs_to_one_connection(spark):
+def test_each_database_row_is_read_by_one_connection(spark, monkeypatch):
     rows = frame(spark, "channels", [channel(key) for key in [None, "", *map(str, range(50))]])
-    shares = [values_of(rows.where(share), "channel_id") for share in key_shares("channels", 3)]
-    assert all(shares)
-    assert_same_rows([(key,) for share in shares for key in share], rows_of(rows, "channel_id"))
+
+    # A made-up database: it answers each connection's condition from the rows above, as text.
+    def jdbc(reader, url, table, predicates, properties):
+        shares = [rows.where(share) for share in predicates]
+        assert len(shares) == 3 and not any(share.isEmpty() for share in shares)
+        as_text = [F.col(name).cast("string") for name in rows.columns]
+        return reduce(DataFrame.union, shares).select(as_text)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    found = read_database_table(spark, "jdbc:made-up", "channels", connections=3)
+    assert_same_rows(rows_of(found), rows_of(rows))
