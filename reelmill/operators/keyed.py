@@ -27,9 +27,11 @@ def upsert(
     Spark broadcasts them and the target is not shuffled. Nor is a target that is stored in
     ``buckets``, however many the changes; the result is then divided into the same buckets.
     """
-    changed_keys = changes.select(*key)
     if buckets:
-        # After a broadcast join Spark would no longer read the target bucket by bucket.
-        changed_keys, changes = changed_keys.hint("merge"), changes.repartition(buckets, *key)
+        changes = changes.repartition(buckets, *key)
+        # For a broadcast join Spark would not read the target bucket by bucket.
+        changed_keys = changes.select(*key).hint("merge")
+    else:
+        changed_keys = changes.select(*key)
     untouched = target.join(changed_keys, list(key), "left_anti")
     return untouched.selectExpr(*target.columns).union(changes.selectExpr(*target.columns))

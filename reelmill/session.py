@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_BROADCAST_BYTES = "spark.reelmill.maxBroadcastBytes"
 # A large keyed table is stored in buckets of up to about this size.
 BUCKET_BYTES = "spark.reelmill.bucketBytes"
-# A streamed table is rewritten as one snapshot once this many change sets have piled up.
+# A table is rewritten as one snapshot once this many change sets have piled up.
 MAX_CHANGE_SETS = "spark.reelmill.maxChangeSets"
 # How many independent outputs of one job are computed at the same time.
 CONCURRENT_OUTPUTS = "spark.reelmill.concurrentOutputs"

@@ -18,14 +18,14 @@ from reelmill.session import BUCKET_BYTES, setting
 _MAX_BUCKETS = 4**8
 
 
-def bucket_count(*stored: DataFrame) -> int | None:
-    """The number of buckets for the rows of some stored frames; None if they are too few.
+def bucket_count(stored: DataFrame) -> int | None:
+    """The number of buckets for a table as large as these stored rows; None for a small one.
 
     Changing the number takes a shuffle of the whole table, so it grows in steps of four. Each
     bucket is one task of a join, so there are none before they would occupy all cores.
     """
-    spark = stored[0].sparkSession
-    needed = sum(map(input_bytes, stored)) / setting(spark, BUCKET_BYTES)
+    spark = stored.sparkSession
+    needed = input_bytes(stored) / setting(spark, BUCKET_BYTES)
     if needed < spark.sparkContext.defaultParallelism:
         return None
     buckets = 4

@@ -1,9 +1,9 @@
 """The keyed tables that jobs maintain, as Parquet in versioned folders.
 
 Plain Parquet has no ``MERGE``. An upsert is therefore an anti join and a union, written as a new
-snapshot. Streams, whose batches are small, store only their changes and leave the join to readers
-until it pays to write a snapshot again. Large snapshots are bucketed by key, so that neither
-kind of join shuffles the table.
+snapshot. Small changes are stored by themselves, which leaves the join to readers until it pays
+to write a snapshot again. Large snapshots are bucketed by key, so that neither kind of join
+shuffles the table.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from reelmill.operators.keyed import first_per_key, upsert
-from reelmill.operators.sizes import local_frame
+from reelmill.operators.sizes import input_bytes, is_small, local_frame
 from reelmill.schemas import KEYS, SCHEMAS, record, types_of
 from reelmill.session import MAX_CHANGE_SETS, materialize, new_work_folder, setting, store
 from reelmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
@@ -27,6 +27,8 @@ WITHDRAWN = "_withdrawn"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# An upsert of less than this part of a table does not justify rewriting the table.
+_SMALL_SHARE = 0.02
 
 
 class Warehouse:
@@ -76,6 +78,11 @@ class _State:
                 return cls(versions[place], versions[place + 1 :])
         return cls(None, versions)
 
+    @property
+    def buckets(self) -> int | None:
+        label = self.snapshot and self.snapshot.labels.get("buckets")
+        return int(label) if label else None
+
 
 class Table:
     """A table with one row per key: its newest snapshot, with any later change sets applied.
@@ -99,10 +106,11 @@ class Table:
         Given a frame of ``keys``, only the rows of these keys are returned.
         """
         state = self._state(before_tag)
-        rows = self._only(keys, self._snapshot_rows(state.snapshot))
+        rows = self._only(keys, self._snapshot_rows(state))
         if not state.change_sets:
             return rows
-        return self._applied(rows, self._only(keys, self._net(state.change_sets)), None)
+        changes = self._only(keys, self._net_changes(state))
+        return self._applied(rows, changes, None if is_small(changes) else state.buckets)
 
     def exists(self) -> bool:
         """Whether the table has been written in this warehouse."""
@@ -132,24 +140,26 @@ class Table:
         return materialize(conform(changes, self.name))
 
     def merge(self, staged: DataFrame) -> None:
-        """The second half of ``upsert``: write the table anew with the staged changes, if any."""
-        if not (self.exists() and staged.isEmpty()):
-            self._rewrite(self.read(), staged.withColumn(WITHDRAWN, F.lit(False)), None)
+        """The second half of ``upsert``: make the staged changes part of the table."""
+        state = self._state()
+        if state.snapshot and input_bytes(staged) < input_bytes(self.read()) * _SMALL_SHARE:
+            self.add_changes(staged)
+        else:
+            self._rewrite(state, None, _standing(staged))
 
     def add_changes(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
-        """Like ``upsert``, but rewrite the table only now and then. Returns the stored changes."""
-        state = self._state()
+        """Upsert by storing a change set, whatever its size, and return the stored changes."""
         if WITHDRAWN not in changes.columns:
-            if state == _State(None, []) and not self._has_initial_rows():
+            if not self._folder.versions() and not self._has_initial_rows():
                 self.replace(changes, tag)
                 return self.read()
-            changes = changes.withColumn(WITHDRAWN, F.lit(False))
+            changes = _standing(changes)
         with self._folder.new_version(kind=_CHANGES, tag=tag) as path:
             stored = store(conform(changes, self.name, WITHDRAWN), path)
 
         state = self._state()
         if not state.snapshot or len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
-            self._rewrite(self._snapshot_rows(state.snapshot), self._net(state.change_sets), tag)
+            self._rewrite(state, tag)
         return stored.drop(WITHDRAWN)
 
     def expired(self, keep: int, *tags: str) -> list[str]:
@@ -173,19 +183,21 @@ class Table:
     def _has_initial_rows(self) -> bool:
         return bool(self._start_from) and has_table(self.spark, self._start_from, self.name)
 
-    def _snapshot_rows(self, snapshot: Version | None) -> DataFrame:
-        if snapshot is None and self._has_initial_rows():
+    def _snapshot_rows(self, state: _State) -> DataFrame:
+        if state.snapshot is None and self._has_initial_rows():
             return read_table(self.spark, self._start_from, self.name)
-        if snapshot is None:
+        if state.snapshot is None:
             return local_frame(self.spark, [], self.schema)
-        if buckets := snapshot.labels.get("buckets"):
-            return read_bucketed(self.spark, snapshot.path, self.schema, self.key, int(buckets))
-        return self.spark.read.schema(self.schema).parquet(snapshot.path)
+        path = state.snapshot.path
+        if state.buckets:
+            return read_bucketed(self.spark, path, self.schema, self.key, state.buckets)
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def _net(self, change_sets: list[Version]) -> DataFrame:
+    def _net_changes(self, state: _State, *newer: DataFrame) -> DataFrame:
         """Each key's row in the newest change set that has one."""
         schema = record(**types_of(self.schema), **{WITHDRAWN: BooleanType()})
-        sets = [self.spark.read.schema(schema).parquet(version.path) for version in change_sets]
+        reader = self.spark.read.schema(schema)
+        sets = [*(reader.parquet(version.path) for version in state.change_sets), *newer]
         if len(sets) == 1:
             return sets[0]
         numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
@@ -195,9 +207,14 @@ class Table:
         return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
 
     def _applied(self, rows: DataFrame, changes: DataFrame, buckets: int | None) -> DataFrame:
-        merged = upsert(rows.withColumn(WITHDRAWN, F.lit(False)), changes, self.key, buckets)
+        merged = upsert(_standing(rows), changes, self.key, buckets)
         return merged.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
 
-    def _rewrite(self, rows: DataFrame, changes: DataFrame, tag: str | None) -> None:
-        buckets = bucket_count(rows, changes)
+    def _rewrite(self, state: _State, tag: str | None, *newer: DataFrame) -> None:
+        rows, changes = self._snapshot_rows(state), self._net_changes(state, *newer)
+        buckets = bucket_count(max(rows, changes, key=input_bytes))
         self.replace(self._applied(rows, changes, buckets), tag, buckets)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WITHDRAWN, F.lit(False))

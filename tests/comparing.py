@@ -15,7 +15,7 @@ from reelmill.session import BUCKET_BYTES, MAX_BROADCAST_BYTES
 # Makes small tables take the paths of large ones: no broadcasts, salted keys, buckets, many tasks.
 AS_IF_LARGE = {
     MAX_BROADCAST_BYTES: 0,
-    BUCKET_BYTES: 2000,
+    BUCKET_BYTES: 800,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -14,7 +14,7 @@ from reelmill.session import BUCKET_BYTES, MAX_BROADCAST_BYTES
 from reelmill.sources import warehouse as warehouse_module
 from reelmill.sources.tables import read_fact, read_table
 from tests.building import frame, video
-from tests.comparing import run_side_by_side, sample_folder, session_settings
+from tests.comparing import AS_IF_LARGE, run_side_by_side, sample_folder, session_settings
 
 QUERIES = all_queries()
 # Leaves broadcasts on, though nothing is small enough for Spark to choose one by itself.
@@ -95,22 +95,31 @@ def test_a_large_table_is_not_shuffled_to_meet_its_small_summary(spark, sample):
 
 def test_an_upsert_shuffles_the_changes_but_not_the_table(spark, warehouse, monkeypatch):
     stored = read_table(spark, sample_folder("sf0.1"), "videos")
-    changes = frame(spark, "videos", [video("new"), video(stored.first().video_id)])
     table, write, plans = warehouse.table("videos"), warehouse_module.write_bucketed, []
 
     def record_and_write(rows, path, key, buckets):
         plans.append(plan_of(rows.repartition(buckets, *key)))
         write(rows, path, key, buckets)
 
-    monkeypatch.setattr(warehouse_module, "bucket_count", lambda *frames: 4)
+    def shuffles_table(plan):
+        return "Exchange" in plan[: plan.index("Bucketed: true")]
+
+    def rows_and_titled(title):
+        return tuple(table.read().agg(F.count("*"), F.count_if(F.col("title") == title)).first())
+
+    monkeypatch.setattr(warehouse_module, "bucket_count", lambda rows: 4)
     monkeypatch.setattr(warehouse_module, "write_bucketed", record_and_write)
     table.ensure(stored)
-    table.upsert(changes)
-    assert "Bucketed: true" in plans[-1]
-    assert "Exchange" not in plans[-1][: plans[-1].index("Bucketed: true")]
-    assert len(table.read().inputFiles()) == 4
-    counts = table.read().agg(F.count("*"), F.count_if(F.col("title") == "A title")).first()
-    assert tuple(counts) == (stored.count() + 1, 2)
+
+    for video_id in ("new", stored.first().video_id):
+        table.upsert(frame(spark, "videos", [video(video_id, title="few")]))
+    assert len(plans) == 1 and rows_and_titled("few") == (stored.count() + 1, 2)
+    with session_settings(spark, AS_IF_LARGE):
+        assert not shuffles_table(plan_of(table.read()))
+
+    table.upsert(stored.withColumn("title", F.lit("many")))
+    assert len(plans) == 2 and rows_and_titled("many") == (stored.count() + 1, stored.count())
+    assert not shuffles_table(plans[-1]) and len(table.read().inputFiles()) == 4
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 

@@ -15,7 +15,7 @@ from reelmill.streaming.monitoring import discover_videos, follow_progress
 from reelmill.streaming.updates import follow_category_totals, follow_channels
 from tests.awkward_tables import awkward_tables
 from tests.building import call, channel, channel_item, land, video, video_item, write_tables
-from tests.comparing import assert_matches_sql, rows_of, session_settings
+from tests.comparing import AS_IF_LARGE, assert_matches_sql, rows_of, session_settings
 
 # Each stream with its input table, and the SQL statement for each table that it keeps.
 STREAMS = [
@@ -48,9 +48,10 @@ def stopping_after_the_writes(rows, warehouse, name, apply_batch, every):
     return runner.start_stream(rows, warehouse, name, apply_and_stop, every)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 @pytest.mark.parametrize("start, source, outputs", STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_batches_restarts_and_a_replay_give_the_batch_result(
-    spark, warehouse, inputs, monkeypatch, start, source, outputs
+    spark, warehouse, inputs, monkeypatch, start, source, outputs, settings
 ):
     tables = awkward_tables(seed=1)
     arrivals = tables.pop(source)
@@ -65,7 +66,7 @@ def test_batches_restarts_and_a_replay_give_the_batch_result(
         stream = stream_table(spark, str(inputs), source, files_per_batch=1)
         start(stream, warehouse).awaitTermination()
 
-    with session_settings(spark, {MAX_CHANGE_SETS: 3}):
+    with session_settings(spark, settings | {MAX_CHANGE_SETS: 3}):
         land_and_run(files[0])
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(f"{start.__module__}.start_stream", stopping_after_the_writes)
