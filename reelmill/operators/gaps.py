@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.lists import list_length
 from reelmill.functions.numbers import whole_quotient
 from reelmill.functions.text import is_filled
-from reelmill.operators.ingest import RUN_CHANNEL, RUN_VIDEO, first_seen, with_channel_check
+from reelmill.operators.ingest import RUN_CHANNEL, RUN_VIDEO, with_channel_check
 from reelmill.operators.items import channel_items, items_of, search_items, video_items
 from reelmill.operators.ranking import number_rows
 from reelmill.schemas import CALL_KEY, CHANNEL_ENDPOINT, SEARCH_ENDPOINT, VIDEO_ENDPOINT
@@ -66,7 +66,7 @@ def retry_requests(log: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
     same run, the videos that were waiting for them are accepted.
     """
     videos = unfetched_videos(log).select(*_SEARCH, F.lit(VIDEO_ENDPOINT), "video_id")
-    first_named = _unfetched(first_seen(video_items(log), "channel_id"), log)
+    first_named = _unfetched(_first_category(video_items(log), RUN_CHANNEL), log)
     channels = first_named.select(*_SEARCH, F.lit(CHANNEL_ENDPOINT), "channel_id")
     queue = [*_SEARCH, "endpoint"]
     request_no = whole_quotient(F.col("place") - 1, size) + 1
@@ -81,8 +81,11 @@ def retry_requests(log: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
 
 
 def _first_hits(log: DataFrame) -> DataFrame:
-    first = F.min(F.struct("seq", "category"))
-    return search_items(log).groupBy(RUN_VIDEO).agg(first["category"].alias("category"))
+    return _first_category(search_items(log), RUN_VIDEO)
+
+
+def _first_category(items: DataFrame, keys: list[str]) -> DataFrame:
+    return items.groupBy(keys).agg(F.min_by("category", "seq").alias("category"))
 
 
 def _unfetched(channels: DataFrame, log: DataFrame) -> DataFrame:

@@ -59,6 +59,14 @@ def values_of(frame, column):
     return [value for (value,) in rows_of(frame, column)]
 
 
+def session_with(spark, settings):
+    """A second session that has these settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change session settings for the length of a block."""

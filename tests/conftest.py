@@ -6,7 +6,7 @@ from reelmill.session import build_session
 from reelmill.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
-from tests.comparing import AS_IF_LARGE
+from tests.comparing import AS_IF_LARGE, session_with
 
 
 @pytest.fixture(scope="session")
@@ -33,10 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def spark_as_if_large(spark):
     """A second session, in which small tables take the paths of large ones."""
-    session = spark.newSession()
-    for name, value in AS_IF_LARGE.items():
-        session.conf.set(name, str(value))
-    return session
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

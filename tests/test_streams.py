@@ -1,82 +1,14 @@
-"""Streams must end up where the batch rules do, whatever the batches, restarts and replays."""
+"""What late rows do to the tables that streams keep."""
 
-import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from reelmill.plans.retention import expired_folders
-from reelmill.session import MAX_CHANGE_SETS
 from reelmill.sources.tables import stream_table
-from reelmill.streaming import runner
 from reelmill.streaming.ingest import incremental_ingest
-from reelmill.streaming.monitoring import discover_videos, follow_progress
 from reelmill.streaming.updates import follow_category_totals, follow_channels
-from tests.awkward_tables import awkward_tables
-from tests.building import call, channel, channel_item, land, video, video_item, write_tables
-from tests.comparing import AS_IF_LARGE, assert_matches_sql, rows_of, session_settings
-
-# Each stream with its input table, and the SQL statement for each table that it keeps.
-STREAMS = [
-    (
-        incremental_ingest,
-        "response_log",
-        dict(videos="collected_videos", channels="collect_channels"),
-    ),
-    (follow_progress, "response_log", dict(collection_progress="stream_collection_progress")),
-    (discover_videos, "response_log", dict(discovered_videos="stream_new_video_discovery")),
-    (follow_channels, "channel_updates", dict(live_channels="stream_channel_upserts")),
-    (follow_category_totals, "video_updates", dict(live_category_totals="stream_category_totals")),
-]
-
-
-def spoil(folders):
-    """Deliberately corrupt the folders with made-up content, so that reading one fails the test."""
-    for folder in folders:
-        for file in Path(folder).glob("*.parquet"):
-            file.write_text("not Parquet")
-
-
-def stopping_after_the_writes(rows, warehouse, name, apply_batch, every):
-    """Starts a stream whose next batch is fully applied, but never recorded as done."""
-
-    def apply_and_stop(batch, tag):
-        apply_batch(batch, tag)
-        raise RuntimeError("stopped")
-
-    return runner.start_stream(rows, warehouse, name, apply_and_stop, every)
-
-
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
-@pytest.mark.parametrize("start, source, outputs", STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_batches_restarts_and_a_replay_give_the_batch_result(
-    spark, warehouse, inputs, monkeypatch, start, source, outputs, settings
-):
-    tables = awkward_tables(seed=1)
-    arrivals = tables.pop(source)
-    write_tables(inputs, **tables)
-    random.Random(0).shuffle(arrivals)
-    files = [arrivals[i::4] for i in range(4)]
-
-    def land_and_run(*new_files):
-        for rows in new_files:
-            land(inputs, source, rows)
-        spoil(expired_folders(warehouse, keep=1))
-        stream = stream_table(spark, str(inputs), source, files_per_batch=1)
-        start(stream, warehouse).awaitTermination()
-
-    with session_settings(spark, settings | {MAX_CHANGE_SETS: 3}):
-        land_and_run(files[0])
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(f"{start.__module__}.start_stream", stopping_after_the_writes)
-            land_and_run(files[1])
-        land_and_run(*files[2:])
-        land_and_run()
-
-    assert len(list(Path(warehouse.path("progress")).glob("*/commits/[0-9]"))) == 4
-    for table, statement in outputs.items():
-        assert_matches_sql(warehouse.read(table), statement, inputs)
+from tests.building import call, channel, channel_item, land, spoil, video, video_item, write_tables
+from tests.comparing import rows_of
 
 
 @pytest.fixture
