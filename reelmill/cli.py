@@ -95,14 +95,22 @@ def _backup(spark: SparkSession, options: Options) -> None:
 
 def _restore(spark: SparkSession, options: Options) -> None:
     """Apply a JSON-lines backup to channels and videos, setting broken lines aside."""
-    if options.as_run:
+    if options.inputs:
+        lines = read_table(spark, options.inputs, "backup_lines")
+    elif options.as_run:
         run_id, time = int(options.as_run[0]), datetime.fromisoformat(options.as_run[1])
-        lines = backup.read_unstamped_lines(spark, options.path, run_id, time)
+        lines = backup.read_unstamped_lines(spark, options.lines, run_id, time)
     else:
-        lines = backup.read_stamped_lines(spark, options.path)
+        lines = backup.read_stamped_lines(spark, options.lines)
     collection.restore(lines, _warehouse(spark, options))
 
 
+def _salvage(spark: SparkSession, options: Options) -> None:
+    """Store a hand-edited fact export as typed rows, setting broken records aside."""
+    records = read_table(spark, options.inputs, "csv_records")
+    imports.load_fact_records(records, _warehouse(spark, options).path("results", "salvage"))
+
+
 def _clean(spark: SparkSession, options: Options) -> None:
     """Clean the stored videos into the fact table, and show the cleaning report."""
     _show(refresh_fact(_warehouse(spark, options)))
@@ -232,11 +240,14 @@ def _parser() -> argparse.ArgumentParser:
     command("backup", _backup, inputs).add_argument("folder")
 
     restore = command("restore", _restore, warehouse)
-    restore.add_argument("path", help="a file or folder of JSON lines")
+    source = restore.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", metavar="PATH", help="a file or folder of JSON lines")
+    source.add_argument("--inputs", help="a folder of input tables that has backup_lines")
     restore.add_argument(
         "--as-run", nargs=2, metavar=("ID", "UTC_TIME"), help="for lines that name no run and time"
     )
 
+    command("salvage", _salvage, inputs, warehouse)
     command("clean", _clean, warehouse)
     command("check", _check, warehouse)
     command("reports", _reports, warehouse).add_argument(

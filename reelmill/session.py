@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +28,8 @@ _DEFAULTS = {
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spares sorting wide rows for a join if the other side's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams accept rows however late they are, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,7 +91,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
-    with ThreadPoolExecutor(setting(spark, CONCURRENT_OUTPUTS)) as pool:
+    """Run independent Spark actions side by side, so that one's last tasks idle no executors.
+
+    Once a step has failed, those that are still waiting are given up.
+    """
+    pool = ThreadPoolExecutor(setting(spark, CONCURRENT_OUTPUTS))
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for step in as_completed(running):
+            step.result()
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -101,7 +101,7 @@ def test_a_backup_restores_despite_a_cut_off_line(spark, run, warehouse, inputs,
     run("backup", "--inputs", inputs, tmp_path / "backup", on_warehouse=False)
     # A deliberately broken line, made up for the test.
     (tmp_path / "backup" / "cut.json").write_text('{"run_id": 2, "seq": 1, "endp')
-    run("restore", tmp_path / "backup")
+    run("restore", "--lines", tmp_path / "backup")
     assert video_ids(warehouse) == ["v1", "v2", "v3"]
     assert values_of(warehouse.read("channels"), "collected_at") == [COLLECTED]
     assert read_result(spark, warehouse.path("results", "restore"), "broken_lines").count() == 1
@@ -111,10 +111,21 @@ def test_lines_without_a_run_restore_as_one_run(run, warehouse, tmp_path):
     members = ("endpoint", "category", "response")
     lines = [json.dumps({name: row[name] for name in members}) for row in LOG]
     (tmp_path / "lines.json").write_text("\n".join(lines))
-    run("restore", tmp_path / "lines.json", "--as-run", 4, COLLECTED.isoformat())
+    run("restore", "--lines", tmp_path / "lines.json", "--as-run", 4, COLLECTED.isoformat())
     assert values_of(warehouse.read("videos"), "collected_at") == [COLLECTED] * 3
 
 
+def test_raw_text_is_taken_from_input_tables(spark, run, warehouse, inputs):
+    lines = [row | dict(payload=json.dumps(row, default=str)) for row in LOG]
+    records = [dict(record_no=1, csv_text="v9" + "," * 25), dict(record_no=2, csv_text="v8")]
+    write_tables(inputs, backup_lines=lines, csv_records=records)
+    run("restore", "--inputs", inputs)
+    assert video_ids(warehouse) == ["v1", "v2", "v3"]
+    run("salvage", "--inputs", inputs)
+    salvaged = read_result(spark, warehouse.path("results", "salvage"), "rows")
+    assert values_of(salvaged, "video_id") == ["v9"]
+
+
 def test_loading_from_csv_and_from_the_catalog(spark, run, warehouse, tmp_path):
     records = [
         ",".join(channel()),
