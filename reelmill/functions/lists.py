@@ -23,6 +23,16 @@ def list_sum(values: Column, measure: Callable[[Column], Column]) -> Column:
     return F.coalesce(total, zero)
 
 
+def count_at_most(counts: Column, limit: Column) -> Column:
+    """How many of a list of whole numbers are at most ``limit``.
+
+    That is where a value just above the limit sorts in. ``filter`` would end code generation.
+    """
+    above = limit + 0.5
+    with_above = F.sort_array(F.array_append(counts.cast("array<double>"), above))
+    return F.array_position(with_above, above).cast("int") - 1
+
+
 def kept_tags(tags: Column) -> Column:
     """A raw tag list trimmed, without its null and blank tags."""
     return F.filter(F.transform(tags, strip_space), is_filled)

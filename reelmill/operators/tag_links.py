@@ -18,7 +18,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.lists import distinct_tags
+from reelmill.functions.lists import count_at_most, distinct_tags
+from reelmill.functions.numbers import whole_quotient
 from reelmill.operators.joins import join_skewed
 from reelmill.session import materialize
 
@@ -112,10 +113,10 @@ def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
         .agg(F.sum("videos").alias("videos"))
     )
     a, b = F.col("a"), F.col("b")
-    comparable = F.filter(
-        F.slice("members", F.col("position") + 2, F.size("members")),
-        lambda other: _is_at_least(a["video_count"], similarity, other["video_count"]),
-    )
+    # Members are sorted by frequency, so a tag's possible partners directly follow it.
+    most_videos = whole_quotient(a["video_count"] * similarity.denominator, similarity.numerator)
+    partners = count_at_most(F.col("members.video_count"), most_videos) - F.col("position") - 1
+    comparable = F.slice("members", F.col("position") + 2, partners)
     first_to_skip = F.least(
         a["as_rarer"].withField("skipper", a["tag"]),
         b["as_commoner"].withField("skipper", b["tag"]),

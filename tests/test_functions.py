@@ -147,6 +147,10 @@ def test_a_long_field_of_doubled_quotes_is_read_whole(check):
     check(lambda x: F.length(csv_text.field_value(csv_text.csv_fields(x)[0])), {record: 200_000})
 
 
+def test_counting_up_to_a_limit_includes_it(check):
+    check(lambda x: lists.count_at_most(F.lit([5, 2, 5, 9]), x), {1: 0, 4: 1, 5: 3, 9: 4}, "bigint")
+
+
 def test_tags_are_trimmed_lowered_and_distinct(check):
     cases = {" A , a,,É, ,No_Tags,b c ": ["a", "é", "b c"], "": [], "\ta": ["\ta"], None: None}
     check(lists.distinct_tags, cases)
