@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A frame is broadcast only if the files behind it are no larger than this.
 MAX_BROADCAST_BYTES = "spark.reelmill.maxBroadcastBytes"
-# A large keyed table is stored in buckets of up to about this size.
+# A large keyed table is stored in buckets of about this size.
 BUCKET_BYTES = "spark.reelmill.bucketBytes"
 # A table is rewritten as one snapshot once this many change sets have piled up.
 MAX_CHANGE_SETS = "spark.reelmill.maxChangeSets"

@@ -4,6 +4,7 @@ Spark writes and recognises buckets only through its catalog. So the folder is e
 external table for the moment that this takes; dropping such an entry leaves the files alone.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,23 +16,24 @@ from reelmill.operators.sizes import input_bytes
 from reelmill.session import BUCKET_BYTES, setting
 
 # Spark allows 100,000 buckets.
-_MAX_BUCKETS = 4**8
+_MAX_BUCKETS = 2**16
+_TOLERATED_GROWTH = 4
 
 
-def bucket_count(stored: DataFrame) -> int | None:
+def bucket_count(stored: DataFrame, current: int | None = None) -> int | None:
     """The number of buckets for a table as large as these stored rows; None for a small one.
 
-    Changing the number takes a shuffle of the whole table, so it grows in steps of four. Each
-    bucket is one task of a join, so there are none before they would occupy all cores.
+    Changing the number takes a shuffle of the whole table, so the ``current`` one stays until the
+    buckets are four times their intended size. Each bucket is one task of a join, so there are
+    none before they would occupy all cores.
     """
     spark = stored.sparkSession
     needed = input_bytes(stored) / setting(spark, BUCKET_BYTES)
-    if needed < spark.sparkContext.defaultParallelism:
+    if current and needed <= current * _TOLERATED_GROWTH:
+        return current
+    if not current and needed < spark.sparkContext.defaultParallelism:
         return None
-    buckets = 4
-    while buckets < min(needed, _MAX_BUCKETS):
-        buckets *= 4
-    return buckets
+    return min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:

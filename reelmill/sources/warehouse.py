@@ -212,7 +212,7 @@ class Table:
 
     def _rewrite(self, state: _State, tag: str | None, *newer: DataFrame) -> None:
         rows, changes = self._snapshot_rows(state), self._net_changes(state, *newer)
-        buckets = bucket_count(max(rows, changes, key=input_bytes))
+        buckets = bucket_count(max(rows, changes, key=input_bytes), state.buckets)
         self.replace(self._applied(rows, changes, buckets), tag, buckets)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import ingest, items
 from reelmill.operators.joins import join_skewed, join_summary
+from reelmill.operators.sizes import input_bytes
 from reelmill.queries import all_queries
 from reelmill.reports import categories, videos
 from reelmill.session import BUCKET_BYTES, MAX_BROADCAST_BYTES
@@ -107,7 +108,7 @@ def test_an_upsert_shuffles_the_changes_but_not_the_table(spark, warehouse, monk
     def rows_and_titled(title):
         return tuple(table.read().agg(F.count("*"), F.count_if(F.col("title") == title)).first())
 
-    monkeypatch.setattr(warehouse_module, "bucket_count", lambda rows: 4)
+    monkeypatch.setattr(warehouse_module, "bucket_count", lambda rows, current=None: 4)
     monkeypatch.setattr(warehouse_module, "write_bucketed", record_and_write)
     table.ensure(stored)
 
@@ -129,3 +130,9 @@ def test_a_table_gets_buckets_once_they_would_occupy_all_cores(spark, sample):
     for bucket_bytes, buckets in [(size // 1000, 1024), (1, 65_536)]:
         with session_settings(spark, {BUCKET_BYTES: bucket_bytes}):
             assert warehouse_module.bucket_count(sample) == buckets
+
+
+@pytest.mark.parametrize("current, buckets", [(4096, 4096), (256, 256), (128, 1024)])
+def test_a_table_keeps_its_buckets_until_they_are_far_too_large(spark, sample, current, buckets):
+    with session_settings(spark, {BUCKET_BYTES: input_bytes(sample) // 1000}):
+        assert warehouse_module.bucket_count(sample, current) == buckets
