@@ -62,7 +62,7 @@ def violin_stats(
         )
     )
     quartiles = merged_quantiles(quantile_sketches(fact, counter, by), by, (25, 50, 75)).select(
-        by, *(F.col("estimates")[i].alias(f"q{i + 1}") for i in range(3))
+        by, *(F.col("estimates")[i].cast("double").alias(f"q{i + 1}") for i in range(3))
     )
     return _curve(masses, [by], points).join(quartiles, by).orderBy(by, "point_no")
 
