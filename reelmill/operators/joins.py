@@ -55,15 +55,15 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join that gives no task all the rows of a hot key.
 
-    A small ``lookup`` is broadcast, unless the session has turned that off for tables. Otherwise
+    A small ``lookup`` is broadcast, if it is also within the session's own threshold. Otherwise
     the rows of each hot key are dealt out by a hash of ``spread_by``, so that a retried task deals
     them the same way, and only the ``lookup`` rows of these keys are repeated. Which keys count as
     hot affects speed alone.
     """
-    conf = rows.sparkSession.conf
-    if is_small(lookup) and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    if is_small(lookup) and input_bytes(lookup) <= conf.autoBroadcastJoinThreshold():
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    loads = _hot_key_loads(rows, keys, spread_by, int(conf.get("spark.sql.shuffle.partitions")))
+    loads = _hot_key_loads(rows, keys, spread_by, conf.defaultNumShufflePartitions())
     if not loads:
         return _join(rows, lookup, keys, how, nulls_match)
     _log.info("Salting %d hot values of %s", len(loads), ", ".join(keys))

@@ -9,7 +9,7 @@ folder has one writer at a time.
 import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -107,6 +107,19 @@ def absolute(spark: SparkSession, path: str) -> str:
     return (location if location.isAbsolute() else file_system.makeQualified(location)).toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
