@@ -16,7 +16,7 @@ from reelmill.llm.steps import keep, ship_package
 from reelmill.operators.ranking import number_rows
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 512) -> DataFrame:
     """Give each row with a ``length`` its ``sequence_id`` and its gapless ``offset`` in there.
 
     ``tokens.cut_pieces`` makes such rows from documents. Rounding the large lengths up within

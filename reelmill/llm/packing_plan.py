@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 # A piece is small if this many of it fit into a sequence.
-_SMALL_PER_SEQUENCE = 16
+_SMALL_PER_SEQUENCE = 4
 # The search for configurations ends within this share of the optimum, or after so many rounds.
-_TOLERANCE, _MAX_ROUNDS = 1e-4, 200
+_TOLERANCE, _MAX_ROUNDS = 1e-4, 500
 
 
 class Layout(NamedTuple):
@@ -77,9 +77,9 @@ def _configurations(
     basis = np.diag(capacity // sizes)
     # Equal demands would tie nearly every pivot, so they are set slightly apart.
     nudged = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
+    inverse = np.diag(1 / basis.diagonal())
+    amounts, prices = nudged / basis.diagonal(), 1 / basis.diagonal()
     for _ in range(_MAX_ROUNDS):
-        inverse = np.linalg.inv(basis)
-        amounts, prices = inverse @ nudged, inverse.sum(axis=0)
         offers = _richest_configurations(sizes, prices, capacity)
         bound = max(amounts.sum() / (offers @ prices).max(), sizes @ nudged / capacity)
         if amounts.sum() <= bound * (1 + _TOLERANCE):
@@ -98,7 +98,7 @@ def _configurations(
             inverse[changed] -= np.outer(direction[changed], row)
             amounts, prices = amounts - step * direction, prices - gain * row
             basis[:, leaving] = entering
-    counts = np.floor(np.linalg.solve(basis, demands) + 1e-6).astype(np.int64)
+    counts = np.floor(inverse @ demands + 1e-6).astype(np.int64)
     return [(basis[:, column], int(counts[column])) for column in np.flatnonzero(counts > 0)]
 
 
