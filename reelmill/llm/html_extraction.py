@@ -86,9 +86,10 @@ def induce_wrappers(
         nodes.where(F.col("pages") >= min_pages)
         .groupBy("host", "rank")
         .agg(F.sort_array(F.collect_list(F.struct("node", "constant", "prose"))).alias("nodes"))
+        .select("host", "rank", "nodes.constant", "nodes.prose")
         .join(exemplars, ["host", "rank"])
     )
-    template = F.struct("rank", "exemplar", "nodes.constant", "nodes.prose")
+    template = F.struct("rank", "exemplar", "constant", "prose")
     wrapper = F.to_json(F.sort_array(F.collect_list(template)))
     return keep(templates.groupBy("host").agg(wrapper.alias("wrapper")))
 
