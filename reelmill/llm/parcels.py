@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.llm.hashing import opens_run, repeated, scramble
+from reelmill.llm.hashing import BASE, opens_run, repeated, scramble
 from reelmill.llm.steps import Columns, map_groups
 
 # Columns of equal length, by name.
@@ -45,7 +45,7 @@ def salt_repeats(identities: np.ndarray, block_key: int) -> tuple[np.ndarray, np
     usual[twins[np.unique(identities[twins], return_index=True)[1]]] = True
     rows = np.concatenate([np.flatnonzero(usual), twins])
     salts = np.zeros(len(rows), np.uint64)
-    salts[len(rows) - len(twins) :] = scramble(np.array([block_key])) | 1
+    salts[len(rows) - len(twins) :] = scramble(np.array([block_key])) + BASE | 1
     return rows, salts
 
 
