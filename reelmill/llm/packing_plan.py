@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A piece is small if this many of it fit into a sequence.
-_SMALL_PER_SEQUENCE = 4
 # The search for configurations ends within this share of the optimum, or after so many rounds.
 _TOLERANCE, _MAX_ROUNDS = 1e-4, 500
 
@@ -31,9 +29,23 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int) -> list[Layout]:
-    """Layouts that hold exactly ``histogram[length]`` pieces of each length."""
+    """Layouts that hold exactly ``histogram[length]`` pieces of each length.
+
+    The scheme runs twice and the better plan wins. If only pieces above a quarter of the capacity
+    are large, many groups are affordable, which suits natural text. With those above an eighth, the
+    worst case is better.
+    """
+    plans = [
+        _grouped_plan(histogram, capacity, capacity // 4 + 1, groups),
+        _grouped_plan(histogram, capacity, capacity // 8 + 1, -(-groups // 4)),
+    ]
+    return min(plans, key=lambda layouts: sum(layout.count for layout in layouts))
+
+
+def _grouped_plan(
+    histogram: Mapping[int, int], capacity: int, smallest_large: int, groups: int
+) -> list[Layout]:
     unplaced = dict(histogram)
-    smallest_large = capacity // _SMALL_PER_SEQUENCE + 1
     large = {length: n for length, n in histogram.items() if smallest_large <= length < capacity}
     layouts = []
     if large:
