@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import WHOLE
 
-# Splitting counters at this bit keeps the squares of both parts small for up to 10^11 views.
-_LOW_BITS = 18
+# A counter is three digits of this many bits. Their sums suffice for 2 * 10^12 rows in a group.
+_DIGIT_BITS = 21
+_BASE = 2**_DIGIT_BITS
 
 
 def nulls_last(value: Column) -> Column:
@@ -38,19 +39,51 @@ def pearson(x: Column, y: Column) -> Column:
 def exact_stddev(counter: Column, *, sample: bool) -> Column:
     """The standard deviation of 64-bit counters, from exact sums.
 
-    Equal deviations thus come out equal whatever the row order, and can be ranked as ties. Squares
-    are summed in three 64-bit parts, so slow decimal arithmetic is needed once per group and not
-    per row. A group that outgrows these sums falls back on floating point.
+    Equal deviations thus come out equal whatever the row order, and can be ranked as ties. The
+    spread, count times sum of squares less the squared sum, can outgrow a decimal, so it is worked
+    out digit by digit as in long multiplication.
     """
 
     def total(term: Column) -> Column:
-        return F.try_sum(term).cast(WHOLE)
-
-    base = 2**_LOW_BITS
-    high, low = F.shiftright(counter, _LOW_BITS), counter.bitwiseAND(base - 1)
-    high_square, count = F.try_multiply(high, high), F.count(counter)
-    squares = (total(high_square) * base + total(high * low) * 2) * base + total(low * low)
-    spread = F.try_multiply(squares, count) - total(counter) * total(counter)
+        return F.sum(term.cast(WHOLE))
+
+    digits = [
+        counter.bitwiseAND(_BASE - 1),
+        F.shiftright(counter, _DIGIT_BITS).bitwiseAND(_BASE - 1),
+        F.shiftright(counter, 2 * _DIGIT_BITS),
+    ]
+    count, squared_sum = F.count(counter), _squared([total(digit) for digit in digits])
+    spread = [count * total(own) - joint for own, joint in zip(_squared(digits), squared_sum)]
     pairs = count.cast("double") * (count - 1 if sample else count)
-    exact = F.when(F.count(high_square) == count, F.sqrt(F.try_divide(spread, pairs)))
-    return F.coalesce(exact, F.stddev_samp(counter) if sample else F.stddev_pop(counter))
+    return F.sqrt(F.try_divide(_as_double(spread), pairs))
+
+
+def _squared(digits: list[Column]) -> list[Column]:
+    """The digits of a three-digit number's square, lowest first and before carrying."""
+    low, middle, high = digits
+    return [
+        low * low,
+        2 * low * middle,
+        2 * low * high + middle * middle,
+        2 * middle * high,
+        high * high,
+    ]
+
+
+def _as_double(digits: list[Column]) -> Column:
+    """The number with these digits. Once they are carried none is negative, so none cancel."""
+
+    def state(carry: Column, value: Column, unit: Column) -> Column:
+        return F.struct(carry.cast(WHOLE).alias("carry"), value.alias("value"), unit.alias("unit"))
+
+    def carried(done: Column, digit: Column) -> Column:
+        due = digit + done["carry"]
+        rest = F.pmod(due, F.lit(_BASE))
+        return state((due - rest) / _BASE, done["value"] + rest * done["unit"], done["unit"] * _BASE)
+
+    return F.aggregate(
+        F.array(*digits),
+        state(F.lit(0), F.lit(0.0), F.lit(1.0)),
+        carried,
+        lambda done: done["value"] + done["carry"] * done["unit"],
+    )

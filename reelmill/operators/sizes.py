@@ -8,11 +8,6 @@ from pyspark.sql.types import StructType
 
 from reelmill.session import MAX_BROADCAST_BYTES, setting
 
-# Spark gives a scanning task at least this much of a file, unless told otherwise.
-_SCAN_TASK_BYTES = 4 * 2**20
-# This much compressed text takes long enough to parse to be worth a task of its own.
-_PARSE_TASK_BYTES = 128 * 2**10
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files that ``rows`` are computed from; huge if a source has none.
@@ -28,13 +23,6 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
 
 
-def spread_for_parsing(texts: DataFrame) -> DataFrame:
-    """Deal out text whose files are too small to occupy the cores. Large input is not shuffled."""
-    size, cores = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return texts.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else texts
-
-
 def local_frame(
     spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
 ) -> DataFrame:

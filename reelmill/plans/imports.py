@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.keyed import first_per_key
-from reelmill.operators.sizes import spread_for_parsing
 from reelmill.sources.backup import broken_lines, parse_backup_lines
 from reelmill.sources.csv_files import parse_fact_records
 from reelmill.sources.results import new_results, write_results
@@ -14,14 +13,14 @@ from reelmill.sources.warehouse import Warehouse
 def load_backup(lines: DataFrame, folder: str) -> DataFrame:
     """Store backup lines as the results ``calls`` and ``broken_lines``, and return the calls."""
     with new_results(lines.sparkSession, folder) as keep:
-        calls = keep("calls", parse_backup_lines(spread_for_parsing(lines)))
+        calls = keep("calls", parse_backup_lines(lines))
         keep("broken_lines", broken_lines(calls))
     return calls
 
 
 def load_fact_records(records: DataFrame, folder: str) -> DataFrame:
     """Store CSV records as the results ``rows`` and ``broken_records``, and return the rows."""
-    parsed = parse_fact_records(spread_for_parsing(records))
+    parsed = parse_fact_records(records)
     results = {"rows": lambda: parsed.rows, "broken_records": lambda: parsed.broken}
     return write_results(records.sparkSession, folder, results)["rows"]
 

@@ -166,6 +166,14 @@ def test_deviation_is_exact_and_survives_overflow(spark, values):
     assert tuple(found.first()) == pytest.approx(expected, rel=1e-14)
 
 
+def test_deviation_is_the_same_to_the_last_bit_at_any_magnitude(spark):
+    offsets = (0, 2**21 - 3, 2**42 - 9, 10**15 + 7, 2**63 - 20, -(2**63))
+    values = [(offset, offset + views) for offset in offsets for views in (1, 2, 4, 8, 19)]
+    rows = local_frame(spark, values, "offset bigint, x bigint")
+    found = rows.groupBy("offset").agg(aggregates.exact_stddev(F.col("x"), sample=False))
+    assert {deviation for _, deviation in found.collect()} == {(1074 / 25) ** 0.5}
+
+
 def test_correlation_skips_gaps_and_is_null_for_a_constant(spark):
     def correlation(pairs):
         rows = local_frame(spark, pairs, "x double, y double")
