@@ -42,9 +42,13 @@ def _offset_minutes(text: Column) -> Column:
     return F.when(text.endswith("Z"), 0).otherwise(minutes)
 
 
-def parse_plain_time(text: Column) -> Column:
-    """A real ``YYYY-MM-DD hh:mm:ss``, or a bare date for midnight; otherwise null."""
-    return matched(text, rf"\A({_DATE}(?: {_HOUR}:{_SIXTY}:{_SIXTY})?)\z").try_cast(_TIME)
+def parse_plain_time(text: Column, *, fractions: bool = False) -> Column:
+    """A real ``YYYY-MM-DD hh:mm:ss``, or a bare date for midnight; otherwise null.
+
+    With ``fractions`` the seconds may have decimals.
+    """
+    seconds = rf"{_SIXTY}(?:\.[0-9]++)?" if fractions else _SIXTY
+    return matched(text, rf"\A({_DATE}(?: {_HOUR}:{_SIXTY}:{seconds})?)\z").try_cast(_TIME)
 
 
 def parse_duration(text: Column) -> Column:

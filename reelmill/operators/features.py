@@ -66,16 +66,18 @@ def with_rates(videos: DataFrame) -> DataFrame:
 
     A rate is 0 without views, and null if it is too large for its column.
     """
-    views, likes, comments = F.col("view_count"), F.col("like_count"), F.col("comment_count")
-
-    def rate(reactions: Column) -> Column:
-        share = rounded_percent(reactions, views, RATE.scale)
-        return F.when(views > 0, share).otherwise(0).try_cast(RATE)
-
+    likes, comments = F.col("like_count"), F.col("comment_count")
     return videos.withColumns(
         {
-            "engagement_rate": rate(likes.cast(WHOLE) + comments),
-            "like_to_view_ratio": rate(likes),
-            "comment_to_view_ratio": rate(comments),
+            "engagement_rate": rate_of(likes.cast(WHOLE) + comments),
+            "like_to_view_ratio": rate_of(likes),
+            "comment_to_view_ratio": rate_of(comments),
         }
     )
+
+
+def rate_of(reactions: Column) -> Column:
+    """A video's ``reactions`` in percent of its views, as its table stores that."""
+    views = F.col("view_count")
+    share = rounded_percent(reactions, views, RATE.scale)
+    return F.when(views > 0, share).otherwise(0).try_cast(RATE)

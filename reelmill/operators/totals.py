@@ -18,7 +18,6 @@ from reelmill.session import materialize
 
 VIDEOS = "n_videos"
 VIRAL_VIDEOS = "n_viral"
-VIEWS = "sum_views"
 VIEWED_VIDEOS = "n_views"
 ENGAGEMENT_UNITS = "sum_engagement"
 RATED_VIDEOS = "n_engagement"
@@ -27,12 +26,14 @@ RATED_VIDEOS = "n_engagement"
 CHANNEL = ("channel_id", "channel_name")
 SLOT = ("upload_day", "upload_hour")
 
+# Views are summed in two parts, which is as exact as a decimal up to 2^83 and several times faster.
+_LOW_BITS = 20
+
 _FACT_MEASURES = {
     VIDEOS: "count(*)",
     VIRAL_VIDEOS: "count_if(performance_tier = 'Viral')",
-    VIEWS: "sum(view_count)",
-    # Means of views use a floating-point sum, which is exact below 2^53 and cannot overflow.
-    "sum_views_float": "sum(double(view_count))",
+    "sum_views_high": f"sum(shiftright(view_count, {_LOW_BITS}))",
+    "sum_views_low": f"sum(view_count & {2**_LOW_BITS - 1})",
     VIEWED_VIDEOS: "count(view_count)",
     ENGAGEMENT_UNITS: f"sum({rate_units_sql('engagement_rate')})",
     RATED_VIDEOS: "count(engagement_rate)",
@@ -74,9 +75,14 @@ def in_each_scope(rows: DataFrame) -> DataFrame:
     return rows.withColumn("category", F.explode(scopes))
 
 
+def views(kind: str = "decimal(28,0)") -> Column:
+    """The views behind a row of totals. A report that lists them asks for ``bigint``."""
+    return F.col("sum_views_high").cast(kind) * 2**_LOW_BITS + F.col("sum_views_low")
+
+
 def mean_views() -> Column:
     """The mean view count behind a row of totals."""
-    return F.try_divide("sum_views_float", VIEWED_VIDEOS)
+    return F.try_divide(views("double"), VIEWED_VIDEOS)
 
 
 def mean_engagement() -> Column:

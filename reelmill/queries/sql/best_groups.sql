@@ -9,4 +9,9 @@ WITH labelled AS (
 )
 SELECT DISTINCT ON (dimension, metric) dimension, metric, label, mean_value
 FROM (UNPIVOT means ON engagement_rate, view_count INTO NAME metric VALUE mean_value)
-ORDER BY mean_value DESC, label
+ORDER BY
+    mean_value DESC,
+    if(dimension = 'upload_day', list_position(
+        ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], label
+    ), 0),
+    label

@@ -8,16 +8,44 @@ WITH counts AS (
            count(*) - count(video_id) AS key_is_filled,
            count(video_id) - count(DISTINCT video_id) AS key_is_unique,
            count(*) - count(c.channel_id) AS channel_is_stored,
-           count(*) FILTER (upload_hour <> hour(published_at)) AS hour_matches_time,
-           count(*) FILTER (upload_day <> dayname(published_at)) AS day_matches_time
+           count(title) - count(*) FILTER (title_length = length(title)) AS length_matches_title,
+           count(title) - count(*) FILTER (
+               title_word_count = len(regexp_extract_all(title, '[^\s\pZ]+'))
+           ) AS words_match_title,
+           count(like_count = view_count) - count(like_count = view_count) FILTER (
+               like_to_view_ratio * 10000 = if(view_count > 0,
+                   (like_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
+           ) AS ratio_matches_likes,
+           count(comment_count = view_count) - count(comment_count = view_count) FILTER (
+               comment_to_view_ratio * 10000 = if(view_count > 0,
+                   (comment_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
+           ) AS ratio_matches_comments,
+           count(published_at) - count(*) FILTER (upload_hour = hour(published_at))
+               AS hour_matches_time,
+           count(published_at) - count(*) FILTER (upload_day = dayname(published_at))
+               AS day_matches_time
     FROM videos LEFT JOIN (SELECT DISTINCT channel_id FROM channels) c USING (channel_id)
     UNION ALL BY NAME
     SELECT 'videos_cleaned' AS table_name, count(*) AS row_count,
            count(*) - count(video_id) AS key_is_filled,
            count(video_id) - count(DISTINCT video_id) AS key_is_unique,
            count(*) - count(c.channel_id) AS channel_is_stored,
-           count(*) FILTER (upload_hour <> hour(published_at)) AS hour_matches_time,
-           count(*) FILTER (upload_day <> dayname(published_at)) AS day_matches_time,
+           count(title) - count(*) FILTER (title_length = length(title)) AS length_matches_title,
+           count(title) - count(*) FILTER (
+               title_word_count = len(regexp_extract_all(title, '[^\s\pZ]+'))
+           ) AS words_match_title,
+           count(like_count = view_count) - count(like_count = view_count) FILTER (
+               like_to_view_ratio * 10000 = if(view_count > 0,
+                   (like_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
+           ) AS ratio_matches_likes,
+           count(comment_count = view_count) - count(comment_count = view_count) FILTER (
+               comment_to_view_ratio * 10000 = if(view_count > 0,
+                   (comment_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
+           ) AS ratio_matches_comments,
+           count(published_at) - count(*) FILTER (upload_hour = hour(published_at))
+               AS hour_matches_time,
+           count(published_at) - count(*) FILTER (upload_day = dayname(published_at))
+               AS day_matches_time,
            count(*) - count(*) FILTER (view_count > 0 AND duration_seconds >= 30)
                AS passes_cleaning,
            count(*) FILTER (performance_tier IS DISTINCT FROM CASE

@@ -36,14 +36,14 @@ def channels_summary(fact: DataFrame, keep_null_keys: bool = False) -> DataFrame
 
 def category_summary(rows: DataFrame) -> DataFrame:
     """Key figures per category, and its percent of the views of all videos, categorised or not."""
-    all_views = F.sum(T.VIEWS).over(Window.partitionBy())
-    share = F.when(all_views > 0, percent(F.col(T.VIEWS), all_views)).otherwise(0.0)
+    all_views = F.sum(T.views()).over(Window.partitionBy())
+    share = F.when(all_views > 0, percent(T.views(), all_views)).otherwise(0.0)
     return (
         T.totals(rows, "category")
         .select(
             "category",
             F.col(T.VIDEOS).alias("total_videos"),
-            F.col(T.VIEWS).alias("total_views"),
+            T.views("bigint").alias("total_views"),
             T.mean_views().alias("avg_views"),
             T.mean_engagement().alias("avg_engagement_rate"),
             F.col(T.VIRAL_VIDEOS).alias("viral_videos"),
@@ -127,7 +127,7 @@ def _channels(fact: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     videos = fact if keep_null_keys else fact.dropna(subset=CHANNEL_PROFILE)
     return T.totals(videos, *CHANNEL_PROFILE).select(
         *CHANNEL_PROFILE,
-        F.col(T.VIEWS).alias("total_views"),
+        T.views("bigint").alias("total_views"),
         T.mean_views().alias("avg_views"),
         T.mean_engagement().alias("avg_engagement_rate"),
         F.col(T.VIDEOS).alias("videos_count"),

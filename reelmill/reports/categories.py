@@ -44,12 +44,12 @@ def tier_crosstab(rows: DataFrame) -> DataFrame:
 
 def category_view_share(rows: DataFrame) -> DataFrame:
     """Each category's views and their percent of all views, to two places, the largest first."""
-    share = rounded_percent(F.col(T.VIEWS), _over_categories(T.VIEWS), 2)
+    share = rounded_percent(T.views(), _over_categories(T.views()), 2)
     return (
         T.totals(rows, "category")
         .select(
             "category",
-            F.col(T.VIEWS).alias("category_views"),
+            T.views("bigint").alias("category_views"),
             share.cast("double").alias("pct_of_total_views"),
         )
         .orderBy(F.desc("category_views"), "category")
@@ -70,7 +70,7 @@ def top_category_by_views(rows: DataFrame) -> DataFrame:
     """The category with the most views. As in the BI measure, a tie goes to the last name."""
     return (
         T.totals(rows.dropna(subset="category"), "category")
-        .select("category", F.col(T.VIEWS).alias("total_views"))
+        .select("category", T.views("bigint").alias("total_views"))
         .orderBy(F.desc("total_views"), F.desc("category"))
         .limit(1)
     )
@@ -135,7 +135,7 @@ def _scorecard(channels_and_hours: DataFrame) -> DataFrame:
     is_known, by_hour = F.col("category").isNotNull(), F.col("by_upload_hour")
     is_channel, is_hour = is_known & ~by_hour, is_known & by_hour
     top_channel = best(
-        F.col(T.VIEWS), is_channel, id=F.col("channel_id"), name=nulls_last(F.col("channel_name"))
+        T.views(), is_channel, id=F.col("channel_id"), name=nulls_last(F.col("channel_name"))
     )
     best_hour = best(T.mean_views(), is_hour, hour=nulls_last(F.col("upload_hour")))
     return (
@@ -153,6 +153,6 @@ def _scorecard(channels_and_hours: DataFrame) -> DataFrame:
     )
 
 
-def _over_categories(measure: str) -> Column:
+def _over_categories(measure: Column | str) -> Column:
     """The sum of a measure over a frame that has one row per category."""
     return F.sum(measure).over(Window.partitionBy())

@@ -40,7 +40,7 @@ def leaderboard(rows: DataFrame, n: int = 20) -> DataFrame:
     """By scope, the ``n`` channels with the highest mean engagement. One video is enough."""
     figures = {
         "avg_engagement": T.mean_engagement(),
-        "total_views": F.col(T.VIEWS),
+        "total_views": T.views("bigint"),
         "video_count": F.col(T.VIDEOS),
     }
     channels = _named_channels_by_scope(rows).withColumns(figures)
@@ -60,7 +60,7 @@ def rising_stars(rows: DataFrame, n: int = 5, min_videos: int = 3) -> DataFrame:
 
 def top_channels_by_views(rows: DataFrame, n: int = 10) -> DataFrame:
     """By scope, the ``n`` channels with the most views."""
-    channels = _named_channels_by_scope(rows).withColumnRenamed(T.VIEWS, "total_views")
+    channels = _named_channels_by_scope(rows).withColumn("total_views", T.views("bigint"))
     order = [F.desc("total_views"), *_by_channel()]
     top = top_per_group(channels, ["category"], order, n, "views_rank")
     return top.select("category", "views_rank", *T.CHANNEL, "total_views")
@@ -69,7 +69,7 @@ def top_channels_by_views(rows: DataFrame, n: int = 10) -> DataFrame:
 def channel_rank_by_views(rows: DataFrame) -> DataFrame:
     """Every channel's rank by views within each category. Ties share a rank and leave gaps."""
     channels = T.totals(rows, "category", *T.CHANNEL).select(
-        "category", *T.CHANNEL, F.col(T.VIEWS).alias("total_views")
+        "category", *T.CHANNEL, T.views("bigint").alias("total_views")
     )
     ranked = rank_rows(channels, ["category"], "total_views", T.CHANNEL, "views_rank")
     return ranked.orderBy("category", "views_rank", *_by_channel())
@@ -83,7 +83,7 @@ def top_channel_quintile(rows: DataFrame, fraction: float = 0.2) -> DataFrame:
         T.mean_views().alias("avg_views"),
         T.mean_engagement().alias("avg_engagement_rate"),
         F.col(T.VIDEOS).alias("video_count"),
-        F.col(T.VIEWS).alias("total_views"),
+        T.views("bigint").alias("total_views"),
     )
     # In binary floating point a fifth of 15 is a little over 3, and would round up to 4.
     kept = F.ceil(F.col(GROUP_SIZE) * F.lit(Decimal(str(fraction))))
@@ -101,7 +101,7 @@ def channels_above_category(rows: DataFrame) -> DataFrame:
     Every channel weighs the same in that benchmark, however many videos it has. Means are held
     as decimals, so the comparison is exact.
     """
-    mean = rounded_quotient(F.col(T.VIEWS), F.col(T.VIEWED_VIDEOS), _MEAN.scale).cast(_MEAN)
+    mean = rounded_quotient(T.views(), F.col(T.VIEWED_VIDEOS), _MEAN.scale).cast(_MEAN)
     per_channel = T.totals(rows.dropna(subset="category"), "category", *T.CHANNEL)
     channels = materialize(per_channel.select("category", *T.CHANNEL, mean.alias("mean")))
     categories = channels.groupBy("category").agg(

@@ -91,8 +91,7 @@ def count_by(rows: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataF
         F.col(T.VIDEOS).alias("video_count"),
         percent(F.col(T.VIDEOS), in_dimension).alias("pct_of_dimension"),
     )
-    day_number = F.when(F.col("dimension") == "upload_day", weekday_number(F.col("label")))
-    return counts.sortWithinPartitions("dimension", day_number, F.desc("video_count"), "label")
+    return counts.sortWithinPartitions("dimension", _day_number(), F.desc("video_count"), "label")
 
 
 def best_group(rows: DataFrame, dimension: str, mean: Column) -> DataFrame:
@@ -106,9 +105,12 @@ def best_group(rows: DataFrame, dimension: str, mean: Column) -> DataFrame:
 
 
 def best_groups(rows: DataFrame) -> DataFrame:
-    """The best category, duration class and weekday, once by mean engagement and once by views."""
+    """The best category, duration class and weekday, once by mean engagement and once by views.
+
+    A tie goes to the earlier weekday, counted from Monday, or else to the smaller label.
+    """
     means = {"engagement_rate": T.mean_engagement(), "view_count": T.mean_views()}
-    winner = best(F.col("mean"), F.lit(True), label=F.col("label"))
+    winner = best(F.col("mean"), F.lit(True), day=_day_number(), label=F.col("label"))
     return (
         _totals_by_label(rows, ("category", "duration_category", "upload_day"))
         .withColumns(means)
@@ -129,6 +131,10 @@ def _totals_by_label(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _day_number() -> Column:
+    return F.when(F.col("dimension") == "upload_day", weekday_number(F.col("label")))
+
+
 def _best_category(score: Column) -> Column:
     category = F.col("category")
     return best(score, category.isNotNull(), category=category)
@@ -138,7 +144,7 @@ def _headline_figures() -> list[Column]:
     return [
         F.col(T.VIDEOS).alias("total_videos"),
         T.mean_engagement().alias("avg_engagement_rate"),
-        F.col(T.VIEWS).alias("total_views"),
+        T.views("bigint").alias("total_views"),
         F.col("busiest.category").alias("most_active_category"),
     ]
 

@@ -130,7 +130,7 @@ def month_over_month(fact: DataFrame) -> DataFrame:
     There is one row per category, each with its own latest month, and one for all videos, whose
     category is null.
     """
-    month, current, previous = F.col("month_start"), F.col(T.VIEWS), F.col("previous_views")
+    month, current, previous = F.col("month_start"), T.views("bigint"), F.col("previous_views")
     dated = fact.dropna(subset="published_at")
     months = dated.withColumn("month_start", month_start(F.col("published_at")))
     by_month = Window.partitionBy("category").orderBy(month)

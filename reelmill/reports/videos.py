@@ -22,8 +22,9 @@ class VideoFilter:
     """The explorer's filters. An empty search or selection filters nothing.
 
     ``search`` is looked for anywhere in the title, whatever the case: as a Java regular
-    expression, or as plain text if ``regex`` is false. ``hours`` includes both ends, and a
-    missing upload hour counts as 0.
+    expression, or as plain text if ``regex`` is false. A dot matches any character but the line
+    feed, so also a carriage return. ``hours`` includes both ends, and a missing upload hour counts
+    as 0.
     """
 
     search: str = ""

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelmill.functions.json_text import STRICT_JSON, is_json_object, json_text_member
 from reelmill.functions.lists import list_length, list_sum
@@ -17,9 +18,11 @@ from reelmill.operators.ranking import number_rows
 from reelmill.schemas import (
     CALL_KEY,
     CALL_STAMP,
+    ITEM,
     LONG,
     RESPONSE_LOG,
     SEARCH_ENDPOINT,
+    TEXT,
     record,
     types_of,
 )
@@ -32,6 +35,10 @@ _MEMBERS = {
 }
 _PAYLOAD = record(**{member: RESPONSE_LOG[name].dataType for member, name in _MEMBERS.items()})
 _STAMPED_LINE = record(**types_of(CALL_STAMP), **types_of(_PAYLOAD))
+# Spark gives up a whole list if one element is no object, so the items are first read as text.
+_ENVELOPE = record(
+    **types_of(_PAYLOAD) | {"response": record(nextPageToken=TEXT, items=ArrayType(TEXT))}
+)
 # The default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -80,15 +87,18 @@ def parse_backup_lines(lines: DataFrame) -> DataFrame:
     """Backup lines as log rows, with whether each ``is_sound``: one complete JSON object.
 
     A broken line keeps only its run, seq, time and ``broken_text``. Even a readable beginning of a
-    cut-off line is discarded, as it would pass for a short list.
+    cut-off line is discarded, as it would pass for a short list. In a sound line, an item that is
+    no object keeps its place with no fields, and the items beside it are read as usual.
     """
     payload, is_sound = F.col("payload"), F.col("is_sound")
     members = [F.col(f"line.{member}").alias(name) for member, name in _MEMBERS.items()]
     broken_text = F.when(~is_sound, payload).alias("broken_text")
+    items = F.transform("response.items", lambda item: F.from_json(item, ITEM, STRICT_JSON))
     return (
         lines.withColumn("is_sound", is_json_object(payload))
-        .withColumn("line", F.when(is_sound, F.from_json(payload, _PAYLOAD, STRICT_JSON)))
+        .withColumn("line", F.when(is_sound, F.from_json(payload, _ENVELOPE, STRICT_JSON)))
         .select(*CALL_STAMP.names, *members, is_sound, broken_text)
+        .withColumn("response", F.col("response").withField("items", items))
     )
 
 

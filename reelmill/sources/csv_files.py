@@ -50,7 +50,7 @@ def read_foreign_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     texts = reader.csv(
         path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
     )
-    return _parse_columns(texts, schema)
+    return _parse_columns(texts, schema, fractions=True)
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
@@ -94,12 +94,14 @@ def parse_fact_records(records: DataFrame) -> CsvImport:
 
 def coerce_report_types(texts: DataFrame) -> DataFrame:
     """Give fact columns that hold text their declared types. A missing upload hour becomes 0."""
-    return _parse_columns(texts, FACT).fillna({"upload_hour": 0})
+    return _parse_columns(texts, FACT, fractions=False).fillna({"upload_hour": 0})
 
 
-def _parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
+def _parse_columns(texts: DataFrame, schema: StructType, *, fractions: bool) -> DataFrame:
     def parsed(field: StructField) -> Column:
         text, kind = F.col(field.name), field.dataType
-        return parse_plain_time(text) if kind == TIME else parse_number(text, kind)
+        if kind == TIME:
+            return parse_plain_time(text, fractions=fractions)
+        return parse_number(text, kind)
 
     return texts.withColumns({f.name: parsed(f) for f in schema if f.dataType != TEXT})
