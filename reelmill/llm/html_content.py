@@ -13,6 +13,8 @@ from reelmill.llm.html_vocabulary import ARTICLE, FURNITURE, HEADER, HEADINGS, M
 
 # Text with at least this share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.7
+# What only looks like the article must hold this share of the prose around it.
+_ARTICLE_SHARE = 0.25
 # Running text beside a box belongs to the article from this share of their common parent.
 _LOOSE_TEXT_SHARE = 0.1
 
@@ -24,7 +26,7 @@ def mark_furniture(node: Node, in_content: bool = False) -> None:
         for leaf in preorder(node):
             if leaf.text and leaf.tag not in HEADINGS:
                 leaf.role = FURNITURE
-    elif node.role == HEADER or (node.role == SUSPECT and (in_content or not _wraps_article(node))):
+    elif node.role == HEADER or (node.role == SUSPECT and not _wraps_article(node)):
         node.role = FURNITURE
     if node.role == FURNITURE:
         return
@@ -68,7 +70,7 @@ def article_blocks(root: Node, constants: Set[Node], usual_prose: Mapping[Node,
 def _wraps_article(node: Node) -> bool:
     inner = preorder(node)
     has_story = any(part.tag == "h1" for part in inner) and (
-        any(part.role == ARTICLE for part in inner) or sum(part.tag == "p" for part in inner) > 1
+        any(part.tag == ARTICLE for part in inner) or sum(part.tag == "p" for part in inner) > 1
     )
     return has_story or any(part.role == MAIN for part in inner)
 
@@ -98,11 +100,13 @@ def _shown(node: Node, stop_at: str | None = None) -> Iterator[Node]:
 def _regions(root: Node, weights: Mapping[Node, float]) -> list[Node]:
     mains = [node for node in _shown(root, MAIN) if node.role == MAIN]
     region = max(mains, key=weights.get, default=root)
-    if articles := [node for node in _shown(region, ARTICLE) if node.role == ARTICLE]:
-        if len(articles) > 1:
-            articles = [node for node in articles if _headline(node, weights)] or articles
-        label = max(articles, key=weights.get).label
-        return [node for node in articles if node.label == label]
+    articles = [node for node in _shown(region, ARTICLE) if node.role == ARTICLE]
+    titled = [node for node in articles if _headline(node, weights)]
+    if best := max(titled or articles, key=weights.get, default=None):
+        # Teasers are marked as articles too, but are light beside the real one.
+        if titled or weights[best] >= _ARTICLE_SHARE * weights[region]:
+            peers = (node for node in titled or articles if node.label == best.label)
+            return [node for node in peers if 2 * weights[node] >= weights[best]]
     while inner := _dominant_box(region, weights):
         region = inner
     return [region]
@@ -122,7 +126,7 @@ def _dominant_box(node: Node, weights: Mapping[Node, float]) -> Node | None:
     if titled:
         # A box with little more than the headline stands beside the body, not around it.
         paragraphs = [leaf for leaf in _shown(box) if leaf.text and weights[leaf]]
-        is_whole = len(paragraphs) > 3 or (len(paragraphs) > 1 and 4 * weights[box] >= weights[node])
+        is_whole = len(paragraphs) > 3 or (len(paragraphs) > 1 and weights[box] >= _ARTICLE_SHARE * weights[node])
         return box if is_whole and 2 * loose < weights[box] else None
     if any(other.tag in HEADINGS for other in others) or loose >= _LOOSE_TEXT_SHARE * weights[node]:
         return None

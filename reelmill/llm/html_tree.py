@@ -50,7 +50,7 @@ def parse_page(html: str) -> Node:
     """The page's tree. Inline markup is dissolved, and any markup, however broken, is accepted."""
     builder = _TreeBuilder()
     parts = _MARKUP.split(html)
-    builder.add_text(parts[0].removeprefix("﻿"))
+    builder.add_text(parts[0].removeprefix("\ufeff"))
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
             builder.close(tag.lower())

@@ -99,7 +99,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _words() -> Column:
     # The Kelvin sign is the one other character that lower case would turn into an ASCII word.
-    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("K"), F.lit("�"))
+    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("\u212a"), F.lit("\ufffd"))
     return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
 
 

@@ -34,7 +34,7 @@ def test_only_white_space_may_differ_even_if_digests_collide(spark, monkeypatch,
         ("a \t\r\n\v\fb", 0),
         (" a b", 2),
         ("A b", 3),
-        ("a b", 4),
+        ("a\u00a0b", 4),
         (None, 5),
         ("", 5),
         ("\n", 7),

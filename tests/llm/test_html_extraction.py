@@ -55,10 +55,12 @@ def bare_page(number, blocks):
         ('<script>x="</p>"</SCRIPT><!-- <p>no --><p title="a>b">yes<!-- cut', "yes"),
         ("<div><a href=1>Home</a> | <a href=2>News</a></div><p>See <a href=3>this</a>", "See this"),
         ("<form><div><h1>Title</h1><p>One</p><p>Two</p></div></form>", "Title\nOne\nTwo"),
+        ('<main><div class="sidebar-wrap"><article><h1>Title</h1><p>One', "Title\nOne"),
+        ("<div><h1>Title</h1><p>The whole story</div><article>More", "Title\nThe whole story"),
         ("<h1>Title</h2><table><tr><td>a<td>b<tr><td>c</table>", "Title\na\nb\nc"),
         ("<div><div><h1>Title</h1></div><div><p>Body text</p><p>More</p></div></div>", "Title\nBody text\nMore"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
-        pytest.param("&#" + "9" * 5000 + ";", "�", id="huge reference"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
     ],
 )
 def test_a_page_by_itself(html, text):

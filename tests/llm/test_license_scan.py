@@ -22,7 +22,7 @@ NOTICES = [
     ("Not released under the MIT License", "mit", "mit", [], 0.0),
     ("MIT_LICENSE or Apache license", "apache,mit", "apache,mit", ["mit", "apache"], 0.7),
     ("Tous droits RÉSERVÉS", "", "all-rights-reserved", ["all-rights-reserved"], 0.7),
-    ("submit license, mit licenses, émit license, cc by, MİT license", "", "", [], 0.0),
+    ("submit license, mit licenses, émit license, cc\u00a0by, MİT license", "", "", [], 0.0),
 ]
 
 

@@ -41,8 +41,8 @@ def test_copies_follow_the_rates_whatever_the_partitioning(spark, spark_as_if_la
 
 def test_odd_rows_and_other_columns(spark):
     rows = [
-        (None, None, "a b\vc"),
-        (None, None, "a b\vc"),
+        (None, None, "a\u00a0b\vc"),
+        (None, None, "a\u00a0b\vc"),
         (1, None, None),
         (2, None, "w " * 99_996),
         (3, "blank", " "),

@@ -61,7 +61,7 @@ def test_a_trillion_pieces_pack_within_a_third_of_a_percent():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_all_documents(spark_as_if_large, name):
-    odd = [None, "", " \n", "It's ΟΔΟΣ é ́x\x1c\0 😀 <|endoftext|>!", "a " * 63, "a " * 64]
+    odd = [None, "", " \n", "It's ΟΔΟΣ\u00a0e\u0301 \u0301x\x1c\0 😀 <|endoftext|>!", "a " * 63, "a " * 64]
     texts = [*odd, prose(1, 20_000), *(prose(seed, seed % 17) for seed in range(200)), "twice", "twice"]
     ids = [*range(len(texts) - 3), None, 7, 7]
     docs = with_clashing_columns(documents(spark_as_if_large, texts, ids))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from reelmill.llm import queries
+from reelmill.llm.__main__ import main
 from tests.comparing import rows_of, run_sql, sample_folder
 from tests.llm.corpora import in_any_order
 
@@ -79,3 +80,9 @@ def test_base_licences_are_found_at_every_place(spark, folder):
         expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
     found = rows_of(queries.license_findings(spark, folder).drop("labels", "score"))
     assert in_any_order(found) == in_any_order(expected)
+
+
+def test_the_command_writes_a_whole_result(spark, folder, tmp_path):
+    main(["page_texts", "--inputs", folder, "--to-parquet", str(tmp_path / "texts")], spark)
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert [(written.count(),)] == table_rows("SELECT count(*) FROM pages", folder)
