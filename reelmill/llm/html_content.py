@@ -42,7 +42,9 @@ def mark_furniture(node: Node, in_content: bool = False) -> None:
         node.role, node.prose = FURNITURE, 0
 
 
-def article_blocks(root: Node, constants: Set[Node], usual_prose: Mapping[Node, float]) -> list[str]:
+def article_blocks(
+    root: Node, constants: Set[Node], usual_prose: Mapping[Node, float]
+) -> list[str]:
     """The texts of the article's blocks in page order.
 
     ``constants`` are the leaves that are the same throughout the host, and ``usual_prose`` is how
@@ -125,8 +127,8 @@ def _dominant_box(node: Node, weights: Mapping[Node, float]) -> Node | None:
     loose = sum(weights[other] for other in others if other.tag in vocabulary.TEXT_BLOCKS)
     if titled:
         # A box with little more than the headline stands beside the body, not around it.
-        paragraphs = [leaf for leaf in _shown(box) if leaf.text and weights[leaf]]
-        is_whole = len(paragraphs) > 3 or (len(paragraphs) > 1 and weights[box] >= _ARTICLE_SHARE * weights[node])
+        blocks = sum(1 for leaf in _shown(box) if leaf.text and weights[leaf])
+        is_whole = blocks > 3 or (blocks > 1 and weights[box] >= _ARTICLE_SHARE * weights[node])
         return box if is_whole and 2 * loose < weights[box] else None
     if any(other.tag in HEADINGS for other in others) or loose >= _LOOSE_TEXT_SHARE * weights[node]:
         return None

@@ -35,11 +35,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     ``wrappers`` are those of ``induce_wrappers``, by default from these same pages. A page whose
     host has none, or whose ``url`` is null, is judged by its own markup and text.
 
-    Returns for each row ``page_id``, ``url``, ``text`` and ``n_chars``. The text has a line for each
-    block, with references decoded and white space made single; ``<br>`` ends a block. It is empty
-    if ``html`` is null, empty or all furniture. Long and broken pages are read whole, and of equally
-    heavy regions the first wins. Null ids and repeated rows pass through, other columns are
-    ignored, and an empty table gives an empty one.
+    Returns for each row ``page_id``, ``url``, ``text`` and ``n_chars``. The text has a line for
+    each block, with references decoded and white space made single; ``<br>`` ends a block. It is
+    empty if ``html`` is null, empty or all furniture. Long and broken pages are read whole, and of
+    equally heavy regions the first wins. Null ids and repeated rows pass through, other columns
+    are ignored, and an empty table gives an empty one.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     wrapped = join_summary(_hosted(pages), wrappers, ["host"], "left", spread_by=["page_id", "url"])
@@ -114,9 +114,9 @@ def _outline_pages(block: pa.RecordBatch, pages: list[bytes]) -> Iterator[Column
     rows = []
     for root in map(_parse, pages):
         paths = html_tree.label_paths(root)
-        content = xxhash.xxh3_64_digest(repr([node.digest for node in paths if node.prose]).encode())
-        layout = xxhash.xxh3_64_digest(repr(sorted(set(paths.values()))).encode())
-        rows.append((content, layout, len(paths), html_tree.to_outline(root)))
+        content, layout = [node.digest for node in paths if node.prose], sorted({*paths.values()})
+        digests = (xxhash.xxh3_64_digest(repr(hashes).encode()) for hashes in (content, layout))
+        rows.append((*digests, len(paths), html_tree.to_outline(root)))
     yield block["host"], *zip(*rows)
 
 
@@ -138,7 +138,8 @@ def _tally_nodes(block: pa.RecordBatch, outlines: list[bytes]) -> Iterator[Colum
                 same[node] += node.digest == twin.digest != 0
                 prose[node] += twin.prose
         for number, node in enumerate(html_tree.preorder(template)):
-            rows.append((host, rank, number, len(pages), placed[paths[node]], same[node], prose[node]))
+            tally = (len(pages), placed[paths[node]], same[node], prose[node])
+            rows.append((host, rank, number, *tally))
     yield list(zip(*rows))
 
 

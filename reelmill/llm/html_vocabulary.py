@@ -8,7 +8,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = HEADINGS | {"", *"blockquote dl figure ol p pre ul".split()}
 BLOCKS = (TEXT_BLOCKS - {""}) | set(
     "address article aside br caption center dd details dialog div dt fieldset figcaption footer"
-    " form header hgroup hr li main menu nav section summary table tbody td tfoot th thead tr".split()
+    " form header hgroup hr li main menu nav section summary table tbody td tfoot th thead"
+    " tr".split()
 )
 # Elements whose content is neither markup nor shown as text.
 UNPARSED = "iframe noscript script style template textarea title".split()

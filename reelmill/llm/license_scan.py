@@ -70,7 +70,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rule_at = _constant(table, f"array<{_RULE}>")
 
     def word_counts(parts: Column) -> Column:
-        return F.transform(parts, lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "))))
+        return F.transform(parts, lambda run: F.length(run) - F.length(F.replace(run, F.lit(" "))))
 
     def hit(number: Column) -> Column:
         pattern = rule_at[number]["pattern"]
@@ -99,7 +99,8 @@ def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _words() -> Column:
     # The Kelvin sign is the one other character that lower case would turn into an ASCII word.
-    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("\u212a"), F.lit("\ufffd"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
 
 

@@ -59,8 +59,9 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> tuple[li
             parts = _clusters(points, rows, -(-len(rows) // below))
             entries = np.array([_most_central(points, part) for part in parts])
             radii = np.array([distances(*pair).max() for pair in zip(parts, entries)])
-            targets = np.array([add_page(*pair, below // page_size) for pair in zip(parts, entries)])
-        pages[number] = Page(below == 1, targets, vectors[entries], radii, distances(entries, parent))
+            targets = [add_page(*pair, below // page_size) for pair in zip(parts, entries)]
+        to_parent = distances(entries, parent)
+        pages[number] = Page(below == 1, np.asarray(targets), vectors[entries], radii, to_parent)
         return number
 
     per_entry = 1

@@ -123,7 +123,8 @@ def _links_across_tiles(pooled: DataFrame, links: DataFrame, similarity: Similar
         .withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
     )
     guests = tiled.select(*member, "tile", "pivot", "buckets", "text", "settled")
-    return _united(guests.join(keep(meetings), ["pool", "tile"]), ["pool", "low", "high"], similarity)
+    seated = guests.join(keep(meetings), ["pool", "tile"])
+    return _united(seated, ["pool", "low", "high"], similarity)
 
 
 def _with_largest_partner(pooled: DataFrame, similarity: Similarity) -> DataFrame:

@@ -56,7 +56,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _slot(spark: SparkSession, layouts: list[Layout]) -> Column:
-    """The place of the piece with a ``length`` and a ``number`` from 1 among those of its length."""
+    """The place of the piece with a ``length`` and a ``number`` from 1 among those as long."""
     # A shelf is the slots for one length, side by side, in all sequences of a layout.
     shelves, first_sequence = [], 0
     for layout in layouts:

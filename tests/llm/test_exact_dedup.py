@@ -5,7 +5,11 @@ import hashlib
 import pytest
 
 from reelmill.llm import exact_dedup
-from reelmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, split_into_chunks
+from reelmill.llm.exact_dedup import (
+    drop_exact_duplicates,
+    exact_duplicate_groups,
+    split_into_chunks,
+)
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_any_order, prose, with_clashing_columns
 

@@ -11,13 +11,14 @@ from reelmill.operators.sizes import local_frame
 from tests.comparing import rows_of, values_of
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
+SCRAPS = "< > </ <p> </p> <a href=x> <li> <nav> <svg> <h1> <!-- = ' &# x".split()
 MARKED_UP = """<!DOCTYPE html><html><head><title>Site</title><style>p {}</style></head><body>
 <div id="cookie-bar">We use cookies</div><header><h1>Site</h1><nav><a href=/>Home</a></nav></header>
 <div class="layout has-sidebar"><main><article class="post tag-social">
 <header><h1>Title</h1><p>By someone</p></header><p>One<span class="ad">Buy</span> two
 <div class="adSlot">Buy now</div><ul><li>Three<li>Four</ul><p hidden>Unseen</p>
 <form><label>Mail</label><input></form><footer>Filed under x</footer></article>
-<section id="comments"><article><p>A long and angry comment on all this</p></article></section></main>
+<section id="comments"><article><p>A long and angry comment on it all</p></article></section></main>
 <aside><article><h2>Teaser</h2></article></aside></div><footer>&copy; Site</footer></body></html>"""
 
 
@@ -58,7 +59,7 @@ def bare_page(number, blocks):
         ('<main><div class="sidebar-wrap"><article><h1>Title</h1><p>One', "Title\nOne"),
         ("<div><h1>Title</h1><p>The whole story</div><article>More", "Title\nThe whole story"),
         ("<h1>Title</h2><table><tr><td>a<td>b<tr><td>c</table>", "Title\na\nb\nc"),
-        ("<div><div><h1>Title</h1></div><div><p>Body text</p><p>More</p></div></div>", "Title\nBody text\nMore"),
+        ("<div><div><h1>Title</h1></div><div><p>Body text<p>More</div>", "Title\nBody text\nMore"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
     ],
@@ -67,7 +68,7 @@ def test_a_page_by_itself(html, text):
     assert text_of(html) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a href=x> <li> <nav> <svg> <h1> <!-- = ' &# x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = text_of("".join(parts))
     assert not text or all(line == line.strip() != "" for line in text.split("\n"))
@@ -75,7 +76,7 @@ def test_any_markup_gives_trimmed_blocks(parts):
 
 def test_matching_keeps_order_and_parents_and_prefers_equal_text():
     left = parse_page("<div><p>a</p><p>same</p></div><h2>x</h2><ul><li>moved</ul>")
-    right = parse_page("<h1>new</h1><div><p>b</p><p>c</p><p>same</p></div><h2>y</h2><ol><li>moved</ol>")
+    right = parse_page("<h1>new</h1><div><p>b<p>c<p>same</div><h2>y</h2><ol><li>moved</ol>")
     texts = {(one.text, other.text) for one, other in match_trees(left, right) if one.text}
     assert texts == {("a", "b"), ("same", "same"), ("x", "y")}
 
@@ -93,7 +94,8 @@ def test_the_wrapper_removes_what_no_markup_gives_away(spark_as_if_large):
 def test_a_wrapper_serves_new_pages_of_its_own_host_only(spark):
     known = [(n, f"http://a.example/{n}", bare_page(n, story(n, 3))) for n in range(1, 4)]
     blocks = story(9, 12)
-    new = [(1, "https://a.example/new", bare_page(9, blocks)), (2, "//b.example", bare_page(9, blocks))]
+    page = bare_page(9, blocks)
+    new = [(1, "https://a.example/new", page), (2, "//b.example", page)]
     found = extract_main_text(pages_of(spark, new), induce_wrappers(pages_of(spark, known)))
     assert values_of(found.orderBy("page_id"), "text") == [
         "\n".join(blocks),

@@ -34,7 +34,7 @@ def plain_profile(text):
         return 1 - 2 * np.unpackbits(np.frombuffer(bits, np.uint8)).astype(int)
 
     letters = "".join(sign.lower() if sign.isalpha() else "\0" for sign in f" {text} ")
-    trigrams = Counter(three for three in zip(letters, letters[1:], letters[2:]) if three[1] != "\0")
+    trigrams = Counter(run for run in zip(letters, letters[1:], letters[2:]) if run[1] != "\0")
     return sum(
         round(2 * count**0.5) * vector(a) * np.roll(vector(b), 1) * np.roll(vector(c), 2)
         for (a, b, c), count in trigrams.items()

@@ -17,7 +17,7 @@ NOTICES = [
     ("GNU General\nPublic License, version 3", "gpl", "gpl,gpl-3.0", ["gpl-3.0"], 0.85),
     ("the GNU Lesser General Public License", "", "lgpl", ["lgpl"], 0.7),
     ("// SPDX-License-Identifier: GPL-2.0-or-later", "", "gpl-2.0", ["gpl-2.0"], 1.0),
-    ("Creative Commons Attribution-NonCommercial-ShareAlike", "", "cc-by-nc-sa", ["cc-by-nc-sa"], 0.7),
+    ("Creative Commons Attribution-NoDerivatives", "", "cc-by-nd", ["cc-by-nd"], 0.7),
     ("This is not licensed under the GPL v3.", "", "", [], 0.0),
     ("Not released under the MIT License", "mit", "mit", [], 0.0),
     ("MIT_LICENSE or Apache license", "apache,mit", "apache,mit", ["mit", "apache"], 0.7),
@@ -37,13 +37,15 @@ def plain_detections(text, rules):
     def beats(one, other):
         if one[3].priority != other[3].priority:
             return one[3].priority > other[3].priority and one[0] < other[1] and other[0] < one[1]
-        return one[2] < other[2] if one[:2] == other[:2] else one[0] <= other[0] and one[1] >= other[1]
+        if one[:2] == other[:2]:
+            return one[2] < other[2]
+        return one[0] <= other[0] and one[1] >= other[1]
 
     standing = [match for match in matches if not any(beats(other, match) for other in matches)]
     return sorted((start, end, rule.label, rule.score) for start, end, _, rule in standing)
 
 
-@settings(max_examples=1000, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=1000, deadline=None, derandomize=True, suppress_health_check=[*HealthCheck])
 @given(st.sampled_from(standard_rules()), st.data())
 def test_no_match_can_slip_past_its_keywords(rule, data):
     example = data.draw(st.from_regex(rule.pattern.replace(r"\S+", "x"), fullmatch=True))

@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 
 from reelmill.llm.line_dedup import remove_repeated_lines, within_edits
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, edited, in_any_order, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    documents,
+    edited,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def edit_distance(left, right):
@@ -46,7 +53,7 @@ def test_removals_match_all_pairs(spark, max_edits):
     draw = random.Random(max_edits)
     # With so few different words, many lines share a variant without being close enough.
     bases = [prose(seed, draw.randrange(1, 12), vocabulary=4) for seed in range(40)]
-    lines = [edited(draw.choice(bases), seed, draw.randrange(4), vocabulary=4) for seed in range(300)]
+    lines = [edited(draw.choice(bases), n, draw.randrange(4), vocabulary=4) for n in range(300)]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, 300, 6)]
     found = remove_repeated_lines(documents(spark, texts), max_edits, min_words=4)
     assert sorted(rows_of(found, "doc_id", "removed_lines")) == plain_removals(texts, max_edits, 4)

@@ -54,7 +54,8 @@ def test_stopping_early_gives_the_signature_of_the_whole_shuffles():
 
 def test_the_estimate_is_unbiased_and_varies_less_than_that_of_minhash():
     unions = hashing.scramble(np.arange(1, 80_001)).reshape(2000, 40)
-    left, right = (superminhash.signatures(list(sets), 64) for sets in (unions[:, :30], unions[:, 10:]))
+    halves = unions[:, :30], unions[:, 10:]
+    left, right = (superminhash.signatures(list(sets), 64) for sets in halves)
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 64)

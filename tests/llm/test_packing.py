@@ -61,8 +61,9 @@ def test_a_trillion_pieces_pack_within_a_third_of_a_percent():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_all_documents(spark_as_if_large, name):
-    odd = [None, "", " \n", "It's ΟΔΟΣ\u00a0e\u0301 \u0301x\x1c\0 😀 <|endoftext|>!", "a " * 63, "a " * 64]
-    texts = [*odd, prose(1, 20_000), *(prose(seed, seed % 17) for seed in range(200)), "twice", "twice"]
+    unusual = "It's ΟΔΟΣ é ́x\x1c\0 😀 <|endoftext|>!"
+    odd = [None, "", " \n", unusual, "a " * 63, "a " * 64]
+    texts = [*odd, prose(1, 20_000), *(prose(n, n % 17) for n in range(200)), "twice", "twice"]
     ids = [*range(len(texts) - 3), None, 7, 7]
     docs = with_clashing_columns(documents(spark_as_if_large, texts, ids))
     packed = pack_pieces(cut_pieces(docs, tokenizer_file(name), 64), 64)
@@ -88,9 +89,9 @@ def test_sequences_hold_exactly_the_tokens_of_all_documents(spark_as_if_large, n
 
 def test_other_columns_are_carried_along_and_earlier_places_replaced(spark):
     schema = "doc_id long, length int, offset string, number string"
-    pieces = with_clashing_columns(local_frame(spark, [(1, 4, "old", "x"), (2, 6, "old", "y")], schema))
-    packed = pack_pieces(pieces, 10)
-    assert sorted(rows_of(packed, "offset", "number", "row")) == [(0, "y", "mine"), (6, "x", "mine")]
+    pieces = local_frame(spark, [(1, 4, "old", "x"), (2, 6, "old", "y")], schema)
+    packed = rows_of(pack_pieces(with_clashing_columns(pieces), 10), "offset", "number", "row")
+    assert sorted(packed) == [(0, "y", "mine"), (6, "x", "mine")]
 
 
 def test_pieces_that_fit_no_sequence_are_refused(spark):

@@ -28,7 +28,8 @@ def table_rows(sql, folder):
 def test_a_query_matches_its_sql(spark, folder, name):
     found = getattr(queries, name)(spark, folder).toArrow()
     expected = run_sql(queries.sql_for(name), folder)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert sorted(map(repr, found.to_pylist())) == sorted(map(repr, expected.to_pylist()))
 
 
@@ -77,7 +78,8 @@ def test_base_licences_are_found_at_every_place(spark, folder):
             if " ".join(words[start : start + phrase.count(" ") + 1]) == phrase
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted({*places.values()}))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
     found = rows_of(queries.license_findings(spark, folder).drop("labels", "score"))
     assert in_any_order(found) == in_any_order(expected)
 

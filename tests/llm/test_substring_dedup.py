@@ -6,7 +6,14 @@ from reelmill.llm import substring_dedup
 from reelmill.llm.substring_dedup import remove_repeated_spans
 from reelmill.operators.sizes import local_frame
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, edited, in_any_order, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    documents,
+    edited,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def plain_results(texts, window):
