@@ -22,7 +22,7 @@ def tokenizer_file(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def sequences_needed(histogram, capacity, groups=512):
+def sequences_needed(histogram, capacity, groups=256):
     """The number of sequences in the plan, once that is known to hold each piece exactly once."""
     layouts, placed = plan_layouts(histogram, capacity, groups), Counter()
     for layout in layouts:
@@ -61,7 +61,7 @@ def test_a_trillion_pieces_pack_within_a_third_of_a_percent():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_all_documents(spark_as_if_large, name):
-    unusual = "It's ΟΔΟΣ é ́x\x1c\0 😀 <|endoftext|>!"
+    unusual = "It's ΟΔΟΣ\u00a0e\u0301 \u0301x\x1c\0 😀 <|endoftext|>!"
     odd = [None, "", " \n", unusual, "a " * 63, "a " * 64]
     texts = [*odd, prose(1, 20_000), *(prose(n, n % 17) for n in range(200)), "twice", "twice"]
     ids = [*range(len(texts) - 3), None, 7, 7]
