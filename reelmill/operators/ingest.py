@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.items import (
-    ITEM_KEY,
+    Items,
     as_channel_rows,
     as_video_rows,
     channel_items,
@@ -75,7 +75,7 @@ def judged_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def latest_videos(videos: DataFrame, channels: DataFrame, quota: int | None = None) -> DataFrame:
-    """The table row of each video, from its accepted item in the latest run that has one.
+    """The table row of each video, from its accepted item in the latest ``run_id`` that has one.
 
     That run is chosen from the ids alone, so titles and tags go through one shuffle, not three.
     """
@@ -84,13 +84,13 @@ def latest_videos(videos: DataFrame, channels: DataFrame, quota: int | None = No
         accepted = within_quota(accepted, quota)
     latest_runs = accepted.groupBy("video_id").agg(F.max("run_id").alias("run_id"))
     latest = first_seen(videos, "video_id").join(latest_runs.hint("merge"), RUN_VIDEO)
-    return as_video_rows(latest).drop(*ITEM_KEY)
+    return as_video_rows(latest).drop("seq", "item_pos")
 
 
 def latest_channels(channels: DataFrame) -> DataFrame:
-    """The table row of each channel, from its first item in the latest run that fetched it."""
+    """The table row of each channel, from its first item in the latest ``run_id`` with one."""
     latest = first_per_key(channels, ["channel_id"], [F.desc("run_id"), "seq", "item_pos"])
-    return as_channel_rows(latest).drop(*ITEM_KEY)
+    return as_channel_rows(latest).drop("seq", "item_pos")
 
 
 def quota_for(category_count: int, target: int = RUN_TARGET) -> int:
@@ -117,14 +117,15 @@ def category_quota(log: DataFrame, category_count: int, target: int = RUN_TARGET
     return kept.select("run_id", "video_id", "category", "seq", "accepted_before")
 
 
-def ingest_report(log: DataFrame) -> DataFrame:
+def ingest_report(log: DataFrame, items: Items | None = None) -> DataFrame:
     """Videos accepted and skipped and channels fetched per run and category.
 
-    Each run also has a total row, whose category is null.
+    Each run also has a total row, whose category is null. Passing the log's stored ``items`` saves
+    parsing it again.
     """
     outcome = F.when(F.col("has_channel"), "videos_accepted").otherwise("videos_skipped")
-    fetches = channel_items(log)
-    videos, channels = judged_videos(video_items(log), fetches), first_seen(fetches, "channel_id")
+    sightings, fetches = items or (video_items(log), channel_items(log))
+    videos, channels = judged_videos(sightings, fetches), first_seen(fetches, "channel_id")
     events = (
         videos.select("run_id", "category", outcome.alias("event"))
         .union(channels.select("run_id", "category", F.lit("channels_fetched")))

@@ -1,6 +1,7 @@
 """Flattening the response log into one row per search hit, video or channel."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ _REJECTIONS = {
 }
 
 
+class Items(NamedTuple):
+    """The valid video and channel items of some calls, with their raw details."""
+
+    videos: DataFrame
+    channels: DataFrame
+
+
 def items_of(
     log: DataFrame, endpoint: str, fields: Mapping[str, str], *, distinct_calls: bool = False
 ) -> DataFrame:
@@ -99,6 +107,11 @@ def channel_items(
     return items.where(is_filled(F.col("channel_id"))).drop("search_text")
 
 
+def detailed_items(log: DataFrame) -> Items:
+    """All that collecting needs of the log."""
+    return Items(video_items(log, details=True), channel_items(log, details=True))
+
+
 def as_video_rows(items: DataFrame) -> DataFrame:
     """Detailed video items as rows of the videos table, each behind its place in the log."""
     return with_video_features(items).selectExpr(*ITEM_KEY, *VIDEOS.names)

@@ -4,6 +4,8 @@ Channels are always written before videos, so that a stop between the two never
 video without its channel. Running a job again gives the same tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from reelmill.operators.ingest import (
     latest_passing_updates,
     latest_videos,
 )
-from reelmill.operators.items import channel_items, video_items
+from reelmill.operators.items import Items, channel_items, detailed_items
 from reelmill.operators.keyed import latest_updates
 from reelmill.plans.imports import load_backup
-from reelmill.session import run_together
+from reelmill.session import materialize, run_together
 from reelmill.sources.results import write_report
 from reelmill.sources.warehouse import Warehouse
 
@@ -27,15 +29,7 @@ def collect(log: DataFrame, warehouse: Warehouse, quota: int | None = None) -> N
 
     With a ``quota``, a run adds no further batch to a category that has that many videos.
     """
-    videos = warehouse.table("videos")
-
-    def stage_videos() -> DataFrame:
-        items = video_items(log, details=True)
-        return videos.stage(latest_videos(items, channel_items(log), quota))
-
-    steps = [lambda: collect_channels(log, warehouse), stage_videos]
-    _, staged = run_together(warehouse.spark, steps)
-    videos.merge(staged)
+    _apply(_parse_once(log), warehouse, quota)
 
 
 def collect_and_report(log: DataFrame, warehouse: Warehouse, quota: int | None = None) -> DataFrame:
@@ -43,11 +37,12 @@ def collect_and_report(log: DataFrame, warehouse: Warehouse, quota: int | None =
 
     The report is also kept in ``results/collection``.
     """
+    items, folder = _parse_once(log), warehouse.path("results", "collection")
     _, report = run_together(
         warehouse.spark,
         [
-            lambda: collect(log, warehouse, quota),
-            lambda: write_report(ingest_report(log), warehouse.path("results", "collection")),
+            lambda: _apply(items, warehouse, quota),
+            lambda: write_report(ingest_report(log, items), folder),
         ],
     )
     return report
@@ -95,3 +90,19 @@ def upsert_channels_and_videos(
     """Merge flat channel rows and then flat video rows, and return the report on the latter."""
     upsert_channels(channel_updates, warehouse)
     return upsert_videos(video_updates, warehouse)
+
+
+def _parse_once(log: DataFrame) -> Items:
+    """The log's items as flat tables, of which each later step reads only what it needs."""
+    steps = [partial(materialize, rows) for rows in detailed_items(log)]
+    return Items(*run_together(log.sparkSession, steps))
+
+
+def _apply(items: Items, warehouse: Warehouse, quota: int | None) -> None:
+    channels, videos = warehouse.table("channels"), warehouse.table("videos")
+    steps = [
+        lambda: channels.upsert(latest_channels(items.channels)),
+        lambda: videos.stage(latest_videos(*items, quota)),
+    ]
+    _, staged = run_together(warehouse.spark, steps)
+    videos.merge(staged)

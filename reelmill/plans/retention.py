@@ -3,18 +3,25 @@
 from reelmill.schemas import KEYS
 from reelmill.sources.folders import VersionedFolder, names_in
 from reelmill.sources.warehouse import Warehouse
-from reelmill.streaming.ingest import FIRST_BATCH
+from reelmill.streaming import ingest
+from reelmill.streaming.journal import Journal
+from reelmill.streaming.runner import finished_steps
 
 
 def expired_folders(warehouse: Warehouse, keep: int = 2) -> list[str]:
-    """The version folders that neither a stream nor the last ``keep`` states of anything need.
+    """The folders that neither a stream nor the last ``keep`` states of anything need.
 
     Keeping more than one state lets a reader finish that began before the latest write.
     """
     if keep < 1:
         raise ValueError("The current state must be kept.")
     spark = warehouse.spark
-    expired = [path for name in KEYS for path in warehouse.table(name).expired(keep, FIRST_BATCH)]
+    expired = finished_steps(warehouse) + Journal(warehouse).expired()
+    # An undone acceptance restores rows from the states in which the ingest stream took over.
+    takeovers = warehouse.table("videos").takeovers(ingest.STREAM)
+    for name in KEYS:
+        needed = takeovers if name in ("videos", "ingested_videos") else []
+        expired += warehouse.table(name).expired(keep, *needed)
     for kind in ("results", "exports"):
         for name in sorted(names_in(spark, warehouse.path(kind))):
             folder = VersionedFolder(spark, warehouse.path(kind, name))

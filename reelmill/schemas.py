@@ -163,6 +163,10 @@ LIVE_CHANNELS = record(**types_of(CHANNELS), last_update_id=LONG)
 LIVE_VIDEO_COUNTERS = record(video_id=TEXT, category=TEXT, view_count=LONG)
 LIVE_CATEGORY_TOTALS = record(category=TEXT, video_count=LONG, total_views=LONG, viral_videos=LONG)
 
+# For each row that the ingest stream wrote, the run that it came from and a hash of its values.
+INGESTED_CHANNELS = record(channel_id=TEXT, run_id=LONG, row_hash=LONG)
+INGESTED_VIDEOS = record(video_id=TEXT, run_id=LONG, row_hash=LONG)
+
 COLLECTION_PROGRESS = record(
     hour_start=TIME,
     category=TEXT,
@@ -190,6 +194,8 @@ SCHEMAS = {
     "category_summary": CATEGORY_SUMMARY,
     "timing_analysis": TIMING_ANALYSIS,
     "performance_tiers": PERFORMANCE_TIERS,
+    "ingested_channels": INGESTED_CHANNELS,
+    "ingested_videos": INGESTED_VIDEOS,
     "live_channels": LIVE_CHANNELS,
     "live_video_counters": LIVE_VIDEO_COUNTERS,
     "live_category_totals": LIVE_CATEGORY_TOTALS,
@@ -202,6 +208,8 @@ KEYS = {
     "channels": ("channel_id",),
     "videos": ("video_id",),
     "videos_cleaned": ("video_id",),
+    "ingested_channels": ("channel_id",),
+    "ingested_videos": ("video_id",),
     "live_channels": ("channel_id",),
     "live_video_counters": ("video_id",),
     "live_category_totals": ("category",),

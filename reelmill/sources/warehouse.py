@@ -2,13 +2,14 @@
 
 Plain Parquet has no ``MERGE``. An upsert is therefore an anti join and a union, written as a new
 snapshot. Small changes are stored by themselves, which leaves the join to readers until it pays
-to write a snapshot again. Large snapshots are bucketed by key, so that neither kind of join
-shuffles the table.
+to write a snapshot again; before that, many small change sets are merged into one. Large
+snapshots are bucketed by key, so that neither kind of join shuffles the table.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,14 @@ WITHDRAWN = "_withdrawn"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# A change set that stands for all those since the snapshot.
+_MERGED = "merged"
 # An upsert of less than this part of a table does not justify rewriting the table.
 _SMALL_SHARE = 0.02
+# Nor do change sets, however many, until together they are this part of it.
+_PILED_UP_SHARE = 0.25
+# Up to this many keys are looked up by value, which reads only the buckets that can hold them.
+_LISTED_KEYS = 1000
 
 
 class Warehouse:
@@ -73,10 +80,15 @@ class _State:
 
     @classmethod
     def after(cls, versions: list[Version]) -> "_State":
-        for place in reversed(range(len(versions))):
-            if versions[place].labels["kind"] == _SNAPSHOT:
-                return cls(versions[place], versions[place + 1 :])
-        return cls(None, versions)
+        snapshot, change_sets = None, []
+        for version in versions:
+            if version.labels["kind"] == _SNAPSHOT:
+                snapshot, change_sets = version, []
+            elif version.labels["kind"] == _MERGED:
+                change_sets = [version]
+            else:
+                change_sets.append(version)
+        return cls(snapshot, change_sets)
 
     @property
     def buckets(self) -> int | None:
@@ -106,7 +118,12 @@ class Table:
         Given a frame of ``keys``, only the rows of these keys are returned.
         """
         state = self._state(before_tag)
-        rows = self._only(keys, self._snapshot_rows(state))
+        rows = self._snapshot_rows(state)
+        if keys is not None and state.buckets and len(self.key) == 1:
+            listed = [value for (value,) in keys.select(*self.key).take(_LISTED_KEYS + 1)]
+            if len(listed) <= _LISTED_KEYS:
+                rows = rows.where(F.col(self.key[0]).isin(listed))
+        rows = self._only(keys, rows)
         if not state.change_sets:
             return rows
         changes = self._only(keys, self._net_changes(state))
@@ -147,21 +164,34 @@ class Table:
         else:
             self._rewrite(state, None, _standing(staged))
 
-    def add_changes(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
-        """Upsert by storing a change set, whatever its size, and return the stored changes."""
+    def add_changes(
+        self, changes: DataFrame, tag: str | None = None, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """Upsert by storing a change set, whatever its size, and return the stored changes.
+
+        The columns ``also`` are stored and returned with them, but are no part of the table.
+        """
         if WITHDRAWN not in changes.columns:
-            if not self._folder.versions() and not self._has_initial_rows():
+            if not also and not self._folder.versions() and not self._has_initial_rows():
                 self.replace(changes, tag)
                 return self.read()
             changes = _standing(changes)
         with self._folder.new_version(kind=_CHANGES, tag=tag) as path:
-            stored = store(conform(changes, self.name, WITHDRAWN), path)
+            stored = store(conform(changes, self.name, WITHDRAWN, *also), path)
 
         state = self._state()
-        if not state.snapshot or len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
+        if not state.snapshot:
             self._rewrite(state, tag)
+        elif len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
+            self._compact(state, tag)
         return stored.drop(WITHDRAWN)
 
+    def takeovers(self, stream: str) -> list[str]:
+        """The tags of the stream's first write and of each that followed another writer's."""
+        tags = [version.labels.get("tag", "") for version in self._folder.versions()]
+        own = [tag if tag.startswith(f"{stream}-") else None for tag in tags]
+        return [tag for before, tag in pairwise([None, *own]) if tag and not before]
+
     def expired(self, keep: int, *tags: str) -> list[str]:
         """The folders that are part of none of the last ``keep`` states.
 
@@ -210,6 +240,14 @@ class Table:
         merged = upsert(_standing(rows), changes, self.key, buckets)
         return merged.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
 
+    def _compact(self, state: _State, tag: str | None) -> None:
+        changes = self._net_changes(state)
+        if input_bytes(changes) >= input_bytes(self._snapshot_rows(state)) * _PILED_UP_SHARE:
+            self._rewrite(state, tag)
+        else:
+            with self._folder.new_version(kind=_MERGED, tag=tag) as path:
+                conform(changes, self.name, WITHDRAWN).write.parquet(path)
+
     def _rewrite(self, state: _State, tag: str | None, *newer: DataFrame) -> None:
         rows, changes = self._snapshot_rows(state), self._net_changes(state, *newer)
         buckets = bucket_count(max(rows, changes, key=input_bytes), state.buckets)

@@ -1,129 +1,153 @@
 """The collection job as a stream: the same tables as one batch over everything landed so far.
 
 A late row can change what earlier rows mean. A late channel fetch admits videos that were
-waiting for it, and a late first sighting can undo a video's acceptance, so that an earlier run
-or the originally stored row counts again. The stream therefore keeps a journal of the calls it
-has seen, and consults as little of it as it can:
+waiting for it, and a late first sighting can undo a video's acceptance. The stream therefore keeps
+a journal of the items it has seen, and a ledger of which run each row it wrote came from:
 
-* A batch of runs that are newer than all before needs none of it.
-* Any other batch decides anew the channels and videos that it touches, from its own oldest run on.
-* Older runs are read only for videos whose acceptance may have been undone.
+* A batch of runs that are newer than all before consults neither.
+* Any other batch decides anew what it touches within its own runs, and writes the rows that are
+  newer than the ledger's.
+* Other runs are read only for videos whose acceptance was undone.
+
+The stream takes back only rows that it wrote itself and that nothing has replaced since.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.ingest import RUN_CHANNEL, RUN_VIDEO, latest_channels, latest_videos
-from reelmill.operators.items import ITEM_KEY, channel_items, video_items
-from reelmill.operators.joins import join_summary
+from reelmill.operators.items import ITEM_KEY, Items
+from reelmill.operators.joins import join_skewed
 from reelmill.operators.keyed import first_per_key
-from reelmill.schemas import CHANNEL_ENDPOINT, RESPONSE_LOG, VIDEO_ENDPOINT
-from reelmill.session import materialize, run_together, store
-from reelmill.sources.folders import VersionedFolder
-from reelmill.sources.warehouse import WITHDRAWN, Table, Warehouse
-from reelmill.streaming.runner import batch_tag, start_stream
+from reelmill.schemas import CHANNEL_ENDPOINT, VIDEO_ENDPOINT
+from reelmill.session import run_together
+from reelmill.sources.tables import conform
+from reelmill.sources.warehouse import WITHDRAWN, Warehouse
+from reelmill.streaming.journal import Journal
+from reelmill.streaming.runner import keep_step, start_stream
 
-_STREAM = "ingest"
-# The videos table as it was before this batch holds the rows that an undone acceptance restores.
-FIRST_BATCH = batch_tag(_STREAM, 0)
+STREAM = "ingest"
 
 
 def incremental_ingest(
     log: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``channels`` and ``videos`` current as API responses land."""
-    channels, videos = warehouse.table("channels"), warehouse.table("videos")
+    channels, videos = _Ingested(warehouse, "channels"), _Ingested(warehouse, "videos")
     journal = Journal(warehouse)
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         # The rules ignore repeated calls, so a replayed batch can simply be journaled again.
-        (calls, first_run), *_ = run_together(
-            warehouse.spark, [lambda: journal.add(batch), channels.ensure, videos.ensure]
-        )
-        if first_run is None or journal.count_batches(first_run) == 1:
-            fetches = channel_items(calls, details=True)
-            changes = latest_videos(video_items(calls, details=True), fetches)
+        first_steps = [lambda: journal.add(batch), channels.table.ensure, videos.table.ensure]
+        (new, is_newest), *_ = run_together(warehouse.spark, first_steps)
+        if is_newest:
+            channels.write(latest_channels(new.channels), tag)
+            videos.write(latest_videos(*new), tag)
         else:
-            recent = journal.read(first_run)
-            fetched = channel_items(calls).select("channel_id")
-            fetches = _matching(channel_items(recent, details=True), fetched)
-            changes = _revised_videos(calls, recent, journal, videos)
-        channels.add_changes(latest_channels(fetches), tag)
-        videos.add_changes(changes, tag)
+            revise(new, tag)
+
+    def revise(new: Items, tag: str) -> None:
+        keep, runs = partial(keep_step, warehouse, tag), journal.same_runs(new)
+        fetches = new.channels.select(*RUN_CHANNEL)
+        fetched = keep(latest_channels(_matching(runs.channels, fetches)))
+        channels.write(channels.newer(fetched, channels.entries(fetched, tag)), tag)
+
+        waiting = _matching(runs.videos, fetches).select(*RUN_VIDEO)
+        items = keep(_matching(runs.videos, waiting.union(new.videos.select(*RUN_VIDEO))))
+        accepted = keep(latest_videos(items, runs.channels))
+        entries = keep(videos.entries(items, tag))
+        undone = keep(_undone(entries, items, accepted))
+        if undone.isEmpty():
+            videos.write(videos.newer(accepted, entries), tag)
+            return
+        history = journal.all_runs(new)
+        sightings = _matching(history.videos, undone.select("video_id"))
+        runners_up = keep(latest_videos(keep(sightings), history.channels))
+        videos.write(videos.newer(accepted, entries), tag)
+        videos.take_back(undone, runners_up, tag)
 
     details = log.where(F.col("endpoint").isin(VIDEO_ENDPOINT, CHANNEL_ENDPOINT))
-    return start_stream(details, warehouse, _STREAM, apply_batch, every)
-
-
-class Journal:
-    """The calls of all batches so far. Each batch is labelled with its newest run."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._folder = VersionedFolder(self._spark, warehouse.path("journal"))
-
-    def add(self, calls: DataFrame) -> tuple[DataFrame, int | None]:
-        """Store a batch, and return its stored calls and its oldest run, if it has any."""
-        path = self._folder.next_path()
-        stored = store(calls, path)
-        first_run, last_run = stored.agg(F.min("run_id"), F.max("run_id")).first()
-        if last_run is not None:
-            self._folder.commit(path, last_run=last_run)
-        return stored, first_run
-
-    def count_batches(self, first_run: int) -> int:
-        """The number of batches that hold calls of this run or a newer one."""
-        return len(self._paths(first_run))
-
-    def read(self, first_run: int | None = None) -> DataFrame:
-        """The calls of this run and all newer ones, or of all runs."""
-        calls = self._spark.read.schema(RESPONSE_LOG).parquet(*self._paths(first_run))
-        return calls if first_run is None else calls.where(F.col("run_id") >= first_run)
-
-    def _paths(self, first_run: int | None) -> list[str]:
-        return [
-            batch.path
-            for batch in self._folder.versions()
-            if first_run is None or int(batch.labels["last_run"]) >= first_run
+    return start_stream(details, warehouse, STREAM, apply_batch, every)
+
+
+class _Ingested:
+    """A table, and its ledger of the winning ``run_id`` and its ``row_hash`` for each key.
+
+    Both are read as they were before the batch, so a replay decides the same again.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.table, self._ledger = warehouse.table(name), warehouse.table(f"ingested_{name}")
+        self._key = list(self.table.key)
+
+    def entries(self, keys: DataFrame, tag: str) -> DataFrame:
+        """The ledger's entries for some keys."""
+        return self._ledger.read(before_tag=tag, keys=keys.select(self._key).distinct())
+
+    def newer(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
+        """The rows that come from a later run than their entry's, or change that run's row."""
+        run, known_run = F.col("run_id"), F.col("known_run")
+        is_revised = (run == known_run) & (self._row_hash() != F.col("row_hash"))
+        return (
+            conform(rows, self.table.name, "run_id")
+            .join(entries.withColumnRenamed("run_id", "known_run"), self._key, "left")
+            .where(known_run.isNull() | (run > known_run) | is_revised)
+        )
+
+    def write(self, rows: DataFrame, tag: str) -> None:
+        """Upsert rows that have their ``run_id``, and enter them in the ledger."""
+        stored = self.table.add_changes(rows, tag, also=["run_id"])
+        self._ledger.add_changes(stored.withColumn("row_hash", self._row_hash()), tag)
+
+    def take_back(self, undone: DataFrame, runners_up: DataFrame, tag: str) -> None:
+        """Replace ``undone`` entries by their runners-up, and restore what their rows replaced."""
+        runners_up = conform(runners_up, self.table.name, "run_id")
+        gone = undone.select(*self._key, F.lit(True).alias(WITHDRAWN))
+        # A row from elsewhere outranks the run that it replaced, and yields to later runs.
+        restored = self._best(self._rows_from_elsewhere(undone), runners_up, gone)
+        current = self.table.read(before_tag=tag, keys=undone)
+        untouched = current.select(*self._key, self._row_hash().alias("row_hash")).join(
+            undone, [*self._key, "row_hash"], "left_semi"
+        )
+        self.table.add_changes(restored.join(untouched, self._key, "left_semi"), tag)
+        entries = self._best(runners_up.withColumn("row_hash", self._row_hash()), gone)
+        self._ledger.add_changes(entries, tag)
+
+    def _rows_from_elsewhere(self, keys: DataFrame) -> DataFrame:
+        """Each key's last row that another job wrote, with the ``run_id`` that it replaced."""
+        found = [
+            self.table.read(before_tag=tag, keys=keys)
+            .join(self.entries(keys, tag), self._key, "left")
+            .where(~self._row_hash().eqNullSafe(F.col("row_hash")))
+            .withColumn("turn", F.lit(turn))
+            for turn, tag in enumerate(self.table.takeovers(STREAM))
         ]
+        return first_per_key(reduce(DataFrame.union, found), self._key, [F.desc("turn")])
 
+    def _best(self, *in_order_of_choice: DataFrame) -> DataFrame:
+        choices = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (rows.withColumn("choice", F.lit(i)) for i, rows in enumerate(in_order_of_choice)),
+        )
+        order = [F.desc_nulls_last("run_id"), "choice"]
+        return first_per_key(choices, self._key, order).fillna({WITHDRAWN: False})
 
-def _revised_videos(
-    calls: DataFrame, recent: DataFrame, journal: Journal, videos: Table
-) -> DataFrame:
-    """The changes to the videos that the new ``calls`` name, or whose channel they fetch."""
-    sightings = video_items(recent, details=True)
-    waiting = _matching(sightings, channel_items(calls).select(*RUN_CHANNEL))
-    touched = waiting.select("video_id").union(video_items(calls).select("video_id"))
-    items = materialize(_matching(sightings, touched))
-    accepted = latest_videos(items, channel_items(recent))
-
-    # A new first sighting undoes an acceptance only if it names another channel.
-    disputed = materialize(
-        items.groupBy(RUN_VIDEO)
-        .agg((F.min("channel_id") != F.max("channel_id")).alias("channels_differ"))
-        .where("channels_differ")
-        .select("video_id")
-    )
-    if disputed.isEmpty():
-        return accepted
-    history = journal.read()
-    all_sightings = _matching(video_items(history, details=True), disputed)
-    in_order_of_choice = [
-        accepted,
-        latest_videos(all_sightings, channel_items(history)),
-        videos.read(before_tag=FIRST_BATCH, keys=disputed),
-        disputed.withColumn(WITHDRAWN, F.lit(True)),
-    ]
-    choices = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        (rows.withColumn("choice", F.lit(i)) for i, rows in enumerate(in_order_of_choice)),
+    def _row_hash(self) -> Column:
+        return F.xxhash64(*self.table.schema.names)
+
+
+def _undone(entries: DataFrame, items: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The entries whose run was decided anew and no longer accepts the video, nor does a later."""
+    latest = accepted.select("video_id", F.col("run_id").alias("accepted_run"))
+    return (
+        entries.join(items.select(*RUN_VIDEO).distinct(), RUN_VIDEO)
+        .join(latest, "video_id", "left")
+        .where("accepted_run IS NULL OR accepted_run < run_id")
     )
-    return first_per_key(choices, ["video_id"], ["choice"]).fillna({WITHDRAWN: False})
 
 
 def _matching(items: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_summary(items, keys.distinct(), keys.columns, "left_semi", spread_by=ITEM_KEY)
+    return join_skewed(items, keys.distinct(), keys.columns, "left_semi", spread_by=ITEM_KEY)

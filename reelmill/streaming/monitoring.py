@@ -8,9 +8,8 @@ from reelmill.functions.lists import list_length
 from reelmill.functions.times import hour_start
 from reelmill.operators.items import search_items
 from reelmill.schemas import CALL_KEY, CHANNEL_ENDPOINT, SEARCH_ENDPOINT, VIDEO_ENDPOINT
-from reelmill.session import materialize
 from reelmill.sources.warehouse import Warehouse
-from reelmill.streaming.runner import start_stream, totals_after
+from reelmill.streaming.runner import keep_step, start_stream, totals_after
 
 
 def follow_progress(
@@ -71,13 +70,11 @@ def discover_videos(
             "last_run_id",
         )
     )
-    table = warehouse.table("discovered_videos")
-    stored = warehouse.read("videos").select("video_id")
+    table, videos = warehouse.table("discovered_videos"), warehouse.table("videos")
 
     def apply_batch(changed: DataFrame, tag: str) -> None:
-        # Looking up the hits lets Spark broadcast a few of them and leave the table unshuffled.
-        hits = materialize(changed)
-        known = stored.join(hits, "video_id", "left_semi")
+        hits = keep_step(warehouse, tag, changed)
+        known = videos.read(keys=hits).select("video_id")
         table.add_changes(hits.join(known, "video_id", "left_anti"), tag)
 
     return start_stream(found, warehouse, table.name, apply_batch, every)

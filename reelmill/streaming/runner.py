@@ -1,13 +1,27 @@
 """Starting a stream whose batches are applied to warehouse tables."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.session import store
+from reelmill.sources.folders import names_in
 from reelmill.sources.warehouse import Table, Warehouse
 
+# The streams accept rows however late they are, so their state must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def batch_tag(stream: str, batch_id: int) -> str:
     """The tag of a batch's writes, which is the same when the batch is replayed."""
@@ -24,16 +38,36 @@ def start_stream(
     """Call ``apply_batch`` with the new or changed rows of each batch and with the batch's tag.
 
     With an interval such as ``"5 minutes"`` the stream keeps running. Without one it works
-    through what has landed and then ends.
+    through what has landed and then ends. Its state is in RocksDB unless the session chose a store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_tag(name, batch_id)))
-        .option("checkpointLocation", warehouse.path("progress", name))
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(rows.sparkSession):
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_tag(name, batch_id)))
+            .option("checkpointLocation", warehouse.path("progress", name))
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def keep_step(warehouse: Warehouse, tag: str, rows: DataFrame) -> DataFrame:
+    """Store an intermediate result of a batch, where ``finished_steps`` will find it."""
+    return store(rows, warehouse.path("steps", tag, uuid.uuid4().hex))
+
+
+def finished_steps(warehouse: Warehouse) -> list[str]:
+    """The folders of intermediate results of the batches that their stream has recorded as done."""
+    spark, last_done = warehouse.spark, {}
+    for stream in names_in(spark, warehouse.path("progress")):
+        commits = names_in(spark, warehouse.path("progress", stream, "commits"))
+        last_done[stream] = max(map(int, filter(str.isdigit, commits)), default=-1)
+    batches = (tag.rpartition("-") for tag in sorted(names_in(spark, warehouse.path("steps"))))
+    return [
+        warehouse.path("steps", batch_tag(stream, int(number)))
+        for stream, _, number in batches
+        if int(number) <= last_done.get(stream, -1)
+    ]
 
 
 def totals_after(table: Table, additions: DataFrame, tag: str) -> DataFrame:
@@ -48,3 +82,17 @@ def sum_per_key(table: Table, parts: DataFrame) -> DataFrame:
     """Rows for a table of totals, from ``parts`` of these totals."""
     sums = [F.sum(name).alias(name) for name in parts.columns if name not in table.key]
     return parts.groupBy(*table.key).agg(*sums)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies its session's settings as it starts, so these can then be put back."""
+    with _starting:
+        unchosen = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)

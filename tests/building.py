@@ -45,7 +45,7 @@ def land(folder, name, rows):
 def spoil(folders):
     """Deliberately corrupt the folders with made-up content, so that reading one fails the test."""
     for folder in folders:
-        for file in Path(folder).glob("*.parquet"):
+        for file in Path(folder).rglob("*.parquet"):
             file.write_text("not Parquet")
 
 

@@ -23,7 +23,7 @@ from reelmill.sources.databases import read_database_table
 from reelmill.sources.results import read_result, row_counts, write_results
 from reelmill.sources.tables import read_table
 from reelmill.sources.warehouse import WITHDRAWN
-from tests.building import COLLECTED, channel, fact, frame, write_tables
+from tests.building import COLLECTED, channel, fact, frame, video, write_tables
 from tests.comparing import assert_same_rows, rows_of, sample_folder, session_settings, values_of
 
 
@@ -212,6 +212,19 @@ def test_small_changes_pile_up_before_the_table_is_rewritten(spark, warehouse):
     assert names_in(table.read(before_tag="two", keys=named(spark, a="", z=""))) == dict(a="1")
 
 
+def test_forty_tiny_batches_do_not_rewrite_a_large_snapshot(spark, warehouse):
+    table, stored = warehouse.table("videos"), read_table(spark, sample_folder("sf0.1"), "videos")
+    table.ensure(stored)
+    table.add_changes(stored.limit(1).withColumn(WITHDRAWN, F.lit(True)))
+    for number in range(40):
+        table.add_changes(frame(spark, "videos", [video(f"v{number % 35}", title=f"#{number}")]))
+    commits = Path(warehouse.path("tables", "videos", "_commits"))
+    assert [len(list(commits.glob(f"v*{kind}*"))) for kind in ("snapshot", "merged")] == [1, 1]
+    added = table.read().where("video_id RLIKE '^v[0-9]+$'")
+    assert set(values_of(added, "title")) == {f"#{number}" for number in range(5, 40)}
+    assert table.read().count() == stored.count() - 1 + 35
+
+
 def test_tables_can_be_queried_with_sql(spark, warehouse):
     warehouse.table("channels").upsert(named(spark, a="x"))
     warehouse.register_views()

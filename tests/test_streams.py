@@ -4,11 +4,35 @@ from pathlib import Path
 
 import pytest
 
+from reelmill.plans.collection import upsert_videos
+from reelmill.plans.retention import expired_folders
+from reelmill.session import MAX_CHANGE_SETS
 from reelmill.sources.tables import stream_table
 from reelmill.streaming.ingest import incremental_ingest
+from reelmill.streaming.journal import Journal
 from reelmill.streaming.updates import follow_category_totals, follow_channels
-from tests.building import call, channel, channel_item, land, spoil, video, video_item, write_tables
-from tests.comparing import rows_of
+from tests.building import (
+    call,
+    channel,
+    channel_item,
+    frame,
+    land,
+    spoil,
+    video,
+    video_item,
+    write_tables,
+)
+from tests.comparing import rows_of, session_settings, values_of
+
+
+def whole_run(run_id, *video_ids):
+    items = [video_item(video_id, title=f"run {run_id}") for video_id in video_ids]
+    return call(run_id, 5, "videos", *items), call(run_id, 6, "channels", channel_item())
+
+
+def upsert(warehouse, *video_ids):
+    rows = [video(name, title="upserted", update_id=i) for i, name in enumerate(video_ids)]
+    upsert_videos(frame(warehouse.spark, "video_updates", rows), warehouse)
 
 
 @pytest.fixture
@@ -47,16 +71,60 @@ def test_a_late_first_sighting_undoes_an_acceptance(titles_after, inputs):
 
 
 def test_runs_older_than_a_batch_are_not_read_again(titles_after, warehouse):
-    def whole_run(run_id, video_id):
-        videos = call(run_id, 1, "videos", video_item(video_id))
-        return videos, call(run_id, 2, "channels", channel_item())
-
     titles_after(*whole_run(1, "v1"))
     spoil(Path(warehouse.path("journal")).glob("v*"))
     titles_after(*whole_run(2, "v2"))
     assert set(titles_after(call(2, 3, "videos", video_item("v3")))) == {"v1", "v2", "v3"}
 
 
+def test_a_late_row_reads_only_its_own_run_and_its_steps_expire(titles_after, warehouse):
+    titles_after(*whole_run(1, "v1"))
+    titles_after(*whole_run(2, "v2"))
+    spoil([warehouse.path("journal", "v000002")])
+    late = call(1, 7, "videos", video_item("v2", title="late"), video_item("v3", title="late"))
+    assert titles_after(late) == dict(v1="run 1", v2="run 2", v3="late")
+    assert warehouse.path("steps", "ingest-2") in expired_folders(warehouse)
+
+
+def test_rows_that_the_stream_did_not_write_are_never_taken_back(titles_after, warehouse, inputs):
+    write_tables(inputs, videos=[video("old", title="original")])
+    first_batch = whole_run(1, "accepted", "repeated")
+    titles_after(*first_batch)
+    upsert(warehouse, "new", "old", "accepted", "repeated")
+    unfetched = [video_item(name, c) for name in ("new", "old", "accepted") for c in ("c2", "c3")]
+    titles = titles_after(call(1, 1, "videos", *unfetched), *first_batch)
+    assert titles == dict.fromkeys(["new", "old", "accepted", "repeated"], "upserted")
+
+
+def test_an_undone_acceptance_restores_the_row_that_it_replaced(titles_after, warehouse):
+    titles_after(*whole_run(1, "run then upsert"))
+    upsert(warehouse, "upsert", "run then upsert", "upsert then run")
+    ids = ("upsert", "run then upsert", "upsert then run")
+    titles = titles_after(*whole_run(2, "upsert then run"), *whole_run(3, *ids))
+    assert titles == dict.fromkeys(ids, "run 3")
+    titles = titles_after(call(3, 1, "videos", *(video_item(name, "c2") for name in ids)))
+    assert titles == dict(zip(ids, ["upserted", "upserted", "run 2"]))
+
+
+def test_the_journal_merges_its_parts_and_loses_no_item(spark, warehouse):
+    journal = Journal(warehouse)
+    with session_settings(spark, {MAX_CHANGE_SETS: 2}):
+        for run_id in range(5):
+            batch, _ = journal.add(frame(spark, "response_log", whole_run(run_id, "v1")))
+    spoil(journal.expired())
+    items = journal.all_runs(batch).videos
+    assert sorted(values_of(items, "run_id")) == [0, 1, 2, 3, 4]
+    assert len({Path(file).parent for file in items.inputFiles()}) == 2
+
+
+def test_state_is_in_rocksdb_without_a_change_to_the_session(spark, warehouse, inputs):
+    land(inputs, "channel_updates", [channel(update_id=1)])
+    stream = follow_channels(stream_table(spark, str(inputs), "channel_updates"), warehouse)
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_video_that_moves_empties_its_old_category(spark, warehouse, inputs):
     write_tables(inputs, videos=[video(category="TECH", view_count=2_000_000)])
     land(inputs, "video_updates", [video(category="Gaming", view_count=None, update_id=1)])
