@@ -79,7 +79,8 @@ def _as_double(digits: list[Column]) -> Column:
     def carried(done: Column, digit: Column) -> Column:
         due = digit + done["carry"]
         rest = F.pmod(due, F.lit(_BASE))
-        return state((due - rest) / _BASE, done["value"] + rest * done["unit"], done["unit"] * _BASE)
+        value = done["value"] + rest * done["unit"]
+        return state((due - rest) / _BASE, value, done["unit"] * _BASE)
 
     return F.aggregate(
         F.array(*digits),

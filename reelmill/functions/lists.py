@@ -23,14 +23,14 @@ def list_sum(values: Column, measure: Callable[[Column], Column]) -> Column:
     return F.coalesce(total, zero)
 
 
-def count_at_most(counts: Column, limit: Column) -> Column:
-    """How many of a list of whole numbers are at most ``limit``.
+def counts_at_most(counts: Column, limits: Column) -> Column:
+    """For each of the ascending ``limits``, how many of a list of whole numbers are at most that.
 
-    That is where a value just above the limit sorts in. ``filter`` would end code generation.
+    That is where a value just above the limit sorts in, so one sort serves all the limits.
     """
-    above = limit + 0.5
-    with_above = F.sort_array(F.array_append(counts.cast("array<double>"), above))
-    return F.array_position(with_above, above).cast("int") - 1
+    merged = F.sort_array(F.concat(counts, F.transform(limits, lambda limit: limit + 0.5)))
+    places = F.transform(merged, lambda value, place: F.when(value % 1 != 0, place))
+    return F.transform(F.array_compact(places), lambda place, limits_before: place - limits_before)
 
 
 def kept_tags(tags: Column) -> Column:

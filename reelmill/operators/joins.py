@@ -52,18 +52,19 @@ def join_skewed(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
+    matches: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that gives no task all the rows of a hot key.
 
     A small ``lookup`` is broadcast, if it is also within the session's own threshold. Otherwise
     the rows of each hot key are dealt out by a hash of ``spread_by``, so that a retried task deals
     them the same way, and only the ``lookup`` rows of these keys are repeated. Which keys count as
-    hot affects speed alone.
+    hot affects speed alone. If a row can meet many others, the column ``matches`` says how many.
     """
     conf = rows.sparkSession._jsparkSession.sessionState().conf()
     if is_small(lookup) and input_bytes(lookup) <= conf.autoBroadcastJoinThreshold():
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    loads = _hot_key_loads(rows, keys, spread_by, conf.defaultNumShufflePartitions())
+    loads = _hot_key_loads(rows, keys, spread_by, conf.defaultNumShufflePartitions(), matches)
     if not loads:
         return _join(rows, lookup, keys, how, nulls_match)
     _log.info("Salting %d hot values of %s", len(loads), ", ".join(keys))
@@ -74,16 +75,16 @@ def join_skewed(
 
 
 def _hot_key_loads(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], tasks: int
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], tasks: int, matches: str | None
 ) -> dict[int, float]:
     """By the hash of each hot key, about how many average tasks its rows would fill."""
     fraction = max(_SAMPLE_BYTES_PER_TASK * tasks / (input_bytes(rows) + 1), _MIN_SAMPLE_FRACTION)
     # Unlike ``sample``, a filter on a hash moves below explodes and windows, towards the scan.
     sample = rows.where(F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64)
     sizes = (
-        sample.select(F.xxhash64(*keys).alias("key_hash"))
+        sample.withColumn("key_hash", F.xxhash64(*keys))
         .rollup("key_hash")
-        .count()
+        .agg(F.sum(matches or F.lit(1)).alias("count"))
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
     )
     # The total comes first, under a null hash. No more keys than these can be hot.

@@ -58,14 +58,15 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int, rank: st
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def smallest_digests(rows: DataFrame, key: str, n: int) -> DataFrame:
+def smallest_digests(rows: DataFrame, key: str, n: int, count: int | None = None) -> DataFrame:
     """The ``n`` rows whose keys have the smallest MD5 digests, which is a repeatable sample.
 
     A plain limit has every task send ``n`` rows to one place. Digests are spread evenly, so a
-    large table is first cut down to the range of digests that should hold twice as many.
+    large table is first cut down to the range of digests that should hold twice as many. Passing
+    about its ``count`` of rows saves a scan.
     """
     digest = F.md5(key)
-    if not is_small(rows) and (count := rows.count()) > (wanted := 2 * n + 100):
+    if not is_small(rows) and (count := count or rows.count()) > (wanted := 2 * n + 100):
         lowest = materialize(rows.where(digest < f"{16**32 * wanted // count:032x}"))
         if lowest.count() >= n:
             rows = lowest

@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.lists import count_at_most, distinct_tags
+from reelmill.functions.lists import counts_at_most, distinct_tags
 from reelmill.functions.numbers import whole_quotient
 from reelmill.operators.joins import join_skewed
 from reelmill.session import materialize
@@ -114,8 +114,12 @@ def _shared_in_prefixes(uses: DataFrame, similarity: Fraction) -> DataFrame:
     )
     a, b = F.col("a"), F.col("b")
     # Members are sorted by frequency, so a tag's possible partners directly follow it.
-    most_videos = whole_quotient(a["video_count"] * similarity.denominator, similarity.numerator)
-    partners = count_at_most(F.col("members.video_count"), most_videos) - F.col("position") - 1
+    counts = F.col("members.video_count")
+    most_videos = F.transform(
+        counts, lambda count: whole_quotient(count * similarity.denominator, similarity.numerator)
+    )
+    lists = lists.withColumn("partners_end", counts_at_most(counts, most_videos))
+    partners = F.col("partners_end")[F.col("position")] - F.col("position") - 1
     comparable = F.slice("members", F.col("position") + 2, partners)
     first_to_skip = F.least(
         a["as_rarer"].withField("skipper", a["tag"]),
@@ -140,10 +144,16 @@ def _with_skipped_videos(pairs: DataFrame, uses: DataFrame) -> DataFrame:
     """The pairs that share skipped videos too, with those added to ``shared``."""
     long_uses = uses.where(F.col("list_size") > SHORT_LIST)
     other = F.when(F.col("skipper") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    skippers = long_uses.withColumnRenamed("tag", "skipper")
+    skippers = join_skewed(
+        long_uses.withColumnRenamed("tag", "skipper"),
+        pairs.groupBy("skipper").agg(F.count("*").alias("partners")),
+        ["skipper"],
+        spread_by=["list_id"],
+    )
+    partners = pairs.withColumn("tag", other)
     # Spark takes an exploded list for one row, and without the hint might broadcast the uses.
     return (
-        join_skewed(skippers, pairs.withColumn("tag", other), ["skipper"], spread_by=["list_id"])
+        join_skewed(skippers, partners, ["skipper"], spread_by=["list_id"], matches="partners")
         .where(F.col("list_size") > F.col("cutoff"))
         .join(long_uses.hint("merge"), ["list_id", "tag"], "left_semi")
         .groupBy("a", "b", "a_videos", "b_videos")

@@ -25,6 +25,7 @@ RATED_VIDEOS = "n_engagement"
 # Reports tell channels apart by id and name, since old rows can keep an earlier name.
 CHANNEL = ("channel_id", "channel_name")
 SLOT = ("upload_day", "upload_hour")
+SLICE = ("category", "performance_tier", "duration_category", *SLOT)
 
 # Views are summed in two parts, which is as exact as a decimal up to 2^83 and several times faster.
 _LOW_BITS = 20
@@ -54,25 +55,46 @@ def totals_by_sets(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
     return rows.groupingSets([list(keys) for keys in key_sets], *keys).agg(*flags, *_measures(rows))
 
 
-def totals_by_scope(rows: DataFrame, *keys: str) -> DataFrame:
-    """Totals per ``keys`` within each category and, under a null category, over all rows."""
-    return totals(in_each_scope(totals(rows, "category", *keys)), "category", *keys)
+def totals_by_scope(rows: DataFrame, *keys: str, scope: Sequence[str] = ("category",)) -> DataFrame:
+    """Totals per ``keys`` within each known ``scope`` and, under nulls there, over all rows."""
+    return totals(in_each_scope(totals(rows, *scope, *keys), scope), *scope, *keys)
 
 
 def slice_totals(fact: DataFrame) -> DataFrame:
     """Stored totals by category, tier, duration class and upload slot, for reports to share."""
-    return materialize(totals(fact, "category", "performance_tier", "duration_category", *SLOT))
+    return materialize(totals(fact, *SLICE))
 
 
-def channel_totals(fact: DataFrame) -> DataFrame:
-    """Stored totals by category and channel, for channel rankings to share."""
-    return materialize(totals(fact, "category", *CHANNEL))
+def shared_totals(fact: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """Stored totals at each of several different grains, from a single scan."""
+    every_grain = totals_by_sets(fact, *key_sets)
+    flags = [name for name in every_grain.columns if name.startswith("by_")]
+    # Sorted by grain, a coarse one is read without the row groups of a fine one.
+    stored = materialize(every_grain.sortWithinPartitions(*flags))
 
+    def grain(keys: Sequence[str]) -> DataFrame:
+        chosen = " AND ".join(f"{flag} = {flag.removeprefix('by_') in keys}" for flag in flags)
+        return stored.where(chosen).select(*keys, *_FACT_MEASURES)
 
-def in_each_scope(rows: DataFrame) -> DataFrame:
-    """Each row once under the null category, which means all rows, and once under its own."""
-    scopes = F.array_distinct(F.array(F.lit(None), "category"))
-    return rows.withColumn("category", F.explode(scopes))
+    return [grain(keys) for keys in key_sets]
+
+
+def channel_totals(fact: DataFrame, beside: str = "category") -> DataFrame:
+    """Stored totals by channel and one more column, for channel rankings to share."""
+    return materialize(totals(fact, beside, *CHANNEL))
+
+
+def in_each_scope(rows: DataFrame, scope: Sequence[str] = ("category",)) -> DataFrame:
+    """Each row once under a null scope, which means all rows, and once under its own if known."""
+    is_known = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in scope) or "false")
+    turns = F.when(is_known, F.lit([False, True])).otherwise(F.lit([False]))
+    blanked = {name: F.when(F.col("is_own"), F.col(name)) for name in scope}
+    return rows.withColumn("is_own", F.explode(turns)).withColumns(blanked).drop("is_own")
+
+
+def videos_per_row(rows: DataFrame) -> Column:
+    """How many videos each of some fact rows or totals stands for."""
+    return (F.col(VIDEOS) if VIDEOS in rows.columns else F.lit(1)).alias(VIDEOS)
 
 
 def views(kind: str = "decimal(28,0)") -> Column:

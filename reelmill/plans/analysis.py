@@ -4,12 +4,13 @@ The table is not cached: rereading a few Parquet columns is cheaper than holding
 reports that only need totals share them, and so share a scan.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from reelmill.operators import totals as T
 from reelmill.operators.sizes import local_frame
-from reelmill.operators.totals import channel_totals, slice_totals
 from reelmill.reports import (
     categories,
     channels,
@@ -26,10 +27,15 @@ from reelmill.reports.videos import VideoFilter
 from reelmill.session import run_together
 from reelmill.sources.results import keep_all, new_results, row_counts, write_results
 
+_RATE = ("category", "engagement_rate")
+
 
 def run_standard_reports(fact: DataFrame, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Store the twenty standard reports, and return each one's number, name and row count."""
-    slices, by_channel = _shared_totals(fact)
+    as_of = as_of or datetime.now(timezone.utc)
+    by_channel, slices, by_rate, by_day, by_title = _shared_totals(
+        timing.with_coarse_time(fact, as_of), _RATE, ("category", "published_at"), ("title_length",)
+    )
     reports = {
         "top_videos_per_category": lambda: videos.top_videos_per_category(fact),
         "category_averages": lambda: categories.category_averages(slices),
@@ -37,17 +43,17 @@ def run_standard_reports(fact: DataFrame, folder: str, as_of: datetime | None =
         "engagement_by_day": lambda: timing.engagement_by_day(slices),
         "tier_crosstab": lambda: categories.tier_crosstab(slices),
         "top_channels_by_engagement": lambda: channels.top_channels_by_engagement(by_channel),
-        "weekly_growth": lambda: timing.weekly_growth(fact),
+        "weekly_growth": lambda: timing.weekly_growth(by_day),
         "channel_rank_by_views": lambda: channels.channel_rank_by_views(by_channel),
-        "running_video_total": lambda: timing.running_video_total(fact),
-        "above_category_average": lambda: videos.above_category_average(fact),
+        "running_video_total": lambda: timing.running_video_total(by_day),
+        "above_category_average": lambda: videos.above_category_average(fact, slices),
         "channels_above_category": lambda: channels.channels_above_category(by_channel),
         "top_tags": lambda: tags.top_tags(fact),
-        "engagement_deciles": lambda: distributions.engagement_deciles(fact),
-        "views_by_title_length": lambda: videos.views_by_title_length(fact),
+        "engagement_deciles": lambda: distributions.engagement_deciles(by_rate),
+        "views_by_title_length": lambda: videos.views_by_title_length(by_title),
         "consistent_channels": lambda: channels.consistent_channels(fact),
         "category_view_share": lambda: categories.category_view_share(slices),
-        "recent_vs_older": lambda: timing.recent_vs_older(fact, as_of),
+        "recent_vs_older": lambda: timing.recent_vs_older(by_day, as_of),
         "duration_performance": lambda: videos.duration_performance(slices),
         "top_channel_quintile": lambda: channels.top_channel_quintile(by_channel),
         "category_scorecard": lambda: categories.scorecard_from_totals(by_channel, slices),
@@ -67,7 +73,7 @@ def refresh_dashboard(
     On all panels a missing upload hour counts as 0.
     """
     fact = timing.with_default_hour(fact)
-    slices, by_channel = _shared_totals(fact)
+    by_channel, slices, by_rate = _shared_totals(fact, _RATE)
     categorised = slices.dropna(subset="category")
     pages = {
         "sidebar": {"dataset_status": lambda: overview.dataset_status(fact)},
@@ -90,7 +96,7 @@ def refresh_dashboard(
         "explorer": {"explore_videos": lambda: videos.explore_videos(fact, explorer)},
         "deep_dive": {
             "category_deep_dive": lambda: categories.category_deep_dive(fact, slices=slices),
-            "engagement_box_stats": lambda: distributions.box_stats(fact),
+            "engagement_box_stats": lambda: distributions.box_stats(by_rate),
         },
     }
     spark = fact.sparkSession
@@ -106,44 +112,54 @@ def run_exploration(fact: DataFrame, folder: str) -> DataFrame:
 
     Charts have no place for unknown values, so groups with a null key are left out.
     """
-    slices = slice_totals(fact)
+    by_channel, slices, by_rate, by_views, by_like_ratio = _shared_totals(
+        fact, _RATE, ("view_count",), ("like_to_view_ratio",), beside_channel="subscriber_count"
+    )
     categorised, timed = slices.dropna(subset="category"), slices.dropna(subset="upload_hour")
-    named = fact.dropna(subset="channel_name")
+    named = by_channel.dropna(subset="channel_name")
     charts = {
-        "engagement_histogram": lambda: distributions.histogram(fact),
-        "engagement_box_stats": lambda: distributions.box_stats(fact),
-        "engagement_density": lambda: densities.density(fact),
-        "medians": lambda: distributions.medians(fact),
-        "views_log_histogram": lambda: distributions.log_histogram(fact),
+        "engagement_histogram": lambda: distributions.histogram(by_rate),
+        "engagement_box_stats": lambda: distributions.box_stats(by_rate),
+        "engagement_outliers": lambda: distributions.outliers(fact, counts=by_rate),
+        "engagement_density": lambda: densities.density(by_rate),
+        "medians": lambda: distributions.medians_from_totals(by_rate, by_views, by_like_ratio),
+        "views_log_histogram": lambda: distributions.log_histogram(by_views),
         "views_violin": lambda: densities.violin_stats(fact),
         "correlation_matrix": lambda: correlations.correlation_matrix(fact),
-        "most_viewed_videos": lambda: videos.most_viewed_videos(fact),
+        "most_viewed_videos": lambda: videos.most_viewed_videos(fact, slices=slices),
         "engagement_heatmap": lambda: timing.engagement_heatmap(slices),
         "views_by_hour": lambda: timing.views_by_hour(timed),
         "videos_by_weekday": lambda: overview.count_by(slices, ("upload_day",)),
         "category_averages": lambda: categories.category_averages(categorised),
         "viral_share_by_category": lambda: categories.viral_share_by_category(slices),
-        "views_likes_scatter": lambda: correlations.scatter_points(fact),
         "top_channels_by_engagement": lambda: channels.top_channels_by_engagement(named, 15, 1),
-        "channel_reach": lambda: channels.channel_reach(fact),
+        "channel_reach": lambda: channels.channel_reach(by_channel),
         "steadiest_channels": lambda: channels.steadiest_channels(fact),
     }
     with new_results(fact.sparkSession, folder) as keep:
         stored = keep_all(fact.sparkSession, keep, charts)
-        reach = stored["channel_reach"]
+        reach, matrix = stored["channel_reach"], stored["correlation_matrix"]
         conclusions = {
+            "views_likes_scatter": lambda: correlations.scatter_points(fact, matrix=matrix),
             "channel_correlation": lambda: correlations.channel_correlation(reach),
             "key_insights": lambda: key_insights(
                 slices,
                 medians=stored["medians"],
                 steadiest_channels=stored["steadiest_channels"],
                 most_viewed_videos=stored["most_viewed_videos"],
-                correlation_matrix=stored["correlation_matrix"],
+                correlation_matrix=matrix,
             ),
         }
         return keep_all(fact.sparkSession, keep, conclusions)["key_insights"].orderBy("insight_no")
 
 
-def _shared_totals(fact: DataFrame) -> list[DataFrame]:
-    steps = [lambda: slice_totals(fact), lambda: channel_totals(fact)]
-    return run_together(fact.sparkSession, steps)
+def _shared_totals(
+    fact: DataFrame, *grains: Sequence[str], beside_channel: str = "category"
+) -> list[DataFrame]:
+    """Stored totals by channel, which grow with the table, then by slice and by each grain."""
+    steps = [
+        lambda: T.channel_totals(fact, beside_channel),
+        lambda: T.shared_totals(fact, T.SLICE, *grains),
+    ]
+    by_channel, others = run_together(fact.sparkSession, steps)
+    return [by_channel, *others]

@@ -81,12 +81,18 @@ def scatter_points(
     y: str = "like_count",
     hue: str = "category",
     size: int = 2000,
+    matrix: DataFrame | None = None,
 ) -> DataFrame:
     """A repeatable sample of ``size`` points, each with the correlation over all videos.
 
     The sample is the videos whose ids have the smallest MD5 digests, so it does not depend on
-    row order and changes little as the table grows.
+    row order and changes little as the table grows. Passing the table's ``correlation_matrix``
+    saves two scans.
     """
     points = fact.select("video_id", hue, x, y).dropna()
-    overall = correlation(fact, x, y).select("pearson_r").scalar()
-    return smallest_digests(points, "video_id", size).withColumn("pearson_r", overall)
+    if matrix is None:
+        overall = correlation(fact, x, y).first()
+    else:
+        overall = matrix.where((F.col("x_column") == x) & (F.col("y_column") == y)).first()
+    sample = smallest_digests(points, "video_id", size, overall.pair_count)
+    return sample.withColumn("pearson_r", F.lit(overall.pearson_r).cast("double"))

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators import totals as T
 from reelmill.operators.joins import join_summary
 from reelmill.reports.estimates import merged_quantiles, quantile_sketches
 from reelmill.schemas import INT
+from reelmill.session import materialize
 
 GRID_POINTS = 200
 # A smaller density is reported as 0.
@@ -26,17 +28,19 @@ _CELLS_PER_BANDWIDTH = 64
 _SHAPE = ("videos", "low", "high", "bandwidth")
 
 
-def density(fact: DataFrame, rate: str = "engagement_rate", points: int = GRID_POINTS) -> DataFrame:
-    """The exact density curve of a rate. It is empty with fewer than two different values."""
-    values = fact.select(F.col(rate).cast("double").alias("value")).dropna()
-    shape = values.agg(*_shape()).first()
-    masses = (
-        values.groupBy("value")
-        .agg(F.count("*").alias("weight"))
-        .withColumns({name: F.lit(shape[name]).cast("double") for name in _SHAPE})
-        .where(F.col("low") < F.col("high"))
-    )
-    return _curve(masses, [], points).orderBy("point_no")
+def density(rows: DataFrame, rate: str = "engagement_rate", points: int = GRID_POINTS) -> DataFrame:
+    """The exact density curve of a rate in fact rows or in totals by that rate.
+
+    It is empty with fewer than two different values.
+    """
+    value, weight = F.col("value"), F.col("weight")
+    counts = T.totals(rows.dropna(subset=rate), F.col(rate).cast("double").alias("value"))
+    masses = materialize(counts.select(value, F.col(T.VIDEOS).alias("weight")))
+    videos, mean = F.sum(weight), masses.agg(F.sum(weight * value) / F.sum(weight)).scalar()
+    deviation = F.sqrt(F.try_divide(F.sum(weight * (value - mean) ** 2), videos - 1))
+    shape = masses.agg(*_shape(videos, deviation)).first()
+    shaped = masses.withColumns({name: F.lit(shape[name]).cast("double") for name in _SHAPE})
+    return _curve(shaped.where(F.col("low") < F.col("high")), [], points).orderBy("point_no")
 
 
 def violin_stats(
@@ -50,7 +54,8 @@ def violin_stats(
     View counts rarely repeat, so they are pooled in cells far narrower than the bandwidth.
     """
     values = fact.select(by, F.col(counter).cast("double").alias("value")).dropna()
-    shapes = values.groupBy(by).agg(*_shape()).where(F.col("low") < F.col("high"))
+    shape = _shape(F.count("value"), F.stddev_samp("value"))
+    shapes = values.groupBy(by).agg(*shape).where(F.col("low") < F.col("high"))
     cell = F.floor((F.col("value") - F.col("low")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
     masses = (
         join_summary(values, shapes, [by], spread_by=["value"])
@@ -67,10 +72,8 @@ def violin_stats(
     return _curve(masses, [by], points).join(quartiles, by).orderBy(by, "point_no")
 
 
-def _shape() -> list[Column]:
-    count = F.count("value")
-    bandwidth = F.stddev_samp("value") * F.pow(count, -0.2)
-    figures = (count, F.min("value"), F.max("value"), bandwidth)
+def _shape(count: Column, deviation: Column) -> list[Column]:
+    figures = (count, F.min("value"), F.max("value"), deviation * F.pow(count, -0.2))
     return [figure.alias(name) for name, figure in zip(_SHAPE, figures)]
 
 

@@ -1,19 +1,25 @@
-"""Exact medians, deciles, box plots and histograms. None of them sorts the table."""
+"""Exact medians, deciles, box plots and histograms. None of them sorts the table.
+
+Those that take ``rows`` accept fact rows, or totals that keep the column they describe.
+"""
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import UNITS_PER_PERCENT, rate_units, whole_quotient
+from reelmill.operators import totals as T
 from reelmill.operators.joins import join_summary
 from reelmill.operators.quantiles import RANKED_VALUES, VALUE_COUNT, order_statistics, percentiles
 from reelmill.operators.sizes import local_frame
 from reelmill.schemas import INT
 
 MAX_BINS = 200
+MEDIAN_METRICS = ("engagement_rate", "view_count", "like_to_view_ratio")
 QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 
 
@@ -22,29 +28,37 @@ def medians(fact: DataFrame) -> DataFrame:
 
     The overall rows have a null category. All medians share the same two scans.
     """
-    units = {
-        "engagement_rate": rate_units("engagement_rate"),
-        "view_count": F.col("view_count"),
-        "like_to_view_ratio": rate_units("like_to_view_ratio"),
-    }
+    return _medians(_metric_values(fact, *MEDIAN_METRICS))
+
+
+def medians_from_totals(*by_metric: DataFrame) -> DataFrame:
+    """``medians`` from totals by each of ``MEDIAN_METRICS``, the first also by category."""
+    return _medians(reduce(DataFrame.union, map(_metric_values, by_metric, MEDIAN_METRICS)))
+
 
-    def entry(metric: str, category: Column, value: Column) -> Column:
+def _metric_values(rows: DataFrame, *metrics: str) -> DataFrame:
+    def entry(metric: str, category: Column, applies: Column) -> Column:
+        value = F.when(applies, F.col(metric) if metric == "view_count" else rate_units(metric))
         return F.struct(F.lit(metric).alias("metric"), category.alias("category"), value.alias("v"))
 
-    entries = [entry(metric, F.lit(None).cast("string"), value) for metric, value in units.items()]
-    category = F.col("category")
-    rate = F.when(category.isNotNull(), units["engagement_rate"])
-    values = fact.select(F.inline(F.array(*entries, entry("engagement_rate", category, rate))))
+    entries = [entry(metric, F.lit(None).cast("string"), F.lit(True)) for metric in metrics]
+    if "engagement_rate" in metrics:
+        entries.append(entry("engagement_rate", F.col("category"), F.col("category").isNotNull()))
+    return rows.select(T.videos_per_row(rows), F.inline(F.array(*entries)))
+
+
+def _medians(values: DataFrame) -> DataFrame:
     scale = F.when(F.col("metric") == "view_count", 1).otherwise(UNITS_PER_PERCENT)
-    found = percentiles(values, "v", {"median": 50}, ["metric", "category"]).select(
+    found = percentiles(values, "v", {"median": 50}, ["metric", "category"], T.VIDEOS).select(
         "metric", "category", (F.col("median").cast("double") / scale).alias("median_value")
     )
-    overall = local_frame(fact.sparkSession, [(name, None, None) for name in units], found.schema)
+    blanks = [(name, None, None) for name in MEDIAN_METRICS]
+    overall = local_frame(values.sparkSession, blanks, found.schema)
     with_gaps = found.union(overall).groupBy("metric", "category")
     return with_gaps.agg(F.max("median_value").alias("median_value"))
 
 
-def engagement_deciles(fact: DataFrame, n: int = 10) -> DataFrame:
+def engagement_deciles(rows: DataFrame, n: int = 10) -> DataFrame:
     """The range and size of ``n`` equally large groups of videos, by rising engagement.
 
     The groups are those of ``ntile``: the first ones take the remainder. Their ends are order
@@ -61,8 +75,9 @@ def engagement_deciles(fact: DataFrame, n: int = 10) -> DataFrame:
     count, bucket, rates = F.col(VALUE_COUNT), F.col("engagement_bucket"), F.col(RANKED_VALUES)
     start, stop = first_rank(count, bucket), first_rank(count, bucket + 1)
     buckets = F.sequence(F.lit(1), F.least(F.lit(n), count).cast(INT))
+    values = rows.select("engagement_rate", T.videos_per_row(rows))
     return (
-        order_statistics(fact, "engagement_rate", ends)
+        order_statistics(values, "engagement_rate", ends, weight=T.VIDEOS)
         .withColumn("engagement_bucket", F.explode(buckets))
         .select(
             bucket,
@@ -73,52 +88,63 @@ def engagement_deciles(fact: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def box_stats(fact: DataFrame, column: str = "engagement_rate", by: str = "category") -> DataFrame:
+def box_stats(rows: DataFrame, column: str = "engagement_rate", by: str = "category") -> DataFrame:
     """Per group: exact quartiles, the extreme values within the fences, and the outlier count."""
     within = F.when(F.col("side").isNull(), F.col(column).cast("double"))
     return (
-        _with_outlier_side(fact, column, by)
+        _with_outlier_side(rows.select(by, column, T.videos_per_row(rows)), rows, column, by)
         .groupBy(by)
         .agg(
-            F.count("*").alias("video_count"),
+            F.sum(T.VIDEOS).alias("video_count"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.min(within).alias("whisker_low"),
             F.max(within).alias("whisker_high"),
-            F.count("side").alias("outlier_count"),
+            F.sum(F.nvl2("side", F.col(T.VIDEOS), F.lit(0))).alias("outlier_count"),
         )
     )
 
 
-def outliers(fact: DataFrame, column: str = "engagement_rate", by: str = "category") -> DataFrame:
-    """The videos beyond their group's fences, each with its ``side``, low or high."""
-    flagged = _with_outlier_side(fact, column, by)
-    return flagged.dropna(subset="side").select("video_id", by, column, "side")
+def outliers(
+    fact: DataFrame,
+    column: str = "engagement_rate",
+    by: str = "category",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """The videos beyond their group's fences, each with its ``side``, low or high.
+
+    Passing the table's totals by group and value as ``counts`` saves two scans.
+    """
+    videos = fact.select("video_id", by, column)
+    flagged = _with_outlier_side(videos, fact if counts is None else counts, column, by)
+    return flagged.dropna(subset="side").select(*videos.columns, "side")
 
 
-def _with_outlier_side(fact: DataFrame, column: str, by: str) -> DataFrame:
+def _with_outlier_side(videos: DataFrame, counts: DataFrame, column: str, by: str) -> DataFrame:
     """The fences lie 1.5 interquartile ranges beyond the quartiles; a value on one is within."""
-    videos = fact.select("video_id", by, column).dropna(subset=[by, column])
+    videos = videos.dropna(subset=[by, column])
+    values = counts.select(by, column, T.videos_per_row(counts)).dropna()
     q1, q3, value = F.col("q1"), F.col("q3"), F.col(column)
     reach = (q3 - q1) * F.lit("1.5").cast("decimal(2,1)")
     # Fences are worked out in decimals. Rounded once, they equal the doubles of the same values.
-    boxes = percentiles(videos, column, QUARTILES, [by]).select(
+    boxes = percentiles(values, column, QUARTILES, [by], T.VIDEOS).select(
         by,
         *(F.col(name).cast("double") for name in QUARTILES),
         (q1 - reach).cast("double").alias("low_fence"),
         (q3 + reach).cast("double").alias("high_fence"),
     )
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
-    return join_summary(videos, boxes, [by], spread_by=["video_id"]).withColumn("side", side)
+    return join_summary(videos, boxes, [by], spread_by=videos.columns).withColumn("side", side)
 
 
-def histogram(fact: DataFrame, rate: str = "engagement_rate", bins: int | None = None) -> DataFrame:
+def histogram(rows: DataFrame, rate: str = "engagement_rate", bins: int | None = None) -> DataFrame:
     """The videos in equally wide bins of a rate, empty bins included; the last bin is closed.
 
     Without ``bins``, the finer of the Sturges and Freedman–Diaconis rules decides their number.
     Bins are assigned in whole numbers, so a value on an edge always falls in the upper one.
     """
-    values = fact.select(rate_units(rate).alias("units")).dropna()
-    shape = percentiles(values, "units", {"low": 0, "q1": 25, "q3": 75, "high": 100}).first()
+    values = rows.select(rate_units(rate).alias("units"), T.videos_per_row(rows)).dropna()
+    marks = {"low": 0, "q1": 25, "q3": 75, "high": 100}
+    shape = percentiles(values, "units", marks, weight=T.VIDEOS).first()
     if shape is None:
         return _count_bins(values, F.lit(0), [])
     low, span = int(shape.low), int(shape.high - shape.low)
@@ -141,10 +167,10 @@ def _automatic_bins(count: int, span: int, quartile_range: Fraction) -> int:
     return MAX_BINS
 
 
-def log_histogram(fact: DataFrame, counter: str = "view_count", bins: int = 30) -> DataFrame:
+def log_histogram(rows: DataFrame, counter: str = "view_count", bins: int = 30) -> DataFrame:
     """The videos in bins of a positive counter that are equally wide on a logarithmic scale."""
     value = F.col(counter)
-    values = fact.where(value > 0).select(value)
+    values = rows.where(value > 0).select(value, T.videos_per_row(rows))
     low, high = values.agg(F.min(value), F.max(value)).first()
     if low == high:
         return _count_bins(values, F.lit(0), [] if low is None else [float(low)] * 2)
@@ -173,6 +199,6 @@ def _count_bins(values: DataFrame, index: Column, edges: Sequence[float]) -> Dat
         "bin_no int, bin_low double, bin_high double",
     )
     counts = values.groupBy((index + 1).cast(INT).alias("bin_no")).agg(
-        F.count("*").alias("video_count")
+        F.sum(T.VIDEOS).alias("video_count")
     )
     return bins.join(counts, "bin_no", "left").fillna({"video_count": 0}).orderBy("bin_no")

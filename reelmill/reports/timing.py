@@ -1,8 +1,9 @@
 """Reports on when videos are published: hours, weekdays, weeks and months, all in UTC."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import percent, rounded_percent
@@ -17,6 +18,7 @@ from reelmill.operators import totals as T
 from reelmill.operators.sizes import local_frame
 
 HOURS = range(24)
+RECENT_DAYS = 30
 
 
 def with_default_hour(rows: DataFrame) -> DataFrame:
@@ -94,18 +96,18 @@ def engagement_heatmap(rows: DataFrame) -> DataFrame:
     )
 
 
-def running_video_total(fact: DataFrame) -> DataFrame:
+def running_video_total(rows: DataFrame) -> DataFrame:
     """Videos published per day and their running total, which starts with undated videos."""
     so_far = Window.orderBy("published_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        fact.groupBy(F.col("published_at").cast("date").alias("published_date"))
-        .agg(F.count("*").alias("videos_per_day"))
+        T.totals(rows, F.col("published_at").cast("date").alias("published_date"))
+        .select("published_date", F.col(T.VIDEOS).alias("videos_per_day"))
         .withColumn("running_total_videos", F.sum("videos_per_day").over(so_far))
         .orderBy("published_date")
     )
 
 
-def weekly_growth(fact: DataFrame) -> DataFrame:
+def weekly_growth(rows: DataFrame) -> DataFrame:
     """How the views of the videos that a category published in a week differ from the week before.
 
     Views are lifetime views, not views gained in the week. The week before is the closest
@@ -115,8 +117,8 @@ def weekly_growth(fact: DataFrame) -> DataFrame:
     by_week = Window.partitionBy("category").orderBy("week_start")
     growth_pct = rounded_percent(views - previous, previous, 2).cast("double")
     return (
-        fact.groupBy("category", week_start(F.col("published_at")).alias("week_start"))
-        .agg(F.sum("view_count").alias("weekly_views"))
+        T.totals(rows, "category", week_start(F.col("published_at")).alias("week_start"))
+        .select("category", "week_start", T.views("bigint").alias("weekly_views"))
         .withColumn("previous_week_views", F.lag(views).over(by_week))
         .withColumn("week_over_week_growth_views", views - previous)
         .withColumn("week_over_week_growth_pct", growth_pct)
@@ -124,24 +126,24 @@ def weekly_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def month_over_month(fact: DataFrame) -> DataFrame:
+def month_over_month(fact: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
     """The views of the latest publishing month against those of the calendar month before it.
 
-    There is one row per category, each with its own latest month, and one for all videos, whose
-    category is null.
+    There is one row for each combination of known values in the columns ``by``, with its own latest
+    month, and one for all videos, in which these columns are null.
     """
     month, current, previous = F.col("month_start"), T.views("bigint"), F.col("previous_views")
     dated = fact.dropna(subset="published_at")
     months = dated.withColumn("month_start", month_start(F.col("published_at")))
-    by_month = Window.partitionBy("category").orderBy(month)
+    by_month = Window.partitionBy(*by).orderBy(month)
     follows_directly = F.lag(month).over(by_month) == F.add_months(month, -1)
     return (
-        T.totals_by_scope(months, "month_start")
+        T.totals_by_scope(months, "month_start", scope=by)
         .withColumn("previous_views", F.when(follows_directly, F.lag(current).over(by_month)))
         .withColumn("next_month", F.lead(month).over(by_month))
         .where(F.col("next_month").isNull())
         .select(
-            "category",
+            *by,
             month,
             current.alias("current_views"),
             previous,
@@ -150,13 +152,14 @@ def month_over_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def recent_vs_older(fact: DataFrame, as_of: datetime | None = None, days: int = 30) -> DataFrame:
+def recent_vs_older(
+    rows: DataFrame, as_of: datetime | None = None, days: int = RECENT_DAYS
+) -> DataFrame:
     """Videos published since ``days`` before ``as_of``, by default now, against all others."""
-    since = (as_of or datetime.now(timezone.utc)) - timedelta(days=days)
-    is_recent = F.col("published_at") >= utc_literal(since)
+    is_recent = F.col("published_at") >= _period_start(as_of, days)
     period = F.when(is_recent, f"Last {days} days").otherwise("Older")
     return (
-        T.totals(fact, period.alias("period_group"))
+        T.totals(rows, period.alias("period_group"))
         .select(
             "period_group",
             F.col(T.VIDEOS).alias("video_count"),
@@ -165,3 +168,14 @@ def recent_vs_older(fact: DataFrame, as_of: datetime | None = None, days: int =
         )
         .orderBy("period_group")
     )
+
+
+def with_coarse_time(fact: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFrame:
+    """Cut ``published_at`` to its day, but not out of the recent period, so it can be totalled."""
+    time, since = F.col("published_at"), _period_start(as_of, days)
+    day = time.cast("date").cast("timestamp_ntz")
+    return fact.withColumn("published_at", F.greatest(day, F.when(time >= since, since)))
+
+
+def _period_start(as_of: datetime | None, days: int) -> Column:
+    return utc_literal((as_of or datetime.now(timezone.utc)) - timedelta(days=days))

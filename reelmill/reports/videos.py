@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.numbers import percent, rate_units, whole_quotient
+from reelmill.functions.numbers import WHOLE, percent, rate_units, whole_quotient
 from reelmill.operators import totals as T
 from reelmill.operators.joins import join_summary
 from reelmill.operators.ranking import top_by_score, top_overall
@@ -91,15 +91,16 @@ def category_top_videos(fact: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def above_category_average(fact: DataFrame) -> DataFrame:
+def above_category_average(fact: DataFrame, slices: DataFrame | None = None) -> DataFrame:
     """The videos whose engagement is strictly above the exact mean of their category.
 
     A whole number of rate units is above the mean exactly if it is above the mean's floor, so the
-    comparison needs no floating point.
+    comparison needs no floating point. Passing the table's ``slice_totals`` saves a scan.
     """
     known = fact.dropna(subset=["category", "engagement_rate"])
     units, count = F.col(T.ENGAGEMENT_UNITS), F.col(T.RATED_VIDEOS)
-    floors = T.totals(known, "category").select(
+    per_category = T.totals(known if slices is None else slices, "category")
+    floors = per_category.where(count > 0).select(
         "category", whole_quotient(units - F.pmod(units, count), count).alias("mean_floor")
     )
     return (
@@ -110,11 +111,14 @@ def above_category_average(fact: DataFrame) -> DataFrame:
     )
 
 
-def most_viewed_videos(fact: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most viewed videos, and the percent of all views that they hold together."""
+def most_viewed_videos(fact: DataFrame, n: int = 10, slices: DataFrame | None = None) -> DataFrame:
+    """The ``n`` most viewed videos, and the percent of all views that they hold together.
+
+    Passing the table's ``slice_totals`` saves a scan.
+    """
     videos = fact.select("video_id", "title", "view_count")
-    all_views = fact.agg(F.sum("view_count")).scalar()
-    top_views = F.sum("view_count").over(Window.partitionBy())
+    all_views = T.totals(fact if slices is None else slices).select(T.views()).scalar()
+    top_views = F.sum(F.col("view_count").cast(WHOLE)).over(Window.partitionBy())
     share = F.when(F.col("all_views") > 0, percent(top_views, F.col("all_views"))).otherwise(0.0)
     return (
         top_overall(videos, [F.desc("view_count"), "video_id"], n, "views_rank")
@@ -129,13 +133,13 @@ def view_concentration(fact: DataFrame, n: int = 10) -> DataFrame:
     return most_viewed_videos(fact, n).agg(share.alias("top_share_pct"))
 
 
-def views_by_title_length(fact: DataFrame) -> DataFrame:
+def views_by_title_length(rows: DataFrame) -> DataFrame:
     """Mean views and number of videos per class of title length, from short to long."""
     labels = {f"{low}-{high}": (low, high) for low, high in TITLE_LENGTH_CLASSES}
     longest = f"{TITLE_LENGTH_CLASSES[-1][1]}+"
     matches = [F.when(F.col("title_length").between(*ends), name) for name, ends in labels.items()]
     return (
-        T.totals(fact, F.coalesce(*matches, F.lit(longest)).alias("title_length_bucket"))
+        T.totals(rows, F.coalesce(*matches, F.lit(longest)).alias("title_length_bucket"))
         .select(
             "title_length_bucket",
             T.mean_views().alias("avg_views"),

@@ -148,7 +148,10 @@ def test_a_long_field_of_doubled_quotes_is_read_whole(check):
 
 
 def test_counting_up_to_a_limit_includes_it(check):
-    check(lambda x: lists.count_at_most(F.lit([5, 2, 5, 9]), x), {1: 0, 4: 1, 5: 3, 9: 4}, "bigint")
+    def counted(limit):
+        return lists.counts_at_most(F.lit([5, 2, 5, 9]), F.array(limit, limit, limit + 4))
+
+    check(counted, {1: [0, 0, 3], 4: [1, 1, 3], 5: [3, 3, 4], 9: [4, 4, 4]}, "bigint")
 
 
 def test_tags_are_trimmed_lowered_and_distinct(check):

@@ -15,14 +15,32 @@ from reelmill.session import BUCKET_BYTES, MAX_BROADCAST_BYTES
 from reelmill.sources import warehouse as warehouse_module
 from reelmill.sources.tables import read_fact, read_table
 from tests.building import frame, video
-from tests.comparing import AS_IF_LARGE, run_side_by_side, sample_folder, session_settings
+from tests.comparing import (
+    AS_IF_LARGE,
+    run_side_by_side,
+    sample_folder,
+    session_settings,
+    session_with,
+)
 
 QUERIES = all_queries()
 # Leaves broadcasts on, though nothing is small enough for Spark to choose one by itself.
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
-
-# These return rows of files that they have written, so their final plan is only a scan.
-JOBS = re.compile(r"^(stream|collect|upsert|restore|export|import)_|refresh|backup|suite|analysis$")
+# Makes Spark record each plan once, in full and as one tree.
+READABLE = {
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxMetadataStringLength": 10_000,
+    "spark.sql.adaptive.enabled": False,
+}
+
+# How often a job may read its main input.
+SCANS = {
+    "collect_videos": ("response_log", 2),
+    "end_to_end_refresh": ("response_log", 3),
+    "dashboard_refresh": ("videos_cleaned", 7),
+    "sql_report_suite": ("videos_cleaned", 8),
+    "exploratory_analysis": ("videos_cleaned", 11),
+}
 
 
 def plan_of(rows):
@@ -30,6 +48,18 @@ def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def all_plans(spark, name, folder):
+    """The plan of a query's result, and of every step that the query ran on the way to it."""
+    label = f"{name} on {folder}"
+    spark.sparkContext.setJobDescription(label)
+    last = plan_of(QUERIES[name](spark, folder))
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(400)
+    latest = (runs.apply(place) for place in range(runs.size()))
+    return [*(run.physicalPlanDescription() for run in latest if run.description() == label), last]
+
+
 def single_task_inputs(plan):
     """For each shuffle into one task, the operators between it and its first source."""
     return re.findall(r"Exchange SinglePartition.*?(?:Scan|Range)", plan, re.DOTALL)
@@ -38,16 +68,25 @@ def single_task_inputs(plan):
 @pytest.fixture(scope="module")
 def large_plans(request, spark_as_if_large):
     def planned(name):
-        return plan_of(QUERIES[name](spark_as_if_large, sample_folder("sf0.001")))
+        return all_plans(spark_as_if_large, name, sample_folder("sf0.001"))
 
-    yield from run_side_by_side(request, planned)
+    with session_settings(spark_as_if_large, READABLE):
+        yield from run_side_by_side(request, planned)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not JOBS.search(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream_")])
 def test_no_task_gets_a_whole_table(request, large_plans, name):
-    plan = large_plans[request.node].result()
-    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython|Coalesce ", plan)
-    assert all(re.search("Aggregate|Limit", between) for between in single_task_inputs(plan))
+    for plan in large_plans[request.node].result():
+        assert not re.search("Broadcast|CartesianProduct|BatchEvalPython|Coalesce ", plan)
+        assert all(re.search("Aggregate|Limit", between) for between in single_task_inputs(plan))
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_a_job_shares_its_scans(spark, name):
+    # Summaries can be broadcast, but the input tables are too large for that.
+    session = session_with(spark, READABLE | NO_AUTOMATIC_BROADCAST | {MAX_BROADCAST_BYTES: 50_000})
+    (table, most), plans = SCANS[name], "\n".join(all_plans(session, name, sample_folder("sf0.01")))
+    assert 0 < len(re.findall(rf"FileScan .*/{table}\.parquet", plans)) <= most
 
 
 @pytest.fixture(scope="module")
@@ -81,10 +120,12 @@ def test_a_hot_video_is_reduced_before_the_shuffle(spark):
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, sample):
     channels = read_table(spark, sample_folder("sf0.01"), "channels")
     size = Path(sample_folder("sf0.01"), "channels.parquet").stat().st_size
-    for limit, is_broadcast in [(size, True), (size - 1, False)]:
-        with session_settings(spark, NO_AUTOMATIC_BROADCAST | {MAX_BROADCAST_BYTES: limit}):
+    for own, spark_wide in [(size, size), (size - 1, size), (size, size - 1)]:
+        limits = {MAX_BROADCAST_BYTES: own, "spark.sql.autoBroadcastJoinThreshold": spark_wide}
+        with session_settings(spark, limits):
             joined = join_skewed(sample, channels, ["channel_id"], spread_by=["video_id"])
-            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+            assert ("Broadcast" in plan_of(joined)) == (own == spark_wide)
 
 
 def test_a_large_table_is_not_shuffled_to_meet_its_small_summary(spark, sample):
@@ -121,6 +162,9 @@ def test_an_upsert_shuffles_the_changes_but_not_the_table(spark, warehouse, monk
     table.upsert(stored.withColumn("title", F.lit("many")))
     assert len(plans) == 2 and rows_and_titled("many") == (stored.count() + 1, stored.count())
     assert not shuffles_table(plans[-1]) and len(table.read().inputFiles()) == 4
+    one_key = frame(spark, "videos", [video("new")])
+    with session_settings(spark, AS_IF_LARGE):
+        assert "SelectedBucketsCount: 1 out of 4" in plan_of(table.read(keys=one_key))
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
