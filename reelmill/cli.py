@@ -1,6 +1,7 @@
 """Video and channel analytics on Spark: one command for each job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -17,10 +18,11 @@ from reelmill.plans.retention import expired_folders
 from reelmill.queries import all_queries
 from reelmill.reports.insights import described
 from reelmill.reports.videos import VideoFilter
+from reelmill.schemas import FACT, SCHEMAS
 from reelmill.session import build_session
 from reelmill.sources import backup, csv_files, databases
 from reelmill.sources.results import write_report
-from reelmill.sources.tables import FACT_TABLE, read_table, stream_table
+from reelmill.sources.tables import FACT_TABLE, Tables, has_table, read_table, stream_table
 from reelmill.sources.warehouse import Warehouse
 from reelmill.streaming.ingest import incremental_ingest
 from reelmill.streaming.monitoring import discover_videos, follow_progress
@@ -132,10 +134,7 @@ def _reports(spark: SparkSession, options: Options) -> None:
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Store the panels of the dashboard. The filters apply to its explorer page."""
-    explorer = VideoFilter(
-        options.search, options.categories, options.tiers, tuple(options.hours), options.min_views
-    )
-    _show(analysis.refresh_dashboard(*_fact_and_results(spark, options), explorer))
+    _show(analysis.refresh_dashboard(*_fact_and_results(spark, options), _filters(options)))
 
 
 def _explore(spark: SparkSession, options: Options) -> None:
@@ -169,8 +168,39 @@ def _expired(spark: SparkSession, options: Options) -> None:
 
 
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _deliver(all_queries()[options.name](spark, options.inputs), options)
+    """Run a ready-made query on a warehouse or on input tables. Filters narrow the fact table."""
+    query, filters = all_queries()[options.name], _filters(options)
+    accepted, arguments = inspect.signature(query).parameters, {}
+    if "filters" in accepted and filters != VideoFilter():
+        arguments["filters"] = filters
+    if options.by is not None:
+        if "by" not in accepted:
+            raise SystemExit(f"{options.name} takes no --by.")
+        arguments["by"] = options.by
+    _deliver(query(spark, _queried_tables(spark, options), **arguments), options)
+
+
+def _queried_tables(spark: SparkSession, options: Options) -> Tables:
+    """The filtered input tables, with a warehouse's main tables in place of their own."""
+    filters, inputs = _filters(options), options.inputs or {}
+    if not options.inputs and not options.warehouse:
+        raise SystemExit("Give --warehouse, --inputs or both.")
+    if not options.warehouse and filters == VideoFilter():
+        return inputs
+    if options.name.startswith("stream_"):
+        raise SystemExit("A stream query takes only --inputs. See the stream command.")
+    given = [name for name in SCHEMAS if has_table(spark, inputs, name)]
+    tables = {name: read_table(spark, inputs, name) for name in given}
+    if options.warehouse:
+        tables |= {name: _warehouse(spark, options).read(name) for name in _MAIN_TABLES}
+    if filters != VideoFilter():
+        tables[FACT_TABLE] = read_table(spark, tables, FACT_TABLE).where(filters.condition())
+    return tables
+
+
+def _filters(options: Options) -> VideoFilter:
+    selections = map(tuple, (options.categories, options.tiers, options.hours))
+    return VideoFilter(options.search, *selections, options.min_views)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
@@ -212,12 +242,17 @@ def _parser() -> argparse.ArgumentParser:
         help="a Spark setting, which overrides the library's own choice",
     )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    inputs, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    inputs, warehouse, output, filters = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
     warehouse.add_argument("--warehouse", required=True, help="the folder that jobs write to")
     target = output.add_mutually_exclusive_group()
     target.add_argument("--to-csv", metavar="FOLDER", help="write all rows instead of showing some")
     target.add_argument("--to-parquet", metavar="FOLDER", help="likewise, as Parquet")
+    filters.add_argument("--search", default="", help="a regular expression for titles")
+    filters.add_argument("--categories", "--category", nargs="+", default=())
+    filters.add_argument("--tiers", nargs="+", default=())
+    filters.add_argument("--hours", nargs=2, type=int, default=(0, 23), metavar=("FROM", "TO"))
+    filters.add_argument("--min-views", type=int, default=0)
 
     def command(name: str, run: Command, *shared: argparse.ArgumentParser):
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -254,13 +289,7 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of", type=datetime.fromisoformat, metavar="UTC_TIME", help="by default now"
     )
 
-    dashboard = command("dashboard", _dashboard, warehouse)
-    dashboard.add_argument("--search", default="", help="a regular expression for titles")
-    dashboard.add_argument("--categories", nargs="+", default=())
-    dashboard.add_argument("--tiers", nargs="+", default=())
-    dashboard.add_argument("--hours", nargs=2, type=int, default=(0, 23), metavar=("FROM", "TO"))
-    dashboard.add_argument("--min-views", type=int, default=0)
-
+    command("dashboard", _dashboard, warehouse, filters)
     command("explore", _explore, warehouse)
     command("export", _export, warehouse)
     command("refresh", _refresh, inputs, warehouse)
@@ -275,7 +304,12 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     commands.add_parser("list", help="List the ready-made queries.")
-    query = command("query", _query, inputs, output)
+    query = command("query", _query, output, filters)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--inputs", help="a folder of input tables")
+    query.add_argument("--warehouse", help="a warehouse, whose current tables are only read")
+    query.add_argument(
+        "--by", nargs="*", choices=FACT.names, metavar="COLUMN", help="for month_over_month"
+    )
     command("sql", _sql, warehouse, output).add_argument("statement")
     return parser

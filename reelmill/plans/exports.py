@@ -10,7 +10,7 @@ from reelmill.operators.totals import slice_totals
 from reelmill.reports import bi_model
 from reelmill.schemas import SCHEMAS
 from reelmill.session import run_together
-from reelmill.sources.csv_files import read_csv, write_csv
+from reelmill.sources.csv_files import read_csv, write_csv, write_manifest
 from reelmill.sources.folders import VersionedFolder
 from reelmill.sources.tables import FACT_TABLE, conform
 
@@ -39,6 +39,7 @@ def export_bundle(fact: DataFrame, folder: str) -> str:
             write_csv(conform(exports[name], name), f"{path}/{name}")
 
         run_together(fact.sparkSession, [partial(write, name) for name in exports])
+    write_manifest(fact.sparkSession, path, {name: f"{path}/{name}" for name in exports})
     return path
 
 

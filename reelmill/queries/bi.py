@@ -1,5 +1,7 @@
 """The BI model's summaries and measures, and CSV in both directions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.exports import bundle_contents, export_bundle
@@ -41,9 +43,11 @@ def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi_model.slice_measures(read_fact(spark, data_dir))
 
 
-def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("category",)
+) -> DataFrame:
     """The latest publishing month's views against the month before, overall and per category."""
-    return timing.month_over_month(read_fact(spark, data_dir))
+    return timing.month_over_month(read_fact(spark, data_dir), by)
 
 
 def top_category_by_views(spark: SparkSession, data_dir: str) -> DataFrame:

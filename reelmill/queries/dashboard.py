@@ -82,9 +82,11 @@ def rising_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.rising_stars(read_fact(spark, data_dir))
 
 
-def explore_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that match the explorer's saved search."""
-    return videos.explore_videos(read_fact(spark, data_dir), SAVED_SEARCH)
+def explore_videos(
+    spark: SparkSession, data_dir: str, filters: videos.VideoFilter = SAVED_SEARCH
+) -> DataFrame:
+    """The videos that match some filters, by default the explorer's saved search."""
+    return videos.explore_videos(read_fact(spark, data_dir), filters)
 
 
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

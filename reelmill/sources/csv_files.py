@@ -1,5 +1,7 @@
 """CSV exports that read back without loss, and the import of exports that were edited by hand."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,9 @@ from reelmill.functions.csv_text import csv_fields, field_value, has_unclosed_qu
 from reelmill.functions.numbers import parse_number
 from reelmill.functions.times import parse_plain_time
 from reelmill.schemas import FACT, SCHEMAS, TEXT, TIME, record
-from reelmill.sources.folders import VersionedFolder
+from reelmill.sources.folders import VersionedFolder, write_bytes
+
+MANIFEST = "current.json"
 
 # The CSV that spreadsheets and BI tools expect. Spark's defaults use backslashes and trim text.
 _DIALECT = {
@@ -57,9 +61,17 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     """Replace the export in ``folder`` by ``rows``, and return the path of the new files."""
     with VersionedFolder(rows.sparkSession, folder).new_version() as path:
         write_csv(rows, path)
+    write_manifest(rows.sparkSession, path, {"rows": path})
     return path
 
 
+def write_manifest(spark: SparkSession, version: str, data_sets: Mapping[str, str]) -> None:
+    """Name a complete version and its data sets in a file of fixed name, for BI tools to follow."""
+    folder, _, name = version.rpartition("/")
+    manifest = json.dumps({"version": name, "data_sets": dict(data_sets)}, indent=2)
+    write_bytes(spark, f"{folder}/{MANIFEST}", manifest.encode(), replace=True)
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The current export in ``folder``."""
     return read_csv(spark, VersionedFolder(spark, folder).current(), schema)

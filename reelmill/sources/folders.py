@@ -113,10 +113,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
+    """Write a small file, which must be new unless ``replace`` is true."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, replace)) as stream:
         stream.write(content)
 
 

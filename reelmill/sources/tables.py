@@ -1,5 +1,7 @@
 """Input tables: a folder that holds a Parquet file or folder ``<name>.parquet`` for each."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schemas import SCHEMAS
@@ -7,18 +9,25 @@ from reelmill.sources.folders import exists, is_file
 
 FACT_TABLE = "videos_cleaned"
 
+# Wherever a folder of tables is only read, tables that have already been read can stand in for it.
+Tables = str | Mapping[str, DataFrame]
+
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+def has_table(spark: SparkSession, folder: Tables, name: str) -> bool:
     """Whether the folder holds the table."""
-    return exists(spark, _path(folder, name))
+    return name in folder if isinstance(folder, Mapping) else exists(spark, _path(folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: Tables, name: str) -> DataFrame:
     """The table with its declared types."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(folder, name))
+    if not isinstance(folder, Mapping):
+        return spark.read.schema(SCHEMAS[name]).parquet(_path(folder, name))
+    if name not in folder:
+        raise LookupError(f"The table {name} is needed, but only these are given: {list(folder)}")
+    return folder[name]
 
 
-def read_fact(spark: SparkSession, folder: str) -> DataFrame:
+def read_fact(spark: SparkSession, folder: Tables) -> DataFrame:
     """The fact table, which all reports read."""
     return read_table(spark, folder, FACT_TABLE)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from reelmill.queries import sql_for
 from reelmill.session import BUCKET_BYTES, MAX_BROADCAST_BYTES
@@ -23,6 +24,8 @@ AS_IF_LARGE = {
 
 def sample_folder(name):
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

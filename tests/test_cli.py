@@ -3,12 +3,14 @@
 import csv
 import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from reelmill.cli import main
 from reelmill.queries import all_queries
+from reelmill.sources.csv_files import write_csv
 from reelmill.sources.results import read_result
 from reelmill.sources.warehouse import Warehouse
 from tests.building import (
@@ -70,6 +72,9 @@ def test_from_the_log_to_the_exports(run, inputs):
     assert "rows_after_filters" in run("clean")
     second = run("export").strip()
     assert second != first and len(records_in(f"{second}/videos_cleaned")) == 3
+    manifest = json.loads(Path(second).with_name("current.json").read_text())
+    assert manifest["data_sets"]["videos_cleaned"] == f"{second}/videos_cleaned"
+    assert (manifest["version"], len(manifest["data_sets"])) == (Path(second).name, 5)
     expired = run("expired", "--keep", 1).split()
     assert first in expired and second not in expired and not run("expired")
     assert "key_is_unique" in run("check")
@@ -167,3 +172,44 @@ def test_a_query_is_written_whole(run, inputs, tmp_path):
     out = tmp_path / "out"
     run("query", "channel_reach", "--inputs", inputs, "--to-csv", out, on_warehouse=False)
     assert len(records_in(out)) == 60
+
+
+def test_a_filtered_question_of_the_current_tables(spark, run, warehouse, tmp_path):
+    rows = fact_rows(
+        dict(title="How to fry", category="Food", view_count=10, published_at=datetime(2024, 1, 5)),
+        dict(title="Top 10", category="Food", view_count=30, published_at=datetime(2024, 2, 5)),
+        dict(title="how to code", view_count=500, published_at=datetime(2024, 2, 5), country="DE"),
+    )
+    warehouse.table("videos_cleaned").replace(frame(spark, "videos_cleaned", rows))
+
+    def answer(name, *options):
+        run("query", name, *options, "--to-parquet", tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert rows_of(answer("best_hour", "--category", "Food")) == [(9, 20.0)]
+    found = answer("explore_videos", "--search", "how.to", "--min-views", 11)
+    assert values_of(found, "title") == ["how to code"]
+    growth = answer("month_over_month", "--by", "country")
+    assert dict(rows_of(growth, "country", "growth_pct")) == {None: 5200, "NA": 200, "DE": None}
+    with pytest.raises(LookupError, match="response_log"):
+        answer("search_hits")
+    with pytest.raises(SystemExit, match="no --by"):
+        answer("medians", "--by")
+
+
+def test_an_export_loads_back_with_its_fractions_of_a_second(spark, run, warehouse, tmp_path):
+    time = datetime(2024, 1, 5, 9, 30, 0, 250)
+    write_csv(frame(spark, "channels", [channel(collected_at=time)]), str(tmp_path / "csv"))
+    run("load", "channels", "--csv", tmp_path / "csv")
+    assert values_of(warehouse.read("channels"), "collected_at") == [time]
+
+
+def test_a_restore_keeps_the_items_beside_a_malformed_one(spark, run, warehouse, inputs):
+    # A made-up backup whose list of videos is deliberately corrupted in the middle.
+    items = [video_item("v1"), "junk", 7, [], None, video_item("v2", tags="not a list")]
+    calls = [call(1, 1, "videos", *items), call(1, 2, "channels", channel_item())]
+    write_tables(inputs, backup_lines=[c | dict(payload=json.dumps(c, default=str)) for c in calls])
+    run("restore", "--inputs", inputs)
+    assert video_ids(warehouse) == ["v1", "v2"]
+    lines = all_queries()["read_response_backup"](spark, str(inputs))
+    assert rows_of(lines.where("seq = 1"), "item_count", "item_ids") == [(6, "v1,v2")]
