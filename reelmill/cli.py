@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators.ingest import quota_for
 from reelmill.operators.integrity import table_integrity
 from reelmill.plans import analysis, collection, imports
-from reelmill.plans.cleaning import refresh_fact
-from reelmill.plans.exports import export_bundle
+from reelmill.plans.cleaning import refresh_fact, repair_fact
+from reelmill.plans.exports import export_bundle, refresh_model
+from reelmill.plans.history import record_view_history
 from reelmill.plans.refresh import bundle_folder, refresh_all
 from reelmill.plans.retention import expired_folders
 from reelmill.queries import all_queries
@@ -118,6 +119,17 @@ def _clean(spark: SparkSession, options: Options) -> None:
     _show(refresh_fact(_warehouse(spark, options)))
 
 
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Mend derived columns and channel details in the whole fact table."""
+    print(f"Rows changed: {repair_fact(_warehouse(spark, options)).count()}")
+
+
+def _history(spark: SparkSession, options: Options) -> None:
+    """Add the view counts in the inputs and the stored tables to the history of views."""
+    sources = (read_table(spark, options.inputs, t) for t in ("response_log", "video_updates"))
+    record_view_history(*sources, _warehouse(spark, options))
+
+
 def _check(spark: SparkSession, options: Options) -> int:
     """Count the rows that break a rule on keys or derived columns; fail if there are any."""
     warehouse = _warehouse(spark, options)
@@ -148,6 +160,12 @@ def _export(spark: SparkSession, options: Options) -> None:
     print(export_bundle(warehouse.read(FACT_TABLE), bundle_folder(warehouse)))
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Export, load the exports again, and show how well the BI model's relationships hold."""
+    warehouse = _warehouse(spark, options)
+    _show(refresh_model(warehouse.read(FACT_TABLE), bundle_folder(warehouse)))
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Collect, clean and export in one run, and show where the exports are."""
     log = read_table(spark, options.inputs, "response_log")
@@ -199,7 +217,7 @@ def _queried_tables(spark: SparkSession, options: Options) -> Tables:
 
 
 def _filters(options: Options) -> VideoFilter:
-    selections = map(tuple, (options.categories, options.tiers, options.hours))
+    selections = options.categories, options.tiers, options.hours
     return VideoFilter(options.search, *selections, options.min_views)
 
 
@@ -251,8 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     filters.add_argument("--search", default="", help="a regular expression for titles")
     filters.add_argument("--categories", "--category", nargs="+", default=())
     filters.add_argument("--tiers", nargs="+", default=())
-    filters.add_argument("--hours", nargs=2, type=int, default=(0, 23), metavar=("FROM", "TO"))
-    filters.add_argument("--min-views", type=int, default=0)
+    filters.add_argument("--hours", nargs=2, type=int, metavar=("FROM", "TO"))
+    filters.add_argument("--min-views", type=int)
 
     def command(name: str, run: Command, *shared: argparse.ArgumentParser):
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -284,6 +302,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("salvage", _salvage, inputs, warehouse)
     command("clean", _clean, warehouse)
+    command("repair", _repair, warehouse)
+    command("history", _history, inputs, warehouse)
     command("check", _check, warehouse)
     command("reports", _reports, warehouse).add_argument(
         "--as-of", type=datetime.fromisoformat, metavar="UTC_TIME", help="by default now"
@@ -292,6 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, warehouse, filters)
     command("explore", _explore, warehouse)
     command("export", _export, warehouse)
+    command("publish", _publish, warehouse)
     command("refresh", _refresh, inputs, warehouse)
 
     stream = command("stream", _stream, inputs, warehouse)
@@ -309,7 +330,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--inputs", help="a folder of input tables")
     query.add_argument("--warehouse", help="a warehouse, whose current tables are only read")
     query.add_argument(
-        "--by", nargs="*", choices=FACT.names, metavar="COLUMN", help="for month_over_month"
+        "--by", nargs="*", choices=FACT.names, metavar="COLUMN", help="a growth query's slicers"
     )
     command("sql", _sql, warehouse, output).add_argument("statement")
     return parser

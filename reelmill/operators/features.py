@@ -69,15 +69,35 @@ def with_rates(videos: DataFrame) -> DataFrame:
     likes, comments = F.col("like_count"), F.col("comment_count")
     return videos.withColumns(
         {
-            "engagement_rate": rate_of(likes.cast(WHOLE) + comments),
-            "like_to_view_ratio": rate_of(likes),
-            "comment_to_view_ratio": rate_of(comments),
+            "engagement_rate": _rate_of(likes.cast(WHOLE) + comments),
+            "like_to_view_ratio": _rate_of(likes),
+            "comment_to_view_ratio": _rate_of(comments),
         }
     )
 
 
-def rate_of(reactions: Column) -> Column:
-    """A video's ``reactions`` in percent of its views, as its table stores that."""
+def derivations(overflow: int | None = None) -> dict[str, tuple[Column, Column]]:
+    """For each column that follows from its row alone: whether its inputs are known, and its value.
+
+    A ratio that is too large for its column has the value ``overflow``.
+    """
+
+    def ratio(reactions: str) -> tuple[Column, Column]:
+        value = F.coalesce(_rate_of(F.col(reactions)), F.lit(overflow).cast(RATE))
+        return F.isnotnull("view_count") & F.isnotnull(reactions), value
+
+    time, title = F.col("published_at"), F.col("title")
+    return {
+        "upload_hour": (time.isNotNull(), F.hour(time)),
+        "upload_day": (time.isNotNull(), weekday_name(time)),
+        "title_length": (title.isNotNull(), F.length(title)),
+        "title_word_count": (title.isNotNull(), word_count(title)),
+        "like_to_view_ratio": ratio("like_count"),
+        "comment_to_view_ratio": ratio("comment_count"),
+    }
+
+
+def _rate_of(reactions: Column) -> Column:
     views = F.col("view_count")
     share = rounded_percent(reactions, views, RATE.scale)
     return F.when(views > 0, share).otherwise(0).try_cast(RATE)

@@ -9,51 +9,47 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import word_count
-from reelmill.functions.times import weekday_name
 from reelmill.operators.cleaning import duration_category, passes_cleaning, performance_tier
-from reelmill.operators.features import rate_of
+from reelmill.operators.features import derivations
 from reelmill.operators.ingest import with_channel_check
 from reelmill.schemas import KEYS
 
+# The rule that checks each derived column.
+_RULES = {
+    "upload_hour": "hour_matches_time",
+    "upload_day": "day_matches_time",
+    "title_length": "length_matches_title",
+    "title_word_count": "words_match_title",
+    "like_to_view_ratio": "ratio_matches_likes",
+    "comment_to_view_ratio": "ratio_matches_comments",
+}
+
 
 def table_integrity(channels: DataFrame, videos: DataFrame, fact: DataFrame) -> DataFrame:
     """For each table and rule: the table's ``row_count`` and how many rows break the rule.
 
     A derived column breaks its rule if it is wrong or missing although what it comes from is known.
     """
-    published, title = F.col("published_at"), F.col("title")
-    video_faults = {
-        "channel_is_stored": ~F.col("has_channel"),
-        "hour_matches_time": _departs("upload_hour", F.hour(published)),
-        "day_matches_time": _departs("upload_day", weekday_name(published)),
-        "length_matches_title": _departs("title_length", F.length(title)),
-        "words_match_title": _departs("title_word_count", word_count(title)),
-        "ratio_matches_likes": _departs("like_to_view_ratio", _known_rate("like_count")),
-        "ratio_matches_comments": _departs("comment_to_view_ratio", _known_rate("comment_count")),
-    }
     fact_faults = {
+        **_video_faults(overflow=0),
         "passes_cleaning": ~passes_cleaning(),
         "tier_matches_views": ~performance_tier().eqNullSafe(F.col("performance_tier")),
         "class_matches_duration": ~duration_category().eqNullSafe(F.col("duration_category")),
     }
     counts = [
         _count_faults(channels, "channels", {}),
-        _count_faults(with_channel_check(videos, channels), "videos", video_faults),
-        _count_faults(
-            with_channel_check(fact, channels), "videos_cleaned", video_faults | fact_faults
-        ),
+        _count_faults(with_channel_check(videos, channels), "videos", _video_faults(overflow=None)),
+        _count_faults(with_channel_check(fact, channels), "videos_cleaned", fact_faults),
     ]
     return reduce(DataFrame.union, counts)
 
 
-def _departs(column: str, derived: Column) -> Column:
-    return derived.isNotNull() & ~derived.eqNullSafe(F.col(column))
-
-
-def _known_rate(reactions: str) -> Column:
-    is_known = F.col("view_count").isNotNull() & F.col(reactions).isNotNull()
-    return F.when(is_known, rate_of(F.col(reactions)))
+def _video_faults(overflow: int | None) -> dict[str, Column]:
+    departures = {
+        _RULES[name]: is_known & ~value.eqNullSafe(F.col(name))
+        for name, (is_known, value) in derivations(overflow).items()
+    }
+    return {"channel_is_stored": ~F.col("has_channel"), **departures}
 
 
 def _count_faults(rows: DataFrame, table: str, faults: Mapping[str, Column]) -> DataFrame:

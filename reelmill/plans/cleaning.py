@@ -1,8 +1,9 @@
-"""The cleaning job: from the stored videos and channels to the fact table."""
+"""The jobs that write the fact table: cleaning the stored videos, and repairing old rows."""
 
 from pyspark.sql import DataFrame
 
 from reelmill.operators.cleaning import clean_videos
+from reelmill.operators.repair import repaired_rows
 from reelmill.session import run_together
 from reelmill.sources.csv_files import export_csv
 from reelmill.sources.results import write_report
@@ -28,3 +29,14 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
         ],
     )
     return report
+
+
+def repair_fact(warehouse: Warehouse) -> DataFrame:
+    """Mend derived columns and channel details throughout the fact table; return the changed rows.
+
+    Only these rows are upserted, so a repair of a few does not rewrite a large table.
+    """
+    fact = warehouse.table(FACT_TABLE)
+    changed = fact.stage(repaired_rows(fact.read(), warehouse.read("channels")))
+    fact.merge(changed)
+    return changed

@@ -43,6 +43,13 @@ def export_bundle(fact: DataFrame, folder: str) -> str:
     return path
 
 
+def refresh_model(fact: DataFrame, folder: str) -> DataFrame:
+    """Export the bundle, load it as a BI tool would, and report on the model's relationships."""
+    export_bundle(fact, folder)
+    loaded = read_bundle(fact.sparkSession, folder)
+    return bi_model.check_relationships(loaded[FACT_TABLE], loaded)
+
+
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The current five exports by name, with their declared types."""
     path = VersionedFolder(spark, folder).current()

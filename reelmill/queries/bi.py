@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans.exports import bundle_contents, export_bundle
+from reelmill.plans.exports import bundle_contents, export_bundle, refresh_model
 from reelmill.plans.imports import load_fact_records
 from reelmill.reports import bi_model, categories, timing
+from reelmill.reports.videos import VideoFilter
 from reelmill.schemas import FACT
 from reelmill.session import new_work_folder
 from reelmill.sources.csv_files import export_csv, read_export
@@ -50,6 +51,17 @@ def month_over_month(
     return timing.month_over_month(read_fact(spark, data_dir), by)
 
 
+def slice_view_growth(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] | None = None,
+    filters: VideoFilter = VideoFilter(),
+) -> DataFrame:
+    """The latest month's growth of views under every setting of the slicers."""
+    slicers = bi_model.SLICERS if by is None else {column: column for column in by}
+    return bi_model.slice_view_growth(read_fact(spark, data_dir), slicers, filters)
+
+
 def top_category_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most viewed category."""
     return categories.top_category_by_views(read_fact(spark, data_dir))
@@ -62,6 +74,11 @@ def export_bi_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle_contents(spark, folder)
 
 
+def bi_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five exports, load them, and check the BI model's four relationships."""
+    return refresh_model(read_fact(spark, data_dir), new_work_folder(spark, "bi"))
+
+
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact table as CSV, and return what the files hold."""
     folder = new_work_folder(spark, "fact_csv")

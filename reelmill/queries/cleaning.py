@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import cleaning, ingest, integrity
-from reelmill.plans.cleaning import refresh_fact
+from reelmill.plans.cleaning import refresh_fact, repair_fact
 from reelmill.plans.exports import read_bundle
 from reelmill.plans.refresh import bundle_folder, refresh_all
 from reelmill.reports.categories import category_scorecard
@@ -70,6 +70,31 @@ def refresh_videos_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend derived columns and channel details in the fact table, and mark the changed rows."""
+    warehouse = new_warehouse(spark, start_from=data_dir)
+    changed = repair_fact(warehouse).selectExpr("video_id", "true AS was_changed")
+    repaired = warehouse.read(FACT_TABLE).select(
+        "video_id",
+        "channel_id",
+        "channel_name",
+        "upload_hour",
+        "upload_day",
+        "title_length",
+        "title_word_count",
+        "engagement_rate",
+        "like_to_view_ratio",
+        "comment_to_view_ratio",
+        "subscriber_count",
+        "total_video_count",
+        "total_channel_views",
+        "country",
+        "performance_tier",
+        "duration_category",
+    )
+    return repaired.join(changed, "video_id", "left").fillna({"was_changed": False})
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, clean and export in one run, and return the exported category summary."""
     warehouse = new_warehouse(spark, start_from=data_dir)

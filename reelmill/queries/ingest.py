@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators import gaps, ingest, items
 from reelmill.operators.cleaning import enrich_videos
 from reelmill.plans import collection
+from reelmill.plans.history import record_view_history
 from reelmill.plans.imports import load_backup
 from reelmill.session import new_work_folder
 from reelmill.sources import backup
@@ -108,6 +109,12 @@ def upsert_channels_and_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("videos")
 
 
+def video_view_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every reading of each video's views with its gain, and return the written table."""
+    log, updates = (read_table(spark, data_dir, name) for name in ("response_log", "video_updates"))
+    return record_view_history(log, updates, new_warehouse(spark, start_from=data_dir))
+
+
 def append_response_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the log to a new JSON-lines backup, and measure each line as it reads back."""
     folder = new_work_folder(spark, "backup")

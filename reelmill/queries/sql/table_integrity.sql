@@ -12,14 +12,16 @@ WITH counts AS (
            count(title) - count(*) FILTER (
                title_word_count = len(regexp_extract_all(title, '[^\s\pZ]+'))
            ) AS words_match_title,
-           count(like_count = view_count) - count(like_count = view_count) FILTER (
-               like_to_view_ratio * 10000 = if(view_count > 0,
-                   (like_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
-           ) AS ratio_matches_likes,
-           count(comment_count = view_count) - count(comment_count = view_count) FILTER (
-               comment_to_view_ratio * 10000 = if(view_count > 0,
-                   (comment_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
-           ) AS ratio_matches_comments,
+           count(like_count = view_count) FILTER (like_to_view_ratio IS DISTINCT FROM if(
+               view_count <= 0, 0, coalesce(try_cast(
+                   (like_count::HUGEINT * 2000000 + sign(like_count) * view_count)
+                   // (view_count::HUGEINT * 2) * 0.0001 AS DECIMAL(10, 4)), NULL)
+           )) AS ratio_matches_likes,
+           count(comment_count = view_count) FILTER (comment_to_view_ratio IS DISTINCT FROM if(
+               view_count <= 0, 0, coalesce(try_cast(
+                   (comment_count::HUGEINT * 2000000 + sign(comment_count) * view_count)
+                   // (view_count::HUGEINT * 2) * 0.0001 AS DECIMAL(10, 4)), NULL)
+           )) AS ratio_matches_comments,
            count(published_at) - count(*) FILTER (upload_hour = hour(published_at))
                AS hour_matches_time,
            count(published_at) - count(*) FILTER (upload_day = dayname(published_at))
@@ -34,14 +36,16 @@ WITH counts AS (
            count(title) - count(*) FILTER (
                title_word_count = len(regexp_extract_all(title, '[^\s\pZ]+'))
            ) AS words_match_title,
-           count(like_count = view_count) - count(like_count = view_count) FILTER (
-               like_to_view_ratio * 10000 = if(view_count > 0,
-                   (like_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
-           ) AS ratio_matches_likes,
-           count(comment_count = view_count) - count(comment_count = view_count) FILTER (
-               comment_to_view_ratio * 10000 = if(view_count > 0,
-                   (comment_count::HUGEINT * 2000000 + view_count) // (view_count::HUGEINT * 2), 0)
-           ) AS ratio_matches_comments,
+           count(like_count = view_count) FILTER (like_to_view_ratio IS DISTINCT FROM if(
+               view_count <= 0, 0, coalesce(try_cast(
+                   (like_count::HUGEINT * 2000000 + sign(like_count) * view_count)
+                   // (view_count::HUGEINT * 2) * 0.0001 AS DECIMAL(10, 4)), 0)
+           )) AS ratio_matches_likes,
+           count(comment_count = view_count) FILTER (comment_to_view_ratio IS DISTINCT FROM if(
+               view_count <= 0, 0, coalesce(try_cast(
+                   (comment_count::HUGEINT * 2000000 + sign(comment_count) * view_count)
+                   // (view_count::HUGEINT * 2) * 0.0001 AS DECIMAL(10, 4)), 0)
+           )) AS ratio_matches_comments,
            count(published_at) - count(*) FILTER (upload_hour = hour(published_at))
                AS hour_matches_time,
            count(published_at) - count(*) FILTER (upload_day = dayname(published_at))

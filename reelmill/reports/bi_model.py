@@ -4,6 +4,7 @@ A summary leaves out the videos that have a null in one of its grouping columns.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import percent
 from reelmill.operators import totals as T
 from reelmill.operators.joins import join_skewed, join_summary
+from reelmill.reports.timing import latest_growth, with_month
+from reelmill.reports.videos import VideoFilter
 from reelmill.session import materialize
 
 CHANNEL_PROFILE = (
@@ -24,6 +27,13 @@ CHANNEL_PROFILE = (
 SLICERS = {"category": "category", "tier": "performance_tier", "hour": "upload_hour"}
 
 _TIER = ("category", "performance_tier")
+# The columns on which a BI tool relates the fact table to each summary.
+RELATIONSHIPS = {
+    "channels_summary": ("channel_id",),
+    "category_summary": ("category",),
+    "performance_tiers": _TIER,
+    "timing_analysis": T.SLOT,
+}
 
 
 def channels_summary(fact: DataFrame, keep_null_keys: bool = False) -> DataFrame:
@@ -75,17 +85,55 @@ def slice_measures(rows: DataFrame, slicers: Mapping[str, str] = SLICERS) -> Dat
     ``slicers`` gives the column behind each name, and ``by_<name>`` says whether that slicer is
     on. The groupings are taken from totals, so the table's rows are not multiplied by their number.
     """
-    columns = list(slicers.values())
-    subsets = [keys for size in range(len(columns) + 1) for keys in combinations(columns, size)]
-    return T.totals_by_sets(T.totals(rows, *columns), *subsets).select(
-        *(F.col(f"by_{column}").alias(f"by_{name}") for name, column in slicers.items()),
-        *columns,
+    slices, keys = _sliced_totals(rows, slicers)
+    return slices.select(
+        *keys,
         F.col(T.VIDEOS).alias("video_count"),
         T.mean_engagement().alias("avg_engagement_rate"),
         T.viral_percent().alias("viral_pct"),
     )
 
 
+def slice_view_growth(
+    fact: DataFrame, slicers: Mapping[str, str] = SLICERS, filters: VideoFilter = VideoFilter()
+) -> DataFrame:
+    """The growth of views into the latest publishing month, for every setting of the slicers.
+
+    Only videos that pass the ``filters`` count. Each slice has its own latest month, and null is a
+    value of a slicer like any other. ``slicers`` is as in ``slice_measures``.
+    """
+    videos = with_month(fact.where(filters.condition()))
+    return latest_growth(*_sliced_totals(videos, slicers, "month_start"))
+
+
+def check_relationships(fact: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Per summary: its repeated keys, and the videos whose key is on one, several or no rows of it.
+
+    As in a BI tool, a key with a null or empty part matches nothing. Videos are totalled per key
+    first, in one scan, so no join sees a large channel more than once.
+    """
+    matches = F.col("matches")
+
+    def total(measure: Column | str, where: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(where, F.zeroifnull(measure))))
+
+    def check(name: str, videos: DataFrame) -> DataFrame:
+        keys = list(RELATIONSHIPS[name])
+        known = summaries[name].select(keys).replace("", None).dropna()
+        targets = known.groupBy(keys).agg(F.count("*").alias("matches"))
+        return videos.join(targets, keys, "full").agg(
+            F.lit(name).alias("summary_name"),
+            F.count_if(matches > 1).alias("repeated_keys"),
+            total(T.VIDEOS, matches == 1).alias("matched_videos"),
+            total(T.VIDEOS, matches > 1).alias("ambiguous_videos"),
+            total(T.VIDEOS, matches.isNull()).alias("unmatched_videos"),
+            total(T.views("bigint"), matches.isNull()).alias("unmatched_views"),
+        )
+
+    by_key = T.shared_totals(fact, *RELATIONSHIPS.values())
+    return reduce(DataFrame.union, map(check, RELATIONSHIPS, by_key))
+
+
 def star_view(fact: DataFrame) -> DataFrame:
     """Every video with the figures of its channel, category, upload slot and tier.
 
@@ -123,6 +171,17 @@ def star_view(fact: DataFrame) -> DataFrame:
     return star.select("video_id", "view_count", "engagement_rate", *added)
 
 
+def _sliced_totals(
+    rows: DataFrame, slicers: Mapping[str, str], *also: str
+) -> tuple[DataFrame, list[str]]:
+    """Totals for every setting of the slicers, and the columns that tell the slices apart."""
+    columns = list(slicers.values())
+    subsets = [keys for size in range(len(columns) + 1) for keys in combinations(columns, size)]
+    flags = {f"by_{column}": f"by_{name}" for name, column in slicers.items()}
+    slices = T.totals_by_sets(T.totals(rows, *columns, *also), *(keys + also for keys in subsets))
+    return slices.withColumnsRenamed(flags), [*flags.values(), *columns]
+
+
 def _channels(fact: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     videos = fact if keep_null_keys else fact.dropna(subset=CHANNEL_PROFILE)
     return T.totals(videos, *CHANNEL_PROFILE).select(

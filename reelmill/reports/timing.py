@@ -132,14 +132,23 @@ def month_over_month(fact: DataFrame, by: Sequence[str] = ("category",)) -> Data
     There is one row for each combination of known values in the columns ``by``, with its own latest
     month, and one for all videos, in which these columns are null.
     """
-    month, current, previous = F.col("month_start"), T.views("bigint"), F.col("previous_views")
+    return latest_growth(T.totals_by_scope(with_month(fact), "month_start", scope=by), by)
+
+
+def with_month(fact: DataFrame) -> DataFrame:
+    """The videos that have a publishing time, with the ``month_start`` of that."""
     dated = fact.dropna(subset="published_at")
-    months = dated.withColumn("month_start", month_start(F.col("published_at")))
+    return dated.withColumn("month_start", month_start(F.col("published_at")))
+
+
+def latest_growth(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From totals per group and ``month_start``, each group's last month against the one before."""
+    month, current, previous = F.col("month_start"), T.views("bigint"), F.col("previous_views")
     by_month = Window.partitionBy(*by).orderBy(month)
     follows_directly = F.lag(month).over(by_month) == F.add_months(month, -1)
+    month_before = F.when(follows_directly, F.lag(current).over(by_month))
     return (
-        T.totals_by_scope(months, "month_start", scope=by)
-        .withColumn("previous_views", F.when(follows_directly, F.lag(current).over(by_month)))
+        monthly.withColumn("previous_views", month_before)
         .withColumn("next_month", F.lead(month).over(by_month))
         .where(F.col("next_month").isNull())
         .select(

@@ -19,7 +19,7 @@ _LISTING = ("category", "video_id", "title", "channel_name", "engagement_rate")
 
 @dataclass(frozen=True)
 class VideoFilter:
-    """The explorer's filters. An empty search or selection filters nothing.
+    """The explorer's filters. One that is empty or unset filters nothing.
 
     ``search`` is looked for anywhere in the title, whatever the case: as a Java regular
     expression, or as plain text if ``regex`` is false. A dot matches any character but the line
@@ -30,14 +30,17 @@ class VideoFilter:
     search: str = ""
     categories: Sequence[str] = ()
     tiers: Sequence[str] = ()
-    hours: tuple[int, int] = (0, 23)
-    min_views: int = 0
+    hours: Sequence[int] | None = None
+    min_views: int | None = None
     regex: bool = True
 
     def condition(self) -> Column:
         """Whether a fact row passes all the filters."""
-        hour = F.coalesce("upload_hour", F.lit(0))
-        passes = (F.col("view_count") >= self.min_views) & hour.between(*self.hours)
+        passes = F.lit(True)
+        if self.min_views is not None:
+            passes &= F.col("view_count") >= self.min_views
+        if self.hours:
+            passes &= F.coalesce("upload_hour", F.lit(0)).between(*self.hours)
         if self.categories:
             passes &= F.col("category").isin(*self.categories)
         if self.tiers:

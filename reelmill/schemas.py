@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -180,6 +181,16 @@ DISCOVERED_VIDEOS = record(
     video_id=TEXT, first_run_id=LONG, category=TEXT, first_seen_at=TIME, last_run_id=LONG
 )
 
+VIEW_HISTORY = record(
+    video_id=TEXT,
+    collected_at=TIME,
+    view_count=LONG,
+    previous_at=TIME,
+    views_gained=LONG,
+    views_per_day=DOUBLE,
+    is_latest=BooleanType(),
+)
+
 SCHEMAS = {
     "search_categories": SEARCH_CATEGORIES,
     "response_log": RESPONSE_LOG,
@@ -201,6 +212,7 @@ SCHEMAS = {
     "live_category_totals": LIVE_CATEGORY_TOTALS,
     "collection_progress": COLLECTION_PROGRESS,
     "discovered_videos": DISCOVERED_VIDEOS,
+    "view_history": VIEW_HISTORY,
 }
 
 # The tables that jobs maintain, with the columns that identify a row.
@@ -215,4 +227,5 @@ KEYS = {
     "live_category_totals": ("category",),
     "collection_progress": ("hour_start", "category"),
     "discovered_videos": ("video_id",),
+    "view_history": ("video_id", "collected_at"),
 }

@@ -12,7 +12,7 @@ from reelmill.functions.csv_text import csv_fields, field_value, has_unclosed_qu
 from reelmill.functions.numbers import parse_number
 from reelmill.functions.times import parse_plain_time
 from reelmill.schemas import FACT, SCHEMAS, TEXT, TIME, record
-from reelmill.sources.folders import VersionedFolder, write_bytes
+from reelmill.sources.folders import VersionedFolder, publish_bytes
 
 MANIFEST = "current.json"
 
@@ -69,7 +69,7 @@ def write_manifest(spark: SparkSession, version: str, data_sets: Mapping[str, st
     """Name a complete version and its data sets in a file of fixed name, for BI tools to follow."""
     folder, _, name = version.rpartition("/")
     manifest = json.dumps({"version": name, "data_sets": dict(data_sets)}, indent=2)
-    write_bytes(spark, f"{folder}/{MANIFEST}", manifest.encode(), replace=True)
+    publish_bytes(spark, f"{folder}/{MANIFEST}", manifest.encode())
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ folder has one writer at a time.
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -113,13 +114,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
-    """Write a small file, which must be new unless ``replace`` is true."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, replace)) as stream:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file new content in one step, so that no reader sees it half written."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, source, target, options)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

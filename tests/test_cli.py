@@ -213,3 +213,36 @@ def test_a_restore_keeps_the_items_beside_a_malformed_one(spark, run, warehouse,
     assert video_ids(warehouse) == ["v1", "v2"]
     lines = all_queries()["read_response_backup"](spark, str(inputs))
     assert rows_of(lines.where("seq = 1"), "item_count", "item_ids") == [(6, "v1,v2")]
+
+
+def test_a_repair_mends_what_the_check_finds_and_then_nothing(spark, run, warehouse):
+    rows = fact_rows(
+        dict(upload_hour=None, channel_name="old name", title_length=99),
+        dict(title=None, title_length=99, like_count=None, like_to_view_ratio=7),
+        dict(like_count=10**12, performance_tier="Viral"),
+    )
+    warehouse.table("channels").replace(frame(spark, "channels", [channel()]))
+    warehouse.table("videos_cleaned").replace(frame(spark, "videos_cleaned", rows))
+    assert re.search(r"channels_summary\| +1\| +0\| +3\|", run("publish"))
+    assert [run("repair").strip() for _ in range(2)] == ["Rows changed: 2", "Rows changed: 0"]
+    columns = "upload_hour channel_name title_length like_to_view_ratio performance_tier".split()
+    assert rows_of(warehouse.read("videos_cleaned").orderBy("video_id"), *columns) == [
+        (9, "name of c1", 7, 1, "Low"),
+        (9, "name of c1", 99, 7, "Low"),
+        (9, "name of c1", 7, 0, "Low"),
+    ]
+    run("check")
+
+
+def test_the_history_keeps_readings_that_the_inputs_no_longer_hold(run, warehouse, inputs):
+    # The clocks of the session's zone change between these days, which must not matter.
+    times = [datetime(2025, 3, day, 0, minute) for day in (9, 10) for minute in (0, 18, 36)]
+    readings = [*zip(times, [10, 11, 13, 52, 51, 59]), (times[0], 9), (times[1], 0), (None, 5)]
+    for some in (readings[3:], readings[:3]):
+        updates = [video(collected_at=time, view_count=views) for time, views in some]
+        write_tables(inputs, response_log=[], video_updates=updates)
+        run("history", "--inputs", inputs)
+    history = warehouse.read("view_history").orderBy("collected_at")
+    assert values_of(history, "previous_at") == [None, *times[:-1]]
+    assert values_of(history, "views_per_day") == [None, 80, 160, 40, -80, 640]
+    assert values_of(history, "is_latest") == [False] * 5 + [True]

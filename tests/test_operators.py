@@ -54,6 +54,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, size):
     assert max(per_task) < size / 5
 
 
+def test_a_key_with_few_rows_but_many_matches_is_spread_too(spark_as_if_large):
+    rows = spark_as_if_large.range(10_000).selectExpr(
+        "id", "if(id < 100, 0, id) AS tag", "if(id < 100, 1000, 1) AS partners"
+    )
+    lookup = spark_as_if_large.range(-999, 10_000).selectExpr("greatest(id, 0) AS tag")
+    joined = join_skewed(rows, lookup, ["tag"], spread_by=["id"], matches="partners")
+    per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 109_900
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_frame_is_small_only_if_all_that_it_reads_is(spark):
     stored = materialize(spark.range(1000))
     with session_settings(spark, {MAX_BROADCAST_BYTES: input_bytes(stored)}):

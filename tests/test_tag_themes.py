@@ -52,6 +52,18 @@ def test_themes_follow_chains_and_the_threshold_is_inclusive(spark):
     assert found == dict.fromkeys("abcd", ("a", 4)) | dict.fromkeys("pq", ("p", 2)) | alone
 
 
+def test_a_tag_with_many_undecided_partners(spark_as_if_large):
+    # Every partner meets the hub in one short list, and needs one of its long lists as well.
+    partners = [f"p{number:02d}" for number in range(88)]
+    short = [["hub", *partners[start::8]] for start in range(8)]
+    long = [["hub", *partners[:60]]]
+    lists = [*short, *long, *([partner] for partner in partners), *([p] for p in partners[60:])]
+    rows = fact(spark_as_if_large, tags=[",".join(tags) for tags in lists])
+    uses, fifth = tag_uses(rows), Fraction(1, 5)
+    links = rows_of(tag_links(uses, tag_profiles(uses, 3, fifth), fifth))
+    assert sorted(rarer for rarer, commoner in links if commoner == "hub") == partners[:60]
+
+
 def test_a_huge_pasted_tag_list_is_not_paired_up(spark):
     pasted = ",".join(f"t{i:05d}" for i in range(30_000))
     themes = tag_themes(fact(spark, tags=[f"{pasted},own {i}" for i in range(6)]))
