@@ -29,6 +29,15 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     return keep(ordered.withColumn("key", F.monotonically_increasing_id())).withColumn("text", text)
 
 
+def join_notes(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents by ``key`` with rows of notes on them, without sorting the texts.
+
+    Notes are far smaller than their texts but grow with the corpus, so they are hashed in each task
+    and never broadcast.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "key", how)
+
+
 def elect_first(members: DataFrame, group: str) -> DataFrame:
     """Stored rows with their group's ``group_size`` and ``keep_id``; ``kept`` marks its first."""
     shared = keep(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import hashing
-from reelmill.llm.documents import keyed_documents
+from reelmill.llm.documents import join_notes, keyed_documents
 from reelmill.llm.parcels import Parcels, Records, salt_repeats, take
 from reelmill.llm.steps import Columns, keep, map_texts, slices_of
 from reelmill.operators.joins import join_skewed
@@ -59,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     lines, gone = F.col("lines"), F.coalesce("gone", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
     return (
-        keyed.join(removed, "key", "left")
+        join_notes(keyed, removed, "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "doc_id",
@@ -137,7 +137,8 @@ def _neighbourhoods(
             shorter = take(take(variants, part), parents)
             word, end = tails[part][parents] + steps, ends[shorter["line"]]
             before = word - starts[shorter["line"]] - deleted
-            shorter["variant"] += (hasher(word + 1, end) - hasher(word, end)) * hasher.powers[before]
+            change_of_tail = hasher(word + 1, end) - hasher(word, end)
+            shorter["variant"] += change_of_tail * hasher.powers[before]
             shorter[gaps[deleted]] = before + 1
             yield from with_deletions(shorter, word + 1, deleted + 1)
 
@@ -191,7 +192,7 @@ def _verified(matches: DataFrame, texts: DataFrame, max_edits: int, min_words: i
     places = matches.select(*own).union(matches.select(*source))
     wanted = places.groupBy("key").agg(F.collect_set("line").alias("lines"))
     schema = "key long, line int, text binary"
-    lines = keep(map_texts(texts.join(wanted, "key"), _read_lines, schema))
+    lines = keep(map_texts(join_notes(texts, wanted), _read_lines, schema))
     sources = lines.toDF(*source, "source_text")
     pairs = join_skewed(matches, sources, source, spread_by=own).join(lines, own)
     return map_texts(pairs, partial(_compare_lines, max_edits, min_words), "key long, line int")
