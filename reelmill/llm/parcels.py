@@ -63,14 +63,14 @@ class Parcels:
 
     @classmethod
     def sized_for(cls, spark: SparkSession, fields: dict[str, str], records: float) -> "Parcels":
-        """Enough buckets for each to fit a task's memory, and for every task to have one."""
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(fields, max(tasks, math.ceil(records / _BUCKET_RECORDS)))
+        """Enough buckets for each to fit a task's memory, and equally many for every task."""
+        tasks = _tasks(spark)
+        return cls(fields, tasks * max(1, math.ceil(records / _BUCKET_RECORDS / tasks)))
 
     @property
     def schema(self) -> str:
         """The schema of the rows that ``wrap`` makes."""
-        return "address long, lane long, " + ", ".join(f"{name} binary" for name in self._types)
+        return "address int, " + ", ".join(f"{name} binary" for name in self._types)
 
     def wrap(self, records: Records, hashes: np.ndarray) -> Columns:
         """The records as parcels, such that those with equal ``hashes`` reach the same bucket."""
@@ -80,12 +80,9 @@ class Parcels:
         self, parcels: DataFrame, function: Callable[[Records], Columns], schema: str
     ) -> DataFrame:
         """The rows that ``function`` returns for the records of each bucket, given in any order."""
-        route = ["address", "lane"]
         for span, narrower in pairwise(self._spans):
-            parcels = map_groups(parcels, route, partial(self._relay, span, narrower), self.schema)
-        return map_groups(
-            parcels, route, lambda bucket: function(self._unwrap(bucket, self.fields)), schema
-        )
+            parcels = _map_addresses(parcels, partial(self._relay, span, narrower), self.schema)
+        return _map_addresses(parcels, lambda got: function(self._unwrap(got, self.fields)), schema)
 
     @property
     def _types(self) -> dict[str, str]:
@@ -93,7 +90,7 @@ class Parcels:
 
     @property
     def _spans(self) -> list[int]:
-        """How many buckets an address stands for in each shuffle."""
+        """How many buckets a parcel's records can be meant for in each shuffle."""
         spans = [1]
         while spans[0] * self.fan_out < self.buckets:
             spans.insert(0, spans[0] * self.fan_out)
@@ -101,30 +98,41 @@ class Parcels:
 
     def _relay(self, span: int, narrower: int, parcels: pa.Table) -> Columns:
         records = self._unwrap(parcels, self._types)
-        buckets = parcels["address"][0].as_py() * span + records.pop(_REST).astype(np.int64)
+        buckets = parcels["address"][0].as_py() // span * span + records.pop(_REST).astype(np.int64)
         return self._wrap(records, buckets, narrower)
 
     def _wrap(self, records: Records, buckets: np.ndarray, span: int) -> Columns:
-        addresses = buckets // span
-        order = np.argsort(addresses.astype(np.uint16), kind="stable")
-        records = {**records, _REST: buckets - addresses * span}
+        ranges = buckets // span
+        order = np.argsort(ranges.astype(np.uint16), kind="stable")
+        records = {**records, _REST: buckets - ranges * span}
         columns = [
             records[name].astype(kind, copy=False)[order] for name, kind in self._types.items()
         ]
-        addresses = addresses[order]
-        starts = np.flatnonzero(opens_run(addresses))
-        # A range has a lane for each of its buckets. A parcel's lane follows from its content in
-        # any order, so that a retried task chooses the same one.
-        lanes = scramble(np.add.reduceat(columns[0], starts)) % span
+        ranges = ranges[order]
+        starts = np.flatnonzero(opens_run(ranges))
+        # Any address in its range can relay a parcel. Which one follows from its content in any
+        # order, so that a retried task chooses the same.
+        places = (scramble(np.add.reduceat(columns[0], starts)) % span).view(np.int64)
         bounds = list(pairwise([*starts.tolist(), len(order)]))
-        payloads = [_compress(column, bounds) for column in columns]
-        return [addresses[starts], lanes.view(np.int64), *payloads]
+        return [ranges[starts] * span + places, *(_compress(column, bounds) for column in columns)]
 
     @staticmethod
     def _unwrap(parcels: pa.Table, types: dict[str, str]) -> Records:
         return {name: _expand(parcels[name].to_pylist(), kind) for name, kind in types.items()}
 
 
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _map_addresses(
+    parcels: DataFrame, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    # Hashing so few addresses would give some tasks several times the share of others.
+    dealt = parcels.repartitionById(_tasks(parcels.sparkSession), "address")
+    return map_groups(dealt, ["address"], function, schema)
+
+
 def _compress(column: np.ndarray, bounds: list[tuple[int, int]]) -> list[bytes]:
     # With all first bytes together, then all second ones and so on, unused bytes cost nothing.
     planes = np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.itemsize).T)
