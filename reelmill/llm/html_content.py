@@ -5,6 +5,7 @@ varying slots hold the most prose, here and on the host's other pages, and furni
 or its links give away is left out.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Set
 
 from reelmill.llm import html_vocabulary as vocabulary
@@ -17,6 +18,10 @@ _MENU_LINK_SHARE = 0.7
 _ARTICLE_SHARE = 0.25
 # Running text beside a box belongs to the article from this share of their common parent.
 _LOOSE_TEXT_SHARE = 0.1
+# Comments and teasers come as many like boxes in a row, so such a list counts for less.
+_LISTED_BOXES, _LIST_WEIGHT = 3, 0.2
+# Two boxes with one of these labels need have nothing in common.
+_NAMELESS_BOXES = ("div", "table", "td", "tr")
 
 
 def mark_furniture(node: Node, in_content: bool = False) -> None:
@@ -50,14 +55,7 @@ def article_blocks(
     ``constants`` are the leaves that are the same throughout the host, and ``usual_prose`` is how
     much varying prose the host's pages have in a node's place.
     """
-    varying = {}
-    for node in reversed(preorder(root)):
-        if node.children and node.prose:
-            varying[node] = sum(varying[child] for child in node.children)
-        else:
-            varying[node] = 0 if node in constants else node.prose
-    weights = {node: own and own + usual_prose.get(node, 0) for node, own in varying.items()}
-
+    weights = _weights(root, constants, usual_prose)
     regions = _regions(root, weights)
     leaves = [leaf for region in regions for leaf in _shown(region) if leaf.text]
     fixed = [leaf for leaf in leaves if leaf in constants]
@@ -69,6 +67,30 @@ def article_blocks(
     return [leaf.text for leaf in leaves if leaf not in constants]
 
 
+def _weights(
+    root: Node, constants: Set[Node], usual_prose: Mapping[Node, float]
+) -> dict[Node, float]:
+    weights = {}
+    for node in reversed(preorder(root)):
+        usual = usual_prose.get(node, 0)
+        if not node.prose or node in constants:
+            weights[node] = 0
+        elif not node.children:
+            weights[node] = node.prose + usual
+        else:
+            # The usual prose includes blocks that this page or the exemplar has no place for.
+            unplaced = max(0, usual - sum(usual_prose.get(child, 0) for child in node.children))
+            below = sum(weights[child] for child in node.children)
+            weights[node] = below and (below + unplaced) * (_LIST_WEIGHT if _is_list(node) else 1)
+    return weights
+
+
+def _is_list(node: Node) -> bool:
+    boxes = (child for child in node.children if child.children and child.tag in ("div", "li"))
+    shapes = Counter((box.label, *(part.label for part in box.children[:2])) for box in boxes)
+    return max(shapes.values(), default=0) >= _LISTED_BOXES
+
+
 def _wraps_article(node: Node) -> bool:
     inner = preorder(node)
     has_story = any(part.tag == "h1" for part in inner) and (
@@ -122,7 +144,7 @@ def _dominant_box(node: Node, weights: Mapping[Node, float]) -> Node | None:
     if not box or not box.children or box.tag in vocabulary.TEXT_BLOCKS:
         return None
     others = [child for child in children if child is not box]
-    if box.label not in ("div", "td") and any(other.label == box.label for other in others):
+    if box.label not in _NAMELESS_BOXES and any(other.label == box.label for other in others):
         return None
     loose = sum(weights[other] for other in others if other.tag in vocabulary.TEXT_BLOCKS)
     if titled:

@@ -58,6 +58,8 @@ def bare_page(number, blocks):
         ("<form><div><h1>Title</h1><p>One</p><p>Two</p></div></form>", "Title\nOne\nTwo"),
         ('<main><div class="sidebar-wrap"><article><h1>Title</h1><p>One', "Title\nOne"),
         ("<div><h1>Title</h1><p>The whole story</div><article>More", "Title\nThe whole story"),
+        ("<table><tr><td>Side<td><p>The story<p>goes on<tr><td>Foot", "The story\ngoes on"),
+        ("<div><p>The story<p>ends</div><div>" + "<div><p>Ann<p>No!</div>" * 5, "The story\nends"),
         ("<h1>Title</h2><table><tr><td>a<td>b<tr><td>c</table>", "Title\na\nb\nc"),
         ("<div><div><h1>Title</h1></div><div><p>Body text<p>More</div>", "Title\nBody text\nMore"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
