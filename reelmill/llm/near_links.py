@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm.documents import join_notes
 from reelmill.llm.steps import Columns, keep, map_groups, map_texts
 from reelmill.llm.superminhash import shingle_hashes
 from reelmill.operators.joins import join_skewed
 from reelmill.operators.ranking import number_rows
 
 _TILE_SHINGLES = 2**18
+_PIVOT_COPIES_PER_TASK = 2**14
 _LINKS = "pool long, key long, root long, settled boolean"
 
 
@@ -59,12 +61,12 @@ def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
     the bucket's ``size`` and least key, its ``leader``. Each root is also linked to itself.
     """
     anchors = members.groupBy("key").agg(F.min("leader")).toDF("leader", "pool")
-    pooled = keep(
+    seats = (
         join_skewed(members, anchors, ["leader"], spread_by=["key"])
         .groupBy("pool", "key", "n_shingles")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-        .join(texts, "key")
     )
+    pooled = keep(join_notes(texts, seats))
     share_of_tile = F.greatest(
         F.least(F.col("n_shingles"), F.lit(_TILE_SHINGLES)),
         F.lit(_TILE_SHINGLES // similarity.tile_documents),
@@ -87,12 +89,16 @@ def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _links_within_tiles(pooled: DataFrame, similarity: Similarity) -> DataFrame:
     is_pivot, tiles = F.col("key").eqNullSafe(F.col("pivot")), F.coalesce("tiles", F.lit(1))
-    own_tile = F.array(F.pmod(F.xxhash64("key"), tiles))
-    tile = F.explode(F.when(is_pivot, F.sequence(F.lit(0), tiles - 1)).otherwise(own_tile))
-    dealt = pooled.select(
-        "pool", "key", "pivot", "buckets", "text", is_pivot.alias("settled"), tile.alias("tile")
+    others = pooled.where(~is_pivot).withColumn("tile", F.pmod(F.xxhash64("key"), tiles))
+    first, step = F.col("tile"), F.lit(_PIVOT_COPIES_PER_TASK)
+    pivots = (
+        pooled.where(is_pivot)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1, step)))
+        .repartition("pool", "tile")
+        .withColumn("tile", F.explode(F.sequence(first, F.least(first + step, tiles) - 1)))
     )
-    return _united(dealt, ["pool", "tile"], similarity)
+    dealt = others.union(pivots).withColumn("settled", is_pivot)
+    return _united(dealt, ["tile"], similarity)
 
 
 def _links_across_tiles(pooled: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,17 +120,19 @@ def _links_across_tiles(pooled: DataFrame, links: DataFrame, similarity: Similar
             F.max("largest_partner").alias("largest_partner"),
         )
     )
-    meetings = (
-        tiles.alias("a")
-        .join(tiles.alias("b"), "pool")
-        .where("a.tile <= b.tile AND NOT (a.settled AND b.settled)")
-        .where("a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner")
-        .selectExpr("pool", "a.tile AS low", "b.tile AS high")
+    # Settled tiles come last, and only those before them call on others.
+    callers = tiles.where("NOT settled").selectExpr(
+        "pool", "tile AS low", "smallest AS low_smallest", "largest_partner AS low_largest_partner"
+    )
+    meetings = keep(
+        join_skewed(tiles, callers, ["pool"], spread_by=["tile"])
+        .where("low <= tile")
+        .where("low_smallest <= largest_partner AND smallest <= low_largest_partner")
+        .selectExpr("pool", "low", "tile AS high")
         .withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
     )
-    guests = tiled.select(*member, "tile", "pivot", "buckets", "text", "settled")
-    seated = guests.join(keep(meetings), ["pool", "tile"])
-    return _united(seated, ["pool", "low", "high"], similarity)
+    seated = join_skewed(meetings, tiled, ["pool", "tile"], spread_by=["low", "high"])
+    return _united(seated, ["low", "high"], similarity)
 
 
 def _with_largest_partner(pooled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,8 +168,9 @@ def _list_shingles(words: int, block: pa.RecordBatch, texts: list[bytes]) -> Ite
 
 
 def _united(dealt: DataFrame, by: list[str], similarity: Similarity) -> DataFrame:
-    encoded = dealt.withColumn("text", F.col("text").cast("binary"))
-    return keep(map_groups(encoded, by, partial(_unite, similarity), _LINKS))
+    text = F.col("text").cast("binary")
+    tiles = dealt.select("pool", *by, "key", "pivot", "settled", "buckets", text)
+    return keep(map_groups(tiles, ["pool", *by], partial(_unite, similarity), _LINKS))
 
 
 def _unite(similarity: Similarity, tile: pa.Table) -> Columns:
