@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.hashing import opens_run
-from reelmill.llm.steps import Columns, keep, map_texts, ship_package, slices_of
+from reelmill.llm.steps import Columns, keep, map_texts, prepare_workers, slices_of
 
 UNDETERMINED = "und"
 # The prototypes are broadcast, so their number is bounded.
@@ -97,7 +97,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

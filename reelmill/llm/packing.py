@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.hashing import starts_of
 from reelmill.llm.packing_plan import Layout, plan_layouts
-from reelmill.llm.steps import keep, ship_package
+from reelmill.llm.steps import keep, prepare_workers
 from reelmill.operators.ranking import number_rows
 
 
@@ -66,7 +66,7 @@ def _slot(spark: SparkSession, layouts: list[Layout]) -> Column:
             offset += length * each
         first_sequence += layout.count
     plan = spark.sparkContext.broadcast(np.array(sorted(shelves), np.int64).reshape(-1, 5).T)
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("sequence_id long, offset long")
     def slot(length: pa.Array, number: pa.Array) -> pa.Array:

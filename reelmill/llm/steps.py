@@ -22,6 +22,7 @@ from reelmill.sources.folders import qualified, write_bytes
 Columns = Sequence[object]
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "reelmill-modules.zip"
 _shipping = Lock()
 
@@ -53,7 +54,7 @@ def map_texts(
 
     ``texts`` is the block's column ``text`` in UTF-8, with null as empty. No text is ever split.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,7 @@ def map_groups(
     rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``function`` returns for each group. The caller keeps the groups bounded."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -87,8 +88,14 @@ def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, which need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, which need not have it installed.
+
+    Unless the session has chosen a size, Python is also sent smaller batches than Spark's 64 MB,
+    which the JVM and the worker would each hold several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "7m")
     context = spark.sparkContext
     with _shipping:
         if any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):

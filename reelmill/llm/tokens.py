@@ -79,15 +79,22 @@ class _Encoder:
             return np.concatenate(parts), np.cumsum([len(part) for part in parts])
 
         words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        vocabulary = numbered.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode_words(vocabulary[known:])])
-        if known < _REMEMBERED_WORDS and self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = vocabulary, ids
-        by_word = ids.take(numbered.indices[known:])
+        numbered = words.flatten().dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return by_word.flatten().to_numpy(), by_word.offsets.take(words.offsets[1:]).to_numpy()
 
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        # Hashing the block's few words and probing with the many known ones takes least memory.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        if len(self._words) < _REMEMBERED_WORDS and self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(entries)
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         ids, sizes = [np.empty(0, ID_TYPE)], [[0]]
         for start in range(0, len(words), _WORDS_PER_CALL):

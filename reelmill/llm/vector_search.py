@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm import mtree
 from reelmill.llm.hashing import enumerate_lists
-from reelmill.llm.steps import Columns, keep, map_groups, ship_package
+from reelmill.llm.steps import Columns, keep, map_groups, prepare_workers
 
 _PAGES = (
     "shard long, sphere double, page int, is_leaf boolean, targets array<long>,"
@@ -69,7 +69,7 @@ def search_index(
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and block_rows must be at least 1")
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     blocks = max(math.ceil(queries.count() / block_rows), 1)
     asking = _one_per_id(queries).withColumns({"block": _lot(blocks)})
