@@ -10,7 +10,7 @@ not reach is completed exactly: tiles meet each other unless all their documents
 already, or their counts of shingles prove that no two of them are close enough.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.documents import join_notes
+from reelmill.llm.hashing import enumerate_lists, opens_run, starts_of
 from reelmill.llm.steps import Columns, keep, map_groups, map_texts
 from reelmill.llm.superminhash import shingle_hashes
 from reelmill.operators.joins import join_skewed
@@ -176,9 +177,9 @@ def _united(dealt: DataFrame, by: list[str], similarity: Similarity) -> DataFram
 def _unite(similarity: Similarity, tile: pa.Table) -> Columns:
     """Union-find over a tile. Its ``settled`` documents are known to be united with the pivot."""
     keys, settled = tile["key"].to_numpy(), tile["settled"].to_numpy()
-    texts = tile["text"].to_pylist()
-    shingles, sizes = _bit_sets(_shingles(text, similarity.shingle_words) for text in texts)
-    buckets, _ = _bit_sets(tile["buckets"].to_pylist())
+    shingles, sizes = _bit_sets(*_shingles(tile["text"].to_pylist(), similarity.shingle_words))
+    listed = tile["buckets"].combine_chunks()
+    buckets, _ = _bit_sets(listed.value_parent_indices().to_numpy(), _numbered(listed.flatten()))
     part, whole = similarity.ratio
 
     roots = keys.copy()
@@ -199,20 +200,31 @@ def _unite(similarity: Similarity, tile: pa.Table) -> Columns:
     return tile["pool"].to_numpy()[linked], keys[linked], roots[linked], settled[linked]
 
 
-def _shingles(text: bytes, size: int) -> set[bytes]:
-    words = text.lower().split()
-    return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(size, len(words)))))))
-
-
-def _bit_sets(sets: Iterable[Iterable]) -> tuple[np.ndarray, np.ndarray]:
-    """Each set as a row of bits, one for every item that several sets have, and its full size."""
-    numbers: dict = {}
-    rows = [np.array([numbers.setdefault(item, len(numbers)) for item in items]) for items in sets]
-    is_shared = np.bincount(np.concatenate(rows)) > 1
-    columns = np.cumsum(is_shared)
-    bits = np.zeros((len(rows), columns[-1] // 64 + 1), np.uint64)
-    for packed, row in zip(bits, rows):
-        flags = np.zeros(64 * len(packed), bool)
-        flags[columns[row[is_shared[row]]]] = True
-        packed[:] = np.packbits(flags).view(np.uint64)
-    return bits, np.array([len(row) for row in rows])
+def _shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's text, and a number that it shares with just the shingles of the same words."""
+    lists = (text.lower().split() for text in texts)
+    padded = [pa.array(words + [b""] * (size - len(words)), pa.large_binary()) for words in lists]
+    words, counts = _numbered(pa.concat_arrays(padded)), np.array([len(one) for one in padded])
+    owners, places = enumerate_lists(counts - size + 1)
+    starts = starts_of(counts)[owners] + places
+    numbers = words[starts]
+    for step in range(1, size):
+        numbers = _numbered(pa.array(numbers * len(words) + words[starts + step]))
+    return owners, numbers
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _bit_sets(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's set as a row of bits, one for every item that several have, and its size."""
+    count = owners.max() + 1
+    entries = np.sort(items * count + owners)
+    items, owners = np.divmod(entries[opens_run(entries)], count)
+    is_shared = np.bincount(items)[items] > 1
+    columns = np.cumsum(opens_run(items[is_shared]))
+    width = columns.max(initial=0) // 64 + 1
+    bits, flags = np.zeros(count * width, np.uint64), 1 << (columns % 64).view(np.uint64)
+    np.add.at(bits, owners[is_shared] * width + columns // 64, flags)
+    return bits.reshape(count, width), np.bincount(owners)

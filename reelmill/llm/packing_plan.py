@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The search for configurations ends within this share of the optimum, or after so many rounds.
-_TOLERANCE, _MAX_ROUNDS = 1e-4, 500
+# The search for configurations ends within this share of the optimum, or after so many pricings.
+_TOLERANCE, _MAX_PRICINGS = 1e-4, 500
 
 
 class Layout(NamedTuple):
@@ -91,7 +91,7 @@ def _configurations(
     nudged = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
     inverse = np.diag(1 / basis.diagonal())
     amounts, prices = nudged / basis.diagonal(), 1 / basis.diagonal()
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PRICINGS):
         offers = _richest_configurations(sizes, prices, capacity)
         bound = max(amounts.sum() / (offers @ prices).max(), sizes @ nudged / capacity)
         if amounts.sum() <= bound * (1 + _TOLERANCE):

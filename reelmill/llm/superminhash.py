@@ -31,13 +31,20 @@ def shingle_hashes(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
     """One signature per set. A value has its rank above the 32 bits of its fraction."""
-    sizes = np.array([len(elements) for elements in sets])
-    # Sets of like size stop at like ranks, so they are worked on together.
-    order = np.argsort(sizes)
-    signed = np.empty((len(sets), slots), np.uint64)
-    for part in slices_of(sizes[order], max(1, _SHUFFLE_CELLS // slots)):
-        chosen = order[part]
-        signed[chosen] = _sign(np.concatenate([sets[i] for i in chosen]), sizes[chosen], slots)
+    # A union's signature is the least of its parts' signatures, so a huge set is signed in parts.
+    limit = max(1, _SHUFFLE_CELLS // slots)
+    parts = [
+        (owner, elements[start : start + limit])
+        for owner, elements in enumerate(sets)
+        for start in range(0, len(elements), limit)
+    ]
+    # Parts of like size stop at like ranks, so they are worked on together.
+    parts.sort(key=lambda part: len(part[1]))
+    sizes = np.array([len(elements) for _, elements in parts], int)
+    signed = np.full((len(sets), slots), _EMPTY)
+    for some in slices_of(sizes, limit):
+        owners, elements = zip(*parts[some])
+        np.minimum.at(signed, list(owners), _sign(np.concatenate(elements), sizes[some], slots))
     return signed
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmill.llm import license_scan
@@ -45,7 +45,7 @@ def plain_detections(text, rules):
     return sorted((start, end, rule.label, rule.score) for start, end, _, rule in standing)
 
 
-@settings(max_examples=1000, deadline=None, derandomize=True, suppress_health_check=[*HealthCheck])
+@settings(max_examples=1000)
 @given(st.sampled_from(standard_rules()), st.data())
 def test_no_match_can_slip_past_its_keywords(rule, data):
     example = data.draw(st.from_regex(rule.pattern.replace(r"\S+", "x"), fullmatch=True))

@@ -46,7 +46,9 @@ def found_groups(spark, texts, similarity):
     return sorted(rows_of(groups, "doc_id", "n_shingles", "component_id", "kept"))
 
 
-def test_stopping_early_gives_the_signature_of_the_whole_shuffles():
+@pytest.mark.parametrize("cells", [2**23, 400])
+def test_stopping_early_and_signing_in_parts_change_no_signature(monkeypatch, cells):
+    monkeypatch.setattr(superminhash, "_SHUFFLE_CELLS", cells)
     sets = [hashing.scramble(np.arange(size) + 7 * size) for size in (1, 2, 9, 60, 400)]
     expected = [plain_signature(elements.tolist(), 16) for elements in sets]
     assert superminhash.signatures(sets, 16).tolist() == expected
