@@ -61,24 +61,49 @@ def join_skewed(
     them the same way, and only the ``lookup`` rows of these keys are repeated. Which keys count as
     hot affects speed alone. If a row can meet many others, the column ``matches`` says how many.
     """
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    if is_small(lookup) and input_bytes(lookup) <= conf.autoBroadcastJoinThreshold():
+    if _is_broadcastable(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    loads = _hot_key_loads(rows, keys, spread_by, conf.defaultNumShufflePartitions(), matches)
-    if not loads:
-        return _join(rows, lookup, keys, how, nulls_match)
-    _log.info("Salting %d hot values of %s", len(loads), ", ".join(keys))
-    pieces = _piece_count(keys, loads)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(dealt, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
+    total, largest = _sampled_sizes(rows, keys, spread_by, matches)
+    return _salted_join(rows, lookup, keys, how, spread_by, total, largest, nulls_match)
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    size: str,
+) -> DataFrame:
+    """``join_skewed`` with stored groups of the rows, whose column ``size`` tells the hot ones."""
+    if _is_broadcastable(groups):
+        return _join(rows, F.broadcast(groups), keys, how, False)
+    (total,) = groups.agg(F.zeroifnull(F.sum(size))).first()
+    sizes = groups.select(F.xxhash64(*keys), size).orderBy(F.desc(size))
+    largest = dict(sizes.take(_most_hot_keys(rows)))
+    return _salted_join(rows, groups, keys, how, spread_by, total, largest, False)
+
+
+def _is_broadcastable(lookup: DataFrame) -> bool:
+    conf = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return is_small(lookup) and input_bytes(lookup) <= conf.autoBroadcastJoinThreshold()
+
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _hot_key_loads(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], tasks: int, matches: str | None
-) -> dict[int, float]:
-    """By the hash of each hot key, about how many average tasks its rows would fill."""
-    fraction = max(_SAMPLE_BYTES_PER_TASK * tasks / (input_bytes(rows) + 1), _MIN_SAMPLE_FRACTION)
+
+def _most_hot_keys(rows: DataFrame) -> int:
+    return int(_tasks(rows) / _HOT_LOAD)
+
+
+def _sampled_sizes(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], matches: str | None
+) -> tuple[int, dict[int, int]]:
+    """The size of a sample of the rows, and that of its largest keys by their hash."""
+    sample_bytes = _SAMPLE_BYTES_PER_TASK * _tasks(rows)
+    fraction = max(sample_bytes / (input_bytes(rows) + 1), _MIN_SAMPLE_FRACTION)
     # Unlike ``sample``, a filter on a hash moves below explodes and windows, towards the scan.
     sample = rows.where(F.xxhash64(*spread_by) <= (fraction - 0.5) * 2**64)
     sizes = (
@@ -87,10 +112,30 @@ def _hot_key_loads(
         .agg(F.sum(matches or F.lit(1)).alias("count"))
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
     )
-    # The total comes first, under a null hash. No more keys than these can be hot.
-    largest = dict(sizes.orderBy(F.desc("count")).take(1 + int(tasks / _HOT_LOAD)))
-    per_task = largest.pop(None, 0) / tasks
-    return {key: size / per_task for key, size in largest.items() if size >= per_task * _HOT_LOAD}
+    # The total comes first, under a null hash.
+    largest = dict(sizes.orderBy(F.desc("count")).take(1 + _most_hot_keys(rows)))
+    return largest.pop(None, 0), largest
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    total: int,
+    largest: Mapping[int, int],
+    nulls_match: bool,
+) -> DataFrame:
+    per_task = total / _tasks(rows)
+    loads = {key: size / per_task for key, size in largest.items() if size >= per_task * _HOT_LOAD}
+    if not loads:
+        return _join(rows, lookup, keys, how, nulls_match)
+    _log.info("Salting %d hot values of %s", len(loads), ", ".join(keys))
+    pieces = _piece_count(keys, loads)
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return _join(dealt, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
 def _piece_count(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
