@@ -61,6 +61,7 @@ def train_languages(docs: DataFrame, dimensions: int = 4096) -> LanguageModel:
         map_texts(labelled, _count_by_language, "lang string, trigram long, count long")
         .groupBy("lang", "trigram")
         .agg(F.sum("count").alias("count"))
+        .sortWithinPartitions("lang")
     )
     parts = counts.mapInArrow(partial(_bundle_counts, dimensions), "lang string, part array<long>")
     sums = keep(
