@@ -4,7 +4,8 @@ Every window of k words is an edge from the node of its first k - 1 words to tha
 k - 1, and a document is a walk along such edges.
 
 1. Equal edges meet by hash. An edge that was walked before is named by its source coordinates:
-   the document and word at which an earlier walk took it. All other edges are dropped.
+   the document and word at which it was last walked. So no place is the source of many others,
+   however common its passage is. All other edges are dropped.
 2. Where a walk enters a node and leaves it under the same source coordinates, it does not branch
    off the earlier walk. Such edges are compacted into paths, first within tiles of a document and
    then, by a join of path ends with path starts, across tiles.
@@ -22,20 +23,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm import hashing
-from reelmill.llm.documents import keyed_documents
+from reelmill.llm.documents import join_notes, keyed_documents
 from reelmill.llm.parcels import Parcels, Records, salt_repeats, take
 from reelmill.llm.steps import Columns, keep, map_texts
-from reelmill.operators.joins import join_skewed
 
 _EDGE = {"kmer": "uint64", "key": "int64", "start": "int32"}
 _REPEAT = {"key": "int64", "start": "int32", "source_key": "int64", "source_start": "int32"}
 _PATH = "key long, start int, edges int, source_key long, source_start int"
 _NODE = ["key", "start", "source_key", "source_start"]
+_SPAN, _SOURCE = ["key", "start", "end"], ["source_key", "source_start", "source_end"]
 _TILE_WORDS = 1024
 _BYTES_PER_WORD = 6
 _BLOCK_BYTES = 2**22
-# A much quoted document is read in several rows, each for at most this many spans.
-_SPANS_PER_READING = 2**16
 _SEEDS = range(8)
 
 
@@ -54,23 +53,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     keyed = keyed_documents(docs)
-    spans = _repeated_spans(keyed.select("key", "text"), window)
-    cuts = keep(spans.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans")))
-    return map_texts(
-        keyed.join(cuts, "key", "left").select("doc_id", "text", "spans"),
-        _cut_spans,
-        "doc_id long, n_words long, n_removed long, text binary,"
-        " spans array<struct<start: long, end: long>>",
-    ).withColumn("text", F.col("text").cast("string"))
-
-
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    texts = keyed.select("key", "text")
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
     for seed in _SEEDS:
-        spans = _verified(_glued(keep(_tile_paths(texts, window, words, seed)), window), texts)
+        spans = _glued(keep(_tile_paths(texts, window, words, seed)), window)
+        cut = _read_and_cut(keyed, spans)
         # A collision can also hide a true source, so the search is repeated with other hashes.
-        if not spans.where(~F.col("verified")).count():
-            return spans
+        if _all_verified(spans, cut.select("key", F.inline("readings"))):
+            return cut.drop("key", "readings").withColumn("text", F.col("text").cast("string"))
     raise RuntimeError("Spans keep differing from their sources: the input changes between reads.")
 
 
@@ -102,9 +92,8 @@ def _edges(
 def _repeated_edges(parcels: Parcels, edges: Records) -> Columns:
     edges = take(edges, hashing.repeated(edges["kmer"]))
     edges = take(edges, np.lexsort((edges["start"], edges["key"], edges["kmer"])))
-    is_first = hashing.opens_run(edges.pop("kmer"))
-    sources = take(edges, np.flatnonzero(is_first)[np.cumsum(is_first)[~is_first] - 1])
-    later = take(edges, ~is_first)
+    repeats = np.flatnonzero(~hashing.opens_run(edges.pop("kmer")))
+    later, sources = take(edges, repeats), take(edges, repeats - 1)
     tiles = hashing.scramble(later["key"]) + (later["start"] // _TILE_WORDS).astype(np.uint64)
     named = {**later, "source_key": sources["key"], "source_start": sources["start"]}
     return parcels.wrap(named, tiles)
@@ -129,48 +118,45 @@ def _glued(paths: DataFrame, window: int) -> DataFrame:
     ends = leaving.join(entering, _NODE, "full").where("opens IS NULL OR closes IS NULL")
     walk = Window.partitionBy("key").orderBy("start", F.asc_nulls_first("opens"))
     spans = ends.withColumn("end", F.lead("start").over(walk) + (window - 1))
-    return keep(spans.where("opens").select(*_NODE, "end"))
-
-
-def _verified(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each span with whether the words at its own and its source coordinates are the same."""
-    own, source = ["key", "start", "end"], ["source_key", "source_start", "source_end"]
-    spans = spans.withColumn("source_end", F.col("source_start") + F.col("end") - F.col("start"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("start", "end"))
-    wanted = (
-        spans.select(*own)
-        .union(spans.select(*source))
-        .distinct()
-        .withColumn("reading", F.floor(place / _SPANS_PER_READING))
-        .groupBy("key", "reading")
-        .agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    source_end = F.col("source_start") + F.col("end") - F.col("start")
+    return keep(spans.where("opens").withColumn("source_end", source_end).select(*_SPAN, *_SOURCE))
+
+
+def _read_and_cut(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text without its spans, and ``readings`` of its spans and sources, from one shuffle."""
+    own = spans.select(*_SPAN, F.lit(1).alias("goes"))
+    notes = (
+        own.union(spans.select(*_SOURCE, F.lit(0)))
+        .groupBy("key")
+        .agg(F.collect_set(F.array("start", "end", "goes")).alias("places"))
+    )
+    schema = (
+        "key long, doc_id long, n_words long, n_removed long, text binary,"
+        " spans array<struct<start: long, end: long>>,"
+        " readings array<struct<start: int, end: int, digest: binary>>"
     )
-    schema = "key long, start int, end int, digest binary"
-    read = keep(map_texts(texts.join(wanted, "key"), _read_spans, schema))
-    sources = read.toDF(*source, "source_digest")
-    compared = join_skewed(spans, sources, source, spread_by=own).join(read, own)
-    verified = F.col("digest") == F.col("source_digest")
-    return keep(compared.select(*own, verified.alias("verified")))
-
-
-def _read_spans(block: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
-    rows = []
-    for key, text, spans in zip(block["key"].to_pylist(), texts, block["spans"].to_pylist()):
-        words = text.split()
-        for start, end in spans:
-            rows.append((key, start, end, hashlib.sha256(b" ".join(words[start:end])).digest()))
-    yield list(zip(*rows))
-
-
-def _cut_spans(block: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
-    rows = []
-    for text, spans in zip(texts, block["spans"].to_pylist()):
-        words, kept, cuts, done = text.split(), [], [], 0
-        for start, end in sorted(spans or ()):
+    return keep(map_texts(join_notes(keyed.drop("row"), notes, "left"), _edit_texts, schema))
+
+
+def _all_verified(spans: DataFrame, readings: DataFrame) -> bool:
+    """Whether the words of every span are those at its source coordinates."""
+    compared = spans.join(readings, _SPAN).join(readings.toDF(*_SOURCE, "source_digest"), _SOURCE)
+    return compared.where("digest = source_digest").count() == spans.count()
+
+
+def _edit_texts(block: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
+    rows = map(_edit_text, texts, block["places"].to_pylist())
+    yield block["key"], block["doc_id"], *zip(*rows)
+
+
+def _edit_text(text: bytes, places: list[list[int]] | None) -> tuple:
+    words, kept, cuts, readings, done = text.split(), [], [], set(), 0
+    for start, end, goes in sorted(places or ()):
+        readings.add((start, end, hashlib.sha256(b" ".join(words[start:end])).digest()))
+        if goes:
             if start > done or not cuts:
                 kept += words[done:start]
                 cuts.append({"start": start})
             done = cuts[-1]["end"] = max(done, end)
-        kept += words[done:]
-        rows.append((len(words), len(words) - len(kept), b" ".join(kept), cuts))
-    yield block["doc_id"], *zip(*rows)
+    kept += words[done:]
+    return len(words), len(words) - len(kept), b" ".join(kept), cuts, sorted(readings)

@@ -56,8 +56,9 @@ def test_a_passage_in_a_third_of_all_documents(spark_as_if_large):
 def test_a_copy_over_many_tiles_is_compacted_into_one_span(spark):
     text = prose(1, 5000)
     texts = documents(spark, [f"x {text}", f"a b {text} c"]).toDF("key", "text")
-    spans = substring_dedup._repeated_spans(texts, 20)
-    assert rows_of(spans, "key", "start", "end") == [(1, 2, 5002)]
+    paths = substring_dedup._tile_paths(texts, 20, words=10_000, seed=0)
+    assert paths.count() == 5
+    assert rows_of(substring_dedup._glued(paths, 20)) == [(1, 2, 5002, 0, 1, 5001)]
 
 
 def test_a_hash_collision_removes_nothing(spark, monkeypatch):
