@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.steps import keep
-from reelmill.operators.joins import join_skewed
+from reelmill.operators.joins import join_groups
 
 
 def keyed_documents(docs: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def elect_first(members: DataFrame, group: str) -> DataFrame:
         )
         .where(F.col("group_size") > 1)
     )
-    elected = join_skewed(members, shared, [group], "left", spread_by=["key"]).withColumns(
+    joined = join_groups(members, shared, [group], "left", spread_by=["key"], size="group_size")
+    elected = joined.withColumns(
         {
             "keep_id": F.coalesce("keep_id", "doc_id"),
             "group_size": F.coalesce("group_size", F.lit(1)),

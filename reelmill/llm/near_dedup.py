@@ -13,7 +13,7 @@ from reelmill.llm.documents import elect_first, kept_rows, keyed_documents
 from reelmill.llm.near_links import Similarity, verified_links
 from reelmill.llm.steps import Columns, keep, map_texts
 from reelmill.operators.components import connected_components
-from reelmill.operators.joins import join_skewed
+from reelmill.operators.joins import join_groups, join_skewed
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,15 +70,19 @@ def _sketch(similarity: Similarity, block: pa.RecordBatch, texts: list[bytes]) -
 
 def _copy_links(sketches: DataFrame) -> DataFrame:
     """Links from identical texts to the first of them, which alone takes part in the search."""
-    firsts = sketches.groupBy("digest").agg(F.min("key").alias("root"), F.count("*").alias("size"))
-    linked = join_skewed(sketches, keep(firsts.where("size > 1")), ["digest"], spread_by=["key"])
-    return keep(linked.select("key", "root"))
+    return keep(_sharing(sketches, "digest").selectExpr("key", "leader AS root"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
-    return keep(join_skewed(entries, keep(sizes.where("size > 1")), ["bucket"], spread_by=["key"]))
+    return keep(_sharing(entries, "bucket"))
+
+
+def _sharing(rows: DataFrame, value: str) -> DataFrame:
+    """The rows that share a value with others, with their group's ``size`` and ``leader``."""
+    groups = rows.groupBy(value).agg(F.min("key").alias("leader"), F.count("*").alias("size"))
+    shared = keep(groups.where("size > 1"))
+    return join_groups(rows, shared, [value], spread_by=["key"], size="size")
 
 
 def _merged_trees(links: DataFrame) -> DataFrame:
