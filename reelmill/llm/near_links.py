@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.documents import join_notes
-from reelmill.llm.hashing import enumerate_lists, opens_run, starts_of
+from reelmill.llm.hashing import enumerate_lists, opens_run, repeated, scramble, starts_of
+from reelmill.llm.parcels import Parcels, Records, take
 from reelmill.llm.steps import Columns, keep, map_groups, map_texts
 from reelmill.llm.superminhash import shingle_hashes
-from reelmill.operators.joins import join_skewed
+from reelmill.operators.joins import join_groups, join_skewed
 from reelmill.operators.ranking import number_rows
 
 _TILE_SHINGLES = 2**18
 _PIVOT_COPIES_PER_TASK = 2**14
+_HELD_SHINGLE = {"shingle": "uint64", "pool": "int64", "key": "int64"}
 _LINKS = "pool long, key long, root long, settled boolean"
 
 
@@ -81,10 +83,11 @@ def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
         )
         .where(F.col("tiles") > 1)
     )
-    pooled = join_skewed(pooled, large, ["pool"], "left", spread_by=["key"])
+    pooled = join_groups(pooled, large, ["pool"], "left", spread_by=["key"], size="documents")
     links = _links_within_tiles(pooled, similarity)
-    if large.count():
-        links = links.union(_links_across_tiles(pooled.where("tiles > 1"), links, similarity))
+    if tiles := large.agg(F.sum("tiles")).first()[0]:
+        hopeful = _with_largest_partner(pooled.where("tiles > 1"), tiles, similarity)
+        links = links.union(_links_across_tiles(hopeful, links, similarity))
     return links.select("key", "root")
 
 
@@ -102,14 +105,10 @@ def _links_within_tiles(pooled: DataFrame, similarity: Similarity) -> DataFrame:
     return _united(dealt, ["tile"], similarity)
 
 
-def _links_across_tiles(pooled: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_across_tiles(hopeful: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
     member = ["pool", "key"]
     settled = links.where("settled").select(*member, "settled").distinct()
-    hopeful = keep(
-        _with_largest_partner(pooled, similarity)
-        .join(settled, member, "left")
-        .fillna({"settled": False})
-    )
+    hopeful = keep(hopeful.join(settled, member, "left").fillna({"settled": False}))
     order = ["settled", "n_shingles", "largest_partner", "key"]
     tile = F.floor((F.col("place") - 1) / F.ceil(F.col("documents") / F.col("tiles")))
     tiled = number_rows(hopeful, ["pool"], order, "place").withColumn("tile", tile)
@@ -136,22 +135,18 @@ def _links_across_tiles(pooled: DataFrame, links: DataFrame, similarity: Similar
     return _united(seated, ["low", "high"], similarity)
 
 
-def _with_largest_partner(pooled: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_largest_partner(pooled: DataFrame, tiles: int, similarity: Similarity) -> DataFrame:
     """The documents that can have a partner, with the most shingles that the partner can have.
 
     A shingle that nothing else in the pool has is in no intersection, but in every union.
     """
-    shingles = map_texts(
-        pooled.select("pool", "key", "text"),
-        partial(_list_shingles, similarity.shingle_words),
-        "pool long, key long, shingle long",
-    )
+    parcels = Parcels.sized_for(pooled.sparkSession, _HELD_SHINGLE, tiles * _TILE_SHINGLES)
+    texts = pooled.select("pool", "key", "text").sortWithinPartitions("pool", "key")
+    sent = map_texts(texts, partial(_send_shingles, parcels, similarity), parcels.schema)
     unshared = (
-        shingles.groupBy("pool", "shingle")
-        .agg(F.min("key").alias("key"), F.count("*").alias("holders"))
-        .where("holders = 1")
+        parcels.deliver(sent, _count_unshared, "pool long, key long, unshared long")
         .groupBy("pool", "key")
-        .agg(F.count("*").alias("unshared"))
+        .agg(F.sum("unshared").alias("unshared"))
     )
     part, whole = similarity.ratio
     shared = "(n_shingles - coalesce(unshared, 0))"
@@ -162,10 +157,25 @@ def _with_largest_partner(pooled: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _list_shingles(words: int, block: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
-    sets = shingle_hashes([text.lower() for text in texts], words)
-    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    yield *block.select(["pool", "key"]).take(owners).columns, np.concatenate(sets).view(np.int64)
+def _send_shingles(
+    parcels: Parcels, similarity: Similarity, block: pa.RecordBatch, texts: list[bytes]
+) -> Iterator[Columns]:
+    sets = shingle_hashes([text.lower() for text in texts], similarity.shingle_words)
+    sizes = [len(shingles) for shingles in sets]
+    held = {name: np.repeat(block[name].to_numpy(), sizes) for name in ("pool", "key")}
+    held["shingle"] = np.concatenate(sets) + scramble(held["pool"])
+    # Two holders prove that a shingle is shared, so a block sends no more than these.
+    order = np.argsort(held["shingle"])
+    is_first = opens_run(held["shingle"][order])
+    sent = take(held, order[is_first | np.roll(is_first, 1)])
+    yield parcels.wrap(sent, sent["shingle"])
+
+
+def _count_unshared(held: Records) -> Columns:
+    holders = np.column_stack([held["pool"], held["key"]])
+    alone = np.delete(holders, repeated(held["shingle"]), axis=0)
+    members, counts = np.unique(alone, axis=0, return_counts=True)
+    return *members.T, counts
 
 
 def _united(dealt: DataFrame, by: list[str], similarity: Similarity) -> DataFrame:
