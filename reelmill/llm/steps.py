@@ -63,6 +63,8 @@ def map_texts(
                 block = batch[part]
                 for columns in function(block, block["text"].to_pylist()):
                     yield pa.record_batch(list(columns), schema=layout)
+        # The worker lives on for other jobs, and Arrow would hold on to its freed memory.
+        pa.default_memory_pool().release_unused()
 
     encoded = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return rows.withColumn("text", encoded).mapInArrow(run, schema)
