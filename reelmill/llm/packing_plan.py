@@ -64,7 +64,12 @@ def _grouped_plan(
 
 
 def rounded_groups(histogram: Mapping[int, int], groups: int) -> dict[int, dict[int, int]]:
-    """Groups of equally many pieces by length: each one's histogram under its greatest length."""
+    """Groups of equally many pieces by length: each one's histogram under its greatest length.
+
+    Rounding serves only to leave few lengths, so lengths that are few already stay as they are.
+    """
+    if len(histogram) <= groups:
+        return {length: {length: n} for length, n in sorted(histogram.items(), reverse=True)}
     per_group = -(-sum(histogram.values()) // groups)
     stocks: dict[int, dict[int, int]] = defaultdict(dict)
     rounded = room = 0
