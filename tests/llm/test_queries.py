@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.llm import queries
 from reelmill.llm.__main__ import main
+from reelmill.llm.html_extraction import extract_main_text
 from tests.comparing import rows_of, run_sql, sample_folder
 from tests.llm.corpora import in_any_order
 
@@ -56,13 +58,16 @@ def test_the_mix_comes_near_every_target(spark):
         assert source_size == size and abs(taken - target) < 0.1 * size
 
 
-def test_page_texts_are_the_articles(spark, folder):
+def test_page_texts_are_the_articles_even_if_no_tag_or_class_says_so(spark, folder):
     expected = []
     for page_id, url, page in table_rows("SELECT page_id, url, html FROM pages", folder):
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert sorted(rows_of(queries.page_texts(spark, folder))) == sorted(expected)
+    bare = F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>")
+    pages = queries.read_corpus(spark, folder, "pages").withColumn("html", bare)
+    assert sorted(rows_of(extract_main_text(pages))) == sorted(expected)
 
 
 def test_base_licences_are_found_at_every_place(spark, folder):
