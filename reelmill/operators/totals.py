@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import UNITS_PER_PERCENT, percent, rate_units_sql
-from reelmill.session import materialize
+from reelmill.session import materialize, new_work_folder
+from reelmill.sources.folders import exists
 
 VIDEOS = "n_videos"
 VIRAL_VIDEOS = "n_viral"
@@ -67,14 +68,17 @@ def slice_totals(fact: DataFrame) -> DataFrame:
 
 def shared_totals(fact: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
     """Stored totals at each of several different grains, from a single scan."""
-    every_grain = totals_by_sets(fact, *key_sets)
+    spark, every_grain = fact.sparkSession, totals_by_sets(fact, *key_sets)
     flags = [name for name in every_grain.columns if name.startswith("by_")]
-    # Sorted by grain, a coarse one is read without the row groups of a fine one.
-    stored = materialize(every_grain.sortWithinPartitions(*flags))
+    # Each grain gets a folder of its own, so that a coarse one is known to be small and read alone.
+    label = F.concat_ws("", *(F.col(flag).cast("int") for flag in flags))
+    folder = new_work_folder(spark, "totals")
+    every_grain.withColumn("grain", label).drop(*flags).write.partitionBy("grain").parquet(folder)
 
     def grain(keys: Sequence[str]) -> DataFrame:
-        chosen = " AND ".join(f"{flag} = {flag.removeprefix('by_') in keys}" for flag in flags)
-        return stored.where(chosen).select(*keys, *_FACT_MEASURES)
+        digits = "".join(str(int(flag.removeprefix("by_") in keys)) for flag in flags)
+        path, schema = f"{folder}/grain={digits}", every_grain.select(*keys, *_FACT_MEASURES).schema
+        return spark.read.schema(schema).parquet(path if exists(spark, path) else folder)
 
     return [grain(keys) for keys in key_sets]
 
