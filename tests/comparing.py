@@ -40,7 +40,12 @@ def run_sql(sql, folder):
 
 def assert_matches_sql(frame, name, folder):
     """Check that the frame has the columns, types and rows of the named SQL statement."""
-    actual, expected = frame.toArrow(), run_sql(sql_for(name), folder)
+    assert_matches_statement(frame, sql_for(name), folder)
+
+
+def assert_matches_statement(frame, sql, folder):
+    """Check that the frame has the columns, types and rows of a SQL statement."""
+    actual, expected = frame.toArrow(), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.components import connected_components
-from reelmill.operators.joins import join_skewed, join_summary
+from reelmill.operators.joins import join_groups, join_skewed, join_summary
 from reelmill.operators.moments import MomentSummary
 from reelmill.operators.quantiles import percentiles
 from reelmill.operators.ranking import number_rows, rank_rows, smallest_digests, top_by_score
@@ -54,6 +54,15 @@ def test_a_hot_key_is_spread_over_tasks(spark, size):
     assert max(per_task) < size / 5
 
 
+def test_a_group_of_known_size_is_spread_without_a_sample(spark_as_if_large):
+    rows = spark_as_if_large.range(8000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    groups = materialize(rows.groupBy("key").count())
+    joined = join_groups(rows, groups, ["key"], spread_by=["id"], size="count")
+    per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 8000
+    assert max(per_task) < 8000 / 5
+
+
 def test_a_key_with_few_rows_but_many_matches_is_spread_too(spark_as_if_large):
     rows = spark_as_if_large.range(10_000).selectExpr(
         "id", "if(id < 100, 0, id) AS tag", "if(id < 100, 1000, 1) AS partners"

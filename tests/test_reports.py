@@ -199,6 +199,23 @@ def test_explorer_filters(spark, filters, expected):
     assert values_of(videos.explore_videos(rows, filters), "title") == expected
 
 
+def test_a_dot_matches_every_character_but_the_line_feed(spark):
+    titles = ["a\rc", "a\u2028c", "a\x85c", "a\nc"]
+    found = videos.explore_videos(fact(spark, title=titles), VideoFilter(search="a.c"))
+    assert values_of(found, "title") == titles[:-1]
+
+
+def test_growth_by_chosen_slicers_is_filtered_first(spark):
+    months = [datetime(2024, month, 28) for month in (1, 2, 2, 3)]
+    countries = [None, None, "a", "a"]
+    rows = fact(spark, published_at=months, view_count=[10, 15, 25, 1], country=countries)
+    found = bi_model.slice_view_growth(rows, {"land": "country"}, VideoFilter(min_views=10))
+    assert_same_rows(
+        rows_of(found, "by_land", "country", "growth_pct"),
+        [(False, None, 300.0), (True, None, 50.0), (True, "a", None)],
+    )
+
+
 def test_a_slice_narrows_any_report_to_one_category(spark):
     rows = fact(spark, category=["a", "b"], tags=["no_tags,X,x", "y"])
     assert rows_of(tags.top_tags(videos.category_slice(rows, "a"))) == [("x", 2), ("no_tags", 1)]
