@@ -50,7 +50,8 @@ def clean_videos(videos: DataFrame, channels: DataFrame) -> Cleaning:
     the uncleaned videos. One narrow pass counts the rows per rate; the cap and every figure of
     the report follow from these counts.
     """
-    enriched = enrich_videos(videos, channels)
+    # Flagged before the join, or the narrow pass would shuffle the tags only to count the nulls.
+    enriched = enrich_videos(videos.withColumn("lacks_tags", F.col("tags").isNull()), channels)
     profile = materialize(_rate_profile(enriched))
     cap = _engagement_cap(profile)
     rows = (
@@ -162,7 +163,7 @@ def _is_long_enough() -> Column:
 def _rate_profile(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(passes_cleaning().alias("is_valid"), "engagement_rate").agg(
         F.count("*").alias("videos"),
-        F.count_if(F.col("tags").isNull()).alias("null_tags"),
+        F.count_if("lacks_tags").alias("null_tags"),
         F.count_if(F.col("tag_count").isNull()).alias("null_tag_counts"),
     )
 

@@ -48,16 +48,21 @@ def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def latest_runs(spark):
+    """Spark's records of the plans that it ran last, oldest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(400)
+    return [runs.apply(place) for place in range(runs.size())]
+
+
 def all_plans(spark, name, folder):
     """The plan of a query's result, and of every step that the query ran on the way to it."""
     label = f"{name} on {folder}"
     spark.sparkContext.setJobDescription(label)
     last = plan_of(QUERIES[name](spark, folder))
     spark.sparkContext.setJobDescription(None)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-    runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(400)
-    latest = (runs.apply(place) for place in range(runs.size()))
-    return [*(run.physicalPlanDescription() for run in latest if run.description() == label), last]
+    steps = (run for run in latest_runs(spark) if run.description() == label)
+    return [*(run.physicalPlanDescription() for run in steps), last]
 
 
 def single_task_inputs(plan):
@@ -65,6 +70,11 @@ def single_task_inputs(plan):
     return re.findall(r"Exchange SinglePartition.*?(?:Scan|Range)", plan, re.DOTALL)
 
 
+def assert_spread_over_tasks(plan):
+    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython|Coalesce ", plan)
+    assert all(re.search("Aggregate|Limit", between) for between in single_task_inputs(plan))
+
+
 @pytest.fixture(scope="module")
 def large_plans(request, spark_as_if_large):
     def planned(name):
@@ -77,8 +87,26 @@ def large_plans(request, spark_as_if_large):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream_")])
 def test_no_task_gets_a_whole_table(request, large_plans, name):
     for plan in large_plans[request.node].result():
-        assert not re.search("Broadcast|CartesianProduct|BatchEvalPython|Coalesce ", plan)
-        assert all(re.search("Aggregate|Limit", between) for between in single_task_inputs(plan))
+        assert_spread_over_tasks(plan)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_no_task_gets_a_whole_batch(spark, name):
+    # A stream labels its steps itself, so they are told from earlier ones by their numbers.
+    before = max((run.executionId() for run in latest_runs(spark)), default=-1)
+    QUERIES[name](session_with(spark, AS_IF_LARGE | READABLE), sample_folder("sf0.001"))
+    steps = (run for run in latest_runs(spark) if run.executionId() > before)
+    plans = [run.physicalPlanDescription() for run in steps]
+    assert any("ExistingRDD" in plan for plan in plans)
+    for plan in plans:
+        assert_spread_over_tasks(plan)
+
+
+def test_finding_the_engagement_cap_shuffles_no_text_but_the_key(spark):
+    session = session_with(spark, AS_IF_LARGE | READABLE)
+    plans = "\n".join(all_plans(session, "cleaning_report", sample_folder("sf0.01")))
+    joined = re.findall(r"Project \[(.*)\]\n.*Join \[channel_id", plans)
+    assert joined and not re.search(r"\b(tags|title|channel_name)#", " ".join(joined))
 
 
 @pytest.mark.parametrize("name", SCANS)
