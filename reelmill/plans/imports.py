@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import join_summary
 from reelmill.operators.keyed import first_per_key
 from reelmill.sources.backup import broken_lines, parse_backup_lines
 from reelmill.sources.csv_files import parse_fact_records
-from reelmill.sources.results import new_results, write_results
+from reelmill.sources.results import new_results
 from reelmill.sources.warehouse import Warehouse
 
 
@@ -19,10 +20,20 @@ def load_backup(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def load_fact_records(records: DataFrame, folder: str) -> DataFrame:
-    """Store CSV records as the results ``rows`` and ``broken_records``, and return the rows."""
-    parsed = parse_fact_records(records)
-    results = {"rows": lambda: parsed.rows, "broken_records": lambda: parsed.broken}
-    return write_results(records.sparkSession, folder, results)["rows"]
+    """Store CSV records as the results ``rows`` and ``broken_records``, and return the rows.
+
+    Splitting a record costs far more than shuffling its number, so only the records that gave no
+    row are split again to say what is wrong with them.
+    """
+    key = ["record_no"]
+    with new_results(records.sparkSession, folder) as keep:
+        rows = keep("rows", parse_fact_records(records).rows)
+        left_out = records.select(key).exceptAll(rows.select(key)).distinct()
+        suspects = join_summary(
+            records, left_out, key, "left_semi", spread_by=["csv_text"], nulls_match=True
+        )
+        keep("broken_records", parse_fact_records(suspects).broken)
+    return rows
 
 
 def load_table(rows: DataFrame, warehouse: Warehouse, name: str) -> None:

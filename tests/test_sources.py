@@ -118,6 +118,16 @@ def test_broken_records_are_kept_apart_with_their_text(spark, tmp_path):
     ]
 
 
+def test_a_sound_record_does_not_hide_a_broken_one_of_the_same_number(spark_as_if_large, tmp_path):
+    # Made-up records; the short ones are deliberately broken.
+    texts = ["v1" + "," * 25, "v1,short"]
+    records = [dict(record_no=number, csv_text=text) for number in (None, 1) for text in texts]
+    rows = load_fact_records(frame(spark_as_if_large, "csv_records", records), str(tmp_path))
+    broken = read_result(spark_as_if_large, str(tmp_path), "broken_records")
+    assert rows.count() == 2
+    assert_same_rows(rows_of(broken, "record_no", "csv_text"), [(None, texts[1]), (1, texts[1])])
+
+
 def test_the_backup_reads_back_whole_and_appends_leave_it_alone(spark, tmp_path, awkward_folder):
     log = read_table(spark, awkward_folder, "response_log").withColumns(
         {
