@@ -24,7 +24,7 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
         warehouse.spark,
         [
             lambda: fact.merge(cleaned),
-            lambda: export_csv(cleaned, warehouse.path("exports", "cleaned_videos")),
+            lambda: export_csv(cleaned.rows, warehouse.path("exports", "cleaned_videos")),
             lambda: write_report(cleaning.report, warehouse.path("results", "cleaning")),
         ],
     )
@@ -39,4 +39,4 @@ def repair_fact(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.table(FACT_TABLE)
     changed = fact.stage(repaired_rows(fact.read(), warehouse.read("channels")))
     fact.merge(changed)
-    return changed
+    return changed.rows

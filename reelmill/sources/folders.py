@@ -49,6 +49,10 @@ class VersionedFolder:
         begun = self._versions_in(self.path)
         return self._path_of(begun[-1].number + 1 if begun else 1)
 
+    def is_newest(self, path: str) -> bool:
+        """Whether no version, complete or not, has been begun after the one written to ``path``."""
+        return self._versions_in(self.path)[-1].path == path
+
     def commit(self, path: str, **labels: str | int | None) -> None:
         """Declare complete what has been written to a ``next_path``.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType
 from reelmill.operators.keyed import first_per_key, upsert
 from reelmill.operators.sizes import input_bytes, is_small, local_frame
 from reelmill.schemas import KEYS, SCHEMAS, record, types_of
-from reelmill.session import MAX_CHANGE_SETS, materialize, new_work_folder, setting, store
+from reelmill.session import MAX_CHANGE_SETS, new_work_folder, setting, store
 from reelmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from reelmill.sources.folders import Version, VersionedFolder, absolute
 from reelmill.sources.tables import conform, has_table, read_table
@@ -73,6 +73,14 @@ def new_warehouse(spark: SparkSession, start_from: str | None = None) -> Warehou
     return Warehouse(spark, new_work_folder(spark, "warehouse"), start_from)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """The ``rows`` of an upsert, stored at ``path`` but not yet part of their table."""
+
+    rows: DataFrame
+    path: str
+
+
 @dataclass(frozen=True)
 class _State:
     snapshot: Version | None
@@ -152,17 +160,25 @@ class Table:
         """Add or wholly replace the rows of ``changes``, which holds one row per key."""
         self.merge(self.stage(changes))
 
-    def stage(self, changes: DataFrame) -> DataFrame:
-        """The first half of ``upsert``: compute the changes once. The table stays as it is."""
-        return materialize(conform(changes, self.name))
+    def stage(self, changes: DataFrame) -> Staged:
+        """The first half of ``upsert``: store the changes as a version that does not count yet."""
+        path = self._folder.next_path()
+        return Staged(store(_standing(conform(changes, self.name)), path).drop(WITHDRAWN), path)
+
+    def merge(self, staged: Staged) -> None:
+        """The second half of ``upsert``: make the staged changes part of the table.
 
-    def merge(self, staged: DataFrame) -> None:
-        """The second half of ``upsert``: make the staged changes part of the table."""
+        Small changes are committed where they lie, unless a later write has overtaken them.
+        """
         state = self._state()
-        if state.snapshot and input_bytes(staged) < input_bytes(self.read()) * _SMALL_SHARE:
-            self.add_changes(staged)
+        is_large = input_bytes(staged.rows) >= input_bytes(self.read()) * _SMALL_SHARE
+        if is_large or not state.snapshot:
+            self._rewrite(state, None, _standing(staged.rows))
+        elif self._folder.is_newest(staged.path):
+            self._folder.commit(staged.path, kind=_CHANGES)
+            self._settle(None)
         else:
-            self._rewrite(state, None, _standing(staged))
+            self.add_changes(staged.rows)
 
     def add_changes(
         self, changes: DataFrame, tag: str | None = None, also: Sequence[str] = ()
@@ -178,12 +194,7 @@ class Table:
             changes = _standing(changes)
         with self._folder.new_version(kind=_CHANGES, tag=tag) as path:
             stored = store(conform(changes, self.name, WITHDRAWN, *also), path)
-
-        state = self._state()
-        if not state.snapshot:
-            self._rewrite(state, tag)
-        elif len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
-            self._compact(state, tag)
+        self._settle(tag)
         return stored.drop(WITHDRAWN)
 
     def takeovers(self, stream: str) -> list[str]:
@@ -240,6 +251,14 @@ class Table:
         merged = upsert(_standing(rows), changes, self.key, buckets)
         return merged.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
 
+    def _settle(self, tag: str | None) -> None:
+        """After a new change set, write the first snapshot or compact the sets if that is due."""
+        state = self._state()
+        if not state.snapshot:
+            self._rewrite(state, tag)
+        elif len(state.change_sets) >= setting(self.spark, MAX_CHANGE_SETS):
+            self._compact(state, tag)
+
     def _compact(self, state: _State, tag: str | None) -> None:
         changes = self._net_changes(state)
         if input_bytes(changes) >= input_bytes(self._snapshot_rows(state)) * _PILED_UP_SHARE:

@@ -204,6 +204,30 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
     assert names_in(table.read()) == dict(a="first", b="second")
 
 
+@pytest.fixture
+def large_channels(spark, warehouse):
+    """A stored table beside which a few rows are a small change."""
+    table = warehouse.table("channels")
+    table.ensure(read_table(spark, sample_folder("sf0.1"), "channels"))
+    return table
+
+
+def test_a_small_upsert_is_written_once_and_counts_from_its_merge(spark, large_channels):
+    changes = named(spark, a="new")
+    staged = large_channels.stage(changes)
+    assert names_in(large_channels.read(keys=changes)) == {}
+    large_channels.merge(staged)
+    assert names_in(large_channels.read(keys=changes)) == dict(a="new")
+    assert set(staged.rows.inputFiles()) < set(large_channels.read().inputFiles())
+
+
+def test_staged_changes_replace_what_was_written_before_their_merge(spark, large_channels):
+    staged, meanwhile = large_channels.stage(named(spark, a="last")), named(spark, a="1", b="1")
+    large_channels.upsert(meanwhile)
+    large_channels.merge(staged)
+    assert names_in(large_channels.read(keys=meanwhile)) == dict(a="last", b="1")
+
+
 def test_small_changes_pile_up_before_the_table_is_rewritten(spark, warehouse):
     table = warehouse.table("channels")
     table.replace(named(spark, a="0", b="0"))
