@@ -54,7 +54,9 @@ def _grouped_plan(
         demands = np.array([sum(stock.values()) for stock in stocks.values()], float)
         for configuration, count in _configurations(sizes, demands, capacity):
             planned = [Layout(capacity, count)]
-            for size in np.repeat(sizes, configuration).tolist():
+            # The last slot inherits what rounding left unused in the others, so best fit fills it:
+            # its own group's piece still fits there, and often a longer one does.
+            for size in np.repeat(sizes, configuration)[:-1].tolist():
                 planned = [new for old in planned for new in _substitute(old, stocks[size])]
             layouts += [layout for layout in planned if layout.contents]
     for layout in layouts:

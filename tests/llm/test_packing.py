@@ -50,6 +50,11 @@ def test_the_plan_is_perfect_where_best_fit_alone_wastes_two_ninths():
     assert sequences_needed({51: 600, 27: 600, 26: 600, 23: 1200}, 100) == 900
 
 
+def test_room_left_by_rounding_goes_to_a_longer_piece():
+    # Each length has its exact complement, which a few coarse groups hide.
+    assert sequences_needed(dict.fromkeys(range(300, 701), 10), 1000, groups=8) == 2005
+
+
 def test_a_trillion_pieces_pack_within_a_third_of_a_percent():
     draw = random.Random(1)
     sample = Counter(int(draw.lognormvariate(6.5, 1)) % 2048 + 1 for _ in range(100_000))
