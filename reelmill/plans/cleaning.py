@@ -19,7 +19,7 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     """
     fact = warehouse.table(FACT_TABLE)
     cleaning = clean_videos(warehouse.read("videos"), warehouse.read("channels"))
-    cleaned = fact.stage(cleaning.rows)
+    cleaned = fact.stage(cleaning.rows, bulk=True)
     *_, report = run_together(
         warehouse.spark,
         [

@@ -160,9 +160,14 @@ class Table:
         """Add or wholly replace the rows of ``changes``, which holds one row per key."""
         self.merge(self.stage(changes))
 
-    def stage(self, changes: DataFrame) -> Staged:
-        """The first half of ``upsert``: store the changes as a version that does not count yet."""
-        path = self._folder.next_path()
+    def stage(self, changes: DataFrame, *, bulk: bool = False) -> Staged:
+        """The first half of ``upsert``: store the changes as a version that does not count yet.
+
+        A table's first rows and ``bulk`` changes are expected to end up in a new snapshot, so they
+        go to the shared folder instead and leave no second copy in the warehouse.
+        """
+        in_place = not bulk and self.exists()
+        path = self._folder.next_path() if in_place else new_work_folder(self.spark, "step")
         return Staged(store(_standing(conform(changes, self.name)), path).drop(WITHDRAWN), path)
 
     def merge(self, staged: Staged) -> None:

@@ -228,6 +228,16 @@ def test_staged_changes_replace_what_was_written_before_their_merge(spark, large
     assert names_in(large_channels.read(keys=meanwhile)) == dict(a="last", b="1")
 
 
+@pytest.mark.parametrize("bulk", [False, True])
+def test_a_rewrite_lets_only_changes_staged_in_the_table_expire(spark, warehouse, bulk):
+    table = warehouse.table("channels")
+    table.upsert(named(spark, a="first"))
+    staged = table.stage(named(spark, a="second"), bulk=bulk)
+    table.merge(staged)
+    assert names_in(table.read()) == dict(a="second")
+    assert table.expired(2) == ([] if bulk else [staged.path])
+
+
 def test_small_changes_pile_up_before_the_table_is_rewritten(spark, warehouse):
     table = warehouse.table("channels")
     table.replace(named(spark, a="0", b="0"))
