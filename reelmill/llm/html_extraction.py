@@ -1,32 +1,38 @@
-"""Extracting the main text of web pages by inducing a wrapper for each host.
+"""Extracting the main text of web pages by inducing a wrapper for each template of a host.
 
 1. Every page is parsed into an outline, its tree with hashes for text. Copies count once.
-2. For each of a host's most common layouts, its smallest page is an exemplar.
-3. Every outline is aligned with its host's exemplars by simple tree matching. For each exemplar
+2. A page's traits are its label paths and its layout, the set of them all. A host's pages with a
+   trait in common are a family, so a template has one however many layouts its optional parts make.
+   The smallest page of a family's most common layout is its exemplar.
+3. Every outline is aligned with its families' exemplars by simple tree matching. For each exemplar
    node, Spark adds up how many pages have the same text there, and how much other prose they have.
    These sums are the wrapper: constant nodes are template, and the rest are slots.
-4. Every page is aligned with the wrapper, loses its template, and gives the text of its main slots.
+4. Every page is aligned with its wrappers, loses its template, and gives its main slots' text.
 
-All pages count, and a host's pages are never brought together: only sums per node are.
+All pages count, and a host's pages are never brought together: only sums per node are. A page meets
+at most one exemplar for each of its traits, however many its host has.
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import html_tree
 from reelmill.llm.html_content import article_blocks, mark_furniture
 from reelmill.llm.html_tree import Node
+from reelmill.llm.html_vocabulary import HEADINGS
 from reelmill.llm.steps import Columns, keep, map_texts
-from reelmill.operators.joins import join_summary
+from reelmill.operators.joins import join_groups
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
+_LAYOUT, _FAMILY, _TRAIT = ["host", "layout"], ["host", "family"], ["host", "trait"]
+_CONSTANT_SHARE, _MIN_PAGES = 0.8, 3
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -41,57 +47,117 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     equally heavy regions the first wins. Null ids and repeated rows pass through, other columns
     are ignored, and an empty table gives an empty one.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    wrapped = join_summary(_hosted(pages), wrappers, ["host"], "left", spread_by=["page_id", "url"])
+    outlines = _outlines(pages)
+    if wrappers is None:
+        wrappers = _induce(outlines, _CONSTANT_SHARE, _MIN_PAGES)
+    served = _by_layout(outlines, wrappers, "constant", "prose")
+    schema = "page_id long, url string, host string, text binary, layout long"
+    laid_out = map_texts(_hosted(pages), _add_layouts, schema)
+    wrapped = join_groups(
+        laid_out, served, _LAYOUT, "left", spread_by=["page_id", "url"], size="copies"
+    )
     texts = map_texts(wrapped, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def induce_wrappers(
-    pages: DataFrame, constant_share: float = 0.8, min_pages: int = 3, layouts: int = 4
+    pages: DataFrame, constant_share: float = _CONSTANT_SHARE, min_pages: int = _MIN_PAGES
 ) -> DataFrame:
-    """The stored ``wrapper`` of each ``host`` that has at least ``min_pages`` different pages.
+    """The stored wrapper of each ``host`` and ``family`` of at least ``min_pages`` different pages.
 
     A node is constant if ``min_pages`` pages have its text in its place, and these are at least
-    ``constant_share`` of the pages with such a place. Up to ``layouts`` exemplars stand for a host.
+    ``constant_share`` of the family's pages with such a place. A wrapper serves every page of its
+    host that has one of its ``traits``, also if the page's layout is rare or new.
     """
-    schema = "host string, content binary, layout binary, size int, outline string"
-    outlines = keep(
+    return _induce(_outlines(pages), constant_share, min_pages)
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """A stored row for each content that a host shows in a layout, with its number of copies."""
+    schema = "host string, content binary, layout long, paths array<long>, size int, outline string"
+    page = F.min(F.struct("size", "outline", "paths"))
+    return keep(
         map_texts(_hosted(pages).where("host != ''"), _outline_pages, schema)
-        .groupBy("host", "content")
-        .agg(F.min(F.struct("size", "outline", "layout")).alias("page"))
-        .select("host", "content", "page.*")
+        .groupBy(*_LAYOUT, "content")
+        .agg(F.count("*").alias("copies"), page.alias("page"))
+        .select(*_LAYOUT, "content", "copies", "page.*")
     )
-    host = Window.partitionBy("host")
-    exemplars = keep(
-        outlines.groupBy("host", "layout")
-        .agg(F.count("*").alias("pages"), F.min(F.struct("size", "outline")).alias("smallest"))
-        .withColumn("rank", F.row_number().over(host.orderBy(F.desc("pages"), "layout")))
-        .where(F.col("rank") <= layouts)
-        .select("host", "rank", F.col("smallest.outline").alias("exemplar"))
+
+
+def _induce(outlines: DataFrame, constant_share: float, min_pages: int) -> DataFrame:
+    different = keep(
+        outlines.groupBy("host", "content")
+        .agg(F.min(F.struct("size", "outline", "layout", "paths")).alias("page"))
+        .select("host", "content", F.lit(1).alias("copies"), "page.*")
     )
-    pairs = join_summary(outlines, exemplars, ["host"], spread_by=["content"])
+    families = _families(different, min_pages)
+    served = _by_layout(different, families)
+    pairs = join_groups(different, served, _LAYOUT, spread_by=["content"], size="copies")
     tallies = map_texts(
-        pairs.select("host", "rank", "exemplar", F.col("outline").alias("text")),
+        pairs.select("host", "exemplars", F.col("outline").alias("text")),
         _tally_nodes,
-        "host string, rank int, node int, pages long, placed long, same long, prose long",
+        "host string, family long, node int, placed long, same long, prose long",
     )
     same = F.sum("same")
-    nodes = tallies.groupBy("host", "rank", "node").agg(
-        F.sum("pages").alias("pages"),
+    nodes = tallies.groupBy(*_FAMILY, "node").agg(
         ((same >= min_pages) & (same >= constant_share * F.sum("placed"))).alias("constant"),
-        (F.sum("prose") / F.sum("pages")).alias("prose"),
+        F.sum("prose").alias("prose"),
     )
-    templates = (
-        nodes.where(F.col("pages") >= min_pages)
-        .groupBy("host", "rank")
+    means = F.transform("nodes.prose", lambda prose: prose / F.col("pages"))
+    return keep(
+        nodes.groupBy(*_FAMILY)
         .agg(F.sort_array(F.collect_list(F.struct("node", "constant", "prose"))).alias("nodes"))
-        .select("host", "rank", "nodes.constant", "nodes.prose")
-        .join(exemplars, ["host", "rank"])
+        .join(families, _FAMILY)
+        .select(*families.columns, "nodes.constant", means.alias("prose"))
+    )
+
+
+def _families(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """Each family's ``traits``, number of ``pages`` and ``exemplar``, stored."""
+    smallest = F.min(F.struct("size", "outline", "paths"))
+    layouts = keep(
+        outlines.groupBy(*_LAYOUT)
+        .agg(F.count("*").alias("pages"), smallest.alias("page"))
+        .select(*_LAYOUT, "pages", "page.paths", F.col("page.outline").alias("exemplar"))
+    )
+    # A family is named after its layouts, so traits that the same pages have make only one.
+    traits = (
+        _traits(layouts, "pages")
+        .groupBy(*_TRAIT)
+        .agg(
+            F.bit_xor("layout").alias("family"),
+            F.max(F.struct("pages", "layout"))["layout"].alias("layout"),
+            F.sum("pages").alias("pages"),
+        )
+    )
+    return keep(
+        traits.where(F.col("pages") >= min_pages)
+        .groupBy(*_FAMILY, "layout", "pages")
+        .agg(F.sort_array(F.collect_list("trait")).alias("traits"))
+        .join(layouts.select(*_LAYOUT, "exemplar"), _LAYOUT)
+        .drop("layout")
+    )
+
+
+def _traits(layouts: DataFrame, *columns: str) -> DataFrame:
+    trait = F.explode(F.array_append("paths", F.col("layout")))
+    return layouts.select(*_LAYOUT, *columns, trait.alias("trait"))
+
+
+def _by_layout(outlines: DataFrame, families: DataFrame, *columns: str) -> DataFrame:
+    """Each layout's ``copies``, and as JSON its ``exemplars`` with their families' columns."""
+    layouts = outlines.groupBy(*_LAYOUT, "paths").agg(F.sum("copies").alias("copies"))
+    join = partial(join_groups, spread_by=["layout"], size="pages")
+    traits = families.select(*_FAMILY, "pages", F.explode("traits").alias("trait"))
+    members = join(_traits(layouts, "copies"), traits, _TRAIT).select(*_LAYOUT, "copies", "family")
+    exemplars = F.sort_array(F.collect_list(F.struct("exemplar", "families")))
+    return keep(
+        join(members.distinct(), families, _FAMILY)
+        .groupBy(*_LAYOUT, "copies", "exemplar")
+        .agg(F.sort_array(F.collect_list(F.struct("family", "pages", *columns))).alias("families"))
+        .groupBy(*_LAYOUT, "copies")
+        .agg(F.to_json(exemplars).alias("exemplars"))
     )
-    template = F.struct("rank", "exemplar", "constant", "prose")
-    wrapper = F.to_json(F.sort_array(F.collect_list(template)))
-    return keep(templates.groupBy("host").agg(wrapper.alias("wrapper")))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -110,64 +176,102 @@ def _parse(html: bytes) -> Node:
     return root
 
 
+def _layout(paths: dict[Node, int]) -> int:
+    return xxhash.xxh3_64_intdigest(repr(sorted({*paths.values()})).encode()) - 2**63
+
+
+def _add_layouts(block: pa.RecordBatch, pages: list[bytes]) -> Iterator[Columns]:
+    yield *block.columns, [_layout(html_tree.label_paths(root)) for root in map(_parse, pages)]
+
+
 def _outline_pages(block: pa.RecordBatch, pages: list[bytes]) -> Iterator[Columns]:
     rows = []
     for root in map(_parse, pages):
         paths = html_tree.label_paths(root)
-        content, layout = [node.digest for node in paths if node.prose], sorted({*paths.values()})
-        digests = (xxhash.xxh3_64_digest(repr(hashes).encode()) for hashes in (content, layout))
-        rows.append((*digests, len(paths), html_tree.to_outline(root)))
+        digests = [node.digest for node in paths if node.prose]
+        content, outline = xxhash.xxh3_64_digest(repr(digests).encode()), html_tree.to_outline(root)
+        rows.append((content, _layout(paths), sorted({*paths.values()}), len(paths), outline))
     yield block["host"], *zip(*rows)
 
 
 def _tally_nodes(block: pa.RecordBatch, outlines: list[bytes]) -> Iterator[Columns]:
-    by_exemplar = defaultdict(list)
-    exemplars = zip(*(block[name].to_pylist() for name in ("host", "rank", "exemplar")))
-    for exemplar, outline in zip(exemplars, outlines):
-        by_exemplar[exemplar].append(outline)
+    by_layout, by_exemplar = defaultdict(list), defaultdict(list)
+    layouts = zip(block["host"].to_pylist(), block["exemplars"].to_pylist())
+    for layout, outline in zip(layouts, outlines):
+        by_layout[layout].append(outline)
+    for (host, exemplars), pages in by_layout.items():
+        for entry in json.loads(exemplars):
+            families = [family["family"] for family in entry["families"]]
+            by_exemplar[host, entry["exemplar"]] += [(page, families) for page in pages]
 
     rows = []
-    for (host, rank, exemplar), pages in by_exemplar.items():
+    for (host, exemplar), pages in by_exemplar.items():
         template = html_tree.from_outline(exemplar)
+        tallies = defaultdict(lambda: (Counter(), defaultdict(int), defaultdict(int)))
+        for outline, families in pages:
+            page = html_tree.from_outline(outline)
+            places = set(html_tree.label_paths(page).values())
+            pairs = html_tree.match_trees(template, page)
+            for placed, same, prose in (tallies[family] for family in families):
+                placed.update(places)
+                for node, twin in pairs:
+                    same[node] += node.digest == twin.digest != 0
+                    prose[node] += twin.prose
         paths = html_tree.label_paths(template)
-        placed, same, prose = defaultdict(int), defaultdict(int), defaultdict(int)
-        for page in map(html_tree.from_outline, pages):
-            for path in set(html_tree.label_paths(page).values()):
-                placed[path] += 1
-            for node, twin in html_tree.match_trees(template, page):
-                same[node] += node.digest == twin.digest != 0
-                prose[node] += twin.prose
-        for number, node in enumerate(html_tree.preorder(template)):
-            tally = (len(pages), placed[paths[node]], same[node], prose[node])
-            rows.append((host, rank, number, *tally))
+        for family, (placed, same, prose) in tallies.items():
+            for number, node in enumerate(html_tree.preorder(template)):
+                rows.append((host, family, number, placed[paths[node]], same[node], prose[node]))
     yield list(zip(*rows))
 
 
 def _extract(block: pa.RecordBatch, pages: list[bytes]) -> Iterator[Columns]:
-    texts = []
-    for root, wrapper in zip(map(_parse, pages), block["wrapper"].to_pylist()):
-        constants, usual_prose = set(), {}
-        for template, fixed, varying in _templates(wrapper or "[]"):
-            for node, twin in html_tree.match_trees(template, root):
-                usual_prose.setdefault(twin, varying[node])
-                if node in fixed and node.digest == twin.digest:
-                    constants.add(twin)
-        texts.append("\n".join(article_blocks(root, constants, usual_prose)))
+    texts = [
+        "\n".join(article_blocks(root, *_apply_wrappers(root, exemplars or "[]")))
+        for root, exemplars in zip(map(_parse, pages), block["exemplars"].to_pylist())
+    ]
     yield block["page_id"], block["url"], texts
 
 
+def _apply_wrappers(root: Node, exemplars: str) -> tuple[set[Node], dict[Node, float]]:
+    """The page's constant leaves, and each node's usual prose in its smallest family."""
+    constants, usual_prose = set(), {}
+    headings = {node for node in html_tree.preorder(root) if node.tag in HEADINGS and node.prose}
+    aligned = cache(lambda template: html_tree.match_trees(template, root))
+    for template, fixed, varying in _templates(exemplars):
+        pairs = aligned(template)
+        found = {twin for node, twin in pairs if node in fixed and node.digest == twin.digest}
+        # Pages that share most of their text and a headline, where a larger family has a slot, are
+        # versions of one article and no template.
+        headlines = headings - constants
+        is_versioned = headlines <= found and not headlines.isdisjoint(usual_prose)
+        if is_versioned and sum(leaf.prose for leaf in found - constants) > varying[template]:
+            continue
+        constants |= found
+        usual_prose.update((twin, varying[node]) for node, twin in pairs)
+    return constants, usual_prose
+
+
+@lru_cache(maxsize=256)
+def _templates(exemplars: str) -> list[tuple[Node, set[Node], dict[Node, float]]]:
+    """Each family's tree, its constant leaves, and the mean varying prose below each node.
+
+    The largest family comes first, and those with the same exemplar share its tree.
+    """
+    templates = {}
+    for entry in json.loads(exemplars):
+        nodes = _nodes(entry["exemplar"])
+        for family in entry["families"]:
+            fixed = {node for node, constant in zip(nodes, family["constant"]) if constant}
+            fixed_prose = {}
+            for node in reversed(nodes):
+                own = node.prose if node in fixed else 0
+                fixed_prose[node] = own + sum(fixed_prose[child] for child in node.children)
+            means = zip(nodes, family["prose"])
+            varying = {node: max(0, mean - fixed_prose[node]) for node, mean in means}
+            templates[family["pages"], family["family"]] = (nodes[0], fixed, varying)
+    return [templates[family] for family in sorted(templates, reverse=True)]
+
+
 @lru_cache(maxsize=256)
-def _templates(wrapper: str) -> list[tuple[Node, set[Node], dict[Node, float]]]:
-    """Each exemplar's tree, its constant leaves, and the mean varying prose below each node."""
-    templates = []
-    for template in json.loads(wrapper):
-        nodes = html_tree.preorder(html_tree.from_outline(template["exemplar"]))
-        fixed = {node for node, constant in zip(nodes, template["constant"]) if constant}
-        fixed_prose = {}
-        for node in reversed(nodes):
-            own = node.prose if node in fixed else 0
-            fixed_prose[node] = own + sum(fixed_prose[child] for child in node.children)
-        means = zip(nodes, template["prose"])
-        varying = {node: max(0, mean - fixed_prose[node]) for node, mean in means}
-        templates.append((nodes[0], fixed, varying))
-    return templates
+def _nodes(exemplar: str) -> list[Node]:
+    return html_tree.preorder(html_tree.from_outline(exemplar))

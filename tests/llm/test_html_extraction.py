@@ -47,6 +47,21 @@ def bare_page(number, blocks):
     )
 
 
+def template_page(template, blocks, last_class=""):
+    """A page of one of several templates, with a long box and a notice of that template's own."""
+    paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:-1])
+    return (
+        f"<div class=a{template}><p>{prose(template, 200)}</p><p>Since 1999</p></div>"
+        f"<div class=b{template}><h2>{blocks[0]}</h2>{paragraphs}"
+        f"<p class='{last_class}'>{blocks[-1]}</p><p>More in section {template}</p></div>"
+    )
+
+
+def texts_on_one_host(spark, pages, wrappers=None):
+    rows = [(n, f"//a.example/{n}", page) for n, page in enumerate(pages)]
+    return values_of(extract_main_text(pages_of(spark, rows), wrappers).orderBy("page_id"), "text")
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -105,6 +120,27 @@ def test_a_wrapper_serves_new_pages_of_its_own_host_only(spark):
     ]
 
 
+def test_each_of_six_templates_of_a_host_gets_a_wrapper(spark_as_if_large):
+    stories = [story(number, 2) for number in range(24)]
+    pages = [template_page("uvwxyz"[n % 6], blocks) for n, blocks in enumerate(stories)]
+    assert texts_on_one_host(spark_as_if_large, pages) == list(map("\n".join, stories))
+
+
+def test_templates_are_learned_from_rare_layouts_and_serve_new_ones(spark):
+    stories = [story(number, 2) for number in range(24)]
+    pages = [template_page("uvwxyz"[n % 6], s, "k" * (n + 1)) for n, s in enumerate(stories)]
+    known = pages_of(spark, [(n, "//a.example", page) for n, page in enumerate(pages[:18])])
+    assert texts_on_one_host(spark, pages, induce_wrappers(known)) == list(map("\n".join, stories))
+
+
+def test_versions_of_an_article_in_a_layout_of_their_own_are_no_template(spark):
+    stories = [story(number, 3) for number in range(8)]
+    versions = [[*story(9, 3), f"Updated {n} times"] for n in range(3)]
+    pages = [template_page("u", blocks) for blocks in stories]
+    pages += [template_page("u", blocks, "k") for blocks in versions]
+    assert texts_on_one_host(spark, pages) == list(map("\n".join, stories + versions))
+
+
 def test_copies_and_versions_of_an_article_are_not_taken_for_template(spark):
     def page(blocks):
         return f"<article><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</article>"
