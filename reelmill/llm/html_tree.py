@@ -4,15 +4,18 @@ import json
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
+import numpy as np
+
 from reelmill.llm import html_vocabulary as vocabulary
 
 # Deeper elements add their text to their ancestor at this depth, as in browsers.
 _MAX_DEPTH = 100
-# Two lists of siblings that are both longer than this are aligned section by section.
+# Two lists of siblings that are both longer than this are first cut along their best alignment.
 _SIBLINGS_AT_ONCE = 128
 # Equal text counts for more than an equal label, so that it is found among like siblings.
 _SAME_TEXT_SCORE = 3
@@ -117,14 +120,11 @@ def _match(left: Node, right: Node) -> tuple[int, tuple]:
     """The score, and both nodes with a linked list of their children's matches."""
     best = (_SAME_TEXT_SCORE if left.digest and left.digest == right.digest else 1, None)
     ours, theirs = left.children, right.children
-    if ours and theirs:
-        sections = -(-min(len(ours), len(theirs)) // _SIBLINGS_AT_ONCE)
-        for section in range(sections):
-            rows, columns = (
-                nodes[len(nodes) * section // sections : len(nodes) * (section + 1) // sections]
-                for nodes in (ours, theirs)
-            )
-            best = _align_siblings(rows, columns, best)
+    if min(len(ours), len(theirs)) > _SIBLINGS_AT_ONCE:
+        for rows, columns in _LongSiblings(left, right).sections():
+            best = _align_siblings(ours[rows], theirs[columns], best)
+    elif ours and theirs:
+        best = _align_siblings(ours, theirs, best)
     return best[0], (left, right, best[1])
 
 
@@ -144,6 +144,72 @@ def _align_siblings(rows: list[Node], columns: list[Node], start: tuple) -> tupl
     return above[-1]
 
 
+class _LongSiblings:
+    """The best alignment of two nodes' children in linear space, after Hirschberg (1975).
+
+    Children that differ only in text that the other side lacks score alike, so they are one kind.
+    """
+
+    def __init__(self, left: Node, right: Node):
+        shared = {node.digest for node in preorder(left)}
+        shared &= {node.digest for node in preorder(right)}
+        kinds, labels, examples = {}, {}, []
+
+        def kind(node: Node) -> int:
+            digest = node.digest if node.digest in shared else 0
+            label = labels.setdefault(node.label, len(labels))
+            children = [*map(kind, node.children)]
+            number = kinds.setdefault((label, digest, *children), len(kinds))
+            if number == len(examples):
+                below = [examples[child] for child in children]
+                examples.append(Node("", node.label, children=below, digest=digest))
+            return number
+
+        self._ours = np.array([*map(kind, left.children)])
+        self._theirs = np.array([*map(kind, right.children)])
+        self._labels, self._digests = np.array([key[:2] for key in kinds]).T
+        self._is_box = np.array([bool(node.children) for node in examples])
+        self._score = lru_cache(2**16)(lambda one, other: _match(examples[one], examples[other])[0])
+
+    def sections(self) -> Iterator[tuple[slice, slice]]:
+        """Slices of both lists in order, such that no pair of the best alignment is parted."""
+        waiting = [(0, len(self._ours), 0, len(self._theirs))]
+        while waiting:
+            top, bottom, start, end = waiting.pop()
+            rows, columns = self._ours[top:bottom], self._theirs[start:end]
+            if len(rows) == 1 or not len(columns):
+                yield slice(top, bottom), slice(start, end)
+            else:
+                row, column = self._cut(rows, columns)
+                waiting.append((top + row, bottom, start + column, end))
+                waiting.append((top, top + row, start, start + column))
+
+    def _cut(self, rows: np.ndarray, columns: np.ndarray) -> tuple[int, int]:
+        # No partner is better than one of the same kind.
+        if rows[0] == columns[0]:
+            return 1, 1
+        if rows[-1] == columns[-1]:
+            return len(rows) - 1, len(columns) - 1
+        middle = len(rows) // 2
+        before = self._best_scores(rows[:middle], columns)
+        after = self._best_scores(rows[middle:][::-1], columns[::-1])
+        return middle, int((before + after[::-1]).argmax())
+
+    def _best_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The best score of all the rows against each number of leading columns."""
+        kinds, places = np.unique(columns, return_inverse=True)
+        labels, digests, is_box = self._labels[kinds], self._digests[kinds], self._is_box[kinds]
+        line = np.zeros(len(columns) + 1, int)
+        for row in rows.tolist():
+            alike, same = labels == self._labels[row], digests == (self._digests[row] or -1)
+            scores = alike * np.where(same, _SAME_TEXT_SCORE, 1)
+            if self._is_box[row]:
+                boxes = alike & is_box
+                scores[boxes] = [self._score(row, kind) for kind in kinds[boxes].tolist()]
+            line[1:] = np.maximum.accumulate(np.maximum(line[1:], line[:-1] + scores[places]))
+        return line
+
+
 class _TreeBuilder:
     def __init__(self):
         self._root = Node("body", "body")

@@ -1,9 +1,12 @@
 """Parsing, tree matching and wrapper induction. All pages and hosts are made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reelmill.llm import html_tree
 from reelmill.llm.html_content import article_blocks, mark_furniture
 from reelmill.llm.html_extraction import extract_main_text, induce_wrappers
 from reelmill.llm.html_tree import match_trees, parse_page
@@ -98,6 +101,32 @@ def test_matching_keeps_order_and_parents_and_prefers_equal_text():
     assert texts == {("a", "b"), ("same", "same"), ("x", "y")}
 
 
+def test_equal_text_is_matched_in_long_lists_of_different_lengths():
+    def page(name, length):
+        texts = ("notice" if n == 100 else f"{name} {n}" for n in range(length))
+        return parse_page("".join(f"<p>{text}" for text in texts))
+
+    pairs = match_trees(page("left", 150), page("right", 400))
+    assert ("notice", "notice") in {(one.text, other.text) for one, other in pairs}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_long_lists_are_aligned_as_well_as_by_the_full_table(seed, monkeypatch):
+    def page():
+        shapes = ["<p>{}</p>", "<h2>{}</h2>", "<div>{}</div>", "<div><p>{}<p>{}</div>"]
+        blocks = draw.choices(shapes, k=draw.randrange(130, 300))
+        return parse_page("".join(block.format(*draw.sample(range(60), 2)) for block in blocks))
+
+    def score():
+        return sum(3 if a.digest == b.digest != 0 else 1 for a, b in match_trees(left, right))
+
+    draw = random.Random(seed)
+    left, right = page(), page()
+    found = score()
+    monkeypatch.setattr(html_tree, "_SIBLINGS_AT_ONCE", 300)
+    assert found == score()
+
+
 def test_the_wrapper_removes_what_no_markup_gives_away(spark_as_if_large):
     stories = [story(number, 2 + number % 5) for number in range(300)]
     # This one is shorter than the teaser beside it; the host's other pages tell which slot counts.
