@@ -22,29 +22,45 @@ _LOOSE_TEXT_SHARE = 0.1
 _LISTED_BOXES, _LIST_WEIGHT = 3, 0.2
 # Two boxes with one of these labels need have nothing in common.
 _NAMELESS_BOXES = ("div", "table", "td", "tr")
+# Matching recurses, so deeper blocks of content are lifted to this depth, as in browsers.
+_MAX_DEPTH = 100
 
 
-def mark_furniture(node: Node, in_content: bool = False) -> None:
-    """Settle which nodes are furniture, and add up the ``prose`` and links of all others."""
-    if node.role == HEADER and in_content:
+def mark_furniture(root: Node) -> None:
+    """Settle which nodes are furniture, and add up the ``prose`` and links of all others.
+
+    The same rules hold at any depth. Only afterwards is a tree that is too deep made flatter.
+    """
+    shown, wraps_article, waiting = [], {}, [(root, False, False)]
+    while waiting:
+        node, in_content, in_header = waiting.pop()
+        if node.role == SUSPECT and node not in wraps_article:
+            wraps_article |= _wraps_article(node)
+        if node.role == HEADER and in_content:
+            in_header = True
+        elif node.role == HEADER or (node.role == SUSPECT and not wraps_article[node]):
+            node.role = FURNITURE
         # Of an article's own header, the headline is content.
-        for leaf in preorder(node):
-            if leaf.text and leaf.tag not in HEADINGS:
-                leaf.role = FURNITURE
-    elif node.role == HEADER or (node.role == SUSPECT and not _wraps_article(node)):
-        node.role = FURNITURE
-    if node.role == FURNITURE:
-        return
-
-    node.prose = len(node.text) - node.link_chars
-    for child in node.children:
-        mark_furniture(child, in_content or node.role in (ARTICLE, MAIN))
-        if child.role != FURNITURE:
+        if in_header and node.text and node.tag not in HEADINGS:
+            node.role = FURNITURE
+        if node.role != FURNITURE:
+            shown.append(node)
+            in_content = in_content or node.role in (ARTICLE, MAIN)
+            waiting += [(child, in_content, in_header) for child in node.children]
+
+    with_story = set()
+    for node in reversed(shown):
+        children = [child for child in node.children if child.role != FURNITURE]
+        node.prose = len(node.text) - node.link_chars
+        for child in children:
             node.prose += child.prose
             node.links += child.links
             node.link_chars += child.link_chars
-    if node.links and _is_menu(node):
-        node.role, node.prose = FURNITURE, 0
+        if _is_story(node) or not with_story.isdisjoint(children):
+            with_story.add(node)
+        elif node.links and _is_menu(node):
+            node.role, node.prose = FURNITURE, 0
+    _limit_depth(root)
 
 
 def article_blocks(
@@ -91,23 +107,36 @@ def _is_list(node: Node) -> bool:
     return max(shapes.values(), default=0) >= _LISTED_BOXES
 
 
-def _wraps_article(node: Node) -> bool:
-    inner = preorder(node)
-    has_story = any(part.tag == "h1" for part in inner) and (
-        any(part.tag == ARTICLE for part in inner) or sum(part.tag == "p" for part in inner) > 1
-    )
-    return has_story or any(part.role == MAIN for part in inner)
+def _wraps_article(top: Node) -> dict[Node, bool]:
+    """For a node and all below it, whether it holds the main region or a headline with a story."""
+    counts = {}
+    for node in reversed(preorder(top)):
+        own = (node.role == MAIN, node.tag == "h1", node.tag == ARTICLE, node.tag == "p")
+        counts[node] = [*map(sum, zip(own, *map(counts.get, node.children)))]
+    return {
+        node: bool(mains or (headlines and (articles or paragraphs > 1)))
+        for node, (mains, headlines, articles, paragraphs) in counts.items()
+    }
+
+
+def _is_story(node: Node) -> bool:
+    return node.role in (ARTICLE, MAIN) or (node.tag in ("p", "h1") and not node.links)
 
 
 def _is_menu(node: Node) -> bool:
     if node.link_chars < _MENU_LINK_SHARE * (node.link_chars + node.prose):
         return False
-    if node.tag in HEADINGS or node.tag == "body" or node.links < (3 if node.tag == "p" else 2):
+    if node.tag in HEADINGS or node.tag == "body":
         return False
-    return not any(
-        part.role in (ARTICLE, MAIN) or (part.tag in ("p", "h1") and not part.links)
-        for part in _shown(node)
-    )
+    return node.links >= (3 if node.tag == "p" else 2)
+
+
+def _limit_depth(root: Node) -> None:
+    level, depth = root.children, 1
+    while level and depth < _MAX_DEPTH - 1:
+        level, depth = [child for node in level for child in node.children], depth + 1
+    for node in level:
+        node.children = [leaf for child in node.children for leaf in _shown(child) if leaf.text]
 
 
 def _shown(node: Node, stop_at: str | None = None) -> Iterator[Node]:

@@ -13,8 +13,6 @@ import numpy as np
 
 from reelmill.llm import html_vocabulary as vocabulary
 
-# Deeper elements add their text to their ancestor at this depth, as in browsers.
-_MAX_DEPTH = 100
 # Two lists of siblings that are both longer than this are first cut along their best alignment.
 _SIBLINGS_AT_ONCE = 128
 # Equal text counts for more than an equal label, so that it is found among like siblings.
@@ -243,7 +241,7 @@ class _TreeBuilder:
             unseen = unseen or role in vocabulary.NOT_CONTENT
             if not unseen:
                 return
-        elif not unseen and len(self._stack) < _MAX_DEPTH:
+        elif not unseen:
             node = Node(tag, label, role)
             parent.children.append(node)
         self._stack.append((tag, node, unseen))

@@ -88,6 +88,17 @@ def test_a_page_by_itself(html, text):
     assert text_of(html) == text
 
 
+@pytest.mark.parametrize("depth", [0, 97, 98, 99, 150, 5000])
+def test_furniture_goes_and_the_article_stays_at_any_depth(depth):
+    html = (
+        "<form><article><header><h1>Title</h1><p>By someone</header><p>One</p><nav>Home</nav>"
+        "<aside><p>Teaser</aside><div class=ad>Buy</div><p hidden>Unseen</p><form>Mail</form>"
+        "<div><a href=1>Up</a> <a href=2>Next</a></div><p>Two</p><div id=comments><p>No!</div>"
+        "<footer>Filed under x</footer></article></form>"
+    )
+    assert text_of("<div>" * depth + html) == "Title\nOne\nTwo"
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = text_of("".join(parts))
