@@ -13,7 +13,7 @@ enough, and the lines that share a variant are never paired with each other.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -28,11 +28,13 @@ from reelmill.llm.steps import Columns, keep, map_texts, slices_of
 from reelmill.operators.joins import join_skewed
 
 _MATCH = {"key": "int64", "line": "int32", "source_key": "int64", "source_line": "int32"}
+_OWN, _SOURCE = ["key", "line"], ["source_key", "source_line"]
 _BYTES_PER_WORD = 6
 _BLOCK_BYTES = 2**22
 _VARIANTS_AT_ONCE = 2**20
 # The whole hash of a variant picks its bucket. Within the bucket, its upper 48 bits name it.
 _UNSENT_BITS = 16
+_SEEDS = range(2)
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
@@ -41,8 +43,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     Lines end at a line feed and compare by their words, case included. Earlier means in an earlier
     document (see ``keyed_documents``) or earlier in the same one. A line of fewer than
     ``min_words`` words matches only its exact equals, and a blank line always stays. A line of n
-    words has about n ** max_edits variants. No line goes unverified; a hash collision hides a
-    match about once in ten million lines.
+    words has about n ** max_edits variants. No line goes unverified, and a hash collision costs
+    another search but hides no match.
 
     Returns for each row ``doc_id``, ``n_lines``, ``n_removed``, the numbers from 0 of the
     ``removed_lines``, and the other lines, unchanged, as ``text``. A null text stays null and has
@@ -53,7 +55,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
         raise ValueError("max_edits must be at least 0 and less than min_words")
     keyed = keyed_documents(docs)
     texts = keyed.select("key", "text")
-    repeats = _verified(keep(_matches(texts, max_edits, min_words)), texts, max_edits, min_words)
+    repeats = _repeats(texts, max_edits, min_words)
     removed = keep(repeats.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("gone")))
 
     lines, gone = F.col("lines"), F.coalesce("gone", F.array().cast("array<int>"))
@@ -85,7 +87,38 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> bool:
     )
 
 
-def _matches(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _repeats(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The ``key`` and ``line`` of each line that is close enough to an earlier one."""
+    found, doubtful = [], None
+    for seed in _SEEDS:
+        matches = _matches(texts, max_edits, min_words, seed)
+        if doubtful is not None:
+            matches = matches.join(doubtful, _OWN, "left_semi")
+        verdicts = keep(_verified(keep(matches), texts, max_edits, min_words))
+        found.append(verdicts.where("holds").select(*_OWN))
+        # A false match can hide a true one, so its line is sought again with other hashes.
+        doubtful = verdicts.where("NOT holds").select(*_OWN)
+        if doubtful.isEmpty():
+            break
+    else:
+        found.append(_repeats_among(doubtful, texts, max_edits, min_words))
+    return reduce(DataFrame.union, found)
+
+
+def _repeats_among(
+    doubtful: DataFrame, texts: DataFrame, max_edits: int, min_words: int
+) -> DataFrame:
+    """Compare lines with all earlier ones, since some patterns of words collide under any seed."""
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.withColumn("text", F.col("text").cast("binary"))
+    pairs = lines.toDF(*_SOURCE, "source_text").join(
+        keep(lines.join(doubtful, _OWN, "left_semi")),
+        F.expr("source_key < key OR (source_key = key AND source_line < line)"),
+    )
+    return _compared(pairs, max_edits, min_words).where("holds").select(*_OWN).distinct()
+
+
+def _matches(texts: DataFrame, max_edits: int, min_words: int, seed: int) -> DataFrame:
     """For each line whose variants meet an earlier line's closely enough, one such line."""
     per_text = F.aggregate(
         F.split("text", "\n"),
@@ -99,7 +132,7 @@ def _matches(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     matches = Parcels.sized_for(texts.sparkSession, _MATCH, count)
 
     # In key order, a block's first line is its earliest, and a retried task makes the same blocks.
-    emit = partial(_emit_variants, variants, gaps, min_words)
+    emit = partial(_emit_variants, variants, gaps, min_words, seed)
     by_variant = map_texts(texts.sortWithinPartitions("key"), emit, variants.schema, _BLOCK_BYTES)
     by_line = variants.deliver(by_variant, partial(_join_variants, matches, gaps), matches.schema)
     schema = "key long, line int, source_key long, source_line int"
@@ -107,11 +140,16 @@ def _matches(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
 
 
 def _emit_variants(
-    parcels: Parcels, gaps: list[str], min_words: int, block: pa.RecordBatch, texts: list[bytes]
+    parcels: Parcels,
+    gaps: list[str],
+    min_words: int,
+    seed: int,
+    block: pa.RecordBatch,
+    texts: list[bytes],
 ) -> Iterator[Columns]:
     keys = block["key"].to_numpy()
     owners, numbers = hashing.enumerate_lists(np.array([text.count(b"\n") + 1 for text in texts]))
-    words, counts = hashing.hash_words(b"\n".join(texts).split(b"\n"))
+    words, counts = hashing.hash_words(b"\n".join(texts).split(b"\n"), seed)
     for variants in _neighbourhoods(hashing.RunHasher(words), counts, gaps, min_words):
         rows, salts = salt_repeats(_tagged(variants, gaps), keys[0])
         sent = take(variants, rows)
@@ -187,15 +225,19 @@ def _earliest_matches(matches: Records) -> Columns:
 
 
 def _verified(matches: DataFrame, texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The ``key`` and ``line`` of the matches that hold on the words themselves."""
-    own, source = ["key", "line"], ["source_key", "source_line"]
-    places = matches.select(*own).union(matches.select(*source))
+    """The ``key`` and ``line`` of each match, and whether it ``holds`` on the words."""
+    places = matches.select(*_OWN).union(matches.select(*_SOURCE))
     wanted = places.groupBy("key").agg(F.collect_set("line").alias("lines"))
     schema = "key long, line int, text binary"
     lines = keep(map_texts(join_notes(texts, wanted), _read_lines, schema))
-    sources = lines.toDF(*source, "source_text")
-    pairs = join_skewed(matches, sources, source, spread_by=own).join(lines, own)
-    return map_texts(pairs, partial(_compare_lines, max_edits, min_words), "key long, line int")
+    sources = lines.toDF(*_SOURCE, "source_text")
+    pairs = join_skewed(matches, sources, _SOURCE, spread_by=_OWN).join(lines, _OWN)
+    return _compared(pairs, max_edits, min_words)
+
+
+def _compared(pairs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    compare = partial(_compare_lines, max_edits, min_words)
+    return map_texts(pairs, compare, "key long, line int, holds boolean")
 
 
 def _read_lines(block: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
@@ -216,4 +258,4 @@ def _compare_lines(
 
     pairs = zip(lines, block["source_text"].to_pylist())
     holds = [line == source or alike(line, source) for line, source in pairs]
-    yield block.select(["key", "line"]).filter(pa.array(holds)).columns
+    yield block["key"], block["line"], holds

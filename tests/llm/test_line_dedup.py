@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reelmill.llm import line_dedup
 from reelmill.llm.line_dedup import remove_repeated_lines, within_edits
+from reelmill.operators.sizes import local_frame
 from tests.comparing import rows_of
 from tests.llm.corpora import (
     documents,
@@ -86,6 +88,28 @@ def test_a_line_with_a_counter_in_every_document_stays_once(spark_as_if_large):
     assert sorted(rows_of(found, "doc_id", "text")) == list(enumerate(expected))
 
 
+def test_a_hash_collision_hides_no_repeat(spark, monkeypatch):
+    true_matches, seeds = line_dedup._matches, []
+
+    def colliding_at_first(texts, *options):
+        seeds.append(options[-1])
+        matches = true_matches(texts, *options)
+        false_matches = local_frame(spark, [(1, 0, 0, 0), (2, 0, 0, 0)], matches.schema)
+        return matches if len(seeds) > 1 else false_matches
+
+    monkeypatch.setattr(line_dedup, "_matches", colliding_at_first)
+    found = remove_repeated_lines(documents(spark, ["a b c", "x y z", "x y z"]))
+    assert sorted(rows_of(found, "doc_id", "removed_lines")) == [(0, []), (1, []), (2, [0])]
+    assert seeds == [0, 1]
+
+
+def test_lines_that_collide_under_every_seed_hide_no_repeat(spark):
+    # The Thue-Morse sequence and its complement have the same polynomial hash modulo 2^64.
+    one, other = (" ".join(pair[n.bit_count() % 2] for n in range(2048)) for pair in ("ab", "ba"))
+    found = remove_repeated_lines(documents(spark, [one, other, other]))
+    assert sorted(rows_of(found, "doc_id", "removed_lines")) == [(0, []), (1, []), (2, [0])]
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     docs = with_clashing_columns(documents(spark, ["a\nb", "a", "a"], [None, 7, 7]))
     found = rows_of(remove_repeated_lines(docs), "doc_id", "text")
