@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm.sifting import sift
 from reelmill.llm.steps import keep
 from reelmill.operators.joins import join_groups
 
@@ -61,6 +62,8 @@ def elect_first(members: DataFrame, group: str) -> DataFrame:
 
 
 def kept_rows(keyed: DataFrame, elected: DataFrame) -> DataFrame:
-    """The original rows of the documents that ``elect_first`` kept."""
+    """The original rows of the documents that ``elect_first`` kept. Few of them are shuffled."""
     dropped = keep(elected.where(~F.col("kept")).select("key"))
-    return keyed.join(dropped, "key", "left_anti").select("row.*")
+    candidates, rest = sift(keyed, dropped, "key")
+    spared = candidates.join(dropped, "key", "left_anti")
+    return rest.select("row.*").union(spared.select("row.*"))

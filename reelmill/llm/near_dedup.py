@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.llm import superminhash
 from reelmill.llm.documents import elect_first, kept_rows, keyed_documents
 from reelmill.llm.near_links import Similarity, verified_links
+from reelmill.llm.sifting import sift
 from reelmill.llm.steps import Columns, keep, map_texts
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import join_groups, join_skewed
@@ -82,7 +83,8 @@ def _sharing(rows: DataFrame, value: str) -> DataFrame:
     """The rows that share a value with others, with their group's ``size`` and ``leader``."""
     groups = rows.groupBy(value).agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     shared = keep(groups.where("size > 1"))
-    return join_groups(rows, shared, [value], spread_by=["key"], size="size")
+    candidates, _ = sift(rows, shared, value)
+    return join_groups(candidates, shared, [value], spread_by=["key"], size="size")
 
 
 def _merged_trees(links: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.documents import join_notes
 from reelmill.llm.hashing import enumerate_lists, opens_run, repeated, scramble, starts_of
 from reelmill.llm.parcels import Parcels, Records, take
+from reelmill.llm.sifting import sift
 from reelmill.llm.steps import Columns, keep, map_groups, map_texts
 from reelmill.llm.superminhash import shingle_hashes
 from reelmill.operators.joins import join_groups, join_skewed
@@ -64,12 +65,13 @@ def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
     the bucket's ``size`` and least key, its ``leader``. Each root is also linked to itself.
     """
     anchors = members.groupBy("key").agg(F.min("leader")).toDF("leader", "pool")
-    seats = (
+    seats = keep(
         join_skewed(members, anchors, ["leader"], spread_by=["key"])
         .groupBy("pool", "key", "n_shingles")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     )
-    pooled = keep(join_notes(texts, seats))
+    candidates, _ = sift(texts, seats, "key")
+    pooled = keep(join_notes(candidates, seats))
     share_of_tile = F.greatest(
         F.least(F.col("n_shingles"), F.lit(_TILE_SHINGLES)),
         F.lit(_TILE_SHINGLES // similarity.tile_documents),
